@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import date_literal
-from millrace.window import ReportingWindow
-
-
-def month_calendar(spark: SparkSession, window: ReportingWindow) -> DataFrame:
-    """One `month_date` for each month of the window."""
-    month = F.add_months(date_literal(window.first_month), F.col("id").cast("int"))
-    return spark.range(0, window.month_count, numPartitions=1).select(month.alias("month_date"))
+from millrace.functions.dates import date_literal, months_apart
+from millrace.functions.measures import or_zero
+from millrace.window import shift_month
 
 
 def day_calendar(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
@@ -23,12 +19,39 @@ def day_calendar(spark: SparkSession, first_day: date, last_day: date) -> DataFr
     return spark.range(0, (last_day - first_day).days + 1, numPartitions=1).select(day.alias("day_date"))
 
 
+def zero_filled(calendar: DataFrame, totals: DataFrame) -> DataFrame:
+    """Every row of `calendar` with the `totals` that agree in the shared columns; they are 0 where there are none."""
+    keys = [name for name in calendar.columns if name in totals.columns]
+    measures = [or_zero(name).alias(name) for name in totals.columns if name not in keys]
+    return calendar.join(totals, keys, "left").select(*calendar.columns, *measures)
+
+
 def spread_over_months(rows: DataFrame) -> DataFrame:
     """Repeat each row for the `month_count` months from its `month_date`; `age` counts them from 0."""
     repeated = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("month_count") - 1)).alias("age"))
     return repeated.withColumn("month_date", F.add_months("month_date", "age"))
 
 
+def fill_months(totals: DataFrame, groups: Sequence[str], last_month: date) -> DataFrame:
+    """Give each group of monthly `totals` a row of zeros for every month it lacks from its first to `last_month`."""
+    following = F.lead("month_date").over(in_order("month_date", *groups))
+    month_count = months_apart("month_date", F.coalesce(following, date_literal(shift_month(last_month, 1))))
+    is_given = F.col("age") == 0
+    measures = [name for name in totals.columns if name not in (*groups, "month_date")]
+    return spread_over_months(totals.withColumn("month_count", month_count)).select(
+        *groups, "month_date", *(F.when(is_given, F.col(name)).otherwise(0).alias(name) for name in measures)
+    )
+
+
+def in_order(order: str, *partition: str) -> WindowSpec:
+    """A window in time order. Each partition goes to one task, so use it on rows that a calendar bounds."""
+    return Window.partitionBy(*partition).orderBy(order)
+
+
 def so_far(order: str, *partition: str) -> WindowSpec:
-    """The frame of a running total. Each partition goes to one task, so use it on rows bounded by a calendar."""
-    return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """The frame of a running total over `in_order`."""
+    return in_order(order, *partition).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def running_total(change: str | Column, order: str, *partition: str) -> Column:
+    return F.sum(change).over(so_far(order, *partition))

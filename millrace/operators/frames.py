@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -16,6 +16,25 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def fan_out(*variants: Mapping[str, Column | int]) -> Column:
+    """A generator that turns each row into one row per variant; a column that a variant does not name is 0."""
+    names = list(dict.fromkeys(name for variant in variants for name in variant))
+    structs = [F.struct(*(F.lit(variant.get(name, 0)).alias(name) for name in names)) for variant in variants]
+    return F.inline(F.array(*structs))
+
+
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """A semi or anti join in which null keys are equal."""
+    wanted = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
+    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
+
+
+def as_session_view(name: str, rows: DataFrame) -> DataFrame:
+    """Make `rows` available to the session's SQL under `name`, and return that view."""
+    rows.createOrReplaceTempView(name)
+    return rows.sparkSession.table(name)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows from the program itself. Unlike `createDataFrame`, this starts no Python workers."""
     parsed = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{schema}>>")

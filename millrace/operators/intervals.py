@@ -1,4 +1,4 @@
-"""Aggregating the date intervals that cover a day, without pairing days with intervals."""
+"""Date intervals from `start_date` through `end_date`. A null end is open; a null start or an earlier end is empty."""
 
 from __future__ import annotations
 
@@ -7,7 +7,26 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.measures import or_zero
+from millrace.operators.frames import fan_out
+
+_BLOCK_BITS = 6
+_BLOCK_DAYS = 2**_BLOCK_BITS
+
+
+def _non_empty(intervals: DataFrame) -> DataFrame:
+    return intervals.where(F.col("start_date") <= F.coalesce("end_date", "start_date"))
+
+
+def daily_changes(intervals: DataFrame, key: str, measures: Mapping[str, Column]) -> DataFrame:
+    """Per `key` and `day_date`, the intervals `started` and the change in each measure's sum over the open ones.
+
+    An interval adds its measures on its first day and takes them back on the day after its last, so a running
+    total gives the level of any day, at the cost of two rows per interval instead of one per day.
+    """
+    opening = {"day_date": F.col("start_date"), "started": 1, **measures}
+    closing = {"day_date": F.date_add("end_date", 1), **{name: -value for name, value in measures.items()}}
+    edges = _non_empty(intervals).select(key, fan_out(opening, closing)).where(F.col("day_date").isNotNull())
+    return edges.groupBy(key, "day_date").agg(*(F.sum(name).alias(name) for name in ("started", *measures)))
 
 
 def aggregate_covering(
@@ -15,37 +34,34 @@ def aggregate_covering(
 ) -> DataFrame:
     """For each distinct `key` and `day_date` of `days`, aggregate that key's intervals that contain the day.
 
-    `intervals` has `start_date` and `end_date` (inclusive; null is open) and one column per measure. A measure's
-    aggregate is applied twice, so it must be one like `F.sum` or `F.max`. Days that nothing covers get no row.
+    `intervals` has one column per measure. A measure's aggregate is applied twice, so it must be one like `F.sum`
+    or `F.max`. Days that nothing covers get no row.
 
-    A range join would compare every day of a key with every interval of it. Here an interval is cut into
-    aligned blocks of 1, 2, 4, ... days, equal blocks are merged before the shuffle, and a day meets only the one
-    block of each size that it lies in. The work per row is logarithmic in the span of the days.
+    A plain range join would compare every day of a key with every interval of it. Here intervals are cut at the
+    borders of 64-day blocks, equal pieces are merged before the shuffle, and a day meets only the pieces of its
+    own block. A block has 64 days and at most 2,080 different pieces, however hot its key.
     """
-    day_no = F.unix_date("day_date")
-    origin, last = days.agg(or_zero(F.min(day_no)), or_zero(F.max(day_no))).first()
-    span = last - origin + 1
-    levels = F.explode(F.sequence(F.lit(0), F.lit(span.bit_length() - 1))).alias("level")
-    aggregates = [aggregate(name).alias(name) for name, aggregate in measures.items()]
 
-    clipped = intervals.where(F.col("start_date").isNotNull()).select(
-        key,
-        *measures,
-        F.greatest(F.unix_date("start_date") - origin, F.lit(0)).alias("start"),
-        F.least(F.unix_date("end_date") - origin + 1, F.lit(span)).alias("stop"),
-        levels,
-    )
-    # Blocks `low` to `high - 1` of a size fit into the interval. All but an odd one at either end pair up into
-    # blocks of the next size.
-    low, high = -F.expr("shiftright(-start, level)"), F.expr("shiftright(stop, level)")
-    unpaired = F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 1, high - 1))
-    blocks = (
-        clipped.where(low < high)
-        .select(key, "level", F.explode(unpaired).alias("block"), *measures)
-        .where(F.col("block").isNotNull())
-        .groupBy(key, "level", "block")
+    def block_of(day: str) -> Column:
+        return F.shiftright(F.unix_date(day), _BLOCK_BITS)
+
+    probes = days.select(key, "day_date").dropna().withColumn("block", block_of("day_date"))
+    # Fewer than six blocks a year. Listing them keeps one stray date from stretching all open intervals up to it.
+    blocks = F.lit([row.block for row in probes.select("block").distinct().collect()]).cast("array<int>")
+    touched = F.filter(blocks, lambda block: block.between(block_of("start_date"), F.nvl(block_of("end_date"), block)))
+    block_start = F.date_from_unix_date(F.col("block") * _BLOCK_DAYS)
+    aggregates = [aggregate(name).alias(name) for name, aggregate in measures.items()]
+    pieces = (
+        _non_empty(intervals)
+        .withColumn("block", F.explode(touched))
+        .groupBy(
+            key,
+            "block",
+            F.greatest("start_date", block_start).alias("first_day"),
+            F.least("end_date", F.date_add(block_start, _BLOCK_DAYS - 1)).alias("last_day"),
+        )
         .agg(*aggregates)
     )
-    probes = days.select(key, "day_date").distinct().select("*", (day_no - origin).alias("offset"), levels)
-    hits = probes.withColumn("block", F.expr("shiftright(offset, level)")).join(blocks, [key, "level", "block"])
-    return hits.groupBy(key, "day_date").agg(*aggregates)
+    candidates = probes.distinct().join(pieces, [key, "block"])
+    covering = candidates.where(F.col("day_date").between(F.col("first_day"), F.col("last_day")))
+    return covering.groupBy(key, "block", "day_date").agg(*aggregates).drop("block")

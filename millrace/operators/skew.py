@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.storage.folders import materialize
+
 HOT_KEY_ROWS_SETTING = "spark.millrace.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 200
@@ -56,6 +58,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return _deal(rows, is_hot, slices).join(copies, [*keys, "_slice"], how).drop("_slice")
 
 
+def unmatched(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is filled but absent from `table`.
+
+    Beside a large table only the distinct keys are shuffled. The missing ones are usually few, and once they are
+    stored their size is known, so that they can be broadcast to pick their rows.
+    """
+    filled, known = rows.where(F.col(key).isNotNull()), table.select(key)
+    if is_small(known):
+        return filled.join(known, key, "left_anti")
+    missing = materialize(filled.select(key).distinct().join(known, key, "left_anti"))
+    return lookup(filled, missing, [key], "left_semi")
+
+
 def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add a flag `name` that is true for exactly one row per key, the lowest in `order`. Null keys are equal.
 

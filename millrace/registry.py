@@ -16,6 +16,7 @@ Job = Callable[..., DataFrame]
 JobFunction = TypeVar("JobFunction", bound=Job)
 
 _PACKAGE_FOLDER = Path(__file__).parent
+_SQL_SUFFIX = ".duckdb.sql"
 _JOBS: dict[str, Job] = {}
 
 
@@ -28,22 +29,21 @@ def job(function: JobFunction) -> JobFunction:
 def all_jobs() -> dict[str, Job]:
     """Every job of the library, by name."""
     for module in pkgutil.walk_packages([str(_PACKAGE_FOLDER)], prefix="millrace."):
-        if not module.name.endswith("__main__"):
-            importlib.import_module(module.name)
+        importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
 
 
 def checking_sql(function: Job) -> str | None:
     """DuckDB SQL that computes the result of a job with default arguments the slow, obvious way.
 
-    The statement lies in `sql/<job name>.sql` beside the job's module; jobs that estimate have none.
-    In it, `$name` stands for the statement in another `sql/<name>.sql` of the library.
+    The statement lies in `sql/<job name>.duckdb.sql` beside the job's module; jobs that estimate have none.
+    In it, `$name` stands for the library's statement of that name.
     """
-    path = Path(inspect.getfile(function)).parent / "sql" / f"{function.__name__}.sql"
+    path = Path(inspect.getfile(function)).parent / "sql" / f"{function.__name__}{_SQL_SUFFIX}"
     return _expand(path) if path.exists() else None
 
 
 def _expand(path: Path) -> str:
     statement = Template(path.read_text(encoding="utf-8"))
-    parts = {name: next(_PACKAGE_FOLDER.glob(f"*/sql/{name}.sql")) for name in statement.get_identifiers()}
+    parts = {name: next(_PACKAGE_FOLDER.glob(f"*/sql/{name}{_SQL_SUFFIX}")) for name in statement.get_identifiers()}
     return statement.substitute({name: f"({_expand(part)})" for name, part in parts.items()})

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import csv_text
-from millrace.functions.measures import or_zero, total
+from millrace.functions.measures import total
 from millrace.operators.frames import compute_once, stack
 from millrace.registry import job
 from millrace.session import run_concurrently
@@ -17,57 +17,59 @@ from millrace.sources.parquet import read_table
 from millrace.sources.schemas import RAW_SCHEMAS, extract_name
 from millrace.storage.catalog import Warehouse
 
-_HEADER_LINE = 1
+HEADER_LINE = 1
+QUARANTINE_COLUMNS = ("line_id", "file_id", "line_no", "reason", "line_text")
 
 
-def parse_extract(lines: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """Split the lines of a raw table's extract into typed rows with their `line_id`, and rejects with a `reason`."""
+def parse_extract(lines: DataFrame, table: str) -> DataFrame:
+    """Every record line of a raw table's extract, as the table's columns and the `QUARANTINE_COLUMNS`.
+
+    Only an unreadable line has a `reason` and keeps its `line_text`; its typed columns are not to be used.
+    """
     columns = RAW_SCHEMAS[table].fields
-    records = lines.where((F.col("file_name") == extract_name(table)) & (F.col("line_no") != _HEADER_LINE))
+    records = lines.where((F.col("file_name") == extract_name(table)) & (F.col("line_no") != HEADER_LINE))
     records = compute_once(records, "fields", csv_text.split_fields(F.col("line_text")))
     fields = {column.name: F.get("fields", index) for index, column in enumerate(columns)}
-    values = [csv_text.parse_field(fields[column.name], column.dataType).alias(column.name) for column in columns]
-    records = compute_once(records, "record", F.struct(*values))
+    typed = records.withColumns({c.name: csv_text.parse_field(fields[c.name], c.dataType) for c in columns})
 
+    field_count = F.size("fields")
     reason = (
         F.when(F.col("line_text") == "", "empty line")
         .when(F.col("fields").isNull(), "invalid quoting")
-        .when(F.size("fields") != len(columns), F.format_string(f"%d fields instead of {len(columns)}", F.size("fields")))
+        .when(field_count != len(columns), F.format_string(f"%d fields instead of {len(columns)}", field_count))
     )
     for column in columns:
-        was_lost = (fields[column.name] != "") & F.col(f"record.{column.name}").isNull()
+        was_lost = F.col(column.name).isNull() & (fields[column.name] != "")
         reason = reason.when(was_lost, f"{column.name} is not a valid {column.dataType.simpleString()}")
-    judged = records.withColumn("reason", reason)
-    readable = judged.where(F.col("reason").isNull()).select("line_id", "record.*")
-    rejected = judged.where(F.col("reason").isNotNull()).select("line_id", "file_id", "line_no", "reason", "line_text")
-    return readable, rejected
-
-
-def load_extract(warehouse: Warehouse, lines: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """Replace a raw table and its quarantine from the extract's lines; returns both as stored."""
-    readable, rejected = parse_extract(lines, table)
-    outputs = {"raw": readable, "quarantine": rejected}
-    loaded, quarantined = run_concurrently(
-        warehouse.spark, lambda layer: warehouse.replace_table(layer, table, outputs[layer]), outputs
-    )
-    return loaded, quarantined
+    evidence = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    judged = typed.withColumn("reason", reason).withColumn("line_text", evidence)
+    return judged.select(*fields, *QUARANTINE_COLUMNS)
+
+
+def load_extract(warehouse: Warehouse, lines: DataFrame, table: str) -> DataFrame:
+    """Replace `raw.<table>` and `raw_quarantine.<table>`; returns the stored lines, the readable ones `is_kept`."""
+    parsed = parse_extract(lines, table)
+    return warehouse.replace_with_quarantine("raw", table, parsed, RAW_SCHEMAS[table].names, QUARANTINE_COLUMNS)
+
+
+def _load_with_line_ids(spark: SparkSession, data_dir: str, output_dir: str | None, table: str) -> DataFrame:
+    stored = load_extract(Warehouse(spark, output_dir), read_table(spark, data_dir, "extract_lines"), table)
+    return stored.where("is_kept").select("line_id", *RAW_SCHEMAS[table].names)
 
 
 @job
 def load_raw_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all five extracts into raw tables and count, per table, the rows loaded, rejected and their nulls."""
-    warehouse = Warehouse(spark, output_dir)
-    lines = read_table(spark, data_dir, "extract_lines")
+    warehouse, lines = Warehouse(spark, output_dir), read_table(spark, data_dir, "extract_lines")
 
     def load_and_count(table: str) -> DataFrame:
-        loaded, rejected = load_extract(warehouse, lines, table)
+        is_kept = F.col("is_kept")
         nulls = reduce(add, (F.col(name).isNull().cast("int") for name in RAW_SCHEMAS[table].names))
-        both = stack([loaded.select(nulls.alias("nulls")), rejected.select("reason")])
-        return both.agg(
+        return load_extract(warehouse, lines, table).agg(
             F.lit(table).alias("table_name"),
-            F.count("nulls").alias("rows_loaded"),
-            F.count("reason").alias("rows_rejected"),
-            total("nulls").alias("null_fields"),
+            F.count_if(is_kept).alias("rows_loaded"),
+            F.count_if(~is_kept).alias("rows_rejected"),
+            total(nulls, is_kept).alias("null_fields"),
         )
 
     return stack(run_concurrently(spark, load_and_count, RAW_SCHEMAS))
@@ -76,57 +78,10 @@ def load_raw_extracts(spark: SparkSession, data_dir: str, output_dir: str | None
 @job
 def load_subscription_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the billing extract. A line with an unreadable amount or date is quarantined, never counted as revenue."""
-    lines = read_table(spark, data_dir, "extract_lines")
-    return load_extract(Warehouse(spark, output_dir), lines, "raw_subscriptions")[0]
+    return _load_with_line_ids(spark, data_dir, output_dir, "raw_subscriptions")
 
 
 @job
 def load_churn_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the churn extract, keeping its quoted free text exactly as the customer wrote it."""
-    lines = read_table(spark, data_dir, "extract_lines")
-    return load_extract(Warehouse(spark, output_dir), lines, "raw_churn_events")[0]
-
-
-def infer_types(lines: DataFrame) -> DataFrame:
-    """The narrowest type that fits every filled field of each column of each extract.
-
-    Fields are summarised by the field count of their line first, so the lines themselves are joined to nothing.
-    """
-    field = F.col("field")
-    is_date = csv_text.is_spelled(field, csv_text.DATE) & field.try_cast("date").isNotNull()
-    fits = {
-        "boolean": csv_text.is_spelled(field, csv_text.BOOLEAN),
-        "bigint": csv_text.is_spelled(field, csv_text.INTEGER) & field.try_cast("long").isNotNull(),
-        "double": csv_text.is_spelled(field, csv_text.DECIMAL),
-        "date": is_date,
-        "timestamp": is_date
-        | (csv_text.is_spelled(field, csv_text.TIMESTAMP) & field.try_cast("timestamp_ntz").isNotNull()),
-    }
-    records = lines.where(F.col("line_no") != _HEADER_LINE)
-    summaries = (
-        compute_once(records, "fields", csv_text.split_fields(F.col("line_text")))
-        .select("file_name", F.size("fields").alias("width"), "fields")
-        .select("file_name", "width", F.posexplode("fields").alias("position", "field"))
-        .where(field != "")
-        .groupBy("file_name", "width", "position")
-        .agg(F.count("*").alias("filled_count"), *(F.bool_and(test).alias(name) for name, test in fits.items()))
-    )
-
-    headers = lines.where(F.col("line_no") == _HEADER_LINE)
-    names = headers.groupBy("file_name").agg(F.split(F.min_by("line_text", "line_id"), ",").alias("names"))
-    columns = names.select(
-        "file_name", F.size("names").alias("width"), F.posexplode("names").alias("position", "column_name")
-    )
-    return columns.join(summaries, ["file_name", "width", "position"], "left").select(
-        "file_name",
-        (F.col("position") + 1).alias("column_no"),
-        "column_name",
-        F.coalesce(*(F.when(F.col(name), name) for name in fits), F.lit("string")).alias("inferred_type"),
-        or_zero("filled_count").alias("filled_count"),
-    )
-
-
-@job
-def infer_extract_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of every extract column from all lines, so that a single bad value shows."""
-    return infer_types(read_table(spark, data_dir, "extract_lines"))
+    return _load_with_line_ids(spark, data_dir, output_dir, "raw_churn_events")

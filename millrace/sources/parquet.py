@@ -25,6 +25,7 @@ def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table as a stream of the files that land in it, in micro-batches of bounded size."""
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    reader = spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark ignores a file whose timestamp is a week older than the newest, as a copied backfill's may be.
+    reader = spark.readStream.schema(INPUT_SCHEMAS[table]).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     # The file source refuses a path that names one file, but takes a pattern that matches one.
     return reader.parquet(table_path(data_dir, f"{{{table}}}"))

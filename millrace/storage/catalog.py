@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.storage.folders import output_folder, qualify
+from millrace.storage.folders import create_folder, output_folder, qualify
 from millrace.storage.tables import Audit, Table
 
+NAMESPACE_PREFIX_SETTING = "spark.millrace.namespacePrefix"
+
+_log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """Stores tables under `<output_dir>/<layer>/<name>` and names them `<prefix><layer>.<name>` in the catalog.
@@ -18,25 +25,52 @@ class Warehouse:
     repoint the names that analysts query.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None, prefix: str = ""):
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
         self.root = qualify(spark, output_folder(spark, output_dir))
-        self._prefix = prefix if prefix or output_dir else f"trial_{uuid.uuid4().hex[:12]}_"
+        self._prefix = spark.conf.get(NAMESPACE_PREFIX_SETTING, "") if output_dir else f"trial_{uuid.uuid4().hex}_"
         self._created_layers: set[str] = set()
 
     def name(self, layer: str, name: str) -> str:
         return f"{self._prefix}{layer}.{name}"
 
+    def path(self, layer: str, name: str) -> str:
+        return f"{self.root}/{layer}/{name}"
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.name(layer, name))
 
     def replace_table(self, layer: str, name: str, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
         """Write a new version of a table, point its catalog name at it and return the stored rows."""
-        table = Table(self.spark, f"{self.root}/{layer}/{name}")
+        table = Table(self.spark, self.path(layer, name))
         stored = table.replace(rows, audit=audit)
         self.attach_table(layer, name, table.location(), stored.schema)
         return stored
 
+    def replace_with_quarantine(
+        self, layer: str, name: str, rows: DataFrame, kept_columns: Sequence[str], quarantine_columns: Sequence[str]
+    ) -> DataFrame:
+        """Replace a table by the rows without a `reason`, and its namesake in `<layer>_quarantine` by the others.
+
+        One pass writes both, and both are published together. Returns all the stored rows.
+        """
+        table = Table(self.spark, self.path(layer, name))
+        stored = table.replace(rows.withColumn("is_kept", F.col("reason").isNull()), partition_by=["is_kept"])
+        outputs = (layer, "true", kept_columns), (f"{layer}_quarantine", "false", quarantine_columns)
+        for output_layer, is_kept, columns in outputs:
+            location = f"{table.location()}/is_kept={is_kept}"
+            create_folder(self.spark, location)
+            self.attach_table(output_layer, name, location, stored.select(*columns).schema)
+        return stored
+
+    def replace_report(self, name: str, figures: DataFrame) -> DataFrame:
+        """Store a few rows of figures about a run in the `reports` layer, and log them."""
+        stored = self.replace_table("reports", name, figures)
+        if _log.isEnabledFor(logging.INFO):
+            for row in stored.collect():
+                _log.info("%s: %s", name, row.asDict())
+        return stored
+
     def attach_table(self, layer: str, name: str, location: str, schema: StructType) -> None:
         """Give existing Parquet files a catalog name without copying them."""
         self._create_layer(layer)
@@ -46,10 +80,9 @@ class Warehouse:
         else:
             self.spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION {at}")
 
-    def replace_view(self, layer: str, name: str, query: str) -> DataFrame:
+    def replace_view(self, layer: str, name: str, query: str) -> None:
         self._create_layer(layer)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, name)} AS {query}")
-        return self.read(layer, name)
 
     def _create_layer(self, layer: str) -> None:
         if layer not in self._created_layers:

@@ -16,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.split("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
     return context.getCheckpointDir()
@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     """The folder a job writes to: `output_dir`, or else a new one in the shared folder."""
-    return output_dir.rstrip("/") if output_dir else f"{shared_folder(spark)}/millrace/{uuid.uuid4().hex}"
+    return str(output_dir).rstrip("/") if output_dir else f"{shared_folder(spark)}/millrace/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,6 +47,12 @@ def qualify(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def create_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file."""
     file_system, path = _resolve(spark, location)

@@ -1,150 +1,107 @@
 """Parquet tables that a stopped job cannot leave half-written.
 
 Overwriting a Parquet folder deletes the old rows before the new ones are safe. So every write goes to a new
-numbered version folder and ends by placing a marker file; readers take the newest version that has its marker.
+numbered version folder and ends by placing a marker file; readers ignore versions without their marker.
 A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.storage.folders import create_marker, find_paths
 
 _MARKER = "_PUBLISHED"
-_VERSION = "v[0-9]*"
+_VERSIONS = "v[0-9]*"
+_PART = "part"
 
 Audit = Callable[[DataFrame], object]
 
 
 @dataclass
-class Table:
-    """A table that is replaced as a whole. Knowing the `schema` saves reading it from the files."""
+class _VersionedFolder:
+    """Knowing the `schema` saves reading it from the files. Where it is not given, the first write sets it."""
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
 
-    def location(self) -> str | None:
-        """The folder of the current version, or None if none was published yet."""
-        markers = find_paths(self.spark, f"{self.path}/{_VERSION}/{_MARKER}")
-        return markers[-1].removesuffix(f"/{_MARKER}") if markers else None
+    def _published_versions(self) -> list[str]:
+        markers = find_paths(self.spark, f"{self.path}/{_VERSIONS}/{_MARKER}")
+        return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
 
-    def read(self) -> DataFrame:
-        location = self.location()
-        if location is None:
-            raise FileNotFoundError(f"no complete version of {self.path}")
-        return _read(self.spark, self.schema, location)
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), audit: Audit | None = None) -> DataFrame:
-        """Write a new version and return its rows. If `audit` raises on them, the old version stays current."""
-        attempts = find_paths(self.spark, f"{self.path}/{_VERSION}")
+    @contextmanager
+    def _new_version(self) -> Iterator[str]:
+        """A folder to write to, which is published when the block ends without an error."""
+        attempts = find_paths(self.spark, f"{self.path}/{_VERSIONS}")
         number = int(attempts[-1].rsplit("/v", 1)[1]) + 1 if attempts else 1
-        location = f"{self.path}/v{number:06d}"
-        rows.write.partitionBy(*partition_by).parquet(location)
-        self.schema = rows.schema
-        stored = _read(self.spark, self.schema, location)
-        if audit:
-            audit(stored)
-        create_marker(self.spark, f"{location}/{_MARKER}")
-        return stored
-
-
-@dataclass
-class PartedTable:
-    """A table of labelled parts, such as months or batches, each of which is replaced on its own."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType | None = None
-
-    def locations(self) -> dict[str, str]:
-        """The folder of each complete part, in the order of the labels."""
-        markers = find_paths(self.spark, f"{self.path}/*/{_VERSION}/{_MARKER}")
-        return {marker.split("/")[-3]: marker.removesuffix(f"/{_MARKER}") for marker in markers}
-
-    def replace(self, label: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        self.schema = rows.schema
-        return Table(self.spark, f"{self.path}/{label}").replace(rows, partition_by)
-
-    def read(self, locations: Sequence[str] | None = None) -> DataFrame:
-        """The rows of all parts, or of those at `locations`."""
-        locations = list(self.locations().values()) if locations is None else locations
-        if not locations:
-            raise FileNotFoundError(f"no complete part of {self.path}")
-        return _read(self.spark, self.schema, *locations)
+        version = f"{self.path}/v{number:09d}"
+        yield version
+        create_marker(self.spark, f"{version}/{_MARKER}")
 
+    def _read(self, *locations: str) -> DataFrame:
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(*locations)
 
-Combine = Callable[[DataFrame], DataFrame]
 
+class Table(_VersionedFolder):
+    """A table that is replaced as a whole."""
 
-def newest_batch_wins(*keys: str) -> Combine:
-    """Upserts: the rows that a batch has for a key replace those of earlier batches."""
-    is_newest = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("batch_id"))) == 1
-    return lambda rows: rows.withColumn("is_newest", is_newest).where("is_newest").drop("is_newest")
-
-
-def add_up(keys: Sequence[str], *aggregates: Column) -> Combine:
-    """Partial aggregates: the rows that the batches have for a key are merged by `aggregates`."""
-    return lambda rows: rows.groupBy(*keys).agg(*aggregates)
-
-
-class BatchedTable:
-    """A table that numbered batches keep current, each by writing only the rows it changes.
-
-    Writing a batch again replaces it, so a replay counts nothing twice. Reading applies `combine` to the batches;
-    without one they are simply appended. After every `compact_every` batches the combined rows are stored, which
-    bounds the number of folders that a read opens.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, combine: Combine | None = None, compact_every: int = 24):
-        self._batches = PartedTable(spark, f"{path}/batches")
-        self._snapshots = PartedTable(spark, f"{path}/snapshots")
-        self._combine = combine
-        self._compact_every = compact_every
-
-    def batch_ids(self) -> list[int]:
-        return [int(label) for label in self._batches.locations()]
-
-    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store the rows of a batch and return them."""
-        if self._combine:
-            self._compact(through=batch_id - 1)
-        stored = self._batches.replace(_label(batch_id), rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        return stored.drop("batch_id")
-
-    def read(self, through: int | None = None, narrow: Combine | None = None) -> DataFrame:
-        """The table as of batch `through`. `narrow` drops whole keys before the batches are combined."""
-        locations = self._locations(through)
-        rows = self._batches.read(locations)
-        rows = narrow(rows) if narrow else rows
-        return (self._combine(rows) if self._combine and len(locations) > 1 else rows).drop("batch_id")
-
-    def _locations(self, through: int | None) -> list[str]:
-        def upto(parts: PartedTable) -> dict[str, str]:
-            return {label: at for label, at in parts.locations().items() if through is None or int(label) <= through}
-
-        snapshots = upto(self._snapshots)
-        base = max(snapshots, default="")
-        later = [location for label, location in upto(self._batches).items() if label > base]
-        return [snapshots[base], *later] if base else later
+    def location(self) -> str:
+        """The folder of the current version."""
+        versions = self._published_versions()
+        if not versions:
+            raise FileNotFoundError(f"no complete version of {self.path}")
+        return versions[-1]
 
-    def _compact(self, through: int) -> None:
-        if len(self._locations(through)) > self._compact_every:
-            last = max(batch_id for batch_id in self.batch_ids() if batch_id <= through)
-            self._snapshots.replace(_label(last), self.read(last).withColumn("batch_id", F.lit(last).cast("long")))
+    def read(self) -> DataFrame:
+        return self._read(self.location())
 
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), audit: Audit | None = None) -> DataFrame:
+        """Write a new version and return its rows. If `audit` raises on them, the old version stays current."""
+        self.schema = self.schema or rows.schema
+        with self._new_version() as version:
+            rows.write.partitionBy(*partition_by).parquet(version)
+            stored = self._read(version)
+            if audit:
+                audit(stored)
+        return stored
 
-def _label(batch_id: int) -> str:
-    return f"{batch_id:012d}"
 
+class PartedTable(_VersionedFolder):
+    """A table of labelled parts, such as months or batches. A write replaces the parts it holds and no others."""
 
-def _read(spark: SparkSession, schema: StructType | None, *locations: str) -> DataFrame:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    rows = reader.parquet(*locations)
-    return rows if schema is None or rows.columns == schema.names else rows.select(*schema.names)
+    def locations(self) -> dict[str, str]:
+        """The current folder of each complete part, in the order of the labels."""
+        published = set(self._published_versions())
+        newest = {}
+        for folder in find_paths(self.spark, f"{self.path}/{_VERSIONS}/{_PART}=*"):
+            version, label = folder.rsplit(f"/{_PART}=", 1)
+            if version in published:
+                newest[label] = folder
+        return dict(sorted(newest.items()))
+
+    def read(self, labels: Iterable[str] | None = None) -> DataFrame:
+        """The rows of all parts, or of those among `labels` that exist."""
+        locations = self.locations()
+        wanted = locations if labels is None else labels
+        return self._read(*(locations[label] for label in wanted if label in locations))
+
+    def replace_part(self, label: str, rows: DataFrame) -> DataFrame:
+        """Store `rows` as one part and return them."""
+        self.schema = self.schema or rows.schema
+        with self._new_version() as version:
+            location = f"{version}/{_PART}={label}"
+            rows.write.parquet(location)
+        return self.spark.read.schema(rows.schema).parquet(location)
+
+    def replace_parts(self, label: Column, rows: DataFrame) -> None:
+        """Store `rows` as one part for each value of `label`; all the parts appear at once."""
+        self.schema = self.schema or rows.schema
+        with self._new_version() as version:
+            rows.withColumn(_PART, label).write.partitionBy(_PART).parquet(version)

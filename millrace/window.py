@@ -36,6 +36,9 @@ class ReportingWindow:
         first, last = (date.fromisoformat(f"{month}-01") for month in text.split(":"))
         return cls(first, last)
 
+    def __str__(self) -> str:
+        return f"{self.first_month:%Y-%m}:{self.last_month:%Y-%m}"
+
     @property
     def last_day(self) -> date:
         return month_end(self.last_month)
