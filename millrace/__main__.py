@@ -1,6 +1,8 @@
 """`python -m millrace`, and the script to hand to spark-submit."""
 
+import sys
+
 from millrace.cli import main
 
 if __name__ == "__main__":
-    main()
+    sys.exit(main())

@@ -9,16 +9,23 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from types import NoneType
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from millrace.registry import Job, all_jobs
 from millrace.session import build_session
 from millrace.window import ReportingWindow
 
+# The values of a result's `status` column that make the command exit with 1. A warning is not among them.
+FAILING_STATUSES = ("fail", "failed", "error")
+
 # How to read an option, by the type of its default. Other types read their own text.
 _READERS = {
-    ReportingWindow: ReportingWindow.parse,
-    date: date.fromisoformat,
-    datetime: datetime.fromisoformat,
-    NoneType: str,
+    ReportingWindow: {"type": ReportingWindow.parse},
+    date: {"type": date.fromisoformat},
+    datetime: {"type": datetime.fromisoformat},
+    bool: {"action": argparse.BooleanOptionalAction},
+    NoneType: {"type": str},
 }
 
 
@@ -28,6 +35,7 @@ def _options(job: Job) -> list[inspect.Parameter]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser, whose help texts are the jobs' docstrings."""
     parser = argparse.ArgumentParser(prog="millrace", description="Subscription revenue analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
@@ -36,16 +44,21 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the input tables")
         for option in _options(job):
-            reader = _READERS.get(type(option.default), type(option.default))
+            reader = _READERS.get(type(option.default), {"type": type(option.default)})
             flag = f"--{option.name.replace('_', '-')}"
-            command.add_argument(flag, type=reader, default=option.default, help="default: %(default)s")
+            command.add_argument(flag, **reader, default=option.default, help="default: %(default)s")
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=60, help="rows to print without --save")
         command.add_argument("--master", help="a Spark master URL, unless spark-submit sets it")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def _has_failed(result: DataFrame) -> bool:
+    return "status" in result.columns and not result.where(F.col("status").isin(*FAILING_STATUSES)).isEmpty()
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job and return the exit code, which tells a scheduler whether a test, gate or freshness check failed."""
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
@@ -55,3 +68,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(given.save)
     else:
         result.show(given.show, truncate=False)
+    return int(_has_failed(result))

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import date_literal, month_of
+from millrace.functions.dates import date_literal
 from millrace.functions.measures import ratio, total
 from millrace.models.marts import usage_by_feature, usage_of_accounts
 from millrace.models.staging import Staged
@@ -21,31 +21,40 @@ ACTIVITY_SPANS = (1, 7, 28)
 
 
 def feature_adoption(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Per feature and month: its accounts, the new ones among them, its share of all active accounts and its errors."""
+    """Per feature and month: its accounts, the new ones among them, its share of all active accounts and its errors.
+
+    Three groupings share one pass over the usage: a feature's totals of a month, an account's first month with a
+    feature, and an account's active months. The last of these leave `feature_name` null.
+    """
     used = usage_by_feature(usage.dropna(subset=["usage_date", "feature_name"]), subscriptions)
-    first_month = F.min("month_date").over(Window.partitionBy("account_id", "feature_name"))
-    features = (
-        used.withColumn("is_first", F.col("month_date") == first_month)
-        .groupBy("feature_name", "month_date")
+    groupings = [["feature_name", "month"], ["account_id", "feature_name"], ["account_id", "month"]]
+    sums = {"usage_events": "total_usage_events", "beta_usage_events": "beta_usage_events", "errors": "total_errors"}
+    groups = (
+        used.withColumn("month", F.col("month_date"))
+        .groupingSets(groupings, "account_id", "feature_name", "month")
         .agg(
+            (F.grouping("account_id") == 1).alias("is_total"),
+            F.min("month_date").alias("month_date"),
             F.count("*").alias("using_accounts"),
-            F.count_if("is_first").alias("first_time_accounts"),
-            total("total_usage_events").alias("usage_events"),
-            total("beta_usage_events").alias("beta_usage_events"),
-            total("total_errors").alias("errors"),
+            *(F.sum(source).alias(name) for name, source in sums.items()),
         )
     )
-    active = used.groupBy("month_date").agg(F.count_distinct("account_id").alias("active_accounts"))
-    return features.join(active, "month_date").select(
+    is_total, is_any_feature = F.col("is_total"), F.col("feature_name").isNull()
+    features = groups.groupBy("feature_name", "month_date").agg(
+        F.count_if(~is_total).alias("accounts"),
+        *(total(name, is_total).alias(name) for name in ("using_accounts", *sums)),
+    )
+    active = F.max(F.when(is_any_feature, F.col("accounts"))).over(Window.partitionBy("month_date"))
+    return features.select(
         "feature_name",
         "month_date",
         "using_accounts",
-        "first_time_accounts",
-        ratio("using_accounts", "active_accounts").alias("adoption_rate"),
+        F.col("accounts").alias("first_time_accounts"),
+        ratio("using_accounts", active).alias("adoption_rate"),
         "usage_events",
         "beta_usage_events",
         ratio("errors", "usage_events").alias("errors_per_use"),
-    )
+    ).where(~is_any_feature)
 
 
 @job
@@ -63,7 +72,8 @@ def active_accounts(usage: DataFrame, subscriptions: DataFrame, window: Reportin
     """
     longest = max(ACTIVITY_SPANS)
     bounds = date_literal(window.first_month - timedelta(longest - 1)), date_literal(window.last_day)
-    days = usage_of_accounts(usage.where(F.col("usage_date").between(*bounds)), subscriptions, "usage_date").distinct()
+    in_reach = usage.where(F.col("usage_date").between(*bounds))
+    days = usage_of_accounts(in_reach, subscriptions, ["usage_date"]).distinct()
     pause = F.date_diff(F.lead("usage_date").over(in_order("usage_date", "account_id")), "usage_date")
     histogram = days.withColumn("stands", F.least(pause, F.lit(longest))).groupBy("usage_date", "stands").count()
     counts = (
@@ -84,7 +94,7 @@ def rolling_active_accounts(spark: SparkSession, data_dir: str, window: Reportin
 
 def feature_pairs(usage: DataFrame, subscriptions: DataFrame, min_accounts: int) -> DataFrame:
     """The pairs of features that share at least `min_accounts` accounts. A `lift` above 1 is more than chance."""
-    used = usage_of_accounts(usage.dropna(subset="feature_name"), subscriptions, "feature_name")
+    used = usage_of_accounts(usage.dropna(subset="feature_name"), subscriptions, ["feature_name"])
     holdings = materialize(used.distinct())
     account_count = holdings.select("account_id").distinct().count()
     reach = holdings.groupBy("feature_name").count().where(F.col("count") >= min_accounts)

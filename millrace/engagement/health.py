@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import date_literal, month_of
 from millrace.functions.measures import is_true, or_zero, total
-from millrace.models.intermediate import paying_months, read_mrr_steps
+from millrace.models.intermediate import ACCOUNT_MONTH, paying_months, read_mrr_steps
 from millrace.models.marts import usage_of_accounts
 from millrace.models.staging import Staged
 from millrace.operators.frames import fan_out, stack
@@ -18,12 +18,15 @@ from millrace.registry import job
 from millrace.storage.catalog import Warehouse
 from millrace.window import DEFAULT_WINDOW, ReportingWindow, shift_month
 
-_ACCOUNT_MONTH = ["account_id", "month_date"]
-
 
 def _next_month_outcome() -> Column:
     now, then = F.col("mrr"), F.col("next_mrr")
-    return F.when(then == 0, "churn").when(then < now, "contraction").when(then > now, "expansion").when(then == now, "retained")
+    return (
+        F.when(then == 0, "churn")
+        .when(then < now, "contraction")
+        .when(then > now, "expansion")
+        .when(then == now, "retained")
+    )
 
 
 def _monthly_tickets(tickets: DataFrame) -> DataFrame:
@@ -37,15 +40,12 @@ def _monthly_tickets(tickets: DataFrame) -> DataFrame:
 def _monthly_usage(usage: DataFrame, subscriptions: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Each month's usage, which is also handed on to the next month as its `prior_usage_events`."""
     dated = usage.where(F.col("usage_date").between(date_literal(first_day), date_literal(last_day)))
-    months = (
-        usage_of_accounts(dated, subscriptions, month_of("usage_date").alias("month_date"), "usage_count", "error_count")
-        .groupBy(*_ACCOUNT_MONTH)
-        .agg(total("usage_count").alias("events"), total("error_count").alias("errors"))
-    )
+    used = usage_of_accounts(dated, subscriptions, ["month_date"], events="usage_count", errors="error_count")
+    months = used.groupBy(*ACCOUNT_MONTH).agg(total("events").alias("events"), total("errors").alias("errors"))
     own = {"month_date": F.col("month_date"), "usage_events": F.col("events"), "usage_errors": F.col("errors")}
     handed_on = {"month_date": F.add_months("month_date", 1), "prior_usage_events": F.col("events")}
     sums = [F.sum(name).alias(name) for name in ("usage_events", "prior_usage_events", "usage_errors")]
-    return months.select("account_id", fan_out(own, handed_on)).groupBy(*_ACCOUNT_MONTH).agg(*sums)
+    return months.select("account_id", fan_out(own, handed_on)).groupBy(*ACCOUNT_MONTH).agg(*sums)
 
 
 def account_health(
@@ -53,10 +53,11 @@ def account_health(
 ) -> DataFrame:
     """One row per paying account and month. The outcome of the window's last month is not known yet, and null."""
     used = _monthly_usage(usage, subscriptions, shift_month(window.first_month, -1), window.last_day)
-    months = paying_months(steps).join(used, _ACCOUNT_MONTH, "left").join(_monthly_tickets(tickets), _ACCOUNT_MONTH, "left")
+    support = _monthly_tickets(tickets)
+    months = paying_months(steps).join(used, ACCOUNT_MONTH, "left").join(support, ACCOUNT_MONTH, "left")
     counts = "usage_events", "prior_usage_events", "usage_errors", "ticket_count", "escalated_count"
     return months.select(
-        *_ACCOUNT_MONTH,
+        *ACCOUNT_MONTH,
         "mrr",
         *(or_zero(name).alias(name) for name in counts),
         "avg_satisfaction_score",
@@ -84,7 +85,7 @@ def outcomes_by_support_load(steps: DataFrame, tickets: DataFrame) -> DataFrame:
         for outcome in ("churn", "contraction", "expansion")
     ]
     return (
-        months.join(_monthly_tickets(tickets), _ACCOUNT_MONTH, "left")
+        months.join(_monthly_tickets(tickets), ACCOUNT_MONTH, "left")
         .groupBy(band.alias("ticket_band"), is_true(F.col("escalated_count") > 0).alias("escalated"))
         .agg(F.count("*").alias("account_months"), *rates)
     )
@@ -102,14 +103,15 @@ def usage_leading_up_to(churn_events: DataFrame, usage: DataFrame, subscriptions
     Usage and events meet on one timeline with a row per account and day, so events are never paired with usage rows.
     """
     events = churn_events.select("churn_event_id", "account_id", "churn_date").dropna()
-    churners = events.select("account_id").distinct()
-    their_subscriptions = lookup(subscriptions.select("subscription_id", "account_id"), churners, ["account_id"], "left_semi")
-    used = usage_of_accounts(usage.dropna(subset="usage_date"), their_subscriptions, "usage_date", "usage_count")
-    marks = [
-        used.select("account_id", F.col("usage_date").alias("day"), or_zero("usage_count").alias("uses")),
-        events.select("account_id", F.col("churn_date").alias("day"), F.lit(True).alias("has_event")),
-    ]
-    days = stack(marks).groupBy("account_id", "day").agg(F.sum("uses").alias("uses"), F.max("has_event").alias("has_event"))
+    owners, churners = subscriptions.select("subscription_id", "account_id"), events.select("account_id").distinct()
+    theirs = lookup(owners, churners, ["account_id"], "left_semi")
+    used = usage_of_accounts(usage.dropna(subset="usage_date"), theirs, ["usage_date"], uses="nvl(usage_count, 0)")
+    event_days = events.select("account_id", F.col("churn_date").alias("day"), F.lit(True).alias("has_event"))
+    days = (
+        stack([used.withColumnRenamed("usage_date", "day"), event_days])
+        .groupBy("account_id", "day")
+        .agg(F.sum("uses").alias("uses"), F.bool_or("has_event").alias("has_event"))
+    )
 
     timeline = Window.partitionBy("account_id").orderBy("day_no")
     last_30, previous_30 = timeline.rangeBetween(-30, -1), timeline.rangeBetween(-60, -31)

@@ -27,10 +27,9 @@ _GROUP_LEVELS = ["feature_month", "feature", "month", "total"]
 def reach_sketches(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Per feature and month, its `usage_rows` and a HyperLogLog sketch of its `accounts`."""
     named = usage.dropna(subset=["usage_date", "feature_name"])
-    return (
-        usage_of_accounts(named, subscriptions, "feature_name", month_of("usage_date").alias("month_date"))
-        .groupBy("feature_name", "month_date")
-        .agg(F.count("*").alias("usage_rows"), F.hll_sketch_agg("account_id", REACH_PRECISION).alias("accounts"))
+    used = usage_of_accounts(named, subscriptions, ["feature_name", "month_date"], usage_rows="1")
+    return used.groupBy("feature_name", "month_date").agg(
+        F.sum("usage_rows").alias("usage_rows"), F.hll_sketch_agg("account_id", REACH_PRECISION).alias("accounts")
     )
 
 
@@ -49,7 +48,7 @@ def roll_up_reach(sketches: DataFrame) -> DataFrame:
 
 @job
 def approx_feature_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate distinct accounts by feature and month, and their roll-ups, from stored sketches that can be combined."""
+    """Estimate distinct accounts by feature and month, and their roll-ups, from stored, combinable sketches."""
     staged = Staged(spark, data_dir)
     sketches = reach_sketches(staged.usage, staged.subscriptions)
     return roll_up_reach(Warehouse(spark, output_dir).replace_table("sketches", "feature_reach", sketches))
@@ -58,11 +57,9 @@ def approx_feature_reach(spark: SparkSession, data_dir: str, output_dir: str | N
 def duration_percentiles(usage: DataFrame) -> DataFrame:
     """Per feature, its timed rows and the `DURATION_PERCENTILES`, each of which is a duration that occurs."""
     estimates = F.percentile_approx("usage_duration_secs", list(DURATION_PERCENTILES.values()), PERCENTILE_ACCURACY)
-    return (
-        usage.dropna(subset="usage_duration_secs")
-        .groupBy("feature_name")
-        .agg(F.count("*").alias("row_count"), *(estimates[i].alias(name) for i, name in enumerate(DURATION_PERCENTILES)))
-    )
+    named = [estimates[index].alias(name) for index, name in enumerate(DURATION_PERCENTILES)]
+    timed = usage.dropna(subset="usage_duration_secs")
+    return timed.groupBy("feature_name").agg(F.count("*").alias("row_count"), *named)
 
 
 @job

@@ -32,10 +32,11 @@ def service_levels(tickets: DataFrame) -> DataFrame:
         F.count_if("escalation_flag").alias("escalated_count"),
         F.avg("satisfaction_score").alias("avg_satisfaction_score"),
     )
-    durations = grouped.withColumnsRenamed(_DURATIONS).unpivot("queue", list(_DURATIONS.values()), "measure", "duration")
+    measures = list(_DURATIONS.values())
+    durations = grouped.withColumnsRenamed(_DURATIONS).unpivot("queue", measures, "measure", "duration")
     wanted = {
         f"{name}_{measure}": percentile("duration", share, where=F.col("measure") == measure)
-        for measure in _DURATIONS.values()
+        for measure in measures
         for name, share in _PERCENTILES.items()
     }
     ranked = ranked_values(durations.where(F.col("duration") >= 0), ["queue", "measure"], "duration")
@@ -86,7 +87,8 @@ def plans_at_submission(tickets: DataFrame, subscriptions: DataFrame) -> DataFra
     terms = subscriptions.withColumns(
         {"active": F.lit(1), "newest": F.struct("start_date", "subscription_id", "plan_tier")}
     )
-    held = aggregate_covering(days, terms, "account_id", {"active": F.sum, "revenue_mrr_amount": F.sum, "newest": F.max})
+    aggregates = {"active": F.sum, "revenue_mrr_amount": F.sum, "newest": F.max}
+    held = aggregate_covering(days, terms, "account_id", aggregates)
     return lookup(days, held, ["account_id", "day_date"], "left").select(
         "ticket_id",
         "account_id",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def date_literal(day: date) -> Column:
+    """A date that no time zone or calendar of the machine can shift."""
     return F.lit(day.isoformat()).cast("date")
 
 

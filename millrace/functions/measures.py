@@ -15,6 +15,7 @@ def _column(value: str | Column) -> Column:
 
 
 def or_zero(value: str | Column) -> Column:
+    """The value, or 0 where it is null."""
     return F.coalesce(value, F.lit(0))
 
 
@@ -24,10 +25,12 @@ def total(value: str | Column, where: Column | None = None) -> Column:
 
 
 def money(amount: str | Column) -> Column:
+    """The amount in the one type that all reported sums have."""
     return _column(amount).cast(MONEY)
 
 
 def money_total(amount: str | Column, where: Column | None = None) -> Column:
+    """The `total` of an amount as `money`."""
     return money(total(amount, where))
 
 

@@ -1,4 +1,4 @@
-"""Cutting free text into clauses and words, in any script."""
+"""Quoting text for SQL, and cutting free text into clauses and words in any script."""
 
 from __future__ import annotations
 
@@ -9,6 +9,11 @@ _WORD = r"[\p{L}\p{M}\p{N}]++(?:['’-][\p{L}\p{M}\p{N}]++)*+"
 _CLAUSE_BREAK = r"[.,;:!?\r\n。、！？]++"
 
 
+def sql_literal(text: str) -> str:
+    """The text as a string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def words(text: str | Column) -> Column:
     """The lower-case words of a text, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)

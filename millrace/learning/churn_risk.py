@@ -66,20 +66,20 @@ def _billing(subscriptions: DataFrame, history: ReportingWindow) -> DataFrame:
 
 
 def _usage(usage: DataFrame, subscriptions: DataFrame, history: ReportingWindow) -> DataFrame:
-    """Each quarter's usage of the subscriptions that had started by its last day."""
+    """Each quarter's usage of the subscriptions that had started by the end of the history."""
     cut_off = date_literal(history.last_day)
     known = subscriptions.where(F.col("start_date") <= cut_off)
     dated = usage.where(F.col("usage_date").between(date_literal(history.first_month), cut_off))
     days_ago = F.date_diff(_snapshot_day(history), "usage_date")
     return (
-        usage_of_accounts(dated, known, "usage_date", "usage_count", "error_count")
+        usage_of_accounts(dated, known, ["usage_date"], sessions="1", uses="usage_count", errors="error_count")
         .withColumn("quarters_ago", _quarters_ago("usage_date", history))
         .groupBy(*_SNAPSHOT)
         .agg(
-            F.count("*").alias("sessions"),
-            F.count_if(days_ago < 30).alias("recent_sessions"),
+            F.sum("sessions").alias("sessions"),
+            total("sessions", days_ago < 30).alias("recent_sessions"),
             F.min(days_ago).alias("idle_days"),
-            ratio(total("error_count"), total("usage_count")).alias("error_rate"),
+            ratio(total("errors"), total("uses")).alias("error_rate"),
         )
     )
 

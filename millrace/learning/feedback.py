@@ -31,7 +31,8 @@ _WORD_BUCKETS = 2**15
 def predict_reasons(warehouse: Warehouse, churn_events: DataFrame, trained_before: date) -> DataFrame:
     """Train and save naive Bayes on the coded events before a date, and predict for all other events with feedback."""
     written = churn_events.where(F.trim("feedback_text") != "").withColumn("words", words("feedback_text"))
-    is_example = is_true(F.col("reason_code").isin(*CHURN_REASONS) & (F.col("churn_date") < date_literal(trained_before)))
+    is_early = F.col("churn_date") < date_literal(trained_before)
+    is_example = is_true(is_early & F.col("reason_code").isin(*CHURN_REASONS))
     examples, others = written.where(is_example), written.where(~is_example)
     reasons = sorted(row.reason_code for row in examples.select("reason_code").distinct().collect())
     if not reasons:
@@ -93,7 +94,9 @@ def feedback_themes(churn_events: DataFrame, min_events: int) -> DataFrame:
 
     events = lookup(mentions.drop("wording"), themed.select("wording_id", "theme"), ["wording_id"])
     reason = F.col("reason_code")
-    by_reason = [F.struct(F.count_if(reason == code).alias("events"), F.lit(code).alias("code")) for code in CHURN_REASONS]
+    by_reason = [
+        F.struct(F.count_if(reason == code).alias("events"), F.lit(code).alias("code")) for code in CHURN_REASONS
+    ]
     totals = (
         events.drop("wording_id")
         .distinct()

@@ -23,7 +23,8 @@ LOWEST_SCORE, HIGHEST_SCORE = 1.0, 5.0
 
 def handling_features() -> Column:
     """Priority, escalation and both waiting times as a vector. A missing or negative time is flagged, not dropped."""
-    features = [is_true("escalation_flag"), *(is_true(F.lower(F.trim("priority")) == name) for name in TICKET_PRIORITIES)]
+    priority = F.lower(F.trim("priority"))
+    features = [is_true("escalation_flag"), *(is_true(priority == name) for name in TICKET_PRIORITIES)]
     for name in ("first_response_time_minutes", "resolution_time_hours"):
         features += [F.log1p(F.greatest(name, F.lit(0))), ~is_true(F.col(name) >= 0)]
     return array_to_vector(F.array(*(feature.cast("double") for feature in features)))

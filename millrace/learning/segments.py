@@ -20,7 +20,14 @@ from millrace.storage.folders import materialize
 SEEDS = (1, 2, 3)
 
 
+def feature_counts(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The `count` of usage rows per account and named feature."""
+    used = usage_of_accounts(usage.dropna(subset="feature_name"), subscriptions, ["feature_name"], usage_rows="1")
+    return used.groupBy("account_id", "feature_name").agg(F.sum("usage_rows").alias("count"))
+
+
 def most_used_features(counts: DataFrame, feature_count: int) -> list[str]:
+    """The names of the features with the most rows; of equally used ones, the first in the alphabet."""
     totals = counts.groupBy("feature_name").agg(F.sum("count").alias("rows"))
     return [row.feature_name for row in totals.orderBy(F.desc("rows"), "feature_name").take(feature_count)]
 
@@ -56,7 +63,9 @@ def assign_segments(profiles: DataFrame, segment_count: int) -> DataFrame:
 def mean_profiles(segmented: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per segment and feature, the mean share, and the segment's number of accounts."""
     shares = segmented.select("segment", F.posexplode("profile").alias("feature_no", "share"))
-    means = shares.groupBy("segment", "feature_no").agg(F.avg("share").alias("mean_share"), F.count("*").alias("accounts"))
+    means = shares.groupBy("segment", "feature_no").agg(
+        F.avg("share").alias("mean_share"), F.count("*").alias("accounts")
+    )
     name = F.lit(list(features)).cast("array<string>")[F.col("feature_no")]
     return means.select("segment", name.alias("feature_name"), "mean_share", "accounts")
 
@@ -75,9 +84,9 @@ def usage_segments(
     What each segment stands for is stored in `predictions.usage_segment_profiles`.
     """
     staged = Staged(spark, data_dir)
-    used = usage_of_accounts(staged.usage.dropna(subset="feature_name"), staged.subscriptions, "feature_name")
-    counts = materialize(used.groupBy("account_id", "feature_name").count())
+    counts = materialize(feature_counts(staged.usage, staged.subscriptions))
     features = most_used_features(counts, feature_count)
     segmented = assign_segments(materialize(usage_profiles(counts, features, min_rows)), segment_count)
-    Warehouse(spark, output_dir).replace_table("predictions", "usage_segment_profiles", mean_profiles(segmented, features))
+    profiles = mean_profiles(segmented, features)
+    Warehouse(spark, output_dir).replace_table("predictions", "usage_segment_profiles", profiles)
     return segmented.drop("profile")

@@ -1,31 +1,40 @@
-"""The history of each subscription's commercial terms, as a slowly changing dimension of type 2."""
+"""The history of each subscription's terms, as a slowly changing dimension of type 2, and what it did to past MRR."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.measures import is_true, money_total
 from millrace.maintenance.merge import is_delete
-from millrace.operators.frames import stack
+from millrace.models.intermediate import active_months
+from millrace.operators.calendar import running_total
+from millrace.operators.frames import fan_out, stack
 from millrace.operators.latest import top_per_key
-from millrace.operators.skew import find_hot_keys
+from millrace.operators.skew import find_hot_keys, lookup
 from millrace.operators.versions import number_versions
 from millrace.registry import job
 from millrace.sources.parquet import read_table
 from millrace.storage.catalog import Warehouse
+from millrace.window import DEFAULT_WINDOW, ReportingWindow
 
 # A change to any other column starts no new version.
 COMMERCIAL_TERMS = ("account_id", "start_date", "end_date", "plan_tier", "seats", "mrr_amount")
 
+# The columns that decide what a subscription adds to whose MRR, and when.
+REVENUE_TERMS = ("account_id", "start_date", "end_date", "is_trial", "mrr_amount")
+
 
-def subscription_versions(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
+def subscription_versions(
+    snapshot: DataFrame, updates: DataFrame, terms: Sequence[str] = COMMERCIAL_TERMS
+) -> DataFrame:
     """One row per subscription and version. The snapshot's has no `valid_from`, and a delete leaves a gap."""
-    terms = F.struct(*COMMERCIAL_TERMS)
-    changes = updates.select(
-        "subscription_id", F.col("changed_at").alias("valid_from"), "change_id", F.when(~is_delete(), terms).alias("state")
-    )
+    state = F.when(~is_delete(), F.struct(*terms)).alias("state")
+    changes = updates.select("subscription_id", F.col("changed_at").alias("valid_from"), "change_id", state)
     last_of_moment = top_per_key(changes, ["subscription_id", "valid_from"], ["change_id"]).drop("change_id")
-    states = stack([snapshot.select("subscription_id", terms.alias("state")), last_of_moment])
+    states = stack([snapshot.select("subscription_id", F.struct(*terms).alias("state")), last_of_moment])
     versions = number_versions(states, "subscription_id", find_hot_keys(updates, ["subscription_id"]))
     is_current = F.col("valid_to").isNull().alias("is_current")
     return versions.select("subscription_id", "version_no", "state.*", "valid_from", "valid_to", is_current)
@@ -33,7 +42,34 @@ def subscription_versions(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
 
 @job
 def subscription_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every version of a subscription's terms with its period of validity, so that past reports can be audited."""
+    """Store every version of a subscription's terms with its period of validity, for auditing past reports."""
     snapshot, updates = (read_table(spark, data_dir, name) for name in ("raw_subscriptions", "subscription_updates"))
     versions = subscription_versions(snapshot, updates)
     return Warehouse(spark, output_dir).replace_table("history", "subscription_history", versions)
+
+
+def mrr_revisions(accounts: DataFrame, snapshot: DataFrame, updates: DataFrame, window: ReportingWindow) -> DataFrame:
+    """Per month and day on which billing changed its total MRR, the `mrr_revision` and the sum `revised_so_far`.
+
+    A version adds its price on the day it comes into force and takes it back on the day it is replaced, so no
+    month is ever computed again.
+    """
+    price = F.when(~is_true("is_trial"), F.col("mrr_amount"))
+    coming = {"changed_on": F.to_date("valid_from"), "revision": price}
+    going = {"changed_on": F.to_date("valid_to"), "revision": -price}
+    versions = subscription_versions(snapshot, updates, REVENUE_TERMS)
+    edges = versions.select("account_id", "start_date", "end_date", fan_out(coming, going)).dropna(subset="changed_on")
+    return (
+        active_months(lookup(edges, accounts.select("account_id"), ["account_id"], "left_semi"), window)
+        .groupBy("month_date", "changed_on")
+        .agg(money_total("revision").alias("mrr_revision"))
+        .where(F.col("mrr_revision") != 0)
+        .withColumn("revised_so_far", running_total("mrr_revision", "changed_on", "month_date"))
+    )
+
+
+@job
+def mrr_revisions_daily(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Show day by day how backdated changes moved the MRR of past months, to tell when a month can be closed."""
+    tables = "raw_accounts", "raw_subscriptions", "subscription_updates"
+    return mrr_revisions(*(read_table(spark, data_dir, table) for table in tables), window)

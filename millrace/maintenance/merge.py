@@ -20,6 +20,7 @@ SNAPSHOT_BATCH = 0
 
 
 def is_delete() -> Column:
+    """Whether a change removes its subscription; any other kind of change carries the whole new row."""
     return F.col("change_type") == "delete"
 
 
@@ -49,6 +50,7 @@ class SubscriptionTable:
             self._table.write(SNAPSHOT_BATCH, rows)
 
     def last_batch_id(self) -> int:
+        """The newest batch that is completely merged."""
         return self._table.batch_ids()[-1]
 
     def merge(self, batch_id: int, updates: DataFrame) -> DataFrame:

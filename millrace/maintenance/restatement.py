@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.maintenance.merge import SNAPSHOT_BATCH, apply_changes, winning_changes
-from millrace.models.intermediate import mrr_changes
+from millrace.models.intermediate import ACCOUNT_MONTH, mrr_changes
 from millrace.models.marts import MOVEMENT_COLUMNS
-from millrace.models.staging import Staged, stage
+from millrace.models.staging import stage
 from millrace.registry import job
 from millrace.sources.parquet import read_table
 from millrace.storage.batches import UpsertTable
@@ -16,30 +16,24 @@ from millrace.storage.catalog import Warehouse
 from millrace.storage.folders import materialize
 from millrace.window import DEFAULT_WINDOW, ReportingWindow
 
-ACCOUNT_MONTH = ["account_id", "month_date"]
 
+def _waterfall(accounts: DataFrame, raw_subscriptions: DataFrame, window: ReportingWindow) -> DataFrame:
+    changes = mrr_changes(accounts, stage("stg_subscriptions", raw_subscriptions), window)
+    return changes.select(*ACCOUNT_MONTH, *MOVEMENT_COLUMNS)
 
-def corrections(
-    reported: UpsertTable, accounts: DataFrame, snapshot: DataFrame, winners: DataFrame, window: ReportingWindow
-) -> DataFrame:
-    """The account-months that the `winners` change, each with its reported `mrr_before` and `movement_before`.
 
-    Only accounts that own a changed subscription, or owned it before, are computed again.
-    """
+def affected_accounts(accounts: DataFrame, snapshot: DataFrame, winners: DataFrame) -> DataFrame:
+    """The known accounts that own a subscription with one of the `winners`, or owned it before that change."""
     former_owners = snapshot.join(winners, "subscription_id", "left_semi").select("account_id")
     owners = former_owners.union(winners.select("account_id")).distinct()
-    affected = materialize(accounts.select("account_id").join(owners, "account_id", "left_semi"))
+    return accounts.select("account_id").join(owners, "account_id", "left_semi")
 
-    def of_affected(rows: DataFrame) -> DataFrame:
-        return rows.join(affected, "account_id", "left_semi")
 
-    subscriptions = stage("stg_subscriptions", apply_changes(snapshot, winners))
-    after = mrr_changes(affected, subscriptions, window).select(*ACCOUNT_MONTH, *MOVEMENT_COLUMNS)
-    before = reported.read(SNAPSHOT_BATCH + 1, of_affected).select(*ACCOUNT_MONTH, F.struct(*MOVEMENT_COLUMNS).alias("was"))
-    changed = after.join(before, ACCOUNT_MONTH).where(F.struct(*MOVEMENT_COLUMNS) != F.col("was"))
-    return changed.withColumns(
-        {"mrr_before": F.col("was.current_mrr"), "movement_before": F.col("was.movement_type")}
-    ).drop("was")
+def corrections(reported: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """The `recomputed` account-months that differ from the reported ones, which they carry in the struct `reported`."""
+    movement = F.struct(*MOVEMENT_COLUMNS)
+    compared = recomputed.join(reported.select(*ACCOUNT_MONTH, movement.alias("reported")), ACCOUNT_MONTH)
+    return compared.where(movement != F.col("reported"))
 
 
 @job
@@ -48,18 +42,26 @@ def restate_account_mrr(
 ) -> DataFrame:
     """Apply backdated changes to the stored waterfall, and list the account-months whose MRR or movement changes.
 
-    The waterfall of the snapshot is stored in `restated/account_waterfall`, and only the corrected rows are
-    upserted into it. The list is stored as `restated.account_mrr_differences`.
+    The waterfall of the snapshot is stored in `restated/account_waterfall`. Only the affected accounts are computed
+    again. Their corrected rows go to the audit table `restated.waterfall_corrections` first, with the values they
+    replace, and from there into the waterfall.
     """
-    warehouse, staged = Warehouse(spark, output_dir), Staged(spark, data_dir)
-    accounts, snapshot = staged.accounts, read_table(spark, data_dir, "raw_subscriptions")
-    as_reported = mrr_changes(accounts, staged.subscriptions, window).select(*ACCOUNT_MONTH, *MOVEMENT_COLUMNS)
-    waterfall = UpsertTable(spark, warehouse.path("restated", "account_waterfall"), ACCOUNT_MONTH, as_reported.schema)
-    waterfall.write(SNAPSHOT_BATCH, as_reported)
+    accounts, snapshot = (read_table(spark, data_dir, table) for table in ("raw_accounts", "raw_subscriptions"))
+    warehouse = Warehouse(spark, output_dir)
+    stored = UpsertTable(spark, warehouse.path("restated", "account_waterfall"), ACCOUNT_MONTH)
+    reported = stored.write(SNAPSHOT_BATCH, _waterfall(accounts, snapshot, window))
 
     winners = materialize(winning_changes(read_table(spark, data_dir, "subscription_updates")))
-    corrected = waterfall.write(SNAPSHOT_BATCH + 1, corrections(waterfall, accounts, snapshot, winners, window))
-    differences = corrected.where("current_mrr <> mrr_before OR movement_type <> movement_before").selectExpr(
-        *ACCOUNT_MONTH, "mrr_before", "current_mrr AS mrr_after", "movement_before", "movement_type AS movement_after"
-    )
-    return warehouse.replace_table("restated", "account_mrr_differences", differences)
+    affected = materialize(affected_accounts(accounts, snapshot, winners))
+    recomputed = _waterfall(affected, apply_changes(snapshot, winners), window)
+    corrected = corrections(reported.join(affected, "account_id", "left_semi"), recomputed)
+
+    audit = warehouse.replace_table("restated", "waterfall_corrections", corrected)
+    stored.write(SNAPSHOT_BATCH + 1, audit.drop("reported"))
+    return audit.selectExpr(
+        *ACCOUNT_MONTH,
+        "reported.current_mrr AS mrr_before",
+        "current_mrr AS mrr_after",
+        "reported.movement_type AS movement_before",
+        "movement_type AS movement_after",
+    ).where("mrr_before <> mrr_after OR movement_before <> movement_after")

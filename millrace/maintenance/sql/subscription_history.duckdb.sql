@@ -1,11 +1,11 @@
 WITH states AS (
-    SELECT DISTINCT ON (subscription_id, changed_at)
+    SELECT
         subscription_id,
         changed_at AS valid_from,
         if(change_type = 'delete', NULL, struct_pack(account_id, start_date, end_date, plan_tier, seats, mrr_amount))
             AS terms
     FROM (FROM raw_subscriptions UNION ALL BY NAME FROM subscription_updates)
-    ORDER BY change_id DESC
+    QUALIFY row_number() OVER (PARTITION BY subscription_id, changed_at ORDER BY change_id DESC) = 1
 ), changes AS (
     FROM states
     QUALIFY terms IS DISTINCT FROM lag(terms) OVER (PARTITION BY subscription_id ORDER BY valid_from NULLS FIRST)

@@ -7,12 +7,11 @@ jobs that need it. Steps are summed per account and month before they meet in a
 third of all subscriptions still reaches that window with at most one row per month.
 
 The models are Spark SQL with their inputs in braces, so that one definition serves DataFrames and catalog views.
+Inside them, months are numbered from 0 for the first month of the window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,8 @@ from millrace.operators.frames import as_session_view
 from millrace.registry import job
 from millrace.window import DEFAULT_WINDOW, ReportingWindow
 
+ACCOUNT_MONTH = ["account_id", "month_date"]
+
 # The movements that change revenue, each with the name of its bucket in the monthly waterfall.
 BUCKETS = {
     "new": "new",
@@ -42,96 +43,97 @@ MOVEMENT_TYPE = """
         ELSE IF(mrr_delta = 0 AND current_mrr = 0, 'no_activity', 'retained')
     END"""
 
-_REVENUE = "nvl(revenue_mrr_amount, 0)"
 
-
-def is_active_sql(window: ReportingWindow) -> str:
+def _is_active_sql(window: ReportingWindow) -> str:
     """Whether a subscription is active in some month of the window. The plain bounds reach the Parquet scan."""
     has_not_ended = f"end_date >= DATE '{window.first_month}' AND end_date >= trunc(start_date, 'month')"
     return f"start_date <= DATE '{window.last_day}' AND (end_date IS NULL OR {has_not_ended})"
 
 
+def _month_no(window: ReportingWindow, day: str) -> str:
+    return f"(year({day}) - {window.first_month.year}) * 12 + month({day}) - {window.first_month.month}"
+
+
 def _month_date(window: ReportingWindow, month_no: str) -> str:
     return f"add_months(DATE '{window.first_month}', {month_no}) AS month_date"
 
 
-def _terms_sql(window: ReportingWindow) -> str:
-    """The active subscriptions with their first and last month inside the window, numbered from 0."""
+def month_spine_sql(window: ReportingWindow) -> str:
+    """The model `int_month_spine`: one row per month of the window."""
+    return f"SELECT {_month_date(window, 'int(id)')} FROM range(0, {window.month_count}, 1, 1)"
 
-    def month_no(day: str) -> str:
-        return f"(year({day}) - {window.first_month.year}) * 12 + month({day}) - {window.first_month.month}"
 
+def _terms_sql(window: ReportingWindow) -> str:
+    """The active subscriptions with their first and last month inside the window. `least` skips an open end."""
     return f"""
         SELECT *,
-            greatest({month_no("start_date")}, 0) AS first_month_no,
-            least({month_no("end_date")}, {window.month_count - 1}) AS last_month_no
+            greatest({_month_no(window, "start_date")}, 0) AS first_month_no,
+            least({_month_no(window, "end_date")}, {window.month_count - 1}) AS last_month_no
         FROM {{stg_subscriptions}}
-        WHERE {is_active_sql(window)}"""
+        WHERE {_is_active_sql(window)}"""
 
 
-def _levels_sql(window: ReportingWindow, measures: Mapping[str, str]) -> str:
-    """Sums over each known account's active subscriptions, for the first month and each month in which one changes.
+def _active_months_sql(window: ReportingWindow) -> str:
+    return f"""
+        SELECT *, {_month_date(window, "month_no")}
+        FROM ({_terms_sql(window)}) LATERAL VIEW explode(sequence(first_month_no, last_month_no)) AS month_no"""
 
-    Every measure comes with its `<name>_change` since the month before, and holds for `month_count` months.
-    """
 
-    def each(template: str, separator: str = ", ") -> str:
-        return separator.join(template.format(name=name, value=value) for name, value in measures.items())
+def subscription_months_sql(window: ReportingWindow) -> str:
+    """The model `int_subscription_monthly`: one row per subscription and month in which it is active."""
+    return f"""
+        SELECT subscription_id, account_id, month_date, plan_tier, seats, is_trial, billing_frequency,
+            upgrade_flag, downgrade_flag, churn_flag, revenue_mrr_amount AS mrr_amount
+        FROM ({_active_months_sql(window)})"""
+
+
+def _levels_sql(window: ReportingWindow, has_changed: str) -> str:
+    """Sums over each known account's active subscriptions, for the first month and the months that `has_changed`.
 
+    Each row holds for `month_count` months. A subscription enters with a `sign` of 1 and leaves with -1. The account
+    itself comes with 0, which gives it a first month and marks it as known without a join. Spark drops the sums
+    that a model does not select.
+    """
     return f"""
         WITH edges AS (
-            SELECT account_id, false AS is_account, stack(2,
-                first_month_no, {each("{value}")},
-                last_month_no + 1, {each("-{value}")}
-            ) AS (month_no, {each("{name}")})
+            SELECT account_id, nvl(revenue_mrr_amount, 0) AS price, upgrade_flag, downgrade_flag,
+                stack(2, first_month_no, 1, last_month_no + 1, -1) AS (month_no, sign)
             FROM ({_terms_sql(window)})
             UNION ALL
-            SELECT account_id, true, 0, {each("0")} FROM {{stg_accounts}}
+            SELECT account_id, 0, false, false, 0, 0 FROM {{stg_accounts}}
         ), changes AS (
-            SELECT account_id, month_no, max(is_account) AS is_account, {each("sum({name}) AS {name}_change")}
+            SELECT account_id, month_no,
+                bool_or(sign = 0) AS is_account,
+                sum(IF(sign < 0, -price, price)) AS mrr_change,
+                sum(sign) AS active_change,
+                sum(IF(upgrade_flag, sign, 0)) AS upgrade_change,
+                sum(IF(downgrade_flag, sign, 0)) AS downgrade_change
             FROM edges
             WHERE month_no < {window.month_count}
             GROUP BY account_id, month_no
         ), levels AS (
-            SELECT *,
-                max(is_account) OVER so_far AS is_known,
-                {each("sum({name}_change) OVER so_far AS {name}")},
-                (lead(month_no, 1, {window.month_count}) OVER in_order) - month_no AS month_count
+            SELECT account_id, month_no, mrr_change,
+                (lead(month_no, 1, {window.month_count}) OVER in_order) - month_no AS month_count,
+                bool_or(is_account) OVER so_far AS is_known,
+                sum(mrr_change) OVER so_far AS mrr,
+                sum(active_change) OVER so_far AS active_subscription_count,
+                sum(upgrade_change) OVER so_far AS upgrade_event_count,
+                sum(downgrade_change) OVER so_far AS downgrade_event_count
             FROM changes
-            WHERE is_account OR {each("{name}_change <> 0", " OR ")}
+            WHERE is_account OR {has_changed}
             WINDOW in_order AS (PARTITION BY account_id ORDER BY month_no),
                 so_far AS (PARTITION BY account_id ORDER BY month_no ROWS UNBOUNDED PRECEDING)
         )
         SELECT * FROM levels WHERE is_known"""
 
 
-def month_spine_sql(window: ReportingWindow) -> str:
-    return f"SELECT {_month_date(window, 'int(id)')} FROM range(0, {window.month_count}, 1, 1)"
-
-
-def _active_months_sql(window: ReportingWindow) -> str:
-    return f"""
-        SELECT *, {_month_date(window, "month_no")}
-        FROM ({_terms_sql(window)}) LATERAL VIEW explode(sequence(first_month_no, last_month_no)) AS month_no"""
-
-
-def subscription_months_sql(window: ReportingWindow) -> str:
-    return f"""
-        SELECT subscription_id, account_id, month_date, plan_tier, seats, is_trial, billing_frequency,
-            upgrade_flag, downgrade_flag, churn_flag, revenue_mrr_amount AS mrr_amount
-        FROM ({_active_months_sql(window)})"""
-
-
 def account_monthly_mrr_sql(window: ReportingWindow) -> str:
-    measures = {
-        "mrr": _REVENUE,
-        "active_subscription_count": "1",
-        "upgrade_event_count": "IF(upgrade_flag, 1, 0)",
-        "downgrade_event_count": "IF(downgrade_flag, 1, 0)",
-    }
+    """The model `int_account_monthly_mrr`: one row per account and month, with zeros where nothing is active."""
+    has_changed = "mrr_change <> 0 OR active_change <> 0 OR upgrade_change <> 0 OR downgrade_change <> 0"
     return f"""
-        SELECT account_id, {_month_date(window, "month_no + age")}, {", ".join(measures)}
-        FROM ({_levels_sql(window, measures)}) LATERAL VIEW explode(sequence(0, month_count - 1)) AS age"""
+        SELECT account_id, {_month_date(window, "month_no + age")},
+            mrr, active_subscription_count, upgrade_event_count, downgrade_event_count
+        FROM ({_levels_sql(window, has_changed)}) LATERAL VIEW explode(sequence(0, month_count - 1)) AS age"""
 
 
 def _mrr_steps_sql(window: ReportingWindow) -> str:
@@ -141,12 +143,13 @@ def _mrr_steps_sql(window: ReportingWindow) -> str:
             SELECT account_id, {_month_date(window, "month_no")}, month_count,
                 mrr - mrr_change AS prior_mrr, mrr AS current_mrr, CAST(mrr_change AS DECIMAL(38, 2)) AS mrr_delta,
                 bool_or(mrr > mrr_change) OVER so_far AS had_mrr_in_earlier_month
-            FROM ({_levels_sql(window, {"mrr": _REVENUE})})
+            FROM ({_levels_sql(window, "mrr_change <> 0")})
             WINDOW so_far AS (PARTITION BY account_id ORDER BY month_no ROWS UNBOUNDED PRECEDING)
         )"""
 
 
 def mrr_changes_sql(window: ReportingWindow) -> str:
+    """The model `int_account_mrr_changes`. Each step is followed by the months in which its MRR stays the same."""
     return f"""
         SELECT account_id, add_months(month_date, age) AS month_date,
             IF(age = 0, prior_mrr, current_mrr) AS prior_mrr,
@@ -164,7 +167,7 @@ def month_spine(spark: SparkSession, window: ReportingWindow) -> DataFrame:
 
 def is_active(window: ReportingWindow) -> Column:
     """Whether a subscription is active in some month of the window; null without a start date."""
-    return F.expr(is_active_sql(window))
+    return F.expr(_is_active_sql(window))
 
 
 def active_months(subscriptions: DataFrame, window: ReportingWindow) -> DataFrame:
@@ -172,9 +175,15 @@ def active_months(subscriptions: DataFrame, window: ReportingWindow) -> DataFram
     return subscriptions.sparkSession.sql(_active_months_sql(window), stg_subscriptions=subscriptions)
 
 
-def mrr_steps(accounts: DataFrame, subscriptions: DataFrame, window: ReportingWindow) -> DataFrame:
-    """The rows of `mrr_changes` for the first month and for months with a change; each lasts `month_count` months."""
-    return accounts.sparkSession.sql(_mrr_steps_sql(window), stg_accounts=accounts, stg_subscriptions=subscriptions)
+def subscription_months(subscriptions: DataFrame, window: ReportingWindow) -> DataFrame:
+    """One row per staged subscription and active month, in which `mrr_amount` is its revenue."""
+    return subscriptions.sparkSession.sql(subscription_months_sql(window), stg_subscriptions=subscriptions)
+
+
+def account_monthly_mrr(accounts: DataFrame, subscriptions: DataFrame, window: ReportingWindow) -> DataFrame:
+    """One row per account and month, with its MRR and its active, upgraded and downgraded subscriptions."""
+    statement = account_monthly_mrr_sql(window)
+    return accounts.sparkSession.sql(statement, stg_accounts=accounts, stg_subscriptions=subscriptions)
 
 
 def mrr_changes(accounts: DataFrame, subscriptions: DataFrame, window: ReportingWindow) -> DataFrame:
@@ -182,25 +191,30 @@ def mrr_changes(accounts: DataFrame, subscriptions: DataFrame, window: Reporting
     return accounts.sparkSession.sql(mrr_changes_sql(window), stg_accounts=accounts, stg_subscriptions=subscriptions)
 
 
-def paying_months(steps: DataFrame) -> DataFrame:
-    """The account-months with positive `mrr`, each with the `next_mrr` a month later; null after the window."""
-    following = F.lead("current_mrr").over(in_order("month_date", "account_id"))
-    months = spread_over_months(steps.withColumn("following_mrr", following).where(F.col("current_mrr") > 0))
-    is_last = F.col("age") == F.col("month_count") - 1
-    next_mrr = F.when(is_last, F.col("following_mrr")).otherwise(F.col("current_mrr"))
-    return months.select("account_id", "month_date", F.col("current_mrr").alias("mrr"), next_mrr.alias("next_mrr"))
+def mrr_steps(accounts: DataFrame, subscriptions: DataFrame, window: ReportingWindow) -> DataFrame:
+    """The rows of `mrr_changes` for the first month and for months with a change; each lasts `month_count` months."""
+    return accounts.sparkSession.sql(_mrr_steps_sql(window), stg_accounts=accounts, stg_subscriptions=subscriptions)
 
 
 def read_mrr_steps(spark: SparkSession, data_dir: str, window: ReportingWindow) -> DataFrame:
+    """The `mrr_steps` of the raw tables in a folder."""
     staged = Staged(spark, data_dir)
     return mrr_steps(staged.accounts, staged.subscriptions, window)
 
 
+def paying_months(steps: DataFrame) -> DataFrame:
+    """The account-months with positive `mrr`, each with the `next_mrr` a month later; null after the window."""
+    following = F.lead("current_mrr").over(in_order("month_date", "account_id"))
+    months = spread_over_months(steps.withColumn("following_mrr", following).where("current_mrr > 0"))
+    next_mrr = "IF(age = month_count - 1, following_mrr, current_mrr) AS next_mrr"
+    return months.selectExpr(*ACCOUNT_MONTH, "current_mrr AS mrr", next_mrr)
+
+
 @job
 def int_subscription_monthly(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Spread each subscription over the months in which it is active; a single active day earns the month."""
     as_session_view("int_month_spine", month_spine(spark, window))
-    months = spark.sql(subscription_months_sql(window), stg_subscriptions=Staged(spark, data_dir).subscriptions)
+    months = subscription_months(Staged(spark, data_dir).subscriptions, window)
     return as_session_view("int_subscription_monthly", months)
 
 
@@ -208,8 +222,8 @@ def int_subscription_monthly(spark: SparkSession, data_dir: str, window: Reporti
 def int_account_monthly_mrr(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Give every account its MRR and its numbers of active, upgraded and downgraded subscriptions in every month."""
     staged = Staged(spark, data_dir)
-    inputs = {"stg_accounts": staged.accounts, "stg_subscriptions": staged.subscriptions}
-    return as_session_view("int_account_monthly_mrr", spark.sql(account_monthly_mrr_sql(window), **inputs))
+    months = account_monthly_mrr(staged.accounts, staged.subscriptions, window)
+    return as_session_view("int_account_monthly_mrr", months)
 
 
 @job

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import month_of
 from millrace.functions.measures import money, money_total, or_zero
-from millrace.models.intermediate import BUCKETS
+from millrace.models.intermediate import ACCOUNT_MONTH, BUCKETS
 from millrace.operators.calendar import fill_months, running_total
 from millrace.operators.latest import top_per_key
-from millrace.operators.skew import lookup
+from millrace.operators.skew import lookup, lookup_summed
 from millrace.window import ReportingWindow
 
 BUCKET_AMOUNTS = [f"{bucket}_mrr" for bucket in BUCKETS.values()]
@@ -34,7 +34,13 @@ CHURN_CONTEXT_COLUMNS = {
     "preceding_downgrade_flag": "churn_preceded_by_downgrade",
 }
 
-USAGE_TOTALS = ["total_usage_events", "total_usage_duration_secs", "total_errors", "beta_usage_events"]
+# The sums of the usage mart, each with what one usage row adds to it.
+USAGE_TOTALS = {
+    "total_usage_events": "usage_count",
+    "total_usage_duration_secs": "usage_duration_secs",
+    "total_errors": "error_count",
+    "beta_usage_events": "IF(is_beta_feature, usage_count, 0)",
+}
 
 
 def current_plans(subscriptions: DataFrame, terms: Sequence[str] = tuple(CURRENT_PLAN_COLUMNS)) -> DataFrame:
@@ -49,7 +55,7 @@ def churn_context(churn_events: DataFrame) -> DataFrame:
     order = ["churn_date", "churn_event_id"]
     dated = churn_events.where(F.col("account_id").isNotNull() & F.col("churn_date").isNotNull())
     events = dated.select("account_id", month_of("churn_date").alias("month_date"), *order, *CHURN_CONTEXT_COLUMNS)
-    return top_per_key(events, ["account_id", "month_date"], order).drop(*order)
+    return top_per_key(events, ACCOUNT_MONTH, order).drop(*order)
 
 
 def account_dimension(
@@ -89,7 +95,7 @@ def account_waterfall(changes: DataFrame, accounts: DataFrame, churn_events: Dat
     event = F.try_element_at("events", "month_date")
     context = [event[name].alias(alias) for name, alias in CHURN_CONTEXT_COLUMNS.items()]
     enriched = changes.join(details, "account_id", "left")
-    return enriched.select("account_id", "month_date", *SEGMENT_COLUMNS, *MOVEMENT_COLUMNS, *context)
+    return enriched.select(*ACCOUNT_MONTH, *SEGMENT_COLUMNS, *MOVEMENT_COLUMNS, *context)
 
 
 def monthly_waterfall(
@@ -132,30 +138,33 @@ def ticket_facts(tickets: DataFrame, accounts: DataFrame) -> DataFrame:
     return facts.select(*leading, month_of("submitted_at").alias("submitted_month"), *trailing)
 
 
-def usage_of_accounts(usage: DataFrame, subscriptions: DataFrame, *columns: str | Column) -> DataFrame:
-    """`columns` of each usage row, with the `account_id` of its subscription. Usage of unknown ones is left out."""
+def usage_of_accounts(usage: DataFrame, subscriptions: DataFrame, by: Sequence[str], **terms: str) -> DataFrame:
+    """Usage under the `account_id` of its subscription, ready to be grouped. Usage of unknown ones is left out.
+
+    `by` names usage columns or `month_date`, and `terms` are SQL expressions that the caller will sum. A row may
+    already stand for several usage rows that agree in subscription and `by`.
+    """
+    dated = usage.withColumn("month_date", month_of("usage_date"))
+    rows = dated.selectExpr("subscription_id", *by, *(f"{term} AS {name}" for name, term in terms.items()))
     owners = subscriptions.select("subscription_id", "account_id")
-    return lookup(usage.select("subscription_id", *columns), owners, ["subscription_id"]).drop("subscription_id")
+    return lookup_summed(rows, owners, "subscription_id", list(terms)).drop("subscription_id")
 
 
 def usage_by_feature(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """The `USAGE_TOTALS` per account, month and feature. Such rows from several deliveries can be rolled up together."""
-    beta_count = F.when(F.col("is_beta_feature"), F.col("usage_count")).otherwise(0)
-    terms = F.col("usage_count"), F.col("usage_duration_secs"), F.col("error_count"), beta_count
-    measures = [term.alias(name) for term, name in zip(terms, USAGE_TOTALS)]
-    month = month_of("usage_date").alias("month_date")
-    rows = usage_of_accounts(usage, subscriptions, month, "feature_name", *measures)
-    return rows.groupBy("account_id", "month_date", "feature_name").agg(*_usage_totals())
+    """The `USAGE_TOTALS` per account, month and feature. Such rows of several deliveries can be rolled up together."""
+    used = usage_of_accounts(usage, subscriptions, ["month_date", "feature_name"], **USAGE_TOTALS)
+    return used.groupBy(*ACCOUNT_MONTH, "feature_name").agg(*_usage_totals())
 
 
 def roll_up_usage(by_feature: DataFrame) -> DataFrame:
+    """Add rows like those of `usage_by_feature` up to one per account and month."""
     features = F.count_distinct("feature_name").alias("distinct_features_used")
-    return by_feature.groupBy("account_id", "month_date").agg(features, *_usage_totals())
+    return by_feature.groupBy(*ACCOUNT_MONTH).agg(features, *_usage_totals())
 
 
 def monthly_usage(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """One row per account and month with usage; undated usage forms a month of its own."""
-    return roll_up_usage(usage_by_feature(usage, subscriptions))
+    return roll_up_usage(usage_of_accounts(usage, subscriptions, ["month_date", "feature_name"], **USAGE_TOTALS))
 
 
 def _usage_totals() -> list[Column]:

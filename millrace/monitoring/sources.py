@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,39 +93,49 @@ def monitor_daily_volume(
     return daily_volumes({table: read_table(spark, data_dir, table) for table in EVENT_TABLES}, window, low, high)
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: the rows, the nulls, the exact number of distinct values and the rows of the most frequent one.
 
-    All columns share one scan and one shuffle, in which a value travels either as a number or as text.
+    Every column is read once. Those that can travel as numbers share one shuffle of their value counts, and all
+    others share a second one as text.
     """
-    cells = [part for number, field in enumerate(rows.schema) for part in (F.lit(number), *_as_number_or_text(field))]
-    values = rows.select(F.stack(F.lit(len(rows.columns)), *cells).alias("column_no", "number", "text"))
-    is_null = F.col("number").isNull() & F.col("text").isNull()
-    counts = values.groupBy("column_no", "number", "text").count()
-    profiles = counts.groupBy("column_no").agg(
+    columns: list[dict] = []
+    cells: dict[str, list[DataFrame]] = defaultdict(list)
+    for table, rows in tables.items():
+        for kind, values in _as_numbers_and_texts(rows.schema).items():
+            exploded = rows.selectExpr(f"posexplode(array({', '.join(values.values())})) AS (position, value)")
+            cells[kind].append(exploded.selectExpr(f"{len(columns)} + position AS column_no", "value"))
+            columns += [{"table_name": table, "column_name": name} for name in values]
+    profiles = stack(_profile_cells(stack(of_kind)) for of_kind in cells.values())
+    numbered = (column | {"column_no": number} for number, column in enumerate(columns))
+    names = literal_table(profiles.sparkSession, numbered, "column_no int, table_name string, column_name string")
+    return zero_filled(names, profiles).drop("column_no")
+
+
+def _as_numbers_and_texts(schema: T.StructType) -> dict[str, dict[str, str]]:
+    """By kind and column, an expression that keeps different values different."""
+    kinds: dict[str, dict[str, str]] = defaultdict(dict)
+    for field in schema:
+        if isinstance(field.dataType, T.DateType):
+            kinds["number"][field.name] = f"bigint(unix_date({field.name}))"
+        elif isinstance(field.dataType, T.IntegralType | T.BooleanType):
+            kinds["number"][field.name] = f"bigint({field.name})"
+        else:
+            kinds["text"][field.name] = f"string({field.name})"
+    return kinds
+
+
+def _profile_cells(cells: DataFrame) -> DataFrame:
+    counts, is_null = cells.groupBy("column_no", "value").count(), F.col("value").isNull()
+    return counts.groupBy("column_no").agg(
         F.sum("count").alias("row_count"),
         total("count", is_null).alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
+        F.count("value").alias("distinct_count"),
         F.max(F.when(~is_null, F.col("count"))).alias("top_value_count"),
     )
-    names = ({"column_no": number, "column_name": name} for number, name in enumerate(rows.columns))
-    columns = literal_table(rows.sparkSession, names, "column_no int, column_name string")
-    return zero_filled(columns, profiles).drop("column_no")
-
-
-def _as_number_or_text(field: T.StructField) -> tuple[Column, Column]:
-    value, nothing = F.col(field.name), F.lit(None)
-    if isinstance(field.dataType, T.DateType):
-        return F.unix_date(value).cast("long"), nothing.cast("string")
-    if isinstance(field.dataType, T.IntegralType | T.BooleanType):
-        return value.cast("long"), nothing.cast("string")
-    return nothing.cast("long"), value.cast("string")
 
 
 @job
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column for nulls, distinct values and dominant values."""
-    return stack(
-        profile_columns(rows).select(F.lit(table).alias("table_name"), "*")
-        for table, rows in read_raw_tables(spark, data_dir).items()
-    )
+    return profile_columns(read_raw_tables(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import date_literal
 from millrace.functions.measures import money, or_zero, ratio, total
-from millrace.models.intermediate import BUCKETS, month_spine, paying_months, read_mrr_steps
+from millrace.models.intermediate import ACCOUNT_MONTH, BUCKETS, month_spine, paying_months, read_mrr_steps
 from millrace.models.marts import SEGMENT_COLUMNS, churn_context
 from millrace.models.staging import Staged
 from millrace.operators.calendar import in_order, zero_filled
@@ -72,7 +72,7 @@ def moves_by_segment(steps: DataFrame, accounts: DataFrame, churn_events: DataFr
         F.min_by("reason_code", "months_ago").alias("churn_reason")
     )
     moves = steps.where(F.col("movement_type").isin(*BUCKETS)).join(accounts, "account_id")
-    described = moves.join(reasons, ["account_id", "month_date"], "left")
+    described = moves.join(reasons, ACCOUNT_MONTH, "left")
     return (
         described.unpivot([*_BUCKET, "mrr_delta"], [*SEGMENT_COLUMNS, "churn_reason"], "dimension", "segment")
         .where((F.col("dimension") != "churn_reason") | (F.col("mrr_delta") < 0))

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import date_literal, months_apart
-from millrace.functions.measures import or_zero
 from millrace.window import shift_month
 
 
@@ -22,13 +21,13 @@ def day_calendar(spark: SparkSession, first_day: date, last_day: date) -> DataFr
 def zero_filled(calendar: DataFrame, totals: DataFrame) -> DataFrame:
     """Every row of `calendar` with the `totals` that agree in the shared columns; they are 0 where there are none."""
     keys = [name for name in calendar.columns if name in totals.columns]
-    measures = [or_zero(name).alias(name) for name in totals.columns if name not in keys]
-    return calendar.join(totals, keys, "left").select(*calendar.columns, *measures)
+    measures = [f"nvl({name}, 0) AS {name}" for name in totals.columns if name not in keys]
+    return calendar.join(totals, keys, "left").selectExpr(*calendar.columns, *measures)
 
 
 def spread_over_months(rows: DataFrame) -> DataFrame:
     """Repeat each row for the `month_count` months from its `month_date`; `age` counts them from 0."""
-    repeated = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("month_count") - 1)).alias("age"))
+    repeated = rows.selectExpr("*", "explode(sequence(0, month_count - 1)) AS age")
     return repeated.withColumn("month_date", F.add_months("month_date", "age"))
 
 
@@ -36,11 +35,9 @@ def fill_months(totals: DataFrame, groups: Sequence[str], last_month: date) -> D
     """Give each group of monthly `totals` a row of zeros for every month it lacks from its first to `last_month`."""
     following = F.lead("month_date").over(in_order("month_date", *groups))
     month_count = months_apart("month_date", F.coalesce(following, date_literal(shift_month(last_month, 1))))
-    is_given = F.col("age") == 0
-    measures = [name for name in totals.columns if name not in (*groups, "month_date")]
-    return spread_over_months(totals.withColumn("month_count", month_count)).select(
-        *groups, "month_date", *(F.when(is_given, F.col(name)).otherwise(0).alias(name) for name in measures)
-    )
+    keys = [*groups, "month_date"]
+    measures = [f"IF(age = 0, {name}, 0) AS {name}" for name in totals.columns if name not in keys]
+    return spread_over_months(totals.withColumn("month_count", month_count)).selectExpr(*keys, *measures)
 
 
 def in_order(order: str, *partition: str) -> WindowSpec:
@@ -54,4 +51,5 @@ def so_far(order: str, *partition: str) -> WindowSpec:
 
 
 def running_total(change: str | Column, order: str, *partition: str) -> Column:
+    """The sum of `change` up to and including each row."""
     return F.sum(change).over(so_far(order, *partition))

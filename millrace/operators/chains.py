@@ -22,17 +22,21 @@ def trace_chains(links: DataFrame, key: str) -> DataFrame:
     # Nested, so that they are pickled by value and executors need not have this package installed.
     def trace(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys, ids, starts, next_starts = batch.columns
+        # Key and day in one sortable number, by which each link finds the one that it continues.
         key_nos = np.unique(keys.to_numpy(), return_inverse=True)[1].astype(np.int64)
         wanted, offered = ((key_nos << 32) + days.cast(pa.int32()).to_numpy() for days in (starts, next_starts))
         found = np.searchsorted(offered, wanted)
         hops = (offered[found] == wanted).astype(np.int32)
         ancestors = np.where(hops, found, np.arange(len(found)))
+        # Every pass doubles the distance to the known ancestor, until all of them are roots.
         while hops[ancestors].any():
             hops, ancestors = hops + hops[ancestors], ancestors[ancestors]
         columns = [keys, next_starts, ids, ids.take(ancestors), starts.take(ancestors), hops + 1]
-        return pa.record_batch(columns, [key, "next_start_date", "link_id", "root_id", "root_start_date", "chain_length"])
+        names = [key, "next_start_date", "link_id", "root_id", "root_start_date", "chain_length"]
+        return pa.record_batch(columns, names)
 
     def trace_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last key of a batch may go on in the next, so its links are held back.
         unfinished = []
         for batch in batches:
             rows = pa.concat_batches([*unfinished, batch])

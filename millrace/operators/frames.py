@@ -30,9 +30,15 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str =
 
 
 def as_session_view(name: str, rows: DataFrame) -> DataFrame:
-    """Make `rows` available to the session's SQL under `name`, and return that view."""
+    """Make `rows` available to the session's SQL under `name`, and return them."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows
+
+
+def without_rows(rows: DataFrame) -> DataFrame:
+    """An empty table with the columns of a table or a stream."""
+    nulls = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in rows.dtypes]
+    return rows.sparkSession.range(1).selectExpr(*nulls).where("false")
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

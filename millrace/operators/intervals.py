@@ -13,7 +13,8 @@ _BLOCK_BITS = 6
 _BLOCK_DAYS = 2**_BLOCK_BITS
 
 
-def _non_empty(intervals: DataFrame) -> DataFrame:
+def non_empty(intervals: DataFrame) -> DataFrame:
+    """The intervals that contain at least one day."""
     return intervals.where(F.col("start_date") <= F.coalesce("end_date", "start_date"))
 
 
@@ -25,7 +26,7 @@ def daily_changes(intervals: DataFrame, key: str, measures: Mapping[str, Column]
     """
     opening = {"day_date": F.col("start_date"), "started": 1, **measures}
     closing = {"day_date": F.date_add("end_date", 1), **{name: -value for name, value in measures.items()}}
-    edges = _non_empty(intervals).select(key, fan_out(opening, closing)).where(F.col("day_date").isNotNull())
+    edges = non_empty(intervals).select(key, fan_out(opening, closing)).where(F.col("day_date").isNotNull())
     return edges.groupBy(key, "day_date").agg(*(F.sum(name).alias(name) for name in ("started", *measures)))
 
 
@@ -52,7 +53,7 @@ def aggregate_covering(
     block_start = F.date_from_unix_date(F.col("block") * _BLOCK_DAYS)
     aggregates = [aggregate(name).alias(name) for name, aggregate in measures.items()]
     pieces = (
-        _non_empty(intervals)
+        non_empty(intervals)
         .withColumn("block", F.explode(touched))
         .groupBy(
             key,

@@ -34,8 +34,8 @@ def ranked_values(rows: DataFrame, groups: Sequence[str], value: str) -> DataFra
         _ties_before(["group"], "band").alias("offset"),
         F.sum("ties").over(Window.partitionBy("group")).alias("group_size"),
     )
-    below = F.col("offset") + _ties_before(["group", "band"], value)
-    return histogram.join(offsets, ["group", "band"]).select("group.*", value, "ties", below.alias("below"), "group_size")
+    below = (F.col("offset") + _ties_before(["group", "band"], value)).alias("below")
+    return histogram.join(offsets, ["group", "band"]).select("group.*", value, "ties", below, "group_size")
 
 
 def _ties_before(partition: Sequence[str], order: str) -> Column:

@@ -1,7 +1,7 @@
-"""Row-level joins and rankings that split hot keys over many tasks.
+"""Joins and rankings that stay balanced when one key is hot.
 
-Most jobs aggregate before they shuffle, which takes care of hot keys. These operators are for the jobs that
-must keep every row. Adaptive execution alone is not enough for them: it splits no window, and no join whose
+Most jobs aggregate before they shuffle, which takes care of hot keys. For the jobs that must keep every row, hot
+keys are salted instead. Adaptive execution alone is not enough for those: it splits no window, and no join whose
 other side comes straight out of an aggregate on the join key.
 
 A sample only decides which keys are salted. It never decides which rows come out.
@@ -38,6 +38,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         return None
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    # The cast gives a key the same fingerprint on the other side of a join, where its type may differ.
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(fingerprint.alias("fingerprint")).count()
     hot = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
@@ -58,6 +59,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return _deal(rows, is_hot, slices).join(copies, [*keys, "_slice"], how).drop("_slice")
 
 
+def lookup_summed(rows: DataFrame, table: DataFrame, key: str, terms: Sequence[str]) -> DataFrame:
+    """An inner `lookup` for rows whose `terms` will only be added up, so that equal rows may come merged.
+
+    A small table is left for Spark to broadcast. Otherwise the rows that agree in all other columns are summed
+    before they are shuffled to the join, which leaves few rows of a hot key and needs no salt.
+    """
+    if not is_small(table):
+        sums = [F.sum(name).alias(name) for name in terms]
+        rows = rows.groupBy(*rows.drop(*terms).columns).agg(*sums) if sums else rows.distinct()
+    return rows.join(table, key)
+
+
 def unmatched(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` is filled but absent from `table`.
 

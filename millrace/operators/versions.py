@@ -29,7 +29,8 @@ def _day_no() -> Column:
 
 def _number_within(states: DataFrame, key: str, *slices: str) -> DataFrame:
     timeline = Window.partitionBy(key, *slices).orderBy("valid_from")
-    previous = F.when(F.row_number().over(timeline) == 1, F.col("state_before")).otherwise(F.lag("state").over(timeline))
+    is_first = F.row_number().over(timeline) == 1
+    previous = F.when(is_first, F.col("state_before")).otherwise(F.lag("state").over(timeline))
     changes = states.withColumn("previous", previous).where(~F.col("state").eqNullSafe(F.col("previous")))
     versions_so_far = F.count("state").over(timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return changes.select(

@@ -9,9 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.frames import literal_table, stack
+from millrace.operators.frames import literal_table
 from millrace.plans.warehouse import Model, Stages, attach_sources, model_stages, read_model
-from millrace.quality.results import OFFENCES_LAYER, DataTestError, require_no_errors, store_offences, summarize
+from millrace.quality.results import DataTestError, require_no_errors, store_offences, stored_offences, summarize
 from millrace.quality.suites import SOURCE_SUITES, SUITES
 from millrace.registry import job
 from millrace.session import run_concurrently
@@ -23,6 +23,8 @@ PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 
 @dataclass(frozen=True)
 class Outcome:
+    """How a model fared; `bad_rows` is None if it was skipped."""
+
     model: str
     status: str
     bad_rows: int | None
@@ -43,8 +45,7 @@ def build_behind_gates(warehouse: Warehouse, stages: Stages) -> list[Outcome]:
 
     skipped = {name for name, outcome in outcomes.items() if outcome.status == SKIPPED}
     tested = [suite for name, suite in SUITES.items() if suite in SOURCE_SUITES or name in outcomes.keys() - skipped]
-    offences = stack(warehouse.read(OFFENCES_LAYER, suite.model) for suite in tested)
-    results = warehouse.replace_table("reports", "test_results", summarize(tested, offences))
+    results = warehouse.replace_table("reports", "test_results", summarize(tested, stored_offences(warehouse, tested)))
     status = results.agg(
         F.bool_and(F.col("status") != "fail").alias("passed"),
         F.count_if(F.col("status") == "fail").alias("failed_tests"),

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans.warehouse import attach_sources, build_models, model_stages, read_model, select_models
-from millrace.quality.results import run_suites
+from millrace.quality.results import run_suites, stored_offences
 from millrace.quality.rules import Suite
 from millrace.quality.suites import INTERMEDIATE_SUITES, MART_SUITES, SOURCE_SUITES, STAGING_SUITES, SUITES
 from millrace.registry import job
@@ -59,3 +59,13 @@ def test_all_layers(
 ) -> DataFrame:
     """Run all 55 tests, from the raw tables to the marts, and give one report with each test's severity."""
     return _build_and_test(Warehouse(spark, output_dir), data_dir, window, list(SUITES.values()))
+
+
+@job
+def failed_test_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, window: ReportingWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Run all 55 tests and list every record or repeated key that breaks one, as a work list for fixing them."""
+    warehouse, suites = Warehouse(spark, output_dir), list(SUITES.values())
+    _build_and_test(warehouse, data_dir, window, suites)
+    return stored_offences(warehouse, suites).drop("value")

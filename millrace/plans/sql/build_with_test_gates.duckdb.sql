@@ -27,7 +27,10 @@ WITH known_accounts AS (
             ['stg_accounts', 'stg_subscriptions', 'stg_support_tickets', 'stg_churn_events']
         )
 )
-SELECT model, CASE WHEN bad_rows = 0 THEN 'passed' WHEN bad_rows > 0 THEN 'failed' ELSE 'skipped' END AS status, bad_rows
+SELECT
+    model,
+    CASE WHEN bad_rows = 0 THEN 'passed' WHEN bad_rows > 0 THEN 'failed' ELSE 'skipped' END AS status,
+    bad_rows
 FROM (
     FROM staged
     UNION ALL

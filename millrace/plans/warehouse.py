@@ -30,6 +30,7 @@ def layer_of(name: str) -> str:
 
 
 def read_model(warehouse: Warehouse, name: str) -> DataFrame:
+    """A raw table or model of the warehouse, by its name alone."""
     return warehouse.read(layer_of(name), name)
 
 

@@ -86,7 +86,7 @@ def check_missing_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_values(table: str, rows: DataFrame) -> DataFrame:
     """One row per record of a raw table and value rule that it breaks, with the `bad_value` as text."""
     return stack(
-        rows.where(rule.is_broken).select(
+        rule.violations(rows).select(
             F.lit(table).alias("table_name"),
             F.lit(rule.column_name).alias("column_name"),
             rows[0].alias("record_id"),

@@ -34,6 +34,11 @@ def store_offences(
     return warehouse.replace_table(OFFENCES_LAYER, suite.model, suite.offences(rows, read_parent))
 
 
+def stored_offences(warehouse: Warehouse, suites: Iterable[Suite]) -> DataFrame:
+    """What `store_offences` last stored for these suites."""
+    return stack(warehouse.read(OFFENCES_LAYER, suite.model) for suite in suites)
+
+
 def run_suites(warehouse: Warehouse, suites: Sequence[Suite], read: ReadTable) -> DataFrame:
     """Test the tables that `read` gives, whether or not some tests fail, and return `summarize` of the outcome."""
 
@@ -45,11 +50,7 @@ def run_suites(warehouse: Warehouse, suites: Sequence[Suite], read: ReadTable) -
 
 def summarize(suites: Iterable[Suite], offences: DataFrame) -> DataFrame:
     """One row per test with its number of `failures` and its `status`: pass, warn or fail."""
-    declared = [
-        dict(zip(_TEST, (suite.model, rule.column_name, rule.test_name, rule.severity)))
-        for suite in suites
-        for rule in suite.rules
-    ]
+    declared = [suite.describe(rule) for suite in suites for rule in suite.rules]
     tests = literal_table(offences.sparkSession, declared, ", ".join(f"{name} string" for name in _TEST))
     # Only the tests that count distinct values fill `value`.
     failures = F.count_distinct("value") + F.count_if(F.col("value").isNull())

@@ -1,7 +1,12 @@
-"""Declaring data tests and finding the rows that break them."""
+"""Declaring data tests and finding the rows that break them.
+
+A rule can be used alone, as in `unique("account_id").violations(accounts)`; a test passes if that has no rows.
+A `Suite` evaluates all rules of a table together.
+"""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
@@ -9,7 +14,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.frames import stack
+from millrace.functions.text import sql_literal
+from millrace.operators.frames import stack, without_rows
 from millrace.operators.skew import unmatched
 
 ERROR, WARN = "error", "warn"
@@ -21,37 +27,68 @@ ReadTable = Callable[[str], DataFrame]
 
 
 @dataclass(frozen=True, kw_only=True)
-class Rule:
+class Rule(ABC):
     """One data test. Only a failure of severity `error` blocks a build."""
 
     test_name: str
     column_name: str
     severity: str = ERROR
+    counts_distinct_values: bool = False
+
+    @abstractmethod
+    def violations(self, rows: DataFrame, read_parent: ReadTable | None = None) -> DataFrame:
+        """What breaks the rule in `rows`. `read_parent` gives the tables that relationships point to, by name."""
 
 
 @dataclass(frozen=True, kw_only=True)
 class RowRule(Rule):
-    """Broken by the rows that meet the SQL condition `is_broken`."""
+    """Broken by the rows that meet the SQL condition `is_broken`, which may use window functions."""
 
     is_broken: str
-    counts_distinct_values: bool = False
+
+    def violations(self, rows: DataFrame, read_parent: ReadTable | None = None) -> DataFrame:
+        return rows.withColumn("_is_broken", F.expr(self.is_broken)).where("_is_broken").drop("_is_broken")
+
+
+@dataclass(frozen=True, kw_only=True)
+class ParentRule(Rule):
+    """Broken by the rows whose filled column is missing from the column of the same name in `parent`."""
+
+    parent: str
+
+    def violations(self, rows: DataFrame, read_parent: ReadTable | None = None) -> DataFrame:
+        return unmatched(rows, read_parent(self.parent), self.column_name)
 
 
 @dataclass(frozen=True, kw_only=True)
 class KeyRule(Rule):
-    """Broken once by each combination of `key` that stands on several rows."""
+    """Broken once by each combination of `key` that stands on several rows; it comes with their `row_count`."""
 
     key: tuple[str, ...]
 
+    def violations(self, rows: DataFrame, read_parent: ReadTable | None = None) -> DataFrame:
+        compared = rows.dropna(subset=self.key) if len(self.key) == 1 else rows
+        return compared.groupBy(*self.key).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
-@dataclass(frozen=True, kw_only=True)
-class ParentRule(Rule):
-    """Broken by the rows whose filled column is missing from the column of the same name in `parent`."""
 
-    parent: str
+class MonthlyKeyRule(KeyRule):
+    """A key of an owner and a month, which is proved unique without shuffling every row.
+
+    An owner's months are folded into the bits of one number, so its rows collapse before the shuffle. With as many
+    bits as rows it cannot have a month twice. Only if some owner has fewer are the keys themselves compared.
+    """
+
+    def violations(self, rows: DataFrame, read_parent: ReadTable | None = None) -> DataFrame:
+        owner, month = self.key
+        months = rows.selectExpr(owner, f"year({month}) * 12 + month({month}) AS month_no")
+        owners = months.groupBy(owner, F.expr("month_no DIV 64")).agg(
+            F.expr("count(*) = bit_count(bit_or(shiftleft(1L, month_no % 64))) AS is_proved")
+        )
+        return super().violations(without_rows(rows) if owners.where("is_proved IS NOT TRUE").isEmpty() else rows)
 
 
 def not_null(column: str) -> Rule:
+    """Every row has a value."""
     return RowRule(test_name="not_null", column_name=column, is_broken=f"{column} IS NULL")
 
 
@@ -65,9 +102,14 @@ def unique_combination(*columns: str) -> Rule:
     return KeyRule(test_name="unique_combination", column_name=",".join(columns), key=columns)
 
 
+def one_row_per_month(owner: str, month: str) -> Rule:
+    """The same test as `unique_combination(owner, month)`, but far cheaper on a table that passes it."""
+    return MonthlyKeyRule(test_name="unique_combination", column_name=f"{owner},{month}", key=(owner, month))
+
+
 def accepted_values(column: str, values: Sequence[str]) -> Rule:
     """Only these exact spellings; nulls pass. Each other spelling is one failure, however many rows have it."""
-    is_broken = f"{column} NOT IN ({', '.join(map(repr, values))})"
+    is_broken = f"{column} NOT IN ({', '.join(map(sql_literal, values))})"
     return RowRule(test_name="accepted_values", column_name=column, is_broken=is_broken, counts_distinct_values=True)
 
 
@@ -78,6 +120,7 @@ def accepted_range(column: str, minimum: float, maximum: float | None = None) ->
 
 
 def relationship(column: str, parent: str) -> Rule:
+    """Every value occurs in the table named `parent`; nulls pass."""
     return ParentRule(test_name="relationships", column_name=column, parent=parent)
 
 
@@ -94,42 +137,37 @@ class Suite:
     key: Sequence[str]
     rules: Sequence[Rule]
 
-    def offences(self, rows: DataFrame, read_parent: ReadTable | None = None) -> DataFrame:
-        """One row for each rule and row that breaks it, or for each repeated key with its `row_count`.
+    def describe(self, rule: Rule) -> dict[str, str]:
+        """The columns that name one of the suite's tests in a report."""
+        return {
+            "model": self.model,
+            "column_name": rule.column_name,
+            "test_name": rule.test_name,
+            "severity": rule.severity,
+        }
 
-        `record_key` and `record` hold the key and the whole row as JSON. All row rules share one scan.
-        `read_parent` gives the tables that relationships point to, by name.
-        """
+    def offences(self, rows: DataFrame, read_parent: ReadTable | None = None) -> DataFrame:
+        """The violations of all rules in one shape: the test, `record_key` and `record` as JSON, and `row_count`."""
         row_rules = [rule for rule in self.rules if isinstance(rule, RowRule)]
-        found = [self._broken_rows(rows, row_rules)] if row_rules else []
+        found = [self._in_one_scan(rows, row_rules)] if row_rules else []
         for rule in self.rules:
-            if isinstance(rule, KeyRule):
-                found.append(self._repeated_keys(rows, rule))
-            elif isinstance(rule, ParentRule):
-                found.append(self._orphans(rows, rule, read_parent(rule.parent)))
+            if rule in row_rules:
+                continue
+            is_key = isinstance(rule, KeyRule)
+            evidence = _evidence(rule.key, rule.key, "row_count") if is_key else _evidence(self.key, rows.columns)
+            found.append(rule.violations(rows, read_parent).select(*self._label(rule), *evidence))
         return stack(found)
 
-    def _broken_rows(self, rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
+    def _in_one_scan(self, rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
         flags = {f"_breaks_{number}": rule for number, rule in enumerate(rules)}
         flagged = rows.selectExpr("*", *(f"{rule.is_broken} AS {flag}" for flag, rule in flags.items()))
-        broken = F.array_compact(F.array(*(F.when(F.col(flag), self._label(rule)) for flag, rule in flags.items())))
-        return flagged.where(" OR ".join(flags)).select(F.inline(broken), *_evidence(self.key, rows.columns))
-
-    def _repeated_keys(self, rows: DataFrame, rule: KeyRule) -> DataFrame:
-        compared = rows.dropna(subset=rule.key) if len(rule.key) == 1 else rows
-        repeated = compared.groupBy(*rule.key).count().where("count > 1")
-        return repeated.select(F.inline(F.array(self._label(rule))), *_evidence(rule.key, rule.key, "count"))
-
-    def _orphans(self, rows: DataFrame, rule: ParentRule, parent: DataFrame) -> DataFrame:
-        orphans = unmatched(rows, parent, rule.column_name)
-        return orphans.select(F.inline(F.array(self._label(rule))), *_evidence(self.key, rows.columns))
-
-    def _label(self, rule: Rule) -> Column:
-        is_counted_by_value = isinstance(rule, RowRule) and rule.counts_distinct_values
-        return F.expr(
-            f"struct({self.model!r} AS model, {rule.column_name!r} AS column_name, {rule.test_name!r} AS test_name, "
-            f"{rule.severity!r} AS severity, string({rule.column_name if is_counted_by_value else 'NULL'}) AS value)"
-        )
+        labels = [F.when(F.col(flag), F.struct(*self._label(rule))) for flag, rule in flags.items()]
+        broken = flagged.where(" OR ".join(flags))
+        return broken.select(F.inline(F.array_compact(F.array(*labels))), *_evidence(self.key, rows.columns))
+
+    def _label(self, rule: Rule) -> list[Column]:
+        names = [F.expr(f"{sql_literal(text)} AS {name}") for name, text in self.describe(rule).items()]
+        return [*names, F.expr(f"string({rule.column_name if rule.counts_distinct_values else 'NULL'}) AS value")]
 
 
 def _evidence(key: Sequence[str], columns: Sequence[str], row_count: str = "1L") -> list[Column]:

@@ -1,6 +1,7 @@
 SELECT *, count(*) AS row_count
 FROM (
-    SELECT 'raw_subscriptions', account_id, 'account_id' FROM raw_subscriptions ANTI JOIN raw_accounts USING (account_id)
+    SELECT 'raw_subscriptions', account_id, 'account_id'
+    FROM raw_subscriptions ANTI JOIN raw_accounts USING (account_id)
     UNION ALL
     SELECT 'raw_support_tickets', account_id, 'account_id'
     FROM raw_support_tickets ANTI JOIN raw_accounts USING (account_id)

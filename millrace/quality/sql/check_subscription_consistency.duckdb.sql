@@ -1,4 +1,6 @@
-SELECT subscription_id, problem, account_id, mrr_amount, if(problem = 'entered_twice', first_id, NULL) AS first_subscription_id
+SELECT
+    subscription_id, problem, account_id, mrr_amount,
+    if(problem = 'entered_twice', first_id, NULL) AS first_subscription_id
 FROM (
     SELECT
         *,

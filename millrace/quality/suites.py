@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from millrace.models.intermediate import MOVEMENTS
+from millrace.models.intermediate import ACCOUNT_MONTH, MOVEMENTS
 from millrace.quality.rules import (
     WARN,
     Rule,
@@ -11,14 +11,12 @@ from millrace.quality.rules import (
     accepted_values,
     equation,
     not_null,
+    one_row_per_month,
     relationship,
     unique,
-    unique_combination,
 )
 from millrace.sources.schemas import BILLING_FREQUENCIES, PLAN_TIERS, TICKET_PRIORITIES, USAGE_EVENT_KEY
 
-_ACCOUNT_MONTH = ("account_id", "month_date")
-
 
 def _keyed(model: str, key: str, *rules: Rule) -> Suite:
     return Suite(model, [key], [unique(key), not_null(key), *rules])
@@ -66,11 +64,11 @@ INTERMEDIATE_SUITES = [
     _keyed("int_month_spine", "month_date"),
     Suite(
         "int_account_monthly_mrr",
-        _ACCOUNT_MONTH,
-        [unique_combination(*_ACCOUNT_MONTH), *map(not_null, _ACCOUNT_MONTH), accepted_range("mrr", minimum=0)],
+        ACCOUNT_MONTH,
+        [one_row_per_month(*ACCOUNT_MONTH), *map(not_null, ACCOUNT_MONTH), accepted_range("mrr", minimum=0)],
     ),
     Suite(
-        "int_account_mrr_changes", _ACCOUNT_MONTH, [not_null("account_id"), accepted_values("movement_type", MOVEMENTS)]
+        "int_account_mrr_changes", ACCOUNT_MONTH, [not_null("account_id"), accepted_values("movement_type", MOVEMENTS)]
     ),
 ]
 
@@ -78,9 +76,9 @@ MART_SUITES = [
     _keyed("dim_accounts", "account_id"),
     Suite(
         "fct_mrr_waterfall",
-        _ACCOUNT_MONTH,
+        ACCOUNT_MONTH,
         [
-            unique_combination(*_ACCOUNT_MONTH),
+            one_row_per_month(*ACCOUNT_MONTH),
             *_belongs_to("dim_accounts", "account_id"),
             accepted_values("movement_type", MOVEMENTS),
             equation("delta_arithmetic", "mrr_delta", "current_mrr - prior_mrr"),

@@ -1,13 +1,11 @@
-"""The list of runnable jobs, and the plain SQL that states what each of them returns."""
+"""The list of runnable jobs."""
 
 from __future__ import annotations
 
 import importlib
-import inspect
 import pkgutil
 from collections.abc import Callable
 from pathlib import Path
-from string import Template
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -15,35 +13,17 @@ from pyspark.sql import DataFrame
 Job = Callable[..., DataFrame]
 JobFunction = TypeVar("JobFunction", bound=Job)
 
-_PACKAGE_FOLDER = Path(__file__).parent
-_SQL_SUFFIX = ".duckdb.sql"
 _JOBS: dict[str, Job] = {}
 
 
 def job(function: JobFunction) -> JobFunction:
-    """Mark a function of `(spark, data_dir, ...)` as a job that the command line offers."""
+    """Mark a function of `(spark, data_dir, ...)` as a job that the command line offers. It stays as it is."""
     _JOBS[function.__name__] = function
     return function
 
 
 def all_jobs() -> dict[str, Job]:
     """Every job of the library, by name."""
-    for module in pkgutil.walk_packages([str(_PACKAGE_FOLDER)], prefix="millrace."):
+    for module in pkgutil.walk_packages([str(Path(__file__).parent)], prefix="millrace."):
         importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
-
-
-def checking_sql(function: Job) -> str | None:
-    """DuckDB SQL that computes the result of a job with default arguments the slow, obvious way.
-
-    The statement lies in `sql/<job name>.duckdb.sql` beside the job's module; jobs that estimate have none.
-    In it, `$name` stands for the library's statement of that name.
-    """
-    path = Path(inspect.getfile(function)).parent / "sql" / f"{function.__name__}{_SQL_SUFFIX}"
-    return _expand(path) if path.exists() else None
-
-
-def _expand(path: Path) -> str:
-    statement = Template(path.read_text(encoding="utf-8"))
-    parts = {name: next(_PACKAGE_FOLDER.glob(f"*/sql/{name}{_SQL_SUFFIX}")) for name in statement.get_identifiers()}
-    return statement.substitute({name: f"({_expand(part)})" for name, part in parts.items()})

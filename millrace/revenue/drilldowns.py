@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import month_of
 from millrace.functions.measures import is_true, money_total, ratio
-from millrace.models.intermediate import BUCKETS, is_active, month_spine, read_mrr_steps
+from millrace.models.intermediate import ACCOUNT_MONTH, BUCKETS, is_active, month_spine, read_mrr_steps
 from millrace.models.marts import churn_context
 from millrace.models.staging import Staged
 from millrace.operators.calendar import zero_filled
@@ -15,8 +15,6 @@ from millrace.operators.frames import fan_out, stack
 from millrace.registry import job
 from millrace.window import DEFAULT_WINDOW, ReportingWindow
 
-_ACCOUNT_MONTH = ["account_id", "month_date"]
-
 
 def largest_movers(steps: DataFrame, accounts: DataFrame, top: int) -> DataFrame:
     """Per month and bucket, the `top` accounts by size of change, with their share of it; low ids win ties.
@@ -44,7 +42,7 @@ def top_mrr_movers(
 def churn_by_reason(steps: DataFrame, churn_events: DataFrame) -> DataFrame:
     """The churn bucket by the reason of the account's last event in the same month, where it `has_event`."""
     context = churn_context(churn_events).withColumn("has_event", F.lit(True))
-    churns = steps.where(F.col("movement_type") == "churn").join(context, _ACCOUNT_MONTH, "left")
+    churns = steps.where(F.col("movement_type") == "churn").join(context, ACCOUNT_MONTH, "left")
     return churns.groupBy("month_date", is_true("has_event").alias("has_event"), "reason_code").agg(
         F.count("*").alias("account_count"),
         money_total("mrr_delta").alias("churned_mrr"),
@@ -66,7 +64,7 @@ def expansion_by_cause(steps: DataFrame, subscriptions: DataFrame, window: Repor
         .agg(F.bool_or(is_true("upgrade_flag")).alias("is_flagged"))
     )
     cause = F.when(F.col("is_flagged"), "flagged_upgrade").when(~F.col("is_flagged"), "unflagged_start")
-    expansions = steps.where(F.col("movement_type") == "expansion").join(starts, _ACCOUNT_MONTH, "left")
+    expansions = steps.where(F.col("movement_type") == "expansion").join(starts, ACCOUNT_MONTH, "left")
     return expansions.groupBy("month_date", cause.otherwise("other").alias("cause")).agg(
         F.count("*").alias("account_count"), money_total("mrr_delta").alias("expansion_mrr")
     )
@@ -99,7 +97,7 @@ def churn_log_coverage(
         fan_out({"month_date": month, "logged": 1}, {"month_date": F.add_months(month, 1), "logged_before": 1}),
     )
     names = "churns", "churns_next", "logged", "logged_before"
-    marks = stack([churns, events]).groupBy(*_ACCOUNT_MONTH).agg(*(is_true(F.max(n) == 1).alias(n) for n in names))
+    marks = stack([churns, events]).groupBy(*ACCOUNT_MONTH).agg(*(is_true(F.max(n) == 1).alias(n) for n in names))
     churned, churns_next, logged, logged_before = map(F.col, names)
     counts = marks.groupBy("month_date").agg(
         F.count_if(churned).alias("churned_accounts"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import date_literal, month_of
 from millrace.functions.measures import is_true, one_of, or_zero, ratio
-from millrace.models.intermediate import active_months
+from millrace.models.intermediate import ACCOUNT_MONTH, active_months
 from millrace.models.staging import Staged
 from millrace.operators.calendar import in_order
 from millrace.operators.chains import trace_chains
@@ -58,9 +58,9 @@ def trial_conversion(spark: SparkSession, data_dir: str, within_days: int = 60)
 def tier_migrations(accounts: DataFrame, subscriptions: DataFrame, window: ReportingWindow) -> DataFrame:
     """Accounts by their tier in the month before and now. An account's tier is that of its dearest subscription."""
     months = active_months(subscriptions.where(F.col("revenue_mrr_amount") > 0), window)
-    order = ["mrr_amount", "subscription_id"]
-    offers = months.select("account_id", "month_date", *order, one_of("plan_tier", PLAN_TIERS, OTHER_TIER).alias("tier"))
-    tiers = top_per_key(offers, ["account_id", "month_date"], order).join(accounts, "account_id", "left_semi")
+    order, tier = ["mrr_amount", "subscription_id"], one_of("plan_tier", PLAN_TIERS, OTHER_TIER)
+    offers = months.select(*ACCOUNT_MONTH, *order, tier.alias("tier"))
+    tiers = top_per_key(offers, ACCOUNT_MONTH, order).join(accounts, "account_id", "left_semi")
 
     month, timeline = F.col("month_date"), in_order("month_date", "account_id")
     continues = F.lag(month).over(timeline) == F.add_months(month, -1)

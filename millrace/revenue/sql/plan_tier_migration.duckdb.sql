@@ -1,9 +1,8 @@
 WITH dearest AS (
-    SELECT DISTINCT ON (account_id, month_date)
-        account_id, month_date, if(plan_tier IN ('Basic', 'Pro', 'Enterprise'), plan_tier, 'other') AS tier
+    SELECT account_id, month_date, if(plan_tier IN ('Basic', 'Pro', 'Enterprise'), plan_tier, 'other') AS tier
     FROM $int_subscription_monthly
     WHERE mrr_amount > 0
-    ORDER BY mrr_amount DESC, subscription_id DESC
+    QUALIFY row_number() OVER (PARTITION BY account_id, month_date ORDER BY mrr_amount DESC, subscription_id DESC) = 1
 ), moves AS (
     SELECT
         month_date,

@@ -10,7 +10,9 @@ WITH RECURSIVE episodes AS (
         ) AS predecessor_id
     FROM raw_subscriptions AS later
 ), chains AS (
-    SELECT subscription_id, account_id, predecessor_id, subscription_id AS root_id, 0 AS depth, start_date AS contract_start
+    SELECT
+        subscription_id, account_id, predecessor_id,
+        subscription_id AS root_id, 0 AS depth, start_date AS contract_start
     FROM episodes
     WHERE predecessor_id ISNULL
     UNION ALL

@@ -17,6 +17,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep a sketch per feature and month in memory; by default a task sorts its input beyond 128 of them.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # The models and micro-batches of one run share much of their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -20,25 +20,29 @@ CSV_DIALECT = {
 }
 
 
-def read_csv(
-    spark: SparkSession, csv_dir: str, table: str, line_break: str = "\n", multi_line: bool = True
-) -> DataFrame:
+def line_break_of(spark: SparkSession, path: str) -> str:
+    """How the header line ends. Left to guess, the parser would also rewrite line breaks inside quoted text."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
+def read_csv(spark: SparkSession, csv_dir: str, table: str, multi_line: bool = True) -> DataFrame:
     """A raw table from its CSV file, or from a folder of that name with several files.
 
     A header that does not match the declared columns, or a value that does not fit its type, fails the read.
     Spark cannot split a file whose fields may hold line breaks, so large extracts should come as many files;
     where no field does, `multi_line=False` lets it split them.
     """
-    reader = spark.read.schema(RAW_SCHEMAS[table]).options(**CSV_DIALECT)
     path = f"{csv_dir.rstrip('/')}/{extract_name(table)}"
-    return reader.csv(path, lineSep=line_break, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.schema(RAW_SCHEMAS[table]).options(**CSV_DIALECT, lineSep=line_break_of(spark, path))
+    return reader.csv(path, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
 
 
-def load_csv_files(warehouse: Warehouse, csv_dir: str, line_break: str = "\n", multi_line: bool = True) -> DataFrame:
+def load_csv_files(warehouse: Warehouse, csv_dir: str, multi_line: bool = True) -> DataFrame:
     """Replace the five raw tables from a folder of CSV files; returns `table_name` and stored `row_count`."""
 
     def load(table: str) -> DataFrame:
-        stored = warehouse.replace_table("raw", table, read_csv(warehouse.spark, csv_dir, table, line_break, multi_line))
+        stored = warehouse.replace_table("raw", table, read_csv(warehouse.spark, csv_dir, table, multi_line))
         return stored.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
 
     return stack(run_concurrently(warehouse.spark, load, RAW_SCHEMAS))

@@ -11,14 +11,17 @@ DEFAULT_BATCH_BYTES = 64 * 1024**3
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where an input table lies."""
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An input table with its declared columns, which spares Spark a job to infer them."""
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The five raw tables, by name."""
     return {table: read_table(spark, data_dir, table) for table in RAW_SCHEMAS}
 
 

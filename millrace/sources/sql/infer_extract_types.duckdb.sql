@@ -8,7 +8,8 @@ WITH headers AS (
     )
     WHERE field NOTNULL
 ), typed AS (
-    SELECT *, [kind FOR kind IN ['boolean', 'bigint', 'double', 'date', 'timestamp'] IF $field_fits] AS kinds FROM filled
+    SELECT *, [kind FOR kind IN ['boolean', 'bigint', 'double', 'date', 'timestamp'] IF $field_fits] AS kinds
+    FROM filled
 )
 SELECT
     file_name,

@@ -32,6 +32,7 @@ class AppendTable:
         return self._parts.replace_part(_label(batch_id), rows)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        """The rows of all batches, or of the given ones."""
         return self._parts.read(None if batch_ids is None else map(_label, batch_ids))
 
 
@@ -56,8 +57,9 @@ class UpsertTable:
         self._copies = AppendTable(spark, f"{path}/full_copies", schema)
         self._keys, self._is_deleted, self._copy_every = keys, is_deleted, copy_every
 
-    def batch_ids(self) -> list[int]:
-        return self._batches.batch_ids()
+    def batch_ids(self, before: int | None = None) -> list[int]:
+        """The complete batches, oldest first."""
+        return self._batches.batch_ids(before)
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Upsert the rows of the next batch, or of the last one again, and return them."""

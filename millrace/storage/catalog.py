@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.text import sql_literal
 from millrace.storage.folders import create_folder, output_folder, qualify
 from millrace.storage.tables import Audit, Table
 
@@ -32,14 +33,21 @@ class Warehouse:
         self._created_layers: set[str] = set()
 
     def name(self, layer: str, name: str) -> str:
+        """What SQL calls a table or view."""
         return f"{self._prefix}{layer}.{name}"
 
     def path(self, layer: str, name: str) -> str:
+        """The folder with all versions of a table."""
         return f"{self.root}/{layer}/{name}"
 
     def read(self, layer: str, name: str) -> DataFrame:
+        """A table or view by its catalog name."""
         return self.spark.table(self.name(layer, name))
 
+    def read_stored(self, layer: str, name: str) -> DataFrame:
+        """The current version of a table from its folder, for a later session that shares no metastore."""
+        return Table(self.spark, self.path(layer, name)).read()
+
     def replace_table(self, layer: str, name: str, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
         """Write a new version of a table, point its catalog name at it and return the stored rows."""
         table = Table(self.spark, self.path(layer, name))
@@ -74,22 +82,21 @@ class Warehouse:
     def attach_table(self, layer: str, name: str, location: str, schema: StructType) -> None:
         """Give existing Parquet files a catalog name without copying them."""
         self._create_layer(layer)
-        table, at = self.name(layer, name), _quoted(qualify(self.spark, location))
-        if self.spark.catalog.tableExists(table):
+        table, at = self.name(layer, name), sql_literal(qualify(self.spark, location))
+        if not self.spark.catalog.tableExists(table):
+            self.spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION {at}")
+        elif self.spark.table(table).schema.simpleString() == schema.simpleString():
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {at}")
         else:
-            self.spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION {at}")
+            raise ValueError(f"{table} exists with other columns; drop it or set {NAMESPACE_PREFIX_SETTING}")
 
     def replace_view(self, layer: str, name: str, query: str) -> None:
+        """Store a SQL statement under a catalog name."""
         self._create_layer(layer)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, name)} AS {query}")
 
     def _create_layer(self, layer: str) -> None:
         if layer not in self._created_layers:
-            at = _quoted(f"{self.root}/{layer}")
+            at = sql_literal(f"{self.root}/{layer}")
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._prefix}{layer} LOCATION {at}")
             self._created_layers.add(layer)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

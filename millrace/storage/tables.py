@@ -60,6 +60,7 @@ class Table(_VersionedFolder):
         return versions[-1]
 
     def read(self) -> DataFrame:
+        """The rows of the current version."""
         return self._read(self.location())
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), audit: Audit | None = None) -> DataFrame:

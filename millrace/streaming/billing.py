@@ -25,8 +25,9 @@ DEFAULT_CURRENT_MONTH = date(2025, 2, 1)
 def _contributions(subscriptions: DataFrame, month: date, sign: int = 1) -> DataFrame:
     """What each raw subscription adds to its account in `month`, or with a `sign` of -1 takes away."""
     active = stage("stg_subscriptions", subscriptions).where(is_active(ReportingWindow(month, month)))
-    mrr = F.col("revenue_mrr_amount") * sign
-    return active.dropna(subset="account_id").select("account_id", F.lit(sign).alias("active_subscription_count"), mrr.alias("mrr"))
+    return active.dropna(subset="account_id").select(
+        "account_id", F.lit(sign).alias("active_subscription_count"), (F.col("revenue_mrr_amount") * sign).alias("mrr")
+    )
 
 
 def _add_up(*contributions: DataFrame) -> DataFrame:
@@ -40,18 +41,18 @@ def maintain_account_mrr(updates: DataFrame, snapshot: DataFrame, month: date, f
     A change takes the subscription's old row away from its old account and adds the new row to its new one, so no
     batch ever reads the other subscriptions of an account, however many it has.
     """
-    subscriptions = SubscriptionTable(f"{folder}/subscriptions", snapshot)
+    spark, subscriptions = snapshot.sparkSession, SubscriptionTable(f"{folder}/subscriptions", snapshot)
     initial = _add_up(_contributions(snapshot, month))
     is_empty = F.col("active_subscription_count") == 0
-    accounts = UpsertTable(snapshot.sparkSession, f"{folder}/table", ["account_id"], initial.schema, is_deleted=is_empty)
+    accounts = UpsertTable(spark, f"{folder}/table", ["account_id"], initial.schema, is_deleted=is_empty)
     if not accounts.batch_ids():
         accounts.write(SNAPSHOT_BATCH, initial)
 
     def apply(batch: DataFrame, stream_batch_id: int) -> None:
         batch_id = SNAPSHOT_BATCH + 1 + stream_batch_id
-        new_rows = subscriptions.merge(batch_id, batch)
-        old_rows = subscriptions.read(before=batch_id, among=new_rows)
-        changes = _add_up(_contributions(new_rows.where(~F.col("is_deleted")), month), _contributions(old_rows, month, -1))
+        merged = subscriptions.merge(batch_id, batch)
+        new_rows, old_rows = merged.where(~F.col("is_deleted")), subscriptions.read(before=batch_id, among=merged)
+        changes = _add_up(_contributions(new_rows, month), _contributions(old_rows, month, -1))
         totals = accounts.read(batch_id, narrow=lambda rows: rows.join(changes, "account_id", "left_semi"))
         accounts.write(batch_id, _add_up(totals, changes))
 
@@ -64,8 +65,9 @@ def stream_account_mrr(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = DEFAULT_CURRENT_MONTH
 ) -> DataFrame:
     """Keep each account's revenue for the current month up to date from the stream of subscription changes."""
-    updates, snapshot = stream_table(spark, data_dir, "subscription_updates"), read_table(spark, data_dir, "raw_subscriptions")
-    return maintain_account_mrr(updates, snapshot, month, stream_folder(spark, output_dir, f"account_mrr_{month:%Y_%m}"))
+    updates = stream_table(spark, data_dir, "subscription_updates")
+    folder = stream_folder(spark, output_dir, f"account_mrr_{month:%Y_%m}")
+    return maintain_account_mrr(updates, read_table(spark, data_dir, "raw_subscriptions"), month, folder)
 
 
 def deliveries(updates: DataFrame) -> DataFrame:

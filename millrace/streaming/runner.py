@@ -1,4 +1,4 @@
-"""Running a stream to its current end, and the pattern by which most streams here maintain their table."""
+"""Running a stream to its current end, and the pattern by which several streams here maintain their table."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.frames import matching
+from millrace.operators.frames import matching, without_rows
 from millrace.storage.batches import AppendTable, UpsertTable
 from millrace.storage.folders import output_folder
 
 Transform = Callable[[DataFrame], DataFrame]
+ApplyBatch = Callable[[DataFrame, int], object]
 
 
 def stream_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -19,17 +20,12 @@ def stream_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
     return f"{output_folder(spark, output_dir)}/streams/{name}"
 
 
-def run_batches(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], object], mode: str = "append") -> None:
+def run_batches(stream: DataFrame, folder: str, apply: ApplyBatch, mode: str = "append") -> None:
     """Call `apply` with each micro-batch that has arrived and its id. After a stop the last call is made again."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
     writer.foreachBatch(apply).trigger(availableNow=True).start().awaitTermination()
 
 
-def without_rows(stream: DataFrame) -> DataFrame:
-    """An empty batch of a stream, from which the schemas of its tables follow before any row has arrived."""
-    return stream.sparkSession.createDataFrame([], stream.schema)
-
-
 def in_periods_of(rows: DataFrame, batch: DataFrame, period: str) -> DataFrame:
     """The rows whose `period`, a date column, has a value that occurs in `batch`.
 
@@ -47,7 +43,7 @@ def maintain_groups(
     summarize: Transform,
     roll_up: Transform,
     group: Sequence[str],
-    period: str | None = None,
+    period: str,
     key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Keep `roll_up` of all that the stream has ever delivered in a stored table, and return that table.
@@ -64,8 +60,7 @@ def maintain_groups(
     def apply(batch: DataFrame, batch_id: int) -> None:
         touched = summaries.write(batch_id, summarize(batch))
         if earlier_batches := summaries.batch_ids(before=batch_id):
-            earlier = summaries.read(earlier_batches)
-            earlier = in_periods_of(earlier, touched, period) if period else earlier
+            earlier = in_periods_of(summaries.read(earlier_batches), touched, period)
             touched = touched.unionByName(matching(earlier, touched.select(*group).distinct(), group))
         table.write(batch_id, roll_up(touched))
 

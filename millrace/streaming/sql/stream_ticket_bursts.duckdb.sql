@@ -10,6 +10,9 @@ SELECT
     max(submitted_at) AS burst_end,
     count(*) AS ticket_count,
     count(*) FILTER (escalation_flag) AS escalated_count
-FROM (SELECT *, count(*) FILTER (opens_burst) OVER (PARTITION BY account_id ORDER BY submitted_at) AS burst_no FROM tickets)
+FROM (
+    SELECT *, count(*) FILTER (opens_burst) OVER (PARTITION BY account_id ORDER BY submitted_at) AS burst_no
+    FROM tickets
+)
 GROUP BY account_id, burst_no
 HAVING ticket_count > 1

@@ -2,61 +2,96 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import month_of, months_apart
+from millrace.functions.dates import date_literal, month_of, months_apart
 from millrace.functions.measures import is_true
-from millrace.operators.calendar import in_order, running_total, spread_over_months
-from millrace.operators.frames import stack
+from millrace.operators.calendar import in_order, spread_over_months
+from millrace.operators.frames import fan_out, stack, without_rows
 from millrace.operators.skew import lookup
 from millrace.registry import job
 from millrace.sources.parquet import stream_table
-from millrace.streaming.runner import maintain_groups, stream_folder
+from millrace.storage.batches import UpsertTable
+from millrace.streaming.runner import Transform, maintain_groups, run_batches, stream_folder
 
 BURST_GAP_HOURS = 6
 ESCALATION_LOOKBACK_DAYS = 30
 
+_BURST_KEY = ["account_id", "burst_start"]
+_BURST_COUNTS = ["ticket_count", "escalated_count"]
+
 
 def ticket_slots(tickets: DataFrame) -> DataFrame:
-    """Reduce tickets to one row per account and six-hour slot of the day; a slot's tickets are always one burst."""
-    slot = F.unix_date(F.to_date("submitted_at")) * 24 + F.floor(F.hour("submitted_at") / BURST_GAP_HOURS)
+    """Reduce tickets to one piece of a burst per account and six-hour slot of the day, within which no gap fits."""
+    slot = F.to_date("submitted_at"), F.floor(F.hour("submitted_at") / BURST_GAP_HOURS)
     return (
         tickets.dropna(subset=["account_id", "submitted_at"])
-        .groupBy("account_id", slot.alias("slot"))
+        .groupBy("account_id", *slot)
         .agg(
             F.min("submitted_at").alias("burst_start"),
             F.max("submitted_at").alias("burst_end"),
             F.count("*").alias("ticket_count"),
             F.count_if("escalation_flag").alias("escalated_count"),
         )
+        .select(*_BURST_KEY, "burst_end", *_BURST_COUNTS)
     )
 
 
-def bursts(slots: DataFrame) -> DataFrame:
-    """Join the `ticket_slots` that are less than six hours apart, and keep the bursts of two tickets or more."""
+def join_bursts(pieces: DataFrame) -> DataFrame:
+    """Join the pieces of an account that overlap or are less than six hours apart.
 
-    def merged_by(rows: DataFrame, number: str) -> DataFrame:
-        return rows.groupBy("account_id", number).agg(
-            F.min("burst_start").alias("burst_start"),
-            F.max("burst_end").alias("burst_end"),
-            F.sum("ticket_count").alias("ticket_count"),
-            F.sum("escalated_count").alias("escalated_count"),
-        )
+    A piece that `is_stored` and comes to lie inside an earlier burst also leaves a row without tickets under its
+    old start, which deletes it.
+    """
+    start, end, timeline = F.col("burst_start"), F.col("burst_end"), in_order("burst_start", "account_id")
+    pause = start - F.max(end).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(~is_true(pause < F.make_dt_interval(hours=F.lit(BURST_GAP_HOURS))), start)
+    placed = pieces.withColumn("opening", opening).withColumn("joint_start", F.max("opening").over(timeline))
+
+    joint_start = F.col("joint_start")
+    joined = {"burst_start": joint_start, "burst_end": end, **{name: F.col(name) for name in _BURST_COUNTS}}
+    deleted = {"burst_start": F.when(is_true("is_stored") & (start > joint_start), start), "burst_end": end}
+    rows = placed.select("account_id", fan_out(joined, deleted)).dropna(subset="burst_start")
+    return rows.groupBy(*_BURST_KEY).agg(
+        F.max(end).alias("burst_end"), *(F.sum(name).alias(name) for name in _BURST_COUNTS)
+    )
+
+
+def _within_reach_of(tickets: DataFrame) -> Transform:
+    first_day = tickets.agg(F.min(F.to_date("submitted_at"))).first()[0] or date.max
+    is_recent = F.col("burst_end") >= F.date_sub(date_literal(first_day), 1)
+    accounts = tickets.select("account_id").distinct()
+    return lambda bursts: bursts.where(is_recent).join(accounts, "account_id", "left_semi")
+
+
+def maintain_bursts(tickets: DataFrame, folder: str) -> DataFrame:
+    """Keep the bursts of a ticket stream in `<folder>/table`, and return those of two tickets or more.
+
+    Lone tickets are stored too, for a late one may still join them. A batch meets only the stored bursts of its own
+    accounts that reach into its time span, so older files are skipped by their statistics.
+    """
+    schema, is_absorbed = ticket_slots(without_rows(tickets)).schema, F.col("ticket_count") == 0
+    table = UpsertTable(tickets.sparkSession, f"{folder}/table", _BURST_KEY, schema, is_deleted=is_absorbed)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        pieces = ticket_slots(batch).withColumn("is_stored", F.lit(False))
+        if table.batch_ids(before=batch_id):
+            stored = table.read(batch_id, narrow=_within_reach_of(batch))
+            pieces = pieces.unionByName(stored.withColumn("is_stored", F.lit(True)))
+        table.write(batch_id, join_bursts(pieces))
 
-    pause = F.col("burst_start") - F.lag("burst_end").over(in_order("slot", "account_id"))
-    opens_burst = ~is_true(pause < F.make_dt_interval(hours=F.lit(BURST_GAP_HOURS)))
-    timeline = merged_by(slots, "slot").withColumn("opens_burst", opens_burst.cast("int"))
-    numbered = timeline.withColumn("burst_no", running_total("opens_burst", "slot", "account_id"))
-    return merged_by(numbered, "burst_no").where(F.col("ticket_count") > 1).drop("burst_no")
+    run_batches(tickets.select("account_id", "submitted_at", "escalation_flag"), folder, apply)
+    return table.read().where(F.col("ticket_count") > 1)
 
 
 @job
 def stream_ticket_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Detect bursts of tickets from one account as they arrive; a late ticket may extend a burst or join two."""
-    tickets = stream_table(spark, data_dir, "raw_support_tickets").select("account_id", "submitted_at", "escalation_flag")
-    folder = stream_folder(spark, output_dir, "ticket_bursts")
-    return maintain_groups(tickets, folder, summarize=ticket_slots, roll_up=bursts, group=["account_id"])
+    tickets = stream_table(spark, data_dir, "raw_support_tickets")
+    return maintain_bursts(tickets, stream_folder(spark, output_dir, "ticket_bursts"))
 
 
 def churn_signals(churn_events: DataFrame, tickets: DataFrame) -> DataFrame:
