@@ -112,7 +112,7 @@ class _Maker:
             number, change_type = self.reference("raw_subscriptions"), self.pick(["update"] * 4 + ["insert", "delete"])
             if number not in current or self.sometimes(0.6):
                 current[number] = self.subscription(number, subscriptions[1:])
-            changed_at = datetime(2025, 1, 28) + timedelta(days=self.random.randrange(9), hours=self.random.randrange(9))
+            changed_at = datetime(2025, 1, 28) + timedelta(days=self.pick(range(9)), hours=self.pick(range(9)))
             lag = timedelta(seconds=self.pick([-0.5, 0, 1.5, 86_400, 86_400.5, 86_401, 3_000_000]))
             stamp = {"change_id": change_id, "change_type": change_type, "changed_at": changed_at}
             row = {"subscription_id": number} if change_type == "delete" else current[number]

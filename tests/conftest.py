@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import build_session
+from millrace.models.staging import source_of, stage
 from millrace.sources.schemas import INPUT_SCHEMAS
 from tests.awkward import write_awkward_folder
-from tests.support import Record, arrow_table, write_folder
+from tests.support import LIKE_A_CLUSTER, Record, arrow_table, session_with, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -19,15 +20,24 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.retainedExecutions": "20",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cluster(spark: SparkSession) -> SparkSession:
+    """A session in which even tiny tables take the paths that large ones do."""
+    return session_with(spark, LIKE_A_CLUSTER)
+
+
 @pytest.fixture(scope="session")
 def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_folder(tmp_path_factory.mktemp("awkward"), seed=1)
@@ -38,7 +48,18 @@ def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def output_dir(tmp_path) -> str:
+    return str(tmp_path / "output")
+
+
 @pytest.fixture
 def raw(spark: SparkSession) -> Callable[[str, Iterable[Record]], DataFrame]:
     """Makes a DataFrame of an input table from records."""
     return lambda table, records: spark.createDataFrame(arrow_table(table, records), INPUT_SCHEMAS[table])
+
+
+@pytest.fixture
+def staged(raw) -> Callable[[str, Iterable[Record]], DataFrame]:
+    """Makes a staging model from records of its raw table."""
+    return lambda model, records: stage(model, raw(source_of(model), records))

@@ -6,17 +6,24 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.csv
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from millrace.registry import Job, checking_sql
-from millrace.sources.schemas import INPUT_SCHEMAS
+from millrace.checking import checking_sql
+from millrace.registry import Job
+from millrace.sources.parquet import table_path
+from millrace.sources.schemas import INPUT_SCHEMAS, RAW_SCHEMAS, extract_name
+from millrace.storage import tables
 
 Record = Mapping[str, Any]
 
@@ -35,6 +42,12 @@ def arrow_table(table: str, records: Iterable[Record]) -> pa.Table:
     return pa.table([text.cast(field.type) for text, field in zip(texts, schema)], schema=schema)
 
 
+def subscription(number: int, start: str | None, end: str | None = None, price: Any = 100, **other: Any) -> Record:
+    """A record of `raw_subscriptions`, by default of account 1."""
+    terms = {"start_date": start, "end_date": end, "mrr_amount": price}
+    return {"subscription_id": number, "account_id": 1, **terms, **other}
+
+
 def land_file(folder: Path | str, table: str, records: Iterable[Record] | pa.Table) -> None:
     """Add one file to an input table, with a later timestamp than the files before it."""
     directory = Path(folder) / f"{table}.parquet"
@@ -45,11 +58,18 @@ def land_file(folder: Path | str, table: str, records: Iterable[Record] | pa.Tab
     os.utime(path, (1_700_000_000 + number,) * 2)
 
 
-def write_folder(folder: Path, **tables: Iterable[Record] | pa.Table) -> str:
+def write_folder(folder: Path, **given: Iterable[Record] | pa.Table) -> str:
     """A data folder with the given tables; all others are there but empty."""
     for table in INPUT_SCHEMAS:
-        land_file(folder, table, tables.pop(table, ()))
-    assert not tables
+        land_file(folder, table, given.pop(table, ()))
+    assert not given
+    return str(folder)
+
+
+def write_csv_files(data_dir: str, folder: Path) -> str:
+    """Write the raw tables of a data folder as CSV files with headers, without the help of Spark."""
+    for table in RAW_SCHEMAS:
+        pyarrow.csv.write_csv(pq.read_table(table_path(data_dir, table)), folder / extract_name(table))
     return str(folder)
 
 
@@ -66,7 +86,12 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples. Going through Arrow keeps timestamps clear of the machine's time zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     rows = zip(*(table[name].to_pylist() for name in columns or table.column_names))
-    return sorted(rows, key=lambda row: [(value is not None, value) for value in row if not isinstance(value, float)])
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def values_of(result: DataFrame | pa.Table, column: str) -> list:
+    """The sorted values of one column."""
+    return [value for (value,) in rows_of(result, column)]
 
 
 def assert_same_result(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -90,37 +115,51 @@ def assert_matches_sql(spark: SparkSession, job: Job, data_dir: str, **options:
     assert_same_result(job(spark, data_dir, **options), run_sql(checking_sql(job), data_dir))
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    """A further session with settings of its own."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
+def stopping_at_publication(path_part: str, occurrence: int = 1, published: bool = False) -> Iterator[None]:
+    """Expect the job in the block to stop as it publishes a table version, just before or if `published` just after."""
+    publish, seen = tables.create_marker, count(1)
+
+    def publish_or_stop(spark: SparkSession, marker: str) -> None:
+        stops = path_part in marker and next(seen) == occurrence
+        if published or not stops:
+            publish(spark, marker)
+        if stops:
+            raise Stop("stopped by the test")
+
+    with patch.object(tables, "create_marker", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def files_under(folder: Path, pattern: str = "*") -> Sequence[tuple[Path, int]]:
+def files_under(folder: str, pattern: str = "*") -> Sequence[tuple[Path, int]]:
     """The files below a folder with the times they were last written, to tell whether a run touched them."""
-    return sorted((path, path.stat().st_mtime_ns) for path in folder.rglob(pattern) if path.is_file())
+    return sorted((path, path.stat().st_mtime_ns) for path in Path(folder).rglob(pattern) if path.is_file())
 
 
-# What a large cluster looks like to the planner: nothing can be broadcast, and frequent keys count as hot.
+# What large tables look like: nothing can be broadcast, frequent keys are hot and every file is a micro-batch.
 # The time zone and SQL mode differ from the defaults too, because no result may depend on them.
 LIKE_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.millrace.hotKeyRows": 4,
+    "spark.millrace.maxBytesPerTrigger": 1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
     "spark.sql.session.timeZone": "America/Havana",
     "spark.sql.ansi.enabled": False,
 }
-
-ONE_FILE_PER_BATCH = {"spark.millrace.maxBytesPerTrigger": 1}

@@ -2,35 +2,40 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from millrace.registry import all_jobs, checking_sql
+from millrace.checking import checking_sql
+from millrace.registry import all_jobs
 from tests.awkward import write_awkward_folder
-from tests.support import LIKE_A_CLUSTER, ONE_FILE_PER_BATCH, assert_matches_sql, sample_folder, settings
-
-# The end-to-end run reads CSV files and is compared with its statement in test_warehouse.py.
-_JOBS = [job for name, job in all_jobs().items() if checking_sql(job) and name != "extracts_to_monthly_waterfall"]
+from tests.support import assert_matches_sql, sample_folder
 
-pytestmark = pytest.mark.parametrize("job", _JOBS, ids=lambda job: job.__name__)
+JOBS = {name: job for name, job in all_jobs().items() if checking_sql(job)}
+CASES = ["sample_tables", "awkward_rows", "salted_keys_and_many_batches", "empty_tables"]
 
 
 @pytest.fixture(scope="module")
-def other_awkward_folder(tmp_path_factory):
-    return write_awkward_folder(tmp_path_factory.mktemp("awkward"), seed=2)
-
-
-def test_on_the_sample_tables(spark, job):
-    assert_matches_sql(spark, job, sample_folder("sf0.01"))
-
-
-def test_on_awkward_rows(spark, job, awkward_folder):
-    assert_matches_sql(spark, job, awkward_folder)
-
-
-def test_with_salted_keys_and_many_batches(spark, job, other_awkward_folder):
-    with settings(spark, LIKE_A_CLUSTER | ONE_FILE_PER_BATCH):
-        assert_matches_sql(spark, job, other_awkward_folder)
-
-
-def test_on_empty_tables(spark, job, empty_folder):
-    assert_matches_sql(spark, job, empty_folder)
+def comparisons(request, spark, cluster, awkward_folder, empty_folder, tmp_path_factory):
+    """Runs the selected comparisons side by side, since a single one on small tables leaves most cores idle."""
+    inputs = {
+        "sample_tables": (spark, sample_folder("sf0.01")),
+        "awkward_rows": (spark, awkward_folder),
+        "salted_keys_and_many_batches": (cluster, write_awkward_folder(tmp_path_factory.mktemp("awkward"), seed=2)),
+        "empty_tables": (spark, empty_folder),
+    }
+
+    def compare(name: str, case: str) -> None:
+        session, folder = inputs[case]
+        assert_matches_sql(session, JOBS[name], folder)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(test["name"], test["case"]): pool.submit(compare, **test) for test in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES)
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_its_sql(comparisons, name, case):
+    comparisons[name, case].result()
