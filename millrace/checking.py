@@ -22,6 +22,7 @@ def checking_sql(function: Job) -> str | None:
 
 
 def _expand(path: Path) -> str:
-    statement, library = Template(path.read_text(encoding="utf-8")), Path(__file__).parent
+    statement = Template(path.read_text(encoding="utf-8"))
+    library = Path(__file__).parent
     parts = {name: next(library.glob(f"*/sql/{name}{_SUFFIX}")) for name in statement.get_identifiers()}
     return statement.substitute({name: f"({_expand(part)})" for name, part in parts.items()})

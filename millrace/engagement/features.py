@@ -39,11 +39,13 @@ def feature_adoption(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
             *(F.sum(source).alias(name) for name, source in sums.items()),
         )
     )
-    is_total, is_any_feature = F.col("is_total"), F.col("feature_name").isNull()
+    is_total = F.col("is_total")
+    is_any_feature = F.col("feature_name").isNull()
     features = groups.groupBy("feature_name", "month_date").agg(
         F.count_if(~is_total).alias("accounts"),
         *(total(name, is_total).alias(name) for name in ("using_accounts", *sums)),
     )
+    # By now a month has one row per feature.
     active = F.max(F.when(is_any_feature, F.col("accounts"))).over(Window.partitionBy("month_date"))
     return features.select(
         "feature_name",
@@ -71,7 +73,7 @@ def active_accounts(usage: DataFrame, subscriptions: DataFrame, window: Reportin
     counts into sums over a small histogram of active days by how long they stand.
     """
     longest = max(ACTIVITY_SPANS)
-    bounds = date_literal(window.first_month - timedelta(longest - 1)), date_literal(window.last_day)
+    bounds = (date_literal(window.first_month - timedelta(longest - 1)), date_literal(window.last_day))
     in_reach = usage.where(F.col("usage_date").between(*bounds))
     days = usage_of_accounts(in_reach, subscriptions, ["usage_date"]).distinct()
     pause = F.date_diff(F.lead("usage_date").over(in_order("usage_date", "account_id")), "usage_date")

@@ -55,7 +55,7 @@ def account_health(
     used = _monthly_usage(usage, subscriptions, shift_month(window.first_month, -1), window.last_day)
     support = _monthly_tickets(tickets)
     months = paying_months(steps).join(used, ACCOUNT_MONTH, "left").join(support, ACCOUNT_MONTH, "left")
-    counts = "usage_events", "prior_usage_events", "usage_errors", "ticket_count", "escalated_count"
+    counts = ("usage_events", "prior_usage_events", "usage_errors", "ticket_count", "escalated_count")
     return months.select(
         *ACCOUNT_MONTH,
         "mrr",
@@ -70,7 +70,8 @@ def account_health_monthly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, window: ReportingWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Store the base of a customer health score: usage, support and the next month's outcome per paying month."""
-    staged, steps = Staged(spark, data_dir), read_mrr_steps(spark, data_dir, window)
+    staged = Staged(spark, data_dir)
+    steps = read_mrr_steps(spark, data_dir, window)
     health = account_health(steps, staged.subscriptions, staged.usage, staged.tickets, window)
     return Warehouse(spark, output_dir).replace_table("marts", "account_health_monthly", health)
 
@@ -103,7 +104,8 @@ def usage_leading_up_to(churn_events: DataFrame, usage: DataFrame, subscriptions
     Usage and events meet on one timeline with a row per account and day, so events are never paired with usage rows.
     """
     events = churn_events.select("churn_event_id", "account_id", "churn_date").dropna()
-    owners, churners = subscriptions.select("subscription_id", "account_id"), events.select("account_id").distinct()
+    owners = subscriptions.select("subscription_id", "account_id")
+    churners = events.select("account_id").distinct()
     theirs = lookup(owners, churners, ["account_id"], "left_semi")
     used = usage_of_accounts(usage.dropna(subset="usage_date"), theirs, ["usage_date"], uses="nvl(usage_count, 0)")
     event_days = events.select("account_id", F.col("churn_date").alias("day"), F.lit(True).alias("has_event"))
@@ -114,7 +116,8 @@ def usage_leading_up_to(churn_events: DataFrame, usage: DataFrame, subscriptions
     )
 
     timeline = Window.partitionBy("account_id").orderBy("day_no")
-    last_30, previous_30 = timeline.rangeBetween(-30, -1), timeline.rangeBetween(-60, -31)
+    last_30 = timeline.rangeBetween(-30, -1)
+    previous_30 = timeline.rangeBetween(-60, -31)
     use_day = F.when(F.col("uses").isNotNull(), F.col("day_no"))
     last_use = F.max(use_day).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     lead_ups = days.withColumn("day_no", F.unix_date("day")).select(

@@ -54,7 +54,8 @@ def support_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_backlog(tickets: DataFrame, window: ReportingWindow) -> DataFrame:
     """Per day and priority, the tickets opened, closed and still open. Those closed before they opened are ignored."""
-    first_day, day = date_literal(window.first_month), F.col("day")
+    first_day = date_literal(window.first_month)
+    day = F.col("day")
     edges = tickets.where(F.col("submitted_at") <= F.coalesce("closed_at", "submitted_at")).select(
         one_of("priority", TICKET_PRIORITIES, OTHER_PRIORITY).alias("priority"),
         fan_out({"day": F.to_date("submitted_at"), "opened": 1}, {"day": F.to_date("closed_at"), "closed": 1}),

@@ -25,7 +25,7 @@ def month_of(moment: str | Column) -> Column:
 
 def hour_of(moment: str | Column) -> Column:
     """A timestamp cut to its hour; `date_trunc` would pass it through the session time zone."""
-    parts = F.year(moment), F.month(moment), F.dayofmonth(moment), F.hour(moment)
+    parts = (F.year(moment), F.month(moment), F.dayofmonth(moment), F.hour(moment))
     return F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
 
 

@@ -27,5 +27,6 @@ def clauses(text: str | Column) -> Column:
 def word_pairs(word_list: str | Column) -> Column:
     """Each two neighbouring words, joined by a space."""
     pair_count = F.greatest(F.size(word_list) - 1, F.lit(0))
-    firsts, seconds = F.slice(word_list, 1, pair_count), F.slice(word_list, 2, pair_count)
+    firsts = F.slice(word_list, 1, pair_count)
+    seconds = F.slice(word_list, 2, pair_count)
     return F.zip_with(firsts, seconds, lambda first, second: F.concat(first, F.lit(" "), second))

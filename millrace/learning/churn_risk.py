@@ -45,7 +45,8 @@ def _snapshot_day(history: ReportingWindow) -> Column:
 def _billing(subscriptions: DataFrame, history: ReportingWindow) -> DataFrame:
     """The subscriptions of each quarter's last month. One that ends after that month counts as open."""
     today = F.last_day("month_date")
-    is_open, age = ~is_true(F.col("end_date") <= today), F.date_diff(today, "start_date")
+    is_open = ~is_true(F.col("end_date") <= today)
+    age = F.date_diff(today, "start_date")
     is_annual = F.col("billing_frequency") == "annual"
     months = active_months(subscriptions.where(~is_true("is_trial")), history)
     return (
@@ -126,7 +127,8 @@ def account_snapshots(
 
     Nothing after the last day of `history` is used, so `lost` is null for the last quarter.
     """
-    timeline, paid_at = in_order("quarters_ago", "account_id"), F.col("quarters_ago")
+    timeline = in_order("quarters_ago", "account_id")
+    paid_at = F.col("quarters_ago")
     paying = _billing(subscriptions, history).where(F.col("mrr") > 0).join(accounts, "account_id", "left_semi")
     neighbours = {
         "lost": F.when(paid_at > 0, ~is_true(F.lag(paid_at).over(timeline) == paid_at - 1)),
@@ -144,7 +146,8 @@ def account_snapshots(
 def score_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     """Train and save a logistic regression on the snapshots with an outcome, and score the others with it."""
     vectors = snapshots.withColumn("features", array_to_vector(F.col("features")))
-    training, current = vectors.where(F.col("lost").isNotNull()), vectors.where(F.col("lost").isNull())
+    training = vectors.where(F.col("lost").isNotNull())
+    current = vectors.where(F.col("lost").isNull())
     if training.isEmpty():
         return current.select("account_id", "mrr", F.lit(UNINFORMED_PROBABILITY).alias("churn_probability"))
     learner = LogisticRegression(regParam=0.002, maxIter=30, tol=1e-4)
@@ -183,8 +186,10 @@ def churn_risk_model(
     The scores use only what was known at the end of `scoring_month`. `lost` is what then really happened, and
     `reports.churn_risk_quality` compares the two.
     """
-    warehouse, staged = Warehouse(spark, output_dir), Staged(spark, data_dir)
-    subscriptions, history = staged.subscriptions, ReportingWindow(first_month, scoring_month)
+    warehouse = Warehouse(spark, output_dir)
+    staged = Staged(spark, data_dir)
+    subscriptions = staged.subscriptions
+    history = ReportingWindow(first_month, scoring_month)
     snapshots = materialize(account_snapshots(staged.accounts, subscriptions, staged.usage, staged.tickets, history))
 
     outcome_month = shift_month(scoring_month, HORIZON_MONTHS)

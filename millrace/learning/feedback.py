@@ -33,13 +33,15 @@ def predict_reasons(warehouse: Warehouse, churn_events: DataFrame, trained_befor
     written = churn_events.where(F.trim("feedback_text") != "").withColumn("words", words("feedback_text"))
     is_early = F.col("churn_date") < date_literal(trained_before)
     is_example = is_true(is_early & F.col("reason_code").isin(*CHURN_REASONS))
-    examples, others = written.where(is_example), written.where(~is_example)
+    examples = written.where(is_example)
+    others = written.where(~is_example)
     reasons = sorted(row.reason_code for row in examples.select("reason_code").distinct().collect())
     if not reasons:
         return others.select("churn_event_id", "reason_code", F.lit(None).cast("string").alias("predicted_reason"))
     steps = [
         HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),
-        NaiveBayes(smoothing=0.05),
+        # The complement form does not favour the frequent reasons when there are few examples.
+        NaiveBayes(modelType="complement", smoothing=0.05),
         IndexToString(inputCol="prediction", outputCol="predicted_reason", labels=reasons),
     ]
     labelled = examples.withColumn("label", F.array_position(F.lit(reasons), F.col("reason_code")) - 1)
@@ -86,6 +88,7 @@ def feedback_themes(churn_events: DataFrame, min_events: int) -> DataFrame:
     mentions = (
         churn_events.withColumn("clause", F.explode(clauses("feedback_text")))
         .withColumn("wording", F.array_join(words("clause"), " "))
+        .where(F.col("wording") != "")
         .select("churn_event_id", "reason_code", "refund_amount_usd", "wording", F.md5("wording").alias("wording_id"))
     )
     wordings = materialize(mentions.groupBy("wording_id", "wording").agg(F.count("*").alias("mentions")))

@@ -63,7 +63,8 @@ def mrr_forecast_by_industry(
 
     The errors are stored in `reports.mrr_forecast_errors`.
     """
-    warehouse, steps = Warehouse(spark, output_dir), read_mrr_steps(spark, data_dir, window)
+    warehouse = Warehouse(spark, output_dir)
+    steps = read_mrr_steps(spark, data_dir, window)
     forecast = industry_forecast(steps, Staged(spark, data_dir).accounts, window, horizon)
     stored = warehouse.replace_table("predictions", "mrr_forecast", forecast)
     warehouse.replace_report("mrr_forecast_errors", forecast_errors(stored))

@@ -37,7 +37,8 @@ def estimate_scores(warehouse: Warehouse, tickets: DataFrame, trained_before: da
     """
     resolved = tickets.where("is_resolved").withColumn("features", handling_features())
     is_example = F.col("satisfaction_score").isNotNull() & is_true(F.col("submitted_at") < date_literal(trained_before))
-    examples, others = resolved.where(is_example), resolved.where(~is_example)
+    examples = resolved.where(is_example)
+    others = resolved.where(~is_example)
     mean, spread = examples.agg(F.avg("satisfaction_score"), F.stddev_pop("satisfaction_score")).first()
     if spread:
         learner = GeneralizedLinearRegression(labelCol="satisfaction_score", regParam=0.01)

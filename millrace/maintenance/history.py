@@ -71,5 +71,5 @@ def mrr_revisions(accounts: DataFrame, snapshot: DataFrame, updates: DataFrame,
 @job
 def mrr_revisions_daily(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Show day by day how backdated changes moved the MRR of past months, to tell when a month can be closed."""
-    tables = "raw_accounts", "raw_subscriptions", "subscription_updates"
+    tables = ("raw_accounts", "raw_subscriptions", "subscription_updates")
     return mrr_revisions(*(read_table(spark, data_dir, table) for table in tables), window)

@@ -41,7 +41,8 @@ class IncrementalWaterfall:
     """The account-month waterfall from `first_month` on, stored at `path` with one part per month."""
 
     def __init__(self, path: str, accounts: DataFrame, subscriptions: DataFrame, first_month: date):
-        self._inputs, self._first_month = (accounts, subscriptions), first_month.replace(day=1)
+        self._inputs = (accounts, subscriptions)
+        self._first_month = first_month.replace(day=1)
         schema = mrr_changes(accounts, subscriptions, ReportingWindow(first_month, first_month)).schema
         self._table = PartedTable(accounts.sparkSession, path, schema)
 
@@ -54,7 +55,8 @@ class IncrementalWaterfall:
 
     def catch_up(self, last_month: date) -> None:
         """Store the missing months through `last_month`: all at once in a new table, otherwise one run each."""
-        window, stored = ReportingWindow(self._first_month, last_month), self.months()
+        window = ReportingWindow(self._first_month, last_month)
+        stored = self.months()
         if not stored:
             self._table.replace_parts(F.col("month_date"), mrr_changes(*self._inputs, window))
             return

@@ -78,7 +78,8 @@ def merge_by_month(table: SubscriptionTable, updates: DataFrame) -> None:
     """
     months = updates.select(month_of("synced_at").alias("month")).distinct().collect()
     for month in sorted(row.month for row in months):
-        batch_id, first_day = month.year * 100 + month.month, date_literal(month)
+        batch_id = month.year * 100 + month.month
+        first_day = date_literal(month)
         if batch_id >= table.last_batch_id():
             synced = F.col("synced_at")
             table.merge(batch_id, updates.where((synced >= first_day) & (synced < F.add_months(first_day, 1))))

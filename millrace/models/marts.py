@@ -9,7 +9,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import month_of
+from millrace.functions.dates import date_literal, month_of
 from millrace.functions.measures import money, money_total, or_zero
 from millrace.models.intermediate import ACCOUNT_MONTH, BUCKETS
 from millrace.operators.calendar import fill_months, running_total
@@ -129,6 +129,12 @@ def monthly_waterfall(
     )
 
 
+def roll_up_waterfall(account_months: DataFrame, window: ReportingWindow) -> DataFrame:
+    """The `monthly_waterfall` of a whole `account_waterfall`, most of whose rows change nothing and can be skipped."""
+    matters = (F.col("mrr_delta") != 0) | (F.col("month_date") == date_literal(window.first_month))
+    return monthly_waterfall(account_months.where(matters), window)
+
+
 def ticket_facts(tickets: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every ticket with the `industry` and `current_plan_tier` of `accounts`; null for an unknown account."""
     context = accounts.select("account_id", "industry", "current_plan_tier")

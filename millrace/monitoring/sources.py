@@ -77,7 +77,9 @@ def daily_volumes(raw: Mapping[str, DataFrame], window: ReportingWindow, low: fl
         F.explode(F.lit(list(raw))).alias("table_name"), "day_date"
     )
 
-    timeline, rows, baseline = in_order("day_date", "table_name"), F.col("row_count"), F.col("baseline")
+    timeline = in_order("day_date", "table_name")
+    rows = F.col("row_count")
+    baseline = F.col("baseline")
     earlier = F.sort_array(F.array(*(F.lag(rows, 7 * week).over(timeline) for week in range(1, BASELINE_WEEKS + 1))))
     median = (earlier[(BASELINE_WEEKS - 1) // 2] + earlier[BASELINE_WEEKS // 2]) / 2
     status = F.when(rows < low * baseline, "low").when(rows > high * baseline, "high").otherwise("ok")
@@ -126,7 +128,8 @@ def _as_numbers_and_texts(schema: T.StructType) -> dict[str, dict[str, str]]:
 
 
 def _profile_cells(cells: DataFrame) -> DataFrame:
-    counts, is_null = cells.groupBy("column_no", "value").count(), F.col("value").isNull()
+    counts = cells.groupBy("column_no", "value").count()
+    is_null = F.col("value").isNull()
     return counts.groupBy("column_no").agg(
         F.sum("count").alias("row_count"),
         total("count", is_null).alias("null_count"),

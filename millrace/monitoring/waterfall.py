@@ -114,8 +114,8 @@ def explain_anomalies(segments: DataFrame, window: ReportingWindow, deviations:
     best_first = Window.partitionBy(*_BUCKET).orderBy(surprise.desc(), "dimension", "segment")
     candidates = compared.join(unusual, _BUCKET).withColumns(shares).where(surprise > 0)
     ranked = candidates.withColumn("rank_no", F.row_number().over(best_first)).where(F.col("rank_no") <= top)
-    of_bucket = "bucket_amount", "bucket_baseline", "z_score", "is_anomaly"
-    of_segment = "dimension", "segment", "segment_amount", "segment_baseline", *shares
+    of_bucket = ("bucket_amount", "bucket_baseline", "z_score", "is_anomaly")
+    of_segment = ("dimension", "segment", "segment_amount", "segment_baseline", *shares)
     return ranked.select(*_BUCKET, "rank_no", *of_segment, *of_bucket)
 
 

@@ -53,5 +53,6 @@ def percentile(value: str, share: float, where: Column | None = None) -> Column:
         is_there = index.between(F.col("below"), F.col("below") + F.col("ties") - 1)
         return F.max(F.when(is_there, F.col(value).cast("double")))
 
-    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+    lower = value_at(F.floor(position))
+    upper = value_at(F.ceil(position))
     return lower + (upper - lower) * F.max(position - F.floor(position))

@@ -16,33 +16,46 @@ from pyspark.sql import functions as F
 
 from millrace.storage.folders import materialize
 
-HOT_KEY_ROWS_SETTING = "spark.millrace.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 200
-_SAMPLED_ROWS_PER_HOT_KEY = 100
+
 _SLICES_PER_PARTITION = 4
 
+# Keys are sampled down to about this size, but never to less than this share, since Spark overestimates joins.
+_SAMPLE_BYTES = 1024**2
+_SMALLEST_SAMPLE_SHARE = 0.001
+
+# A key that a sample holds fewer times may be there by chance.
+_FEWEST_SAMPLED_ROWS = 10
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    # PySpark prints this figure in `explain("cost")`, but has no method that returns it.
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return _estimated_bytes(rows) <= threshold
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the most frequent keys of `rows`, or None if no key is hot.
+    """A condition that holds for the hot keys of `rows`, or None if there are none.
 
-    At most `MAX_HOT_KEYS` fingerprints are fetched, so no key left out holds much over 1/200 of the rows.
+    A key is hot if it alone would fill a quarter of an average shuffle partition. Only the fingerprints of the
+    `MAX_HOT_KEYS` most frequent are fetched; any other key holds under 1/200 of the rows and is shuffled as usual.
     """
     if is_small(rows):
         return None
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     # The cast gives a key the same fingerprint on the other side of a join, where its type may differ.
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(fingerprint.alias("fingerprint")).count()
-    hot = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return fingerprint.isin([row.fingerprint for row in hot]) if hot else None
+    share = _SAMPLE_BYTES / max(_estimated_bytes(rows.select(*keys)), _SAMPLE_BYTES)
+    sample = rows.select(fingerprint.alias("fingerprint")).sample(max(share, _SMALLEST_SAMPLE_SHARE), seed=0)
+    # The rollup adds the size of the sample, under a null fingerprint.
+    counts = dict(sample.rollup("fingerprint").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    hot_from = max(counts.pop(None, 0) / _slice_count(rows), _FEWEST_SAMPLED_ROWS)
+    hot = [value for value, count in counts.items() if count >= hot_from]
+    return fingerprint.isin(hot) if hot else None
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -77,7 +90,8 @@ def unmatched(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     Beside a large table only the distinct keys are shuffled. The missing ones are usually few, and once they are
     stored their size is known, so that they can be broadcast to pick their rows.
     """
-    filled, known = rows.where(F.col(key).isNotNull()), table.select(key)
+    filled = rows.where(F.col(key).isNotNull())
+    known = table.select(key)
     if is_small(known):
         return filled.join(known, key, "left_anti")
     missing = materialize(filled.select(key).distinct().join(known, key, "left_anti"))

@@ -36,7 +36,8 @@ def build_behind_gates(warehouse: Warehouse, stages: Stages) -> list[Outcome]:
     A mart is tested before it is published, so a failed or skipped mart keeps its last good version.
     Stores `reports.test_results`, with a row per test that ran, and `reports.build_status` for the run as a whole.
     """
-    spark, read = warehouse.spark, partial(read_model, warehouse)
+    spark = warehouse.spark
+    read = partial(read_model, warehouse)
     run_concurrently(spark, lambda suite: store_offences(warehouse, suite, read(suite.model), read), SOURCE_SUITES)
     outcomes: dict[str, Outcome] = {}
     for stage in stages:
@@ -76,7 +77,8 @@ def build_with_test_gates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, window: ReportingWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Build and test the models in order, skipping all that depend on a failed one, and report each one's outcome."""
-    warehouse, stages = Warehouse(spark, output_dir), model_stages(window)
+    warehouse = Warehouse(spark, output_dir)
+    stages = model_stages(window)
     attach_sources(warehouse, data_dir, stages)
     outcomes = build_behind_gates(warehouse, stages)
     return literal_table(spark, map(asdict, outcomes), "model string, status string, bad_rows long")

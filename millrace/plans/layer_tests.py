@@ -66,6 +66,7 @@ def failed_test_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, window: ReportingWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Run all 55 tests and list every record or repeated key that breaks one, as a work list for fixing them."""
-    warehouse, suites = Warehouse(spark, output_dir), list(SUITES.values())
+    warehouse = Warehouse(spark, output_dir)
+    suites = list(SUITES.values())
     _build_and_test(warehouse, data_dir, window, suites)
     return stored_offences(warehouse, suites).drop("value")

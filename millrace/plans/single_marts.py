@@ -54,7 +54,8 @@ def fct_mrr_waterfall_monthly(
 
     Months that do not reconcile or chain are logged and kept in `test_failures`; they do not stop the refresh.
     """
-    name, warehouse = "fct_mrr_waterfall_monthly", Warehouse(spark, output_dir)
+    name = "fct_mrr_waterfall_monthly"
+    warehouse = Warehouse(spark, output_dir)
     months = marts.monthly_waterfall(read_mrr_steps(spark, data_dir, window), window)
     stored = warehouse.replace_table("marts", name, months)
     # At most one offence per month and test.

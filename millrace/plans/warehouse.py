@@ -91,7 +91,7 @@ def model_stages(window: ReportingWindow) -> Stages:
             Mart("fct_feature_usage_monthly", ["stg_feature_usage", "stg_subscriptions"], marts.monthly_usage),
             Mart("fct_support_tickets", ["stg_support_tickets", "dim_accounts"], marts.ticket_facts),
         ],
-        [Mart("fct_mrr_waterfall_monthly", ["fct_mrr_waterfall"], partial(marts.monthly_waterfall, window=window))],
+        [Mart("fct_mrr_waterfall_monthly", ["fct_mrr_waterfall"], partial(marts.roll_up_waterfall, window=window))],
     ]
 
 
@@ -121,7 +121,8 @@ def build_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, window: ReportingWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Fully refresh all fourteen models and report the layer, form and row count of each as stored."""
-    warehouse, stages = Warehouse(spark, output_dir), model_stages(window)
+    warehouse = Warehouse(spark, output_dir)
+    stages = model_stages(window)
     attach_sources(warehouse, data_dir, stages)
     build_models(warehouse, stages)
     return stack(

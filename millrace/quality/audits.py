@@ -41,7 +41,7 @@ def subscription_problems(subscriptions: DataFrame) -> DataFrame:
         .where("entries > 1")
     )
     repeats = lookup(entries, repeated, ["terms"]).where("subscription_id > first_subscription_id")
-    details = "terms.account_id", "terms.mrr_amount", "first_subscription_id"
+    details = ("terms.account_id", "terms.mrr_amount", "first_subscription_id")
     return stack([faulty, repeats.select("subscription_id", F.lit("entered_twice").alias("problem"), *details)])
 
 

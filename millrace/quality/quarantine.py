@@ -31,7 +31,8 @@ _PARENTS_FIRST = (
 
 def with_reasons(table: str, rows: DataFrame, kept: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of a raw table with a `reason` that names all their faults, or is null. `kept` holds its parent."""
-    judged, rules = rows, VALUE_RULES.get(table, ())
+    judged = rows
+    rules = VALUE_RULES.get(table, ())
     faults = {f"{rule.column_name} breaks {rule.test_name}": F.expr(rule.is_broken) for rule in rules}
     if table == "raw_feature_usage":
         # Ordering the copies by their other columns keeps the same one in every run.

@@ -24,7 +24,8 @@ class DataTestError(Exception):
 
     def __init__(self, model: str, bad_rows: int):
         super().__init__(f"{bad_rows} rows of {model} break a blocking test")
-        self.model, self.bad_rows = model, bad_rows
+        self.model = model
+        self.bad_rows = bad_rows
 
 
 def store_offences(

@@ -30,7 +30,7 @@ def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     plain = F.lower(F.regexp_replace("spelling", _SEPARATORS, ""))
     most_usual_first = Window.partitionBy("column_name", plain).orderBy(F.desc("row_count"), "spelling")
     compared = spellings.withColumn("usual", F.first(F.struct("spelling", "row_count")).over(most_usual_first))
-    usual = "usual.spelling AS usual_spelling", "usual.row_count AS usual_row_count"
+    usual = ("usual.spelling AS usual_spelling", "usual.row_count AS usual_row_count")
     return compared.where("spelling <> usual.spelling").selectExpr(*spellings.columns, *usual)
 
 

@@ -24,7 +24,9 @@ def renewal_rates(subscriptions: DataFrame, window: ReportingWindow) -> DataFram
     Endings and starts are compared as totals per account and day, so subscriptions are never paired with each other.
     `due_mrr` is the sum of renewed, reduced and lapsed MRR; `upsold_mrr` comes on top.
     """
-    price, due, taken_up = F.col("revenue_mrr_amount"), F.col("due"), F.col("taken_up")
+    price = F.col("revenue_mrr_amount")
+    due = F.col("due")
+    taken_up = F.col("taken_up")
     ending = {"last_day": F.col("end_date"), "endings": 1, "due": price}
     starting = {"last_day": F.date_sub("start_date", 1), "taken_up": price}
     days = (
@@ -71,7 +73,8 @@ def deferred_revenue(subscriptions: DataFrame, window: ReportingWindow) -> DataF
     ).agg(F.sum(price).alias("mrr"))
 
     mrr, months_left = F.col("mrr"), F.col("months_left")
-    is_invoiced, remainder = months_left == MONTHS_PER_INVOICE, mrr * (months_left - 1)
+    is_invoiced = months_left == MONTHS_PER_INVOICE
+    remainder = mrr * (months_left - 1)
     balances = stages.groupBy("month_date").agg(
         money_total(mrr * months_left, ~is_invoiced).alias("opening_balance"),
         money_total(mrr * months_left, is_invoiced).alias("billed"),

@@ -18,7 +18,8 @@ from millrace.window import DEFAULT_WINDOW, ReportingWindow
 
 def mrr_by_day(accounts: DataFrame, subscriptions: DataFrame, window: ReportingWindow) -> DataFrame:
     """Per day, the MRR, subscriptions and paying accounts. Only known accounts count, and no trials."""
-    first_day, last_day = date_literal(window.first_month), date_literal(window.last_day)
+    first_day = date_literal(window.first_month)
+    last_day = date_literal(window.last_day)
     amount = or_zero("mrr_amount")
     terms = subscriptions.where(is_active(window) & ~is_true("is_trial"))
     terms = terms.withColumn("start_date", F.greatest("start_date", first_day))

@@ -96,7 +96,7 @@ def churn_log_coverage(
         "account_id",
         fan_out({"month_date": month, "logged": 1}, {"month_date": F.add_months(month, 1), "logged_before": 1}),
     )
-    names = "churns", "churns_next", "logged", "logged_before"
+    names = ("churns", "churns_next", "logged", "logged_before")
     marks = stack([churns, events]).groupBy(*ACCOUNT_MONTH).agg(*(is_true(F.max(n) == 1).alias(n) for n in names))
     churned, churns_next, logged, logged_before = map(F.col, names)
     counts = marks.groupBy("month_date").agg(

@@ -58,11 +58,13 @@ def trial_conversion(spark: SparkSession, data_dir: str, within_days: int = 60)
 def tier_migrations(accounts: DataFrame, subscriptions: DataFrame, window: ReportingWindow) -> DataFrame:
     """Accounts by their tier in the month before and now. An account's tier is that of its dearest subscription."""
     months = active_months(subscriptions.where(F.col("revenue_mrr_amount") > 0), window)
-    order, tier = ["mrr_amount", "subscription_id"], one_of("plan_tier", PLAN_TIERS, OTHER_TIER)
+    order = ["mrr_amount", "subscription_id"]
+    tier = one_of("plan_tier", PLAN_TIERS, OTHER_TIER)
     offers = months.select(*ACCOUNT_MONTH, *order, tier.alias("tier"))
     tiers = top_per_key(offers, ACCOUNT_MONTH, order).join(accounts, "account_id", "left_semi")
 
-    month, timeline = F.col("month_date"), in_order("month_date", "account_id")
+    month = F.col("month_date")
+    timeline = in_order("month_date", "account_id")
     continues = F.lag(month).over(timeline) == F.add_months(month, -1)
     goes_on = F.lead(month).over(timeline) == F.add_months(month, 1)
     neighbours = tiers.select(

@@ -54,8 +54,10 @@ def retention_by_cohort(steps: DataFrame, window: ReportingWindow) -> DataFrame:
         )
     )
     since_joining = so_far("month_date", "cohort_month")
-    paying, mrr = F.sum("paying_change").over(since_joining), F.sum("mrr_change").over(since_joining)
-    size, first_mrr = F.first("paying_change").over(since_joining), F.first("mrr_change").over(since_joining)
+    paying = F.sum("paying_change").over(since_joining)
+    mrr = F.sum("mrr_change").over(since_joining)
+    size = F.first("paying_change").over(since_joining)
+    first_mrr = F.first("mrr_change").over(since_joining)
     return fill_months(changes, ["cohort_month"], window.last_month).select(
         "cohort_month",
         months_apart("cohort_month", "month_date").alias("months_since"),

@@ -59,7 +59,9 @@ def lifetime_values(steps: DataFrame, monthly_discount: float) -> DataFrame:
 def state_values(totals: Iterable[Row], monthly_discount: float) -> dict[str, float]:
     """Solve `value = mean MRR + discount * transitions @ value`. A state that was never left stays as it is."""
     size = len(REVENUE_STATES)
-    moves, months, revenue = np.zeros((size, size)), np.zeros(size), np.zeros(size)
+    moves = np.zeros((size, size))
+    months = np.zeros(size)
+    revenue = np.zeros(size)
     for row in totals:
         state = REVENUE_STATES.index(row.state)
         months[state] += row.months

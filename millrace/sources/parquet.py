@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.sources.schemas import INPUT_SCHEMAS, RAW_SCHEMAS
 
 BATCH_BYTES_SETTING = "spark.millrace.maxBytesPerTrigger"
-DEFAULT_BATCH_BYTES = 64 * 1024**3
+
+# Without that setting, a micro-batch grows with the cluster: this much input for each shuffle partition.
+BATCH_BYTES_PER_PARTITION = 128 * 1024**2
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -27,7 +29,8 @@ def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table as a stream of the files that land in it, in micro-batches of bounded size."""
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(partitions * BATCH_BYTES_PER_PARTITION))
     # By default Spark ignores a file whose timestamp is a week older than the newest, as a copied backfill's may be.
     reader = spark.readStream.schema(INPUT_SCHEMAS[table]).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     # The file source refuses a path that names one file, but takes a pattern that matches one.

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-_ID, _INT, _TEXT, _FLAG = T.LongType(), T.IntegerType(), T.StringType(), T.BooleanType()
-_DATE, _TIME, _AMOUNT = T.DateType(), T.TimestampNTZType(), T.DecimalType(18, 2)
+_ID = T.LongType()
+_INT = T.IntegerType()
+_TEXT = T.StringType()
+_FLAG = T.BooleanType()
+_DATE = T.DateType()
+_TIME = T.TimestampNTZType()
+_AMOUNT = T.DecimalType(18, 2)
 
 
 def _schema(**columns: T.DataType) -> T.StructType:

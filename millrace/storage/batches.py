@@ -55,7 +55,9 @@ class UpsertTable:
         stamped = None if schema is None else StructType(list(schema)).add("batch_id", "long")
         self._batches = AppendTable(spark, f"{path}/batches", stamped)
         self._copies = AppendTable(spark, f"{path}/full_copies", schema)
-        self._keys, self._is_deleted, self._copy_every = keys, is_deleted, copy_every
+        self._keys = keys
+        self._is_deleted = is_deleted
+        self._copy_every = copy_every
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The complete batches, oldest first."""

@@ -64,7 +64,7 @@ class Warehouse:
         """
         table = Table(self.spark, self.path(layer, name))
         stored = table.replace(rows.withColumn("is_kept", F.col("reason").isNull()), partition_by=["is_kept"])
-        outputs = (layer, "true", kept_columns), (f"{layer}_quarantine", "false", quarantine_columns)
+        outputs = ((layer, "true", kept_columns), (f"{layer}_quarantine", "false", quarantine_columns))
         for output_layer, is_kept, columns in outputs:
             location = f"{table.location()}/is_kept={is_kept}"
             create_folder(self.spark, location)
@@ -82,7 +82,8 @@ class Warehouse:
     def attach_table(self, layer: str, name: str, location: str, schema: StructType) -> None:
         """Give existing Parquet files a catalog name without copying them."""
         self._create_layer(layer)
-        table, at = self.name(layer, name), sql_literal(qualify(self.spark, location))
+        table = self.name(layer, name)
+        at = sql_literal(qualify(self.spark, location))
         if not self.spark.catalog.tableExists(table):
             self.spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION {at}")
         elif self.spark.table(table).schema.simpleString() == schema.simpleString():

@@ -41,7 +41,8 @@ def maintain_account_mrr(updates: DataFrame, snapshot: DataFrame, month: date, f
     A change takes the subscription's old row away from its old account and adds the new row to its new one, so no
     batch ever reads the other subscriptions of an account, however many it has.
     """
-    spark, subscriptions = snapshot.sparkSession, SubscriptionTable(f"{folder}/subscriptions", snapshot)
+    spark = snapshot.sparkSession
+    subscriptions = SubscriptionTable(f"{folder}/subscriptions", snapshot)
     initial = _add_up(_contributions(snapshot, month))
     is_empty = F.col("active_subscription_count") == 0
     accounts = UpsertTable(spark, f"{folder}/table", ["account_id"], initial.schema, is_deleted=is_empty)
@@ -51,7 +52,8 @@ def maintain_account_mrr(updates: DataFrame, snapshot: DataFrame, month: date, f
     def apply(batch: DataFrame, stream_batch_id: int) -> None:
         batch_id = SNAPSHOT_BATCH + 1 + stream_batch_id
         merged = subscriptions.merge(batch_id, batch)
-        new_rows, old_rows = merged.where(~F.col("is_deleted")), subscriptions.read(before=batch_id, among=merged)
+        new_rows = merged.where(~F.col("is_deleted"))
+        old_rows = subscriptions.read(before=batch_id, among=merged)
         changes = _add_up(_contributions(new_rows, month), _contributions(old_rows, month, -1))
         totals = accounts.read(batch_id, narrow=lambda rows: rows.join(changes, "account_id", "left_semi"))
         accounts.write(batch_id, _add_up(totals, changes))

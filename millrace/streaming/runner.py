@@ -53,7 +53,8 @@ def maintain_groups(
     appended to it. Only the groups that the batch touches are rolled up again, from all their summaries, and upserted
     by `key`, which defaults to `group`. `period` names a date column that is the same throughout a group.
     """
-    spark, no_summaries = stream.sparkSession, summarize(without_rows(stream))
+    spark = stream.sparkSession
+    no_summaries = summarize(without_rows(stream))
     summaries = AppendTable(spark, f"{folder}/summaries", no_summaries.schema)
     table = UpsertTable(spark, f"{folder}/table", key or group, roll_up(no_summaries).schema)
 

@@ -26,7 +26,7 @@ _BURST_COUNTS = ["ticket_count", "escalated_count"]
 
 def ticket_slots(tickets: DataFrame) -> DataFrame:
     """Reduce tickets to one piece of a burst per account and six-hour slot of the day, within which no gap fits."""
-    slot = F.to_date("submitted_at"), F.floor(F.hour("submitted_at") / BURST_GAP_HOURS)
+    slot = (F.to_date("submitted_at"), F.floor(F.hour("submitted_at") / BURST_GAP_HOURS))
     return (
         tickets.dropna(subset=["account_id", "submitted_at"])
         .groupBy("account_id", *slot)
@@ -46,7 +46,9 @@ def join_bursts(pieces: DataFrame) -> DataFrame:
     A piece that `is_stored` and comes to lie inside an earlier burst also leaves a row without tickets under its
     old start, which deletes it.
     """
-    start, end, timeline = F.col("burst_start"), F.col("burst_end"), in_order("burst_start", "account_id")
+    start = F.col("burst_start")
+    end = F.col("burst_end")
+    timeline = in_order("burst_start", "account_id")
     pause = start - F.max(end).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(~is_true(pause < F.make_dt_interval(hours=F.lit(BURST_GAP_HOURS))), start)
     placed = pieces.withColumn("opening", opening).withColumn("joint_start", F.max("opening").over(timeline))
@@ -73,7 +75,8 @@ def maintain_bursts(tickets: DataFrame, folder: str) -> DataFrame:
     Lone tickets are stored too, for a late one may still join them. A batch meets only the stored bursts of its own
     accounts that reach into its time span, so older files are skipped by their statistics.
     """
-    schema, is_absorbed = ticket_slots(without_rows(tickets)).schema, F.col("ticket_count") == 0
+    schema = ticket_slots(without_rows(tickets)).schema
+    is_absorbed = F.col("ticket_count") == 0
     table = UpsertTable(tickets.sparkSession, f"{folder}/table", _BURST_KEY, schema, is_deleted=is_absorbed)
 
     def apply(batch: DataFrame, batch_id: int) -> None:

@@ -78,7 +78,8 @@ def maintain_monthly_usage(usage: DataFrame, subscriptions: DataFrame, folder: s
 @job
 def stream_feature_usage_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the account-month usage mart current from the stream of usage events, late ones included."""
-    usage, subscriptions = stream_table(spark, data_dir, "raw_feature_usage"), Staged(spark, data_dir).subscriptions
+    usage = stream_table(spark, data_dir, "raw_feature_usage")
+    subscriptions = Staged(spark, data_dir).subscriptions
     return maintain_monthly_usage(usage, subscriptions, stream_folder(spark, output_dir, "monthly_usage"))
 
 

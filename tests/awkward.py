@@ -109,7 +109,8 @@ class _Maker:
         current = {row["subscription_id"]: row for row in subscriptions[1:]}
         updates = []
         for change_id in range(300):
-            number, change_type = self.reference("raw_subscriptions"), self.pick(["update"] * 4 + ["insert", "delete"])
+            number = self.reference("raw_subscriptions")
+            change_type = self.pick(["update"] * 4 + ["insert", "delete"])
             if number not in current or self.sometimes(0.6):
                 current[number] = self.subscription(number, subscriptions[1:])
             changed_at = datetime(2025, 1, 28) + timedelta(days=self.pick(range(9)), hours=self.pick(range(9)))

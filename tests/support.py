@@ -130,7 +130,8 @@ class Stop(Exception):
 @contextmanager
 def stopping_at_publication(path_part: str, occurrence: int = 1, published: bool = False) -> Iterator[None]:
     """Expect the job in the block to stop as it publishes a table version, just before or if `published` just after."""
-    publish, seen = tables.create_marker, count(1)
+    publish = tables.create_marker
+    seen = count(1)
 
     def publish_or_stop(spark: SparkSession, marker: str) -> None:
         stops = path_part in marker and next(seen) == occurrence
@@ -156,7 +157,6 @@ def files_under(folder: str, pattern: str = "*") -> Sequence[tuple[Path, int]]:
 # The time zone and SQL mode differ from the defaults too, because no result may depend on them.
 LIKE_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.millrace.hotKeyRows": 4,
     "spark.millrace.maxBytesPerTrigger": 1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 7,

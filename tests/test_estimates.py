@@ -60,7 +60,8 @@ def test_duration_percentiles_are_within_half_a_percent_of_their_rank(spark, dat
     assert [row[:2] for row in estimated] == [(feature, len(values)) for feature, values in durations.items()]
     for feature, count, *percentiles in estimated:
         for share, value in zip([0.5, 0.9, 0.99], percentiles, strict=True):
-            smaller, at_most = bisect_left(durations[feature], value), bisect_right(durations[feature], value)
+            smaller = bisect_left(durations[feature], value)
+            at_most = bisect_right(durations[feature], value)
             assert smaller < at_most
             assert smaller <= (share + 0.005) * count + 1 and at_most >= (share - 0.005) * count - 1
 
@@ -94,7 +95,9 @@ def test_a_subscription_at_the_threshold_is_found_among_far_more_than_the_sketch
 
 def test_lifetime_values_equal_those_of_repeated_discounting(spark, data_dir):
     changes = run_sql(checking_sql(int_account_mrr_changes), data_dir)
-    histories, revenues, moves = defaultdict(list), defaultdict(list), defaultdict(Counter)
+    histories = defaultdict(list)
+    revenues = defaultdict(list)
+    moves = defaultdict(Counter)
     for account, _, mrr, had in rows_of(changes, "account_id", "month_date", "current_mrr", "had_mrr_in_earlier_month"):
         bands = [("large", mrr >= 1000), ("medium", mrr >= 250), ("small", mrr > 0), ("lapsed", had)]
         state = next((name for name, applies in bands if applies), "never_paid")
@@ -104,7 +107,8 @@ def test_lifetime_values_equal_those_of_repeated_discounting(spark, data_dir):
         for (state, _), (following, _) in pairwise(history):
             moves[state][following] += 1
 
-    means, values = {state: fmean(amounts) for state, amounts in revenues.items()}, dict.fromkeys(revenues, 0.0)
+    means = {state: fmean(amounts) for state, amounts in revenues.items()}
+    values = dict.fromkeys(revenues, 0.0)
     onwards = {state: moves[state] or {state: 1} for state in values}
     for _ in range(2000):
         values = {s: means[s] + 0.98 * fmean([values[t] for t in to], list(to.values())) for s, to in onwards.items()}

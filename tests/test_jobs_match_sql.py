@@ -2,40 +2,67 @@
 
 from __future__ import annotations
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from millrace.checking import checking_sql
-from millrace.registry import all_jobs
+from millrace.registry import Job, all_jobs
+from millrace.sources.schemas import INPUT_SCHEMAS
+from millrace.window import ReportingWindow
 from tests.awkward import write_awkward_folder
-from tests.support import assert_matches_sql, sample_folder
+from tests.support import assert_matches_sql, assert_same_result, run_sql, sample_folder, write_folder
 
 JOBS = {name: job for name, job in all_jobs().items() if checking_sql(job)}
-CASES = ["sample_tables", "awkward_rows", "salted_keys_and_many_batches", "empty_tables"]
+
+# The default window, moved by a whole cycle of leap years.
+EARLIER_WINDOW = ReportingWindow.parse("2019-01:2020-12")
+FOUR_YEARS_IN_DAYS = 1461
+
+
+def cases_of(job: Job) -> list[str]:
+    cases = ["sample_tables", "awkward_rows", "salted_keys_and_many_batches", "empty_tables"]
+    return [*cases, "another_window"] if "window" in inspect.signature(job).parameters else cases
+
+
+def shifted(table: pa.Table, days: int) -> pa.Table:
+    """The table with all its dates and times moved."""
+    columns = [
+        pc.add(column.cast(pa.timestamp("us")), pa.scalar(days * 86_400, pa.duration("s"))).cast(column.type)
+        if pa.types.is_temporal(column.type)
+        else column
+        for column in table.columns
+    ]
+    return pa.table(columns, table.column_names)
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, cluster, awkward_folder, empty_folder, tmp_path_factory):
     """Runs the selected comparisons side by side, since a single one on small tables leaves most cores idle."""
-    inputs = {
-        "sample_tables": (spark, sample_folder("sf0.01")),
-        "awkward_rows": (spark, awkward_folder),
-        "salted_keys_and_many_batches": (cluster, write_awkward_folder(tmp_path_factory.mktemp("awkward"), seed=2)),
-        "empty_tables": (spark, empty_folder),
-    }
+    other_awkward_folder = write_awkward_folder(tmp_path_factory.mktemp("awkward"), seed=2)
+    earlier = {table: shifted(run_sql(f"FROM {table}", awkward_folder), -FOUR_YEARS_IN_DAYS) for table in INPUT_SCHEMAS}
+    earlier_folder = write_folder(tmp_path_factory.mktemp("earlier"), **earlier)
 
-    def compare(name: str, case: str) -> None:
-        session, folder = inputs[case]
-        assert_matches_sql(session, JOBS[name], folder)
+    def compare_four_years_earlier(job: Job) -> None:
+        expected = shifted(run_sql(checking_sql(job), awkward_folder), -FOUR_YEARS_IN_DAYS)
+        assert_same_result(job(spark, earlier_folder, window=EARLIER_WINDOW), expected)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    compare = {
+        "sample_tables": lambda job: assert_matches_sql(spark, job, sample_folder("sf0.01")),
+        "awkward_rows": lambda job: assert_matches_sql(spark, job, awkward_folder),
+        "salted_keys_and_many_batches": lambda job: assert_matches_sql(cluster, job, other_awkward_folder),
+        "empty_tables": lambda job: assert_matches_sql(spark, job, empty_folder),
+        "another_window": compare_four_years_earlier,
+    }
+    tests = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
-        yield {(test["name"], test["case"]): pool.submit(compare, **test) for test in selected}
+        yield {(test["name"], test["case"]): pool.submit(compare[test["case"]], JOBS[test["name"]]) for test in tests}
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("case", CASES)
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize(("name", "case"), [(name, case) for name, job in JOBS.items() for case in cases_of(job)])
 def test_job_matches_its_sql(comparisons, name, case):
     comparisons[name, case].result()

@@ -78,7 +78,8 @@ def test_odd_rows_get_a_usable_prediction(request, cluster, job, folder):
 
 def test_churn_risk_ranks_well_and_is_calibrated(spark, output_dir):
     scores = predict(spark, churn_risk_model, sample_folder("sf0.1"), output_dir)
-    lost, kept = scores.lost.sum(), (~scores.lost).sum()
+    lost = scores.lost.sum()
+    kept = (~scores.lost).sum()
     area = (scores.churn_probability.rank()[scores.lost].sum() - lost * (lost + 1) / 2) / (lost * kept)
     assert area >= 0.75
     assert scores.churn_probability.mean() == pytest.approx(scores.lost.mean(), abs=0.05)
@@ -102,7 +103,8 @@ def test_churn_risk_sees_nothing_after_its_cut_off(spark, awkward_folder, tmp_pa
     earlier = write_folder(tmp_path, **{table: run_sql(sql, awkward_folder) for table, sql in as_known.items()})
 
     def snapshots(data_dir: str):
-        staged, history = Staged(spark, data_dir), ReportingWindow.parse("2023-01:2024-09")
+        staged = Staged(spark, data_dir)
+        history = ReportingWindow.parse("2023-01:2024-09")
         return rows_of(account_snapshots(staged.accounts, staged.subscriptions, staged.usage, staged.tickets, history))
 
     assert snapshots(awkward_folder) == snapshots(earlier) != []
@@ -137,10 +139,10 @@ def test_wordings_that_share_a_phrase_form_one_theme(staged):
         ("features", None, "no MOBILE app; invoices were wrong"),
         (None, 5, "mobile app"),
         ("pricing", 20, "our invoices are wrong"),
-        ("budget", 99, "goodbye"),
+        ("budget", 99, "goodbye..."),
         ("budget", 99, " "),
     ]
-    columns = "churn_event_id", "reason_code", "refund_amount_usd", "feedback_text"
+    columns = ("churn_event_id", "reason_code", "refund_amount_usd", "feedback_text")
     records = [dict(zip(columns, (number, *event))) for number, event in enumerate(events)]
     themes = feedback_themes(staged("stg_churn_events", records), min_events=2)
     assert rows_of(themes, "theme", "event_count", "uncoded_events", "refunded_usd", "top_reason_share") == [
@@ -194,7 +196,8 @@ def test_usage_segments_are_tight_and_their_profiles_are_stored(spark, output_di
     segments = predict(spark, usage_segments, sample_folder("sf0.1"), output_dir).set_index("account_id").segment
     counts = run_sql(f"SELECT account_id, feature_name FROM {COMMON_USAGE}", sample_folder("sf0.1")).to_pandas()
     profiles = counts.groupby("account_id").feature_name.value_counts(normalize=True).unstack(fill_value=0)
-    means, own = profiles.groupby(segments).mean(), segments[profiles.index].to_numpy()
+    means = profiles.groupby(segments).mean()
+    own = segments[profiles.index].to_numpy()
     assert list(means.index) == [0, 1, 2, 3, 4]
 
     distances = ((profiles.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)

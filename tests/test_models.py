@@ -39,7 +39,7 @@ def test_staging_types_a_table_that_was_loaded_as_text(raw):
 def test_the_usage_key_tells_apart_events_that_share_an_id(staged):
     event = {"usage_id": 7, "subscription_id": 8, "usage_date": "2023-02-03", "usage_count": 2}
     usage = staged("stg_feature_usage", [event | {"feature_name": "übersicht"}, event])
-    texts = "7-8-2023-02-03-übersicht-2", f"7-8-2023-02-03-{NULL_IN_KEY}-2"
+    texts = ("7-8-2023-02-03-übersicht-2", f"7-8-2023-02-03-{NULL_IN_KEY}-2")
     assert values_of(usage, "usage_pk") == sorted(md5(text.encode()).hexdigest() for text in texts)
 
 
@@ -158,7 +158,7 @@ def test_the_account_dimension_takes_the_latest_plan_and_fills_only_counts_with_
     )
     tickets = [{"ticket_id": n, "account_id": 1, "satisfaction_score": score} for n, score in enumerate([2, 5, None])]
     accounts = marts.account_dimension(*inputs, staged("stg_churn_events", []), staged("stg_support_tickets", tickets))
-    columns = "account_id", "current_plan_tier", "total_refunded_usd", "ticket_count", "avg_satisfaction_score"
+    columns = ("account_id", "current_plan_tier", "total_refunded_usd", "ticket_count", "avg_satisfaction_score")
     assert rows_of(accounts, *columns) == [(1, "Pro", 0, 3, 3.5), (2, None, 0, 0, None)]
 
 
@@ -172,7 +172,7 @@ def test_a_ticket_of_an_unknown_account_stays_without_context(spark, staged):
 def test_usage_rolls_up_across_subscriptions_and_drops_unknown_ones(billing, staged):
     _, subscriptions = billing(subscription(1, "2023-01-01"), subscription(2, "2023-01-01"))
     uses = [(1, "2023-01-05", "api", 3), (2, "2023-01-31", "api", 4), (2, "2023-01-01", None, 1)]
-    columns = "subscription_id", "usage_date", "feature_name", "usage_count"
+    columns = ("subscription_id", "usage_date", "feature_name", "usage_count")
     records = [dict(zip(columns, use)) for use in [*uses, (1, None, "api", None), (99, "2023-01-05", "api", 50)]]
     months = marts.monthly_usage(staged("stg_feature_usage", records), subscriptions)
     assert rows_of(months, "month_date", "distinct_features_used", "total_usage_events", "beta_usage_events") == [

@@ -17,9 +17,9 @@ from millrace.operators.cooccurrence import count_shared_owners
 from millrace.operators.intervals import aggregate_covering
 from millrace.operators.latest import top_per_key
 from millrace.operators.ranks import percentile, ranked_values
-from millrace.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys, lookup, lookup_summed, mark_first
+from millrace.operators.skew import find_hot_keys, lookup, lookup_summed, mark_first
 from millrace.operators.versions import number_versions
-from tests.support import LIKE_A_CLUSTER, assert_same_result, rows_of, session_with, values_of
+from tests.support import assert_same_result, rows_of, values_of
 
 
 def day(number: int) -> date:
@@ -32,15 +32,14 @@ def largest_partition_share(rows) -> float:
 
 
 @pytest.fixture(scope="module")
-def skewed(spark):
+def skewed(cluster):
     """6,000 rows, of which a third have the key 0 and a sixth have none."""
-    session = session_with(spark, LIKE_A_CLUSTER | {HOT_KEY_ROWS_SETTING: 500})
-    return session.range(6000).selectExpr("CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 > 1 THEN id % 700 END AS key", "id")
+    return cluster.range(6000).selectExpr("CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 > 1 THEN id % 700 END AS key", "id")
 
 
 @pytest.fixture(scope="module")
-def names(skewed):
-    return skewed.sparkSession.range(600).selectExpr("int(id) AS key", "concat('name ', id) AS name")
+def names(cluster):
+    return cluster.range(600).selectExpr("int(id) AS key", "concat('name ', id) AS name")
 
 
 def test_only_frequent_keys_are_hot(skewed):
@@ -128,7 +127,8 @@ def test_chains_of_any_length_are_traced_to_their_roots(request, session):
 
 @pytest.mark.parametrize("items_per_tile", [3, 1024])
 def test_shared_owners_equal_a_count_of_all_pairs(cluster, items_per_tile):
-    chance, items = random.Random(3), ["", "API", "api", "api ", "ü", "～", "😀", *"bcd"]
+    chance = random.Random(3)
+    items = ["", "API", "api", "api ", "ü", "～", "😀", *"bcd"]
     baskets = [chance.sample(items, chance.randint(1, len(items))) for _ in range(90)]
     records = [(owner, item) for owner, basket in enumerate(baskets) for item in basket]
     holdings = cluster.createDataFrame(records, "owner long, item string")
@@ -156,10 +156,12 @@ def test_days_meet_exactly_the_intervals_that_cover_them(cluster):
 
 @pytest.mark.parametrize("is_hot", [None, "key < 2"])
 def test_versions_are_the_runs_of_equal_states(cluster, is_hot):
-    chance, records, expected = random.Random(5), [], []
+    chance = random.Random(5)
+    records = []
+    expected = []
     for key in range(3):
-        hours = sorted(chance.sample(range(24 * 30), 90))
-        moments = [None, *(datetime(2025, 1, 1) + timedelta(hours=hour) for hour in hours)]
+        seconds = sorted(chance.sample(range(30 * 60), 90))
+        moments = [None, *(datetime(2024, 12, 31, 23, 45) + timedelta(seconds=second) for second in seconds)]
         log = [(moment, chance.choice([None, {"price": None}, *[{"price": 1}] * 5])) for moment in moments]
         records += [(key, moment, state) for moment, state in log]
         runs = [next(run) for _, run in groupby(log, key=lambda entry: entry[1])]

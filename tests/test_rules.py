@@ -78,7 +78,8 @@ def test_the_waterfall_rules_allow_one_cent_and_no_more(table):
 
 
 def test_every_test_of_the_account_waterfall_can_fail(table):
-    suite, month = SUITES["fct_mrr_waterfall"], "DATE '2023-01-01'"
+    suite = SUITES["fct_mrr_waterfall"]
+    month = "DATE '2023-01-01'"
     rows = table(
         "account_id, month_date, prior_mrr, mrr_delta, current_mrr, movement_type",
         f"(7, {month}, 0, 5, 5.02, 'new'), (7, {month}, 0, 5, 5, 'upsell'), (NULL, {month}, 0, 5, 5, 'new')",

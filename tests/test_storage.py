@@ -64,7 +64,9 @@ def test_a_batch_that_is_appended_again_replaces_itself(spark, output_dir):
 
 
 def test_upserts_and_deletes_behave_like_a_dictionary_across_full_copies(spark, output_dir):
-    chance, expected, states = random.Random(1), {}, []
+    chance = random.Random(1)
+    expected = {}
+    states = []
     table = UpsertTable(spark, output_dir, ["key"], is_deleted=F.col("value") == 0, copy_every=2)
     for batch_id in range(6):
         batch = {key: chance.randrange(3) for key in chance.sample([None, *range(5)], 3)}
