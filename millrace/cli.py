@@ -14,14 +14,22 @@ from pyspark.sql import functions as F
 
 from millrace.registry import Job, all_jobs
 from millrace.session import build_session
-from millrace.window import ReportingWindow
+from millrace.window import DEFAULT_WINDOW, ReportingWindow
 
 # The values of a result's `status` column that make the command exit with 1. A warning is not among them.
 FAILING_STATUSES = ("fail", "failed", "error")
 
+
+def _read_window(text: str) -> ReportingWindow:
+    try:
+        return ReportingWindow.parse(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"expected months like {DEFAULT_WINDOW}: {error}") from error
+
+
 # How to read an option, by the type of its default. Other types read their own text.
 _READERS = {
-    ReportingWindow: {"type": ReportingWindow.parse},
+    ReportingWindow: {"type": _read_window},
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     bool: {"action": argparse.BooleanOptionalAction},

@@ -42,9 +42,9 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def is_spelled(field: Column, spelling: str) -> Column:
-    """Whether the whole field matches one of the patterns above."""
-    return field.rlike(rf"\A{spelling}\z")
+def is_spelled(text: Column, spelling: str) -> Column:
+    """Whether the whole text matches one of the patterns above."""
+    return text.rlike(rf"\A{spelling}\z")
 
 
 def parse_field(field: Column, data_type: T.DataType) -> Column:

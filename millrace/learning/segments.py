@@ -9,7 +9,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.measures import or_zero
 from millrace.models.marts import usage_of_accounts
 from millrace.models.staging import Staged
 from millrace.registry import job
@@ -34,17 +33,17 @@ def most_used_features(counts: DataFrame, feature_count: int) -> list[str]:
 
 def usage_profiles(counts: DataFrame, features: Sequence[str], min_rows: int) -> DataFrame:
     """Per account with at least `min_rows` rows of `features`, the `profile`: the share of those rows in each."""
+    position = F.array_position(F.lit(list(features)).cast("array<string>"), F.col("feature_name"))
+    rows_of_each = [F.expr(f"sum(IF(position = {index + 1}, count, 0))") for index in range(len(features))]
     accounts = (
         counts.where(F.col("feature_name").isin(*features))
+        .withColumn("position", position)
         .groupBy("account_id")
-        .agg(
-            F.sum("count").alias("usage_rows"),
-            F.map_from_entries(F.collect_list(F.struct("feature_name", "count"))).alias("rows_of"),
-        )
+        .agg(F.sum("count").alias("usage_rows"), F.array(*rows_of_each).cast("array<bigint>").alias("feature_rows"))
         .where(F.col("usage_rows") >= min_rows)
     )
-    shares = [or_zero(F.col("rows_of")[feature]) / F.col("usage_rows") for feature in features]
-    return accounts.select("account_id", "usage_rows", F.array(*shares).cast("array<double>").alias("profile"))
+    shares = F.transform("feature_rows", lambda rows: rows / F.col("usage_rows"))
+    return accounts.select("account_id", "usage_rows", shares.alias("profile"))
 
 
 def assign_segments(profiles: DataFrame, segment_count: int) -> DataFrame:
@@ -54,7 +53,9 @@ def assign_segments(profiles: DataFrame, segment_count: int) -> DataFrame:
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segment_count, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment").fit(vectors)
+        # The default solver fails if there are fewer different profiles than segments.
+        learner = KMeans(k=segment_count, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment", solver="row")
+        return learner.fit(vectors)
 
     best = min(run_concurrently(profiles.sparkSession, fit, SEEDS), key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).drop("features")

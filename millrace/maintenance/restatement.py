@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.maintenance.merge import SNAPSHOT_BATCH, apply_changes, winning_changes
-from millrace.models.intermediate import ACCOUNT_MONTH, mrr_changes
+from millrace.models.intermediate import ACCOUNT_MONTH, active_terms, mrr_changes
 from millrace.models.marts import MOVEMENT_COLUMNS
 from millrace.models.staging import stage
+from millrace.operators.skew import lookup
 from millrace.registry import job
 from millrace.sources.parquet import read_table
 from millrace.storage.batches import UpsertTable
@@ -22,11 +23,18 @@ def _waterfall(accounts: DataFrame, raw_subscriptions: DataFrame, window: Report
     return changes.select(*ACCOUNT_MONTH, *MOVEMENT_COLUMNS)
 
 
-def affected_accounts(accounts: DataFrame, snapshot: DataFrame, winners: DataFrame) -> DataFrame:
-    """The known accounts that own a subscription with one of the `winners`, or owned it before that change."""
-    former_owners = snapshot.join(winners, "subscription_id", "left_semi").select("account_id")
-    owners = former_owners.union(winners.select("account_id")).distinct()
-    return accounts.select("account_id").join(owners, "account_id", "left_semi")
+def affected_accounts(snapshot: DataFrame, winners: DataFrame, window: ReportingWindow) -> DataFrame:
+    """The accounts for which the `winners` change a price, or the months of the window in which it is earned.
+
+    Most changes concern later months or other columns. Their old and new rows cancel out here.
+    """
+    replaced = snapshot.join(winners, "subscription_id", "left_semi")
+    old, new = (
+        active_terms(stage("stg_subscriptions", rows), window) for rows in (replaced, winners.where("NOT is_deleted"))
+    )
+    both = new.unionByName(old.withColumn("revenue_mrr_amount", -F.col("revenue_mrr_amount")))
+    net = both.groupBy("account_id", "first_month_no", "last_month_no").agg(F.sum("revenue_mrr_amount").alias("change"))
+    return net.where(F.col("change") != 0).select("account_id").distinct()
 
 
 def corrections(reported: DataFrame, recomputed: DataFrame) -> DataFrame:
@@ -52,8 +60,9 @@ def restate_account_mrr(
     reported = stored.write(SNAPSHOT_BATCH, _waterfall(accounts, snapshot, window))
 
     winners = materialize(winning_changes(read_table(spark, data_dir, "subscription_updates")))
-    affected = materialize(affected_accounts(accounts, snapshot, winners))
-    recomputed = _waterfall(affected, apply_changes(snapshot, winners), window)
+    affected = materialize(affected_accounts(snapshot, winners, window).join(accounts, "account_id", "left_semi"))
+    their_subscriptions = apply_changes(lookup(snapshot, affected, ["account_id"], "left_semi"), winners)
+    recomputed = _waterfall(affected, their_subscriptions, window)
     corrected = corrections(reported.join(affected, "account_id", "left_semi"), recomputed)
 
     audit = warehouse.replace_table("restated", "waterfall_corrections", corrected)

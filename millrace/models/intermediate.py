@@ -170,6 +170,11 @@ def is_active(window: ReportingWindow) -> Column:
     return F.expr(_is_active_sql(window))
 
 
+def active_terms(subscriptions: DataFrame, window: ReportingWindow) -> DataFrame:
+    """The subscriptions that are active in the window, with their `first_month_no` and `last_month_no` in it."""
+    return subscriptions.sparkSession.sql(_terms_sql(window), stg_subscriptions=subscriptions)
+
+
 def active_months(subscriptions: DataFrame, window: ReportingWindow) -> DataFrame:
     """Every subscription, with all its columns, once for each `month_date` in which it is active."""
     return subscriptions.sparkSession.sql(_active_months_sql(window), stg_subscriptions=subscriptions)

@@ -26,22 +26,23 @@ def parse_extract(lines: DataFrame, table: str) -> DataFrame:
 
     Only an unreadable line has a `reason` and keeps its `line_text`; its typed columns are not to be used.
     """
-    columns = RAW_SCHEMAS[table].fields
+    columns = RAW_SCHEMAS[table]
+    line = F.col("line_text")
     records = lines.where((F.col("file_name") == extract_name(table)) & (F.col("line_no") != HEADER_LINE))
-    records = compute_once(records, "fields", csv_text.split_fields(F.col("line_text")))
-    fields = {column.name: F.get("fields", index) for index, column in enumerate(columns)}
-    typed = records.withColumns({c.name: csv_text.parse_field(fields[c.name], c.dataType) for c in columns})
+    records = compute_once(records, "fields", csv_text.split_fields(line))
+    fields = {name: F.get("fields", index) for index, name in enumerate(columns.names)}
+    typed = records.withColumns({name: csv_text.parse_field(fields[name], columns[name].dataType) for name in fields})
 
     field_count = F.size("fields")
     reason = (
-        F.when(F.col("line_text") == "", "empty line")
+        F.when(line == "", "empty line")
         .when(F.col("fields").isNull(), "invalid quoting")
         .when(field_count != len(columns), F.format_string(f"%d fields instead of {len(columns)}", field_count))
     )
     for column in columns:
         was_lost = F.col(column.name).isNull() & (fields[column.name] != "")
         reason = reason.when(was_lost, f"{column.name} is not a valid {column.dataType.simpleString()}")
-    evidence = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    evidence = F.when(F.col("reason").isNotNull(), line)
     judged = typed.withColumn("reason", reason).withColumn("line_text", evidence)
     return judged.select(*fields, *QUARANTINE_COLUMNS)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import csv_text
@@ -12,30 +12,47 @@ from millrace.registry import job
 from millrace.sources.extracts import HEADER_LINE
 from millrace.sources.parquet import read_table
 
+# The types that a column can get, narrowest first, each with the types of the fields that fit it.
+COLUMN_TYPES = {
+    "boolean": ["boolean"],
+    "bigint": ["bigint"],
+    "double": ["bigint", "double"],
+    "date": ["date"],
+    "timestamp": ["date", "timestamp"],
+}
+
+
+def type_of(field: Column) -> Column:
+    """The name of the narrowest type that a filled field fits."""
+
+    def fits(spelling: str, data_type: str) -> Column:
+        return csv_text.is_spelled(field, spelling) & field.try_cast(data_type).isNotNull()
+
+    return (
+        F.when(fits(csv_text.INTEGER, "bigint"), "bigint")
+        .when(csv_text.is_spelled(field, csv_text.BOOLEAN), "boolean")
+        .when(fits(csv_text.DATE, "date"), "date")
+        .when(csv_text.is_spelled(field, csv_text.DECIMAL), "double")
+        .when(fits(csv_text.TIMESTAMP, "timestamp_ntz"), "timestamp")
+        .otherwise("string")
+    )
+
 
 def infer_types(lines: DataFrame) -> DataFrame:
     """The narrowest type that fits every filled field of each column of each extract.
 
     Fields are summarised by the field count of their line first, so the lines themselves are joined to nothing.
     """
-    field = F.col("field")
-    is_date = csv_text.is_spelled(field, csv_text.DATE) & field.try_cast("date").isNotNull()
-    fits = {
-        "boolean": csv_text.is_spelled(field, csv_text.BOOLEAN),
-        "bigint": csv_text.is_spelled(field, csv_text.INTEGER) & field.try_cast("long").isNotNull(),
-        "double": csv_text.is_spelled(field, csv_text.DECIMAL),
-        "date": is_date,
-        "timestamp": is_date
-        | (csv_text.is_spelled(field, csv_text.TIMESTAMP) & field.try_cast("timestamp_ntz").isNotNull()),
-    }
     records = lines.where(F.col("line_no") != HEADER_LINE)
+    all_fit = [F.bool_and(F.col("field_type").isin(fitting)).alias(name) for name, fitting in COLUMN_TYPES.items()]
     summaries = (
         compute_once(records, "fields", csv_text.split_fields(F.col("line_text")))
         .select("file_name", F.size("fields").alias("width"), "fields")
         .select("file_name", "width", F.posexplode("fields").alias("position", "field"))
-        .where(field != "")
+        .where(F.col("field") != "")
+        .withColumn("field_type", type_of(F.col("field")))
         .groupBy("file_name", "width", "position")
-        .agg(F.count("*").alias("filled_count"), *(F.bool_and(test).alias(name) for name, test in fits.items()))
+        .agg(F.count("*").alias("filled_count"), *all_fit)
     )
 
     headers = lines.where(F.col("line_no") == HEADER_LINE)
@@ -47,7 +64,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
         "file_name",
         (F.col("position") + 1).alias("column_no"),
         "column_name",
-        F.coalesce(*(F.when(F.col(name), name) for name in fits), F.lit("string")).alias("inferred_type"),
+        F.coalesce(*(F.when(F.col(name), name) for name in COLUMN_TYPES), F.lit("string")).alias("inferred_type"),
         or_zero("filled_count").alias("filled_count"),
     )
 

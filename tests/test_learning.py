@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from millrace.checking import checking_sql
-from millrace.learning.churn_risk import account_snapshots, churn_risk_model
+from millrace.learning.churn_risk import UNINFORMED_PROBABILITY, account_snapshots, churn_risk_model
 from millrace.learning.feedback import churn_feedback_themes, churn_reason_from_feedback, feedback_themes
 from millrace.learning.forecast import mrr_forecast_by_industry
 from millrace.learning.satisfaction import satisfaction_score_estimate
@@ -110,6 +110,20 @@ def test_churn_risk_sees_nothing_after_its_cut_off(spark, awkward_folder, tmp_pa
     assert snapshots(awkward_folder) == snapshots(earlier) != []
 
 
+@pytest.mark.parametrize(
+    ("earlier_term", "probability"),
+    [
+        pytest.param(("2024-08-01", "2024-08-31"), UNINFORMED_PROBABILITY, id="no outcome is known"),
+        pytest.param(("2023-01-01", "2024-09-30"), 0, id="nobody was lost"),
+        pytest.param(("2024-03-01", "2024-03-31"), 1, id="everybody was lost"),
+    ],
+)
+def test_churn_risk_with_a_one_sided_history(spark, tmp_path, earlier_term, probability):
+    terms = [subscription(1, "2024-09-01"), subscription(2, *earlier_term, account_id=2)]
+    data_dir = write_folder(tmp_path, raw_accounts=[{"account_id": 1}, {"account_id": 2}], raw_subscriptions=terms)
+    assert rows_of(churn_risk_model(spark, data_dir))[0] == (1, 100, False, probability)
+
+
 def test_churn_reasons_are_mostly_right_on_later_events(spark, output_dir):
     events = predict(spark, churn_reason_from_feedback, sample_folder("sf0.1"), output_dir)
     coded = events[events.reason_code.isin(CHURN_REASONS)]
@@ -205,3 +219,14 @@ def test_usage_segments_are_tight_and_their_profiles_are_stored(spark, output_di
     assert distances[np.arange(len(own)), own].sum() <= 0.5 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
     stored = rows_of(spark.table("predictions.usage_segment_profiles"), "segment", "feature_name", "mean_share")
     assert {row[:2]: row[2] for row in stored} == pytest.approx(means.stack().to_dict())
+
+
+@pytest.mark.parametrize("favourites", ["a", "aaa", "abab", "abcda"])
+def test_fewer_different_profiles_than_segments_get_one_segment_each(spark, tmp_path, favourites):
+    data_dir = write_folder(
+        tmp_path,
+        raw_subscriptions=[subscription(number, None, account_id=number) for number in range(len(favourites))],
+        raw_feature_usage=[{"subscription_id": n, "feature_name": name} for n, name in enumerate(favourites)] * 10,
+    )
+    assigned = {(favourites[account], segment) for account, _, segment in rows_of(usage_segments(spark, data_dir))}
+    assert len(assigned) == len({segment for _, segment in assigned}) == len(set(favourites))
