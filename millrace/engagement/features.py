@@ -4,20 +4,30 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import date_literal
 from millrace.functions.measures import ratio, total
-from millrace.models.marts import usage_by_feature, usage_of_accounts
+from millrace.models.marts import USAGE_TOTALS, usage_of_accounts
 from millrace.models.staging import Staged
-from millrace.operators.calendar import day_calendar, in_order, zero_filled
+from millrace.operators.calendar import day_calendar, zero_filled
 from millrace.operators.cooccurrence import count_shared_owners
+from millrace.operators.frames import fan_out
+from millrace.operators.skew import lookup_merged
 from millrace.registry import job
 from millrace.storage.folders import materialize
 from millrace.window import DEFAULT_WINDOW, ReportingWindow
 
+# No span may be longer than a block, of which two fit into the bits of a bigint.
 ACTIVITY_SPANS = (1, 7, 28)
+_BLOCK_DAYS = 32
+
+_ADOPTION_TERMS = {
+    "usage_events": "usage_count",
+    "beta_usage_events": USAGE_TOTALS["beta_usage_events"],
+    "errors": "error_count",
+}
 
 
 def feature_adoption(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -26,24 +36,27 @@ def feature_adoption(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     Three groupings share one pass over the usage: a feature's totals of a month, an account's first month with a
     feature, and an account's active months. The last of these leave `feature_name` null.
     """
-    used = usage_by_feature(usage.dropna(subset=["usage_date", "feature_name"]), subscriptions)
+    named = usage.dropna(subset=["usage_date", "feature_name"])
+    sums = [F.sum(name).alias(name) for name in _ADOPTION_TERMS]
     groupings = [["feature_name", "month"], ["account_id", "feature_name"], ["account_id", "month"]]
-    sums = {"usage_events": "total_usage_events", "beta_usage_events": "beta_usage_events", "errors": "total_errors"}
     groups = (
-        used.withColumn("month", F.col("month_date"))
+        usage_of_accounts(named, subscriptions, ["feature_name", "month_date"], **_ADOPTION_TERMS)
+        .groupBy("account_id", "feature_name", "month_date")
+        .agg(*sums)
+        .withColumn("month", F.col("month_date"))
         .groupingSets(groupings, "account_id", "feature_name", "month")
         .agg(
             (F.grouping("account_id") == 1).alias("is_total"),
             F.min("month_date").alias("month_date"),
             F.count("*").alias("using_accounts"),
-            *(F.sum(source).alias(name) for name, source in sums.items()),
+            *sums,
         )
     )
     is_total = F.col("is_total")
     is_any_feature = F.col("feature_name").isNull()
     features = groups.groupBy("feature_name", "month_date").agg(
         F.count_if(~is_total).alias("accounts"),
-        *(total(name, is_total).alias(name) for name in ("using_accounts", *sums)),
+        *(total(name, is_total).alias(name) for name in ("using_accounts", *_ADOPTION_TERMS)),
     )
     # By now a month has one row per feature.
     active = F.max(F.when(is_any_feature, F.col("accounts"))).over(Window.partitionBy("month_date"))
@@ -66,22 +79,40 @@ def feature_adoption_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_adoption(staged.usage, staged.subscriptions)
 
 
+def activity_bitmaps(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Per account and `block` of 32 days, its active `days` as bits, above those of the block before."""
+    bits = usage.selectExpr(
+        "subscription_id",
+        f"int(floor(unix_date(usage_date) / {_BLOCK_DAYS})) AS block",
+        f"shiftleft(1L, pmod(unix_date(usage_date), {_BLOCK_DAYS})) AS days",
+    )
+    owners = subscriptions.select("subscription_id", "account_id")
+    own = {"block": F.col("block"), "days": F.shiftleft("days", _BLOCK_DAYS)}
+    handed_on = {"block": F.col("block") + 1, "days": F.col("days")}
+    return (
+        lookup_merged(bits, owners, "subscription_id", ["days"], F.bit_or)
+        .select("account_id", fan_out(own, handed_on))
+        .groupBy("account_id", "block")
+        .agg(F.bit_or("days").alias("days"))
+    )
+
+
 def active_accounts(usage: DataFrame, subscriptions: DataFrame, window: ReportingWindow) -> DataFrame:
     """Per day, the exact numbers of distinct accounts with usage in each of the `ACTIVITY_SPANS` ending on it.
 
-    An account is counted through its latest active day only, which stands until its next one. That turns distinct
-    counts into sums over a small histogram of active days by how long they stand.
+    An account has one bitmap for any day and the weeks before it, so counting bitmaps counts distinct accounts.
     """
+
+    def is_active_within(span: int) -> Column:
+        return F.expr(f"(shiftright(days, {_BLOCK_DAYS} + day - {span - 1}) & {2**span - 1}) <> 0")
+
     longest = max(ACTIVITY_SPANS)
     bounds = (date_literal(window.first_month - timedelta(longest - 1)), date_literal(window.last_day))
-    in_reach = usage.where(F.col("usage_date").between(*bounds))
-    days = usage_of_accounts(in_reach, subscriptions, ["usage_date"]).distinct()
-    pause = F.date_diff(F.lead("usage_date").over(in_order("usage_date", "account_id")), "usage_date")
-    histogram = days.withColumn("stands", F.least(pause, F.lit(longest))).groupBy("usage_date", "stands").count()
     counts = (
-        histogram.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("stands") - 1)))
-        .groupBy(F.date_add("usage_date", "age").alias("day_date"))
-        .agg(*(total("count", F.col("age") < span).alias(f"active_{span}d") for span in ACTIVITY_SPANS))
+        activity_bitmaps(usage.where(F.col("usage_date").between(*bounds)), subscriptions)
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_DAYS - 1))))
+        .groupBy(F.date_from_unix_date(F.col("block") * _BLOCK_DAYS + F.col("day")).alias("day_date"))
+        .agg(*(F.count_if(is_active_within(span)).alias(f"active_{span}d") for span in ACTIVITY_SPANS))
     )
     calendar = day_calendar(usage.sparkSession, window.first_month, window.last_day)
     return zero_filled(calendar, counts).withColumn("stickiness", ratio("active_1d", f"active_{longest}d"))

@@ -28,6 +28,9 @@ from millrace.window import DEFAULT_WINDOW, ReportingWindow, shift_month
 HORIZON_MONTHS = 3
 DEFAULT_SCORING_MONTH = date(2024, 9, 1)
 
+# From this age on, an annual subscription is about to come up for renewal.
+RENEWAL_NEAR_AFTER_DAYS = 300
+
 # What is assumed when there is no history to learn from.
 UNINFORMED_PROBABILITY = 0.5
 
@@ -56,8 +59,8 @@ def _billing(subscriptions: DataFrame, history: ReportingWindow) -> DataFrame:
         .agg(
             money_total("mrr_amount").alias("mrr"),
             F.count_if(is_open).alias("open"),
-            F.count_if(is_open & is_annual & (age < 300)).alias("locked_in"),
-            F.count_if(is_open & is_annual & (age >= 300)).alias("up_for_renewal"),
+            F.count_if(is_open & is_annual & (age < RENEWAL_NEAR_AFTER_DAYS)).alias("locked_in"),
+            F.count_if(is_open & is_annual & (age >= RENEWAL_NEAR_AFTER_DAYS)).alias("up_for_renewal"),
             F.count_if(is_open & F.col("auto_renew_flag")).alias("renewing"),
             F.count_if("upgrade_flag").alias("upgrades"),
             F.count_if("downgrade_flag").alias("downgrades"),
@@ -71,15 +74,23 @@ def _usage(usage: DataFrame, subscriptions: DataFrame, history: ReportingWindow)
     cut_off = date_literal(history.last_day)
     known = subscriptions.where(F.col("start_date") <= cut_off)
     dated = usage.where(F.col("usage_date").between(date_literal(history.first_month), cut_off))
-    days_ago = F.date_diff(_snapshot_day(history), "usage_date")
+    terms = {
+        "sessions": "1",
+        "late_sessions": "int(date_diff(last_day(usage_date), usage_date) < 10)",
+        "uses": "usage_count",
+        "errors": "error_count",
+    }
+    months_ago = months_apart("month_date", _snapshot_day(history))
     return (
-        usage_of_accounts(dated, known, ["usage_date"], sessions="1", uses="usage_count", errors="error_count")
-        .withColumn("quarters_ago", _quarters_ago("usage_date", history))
+        usage_of_accounts(dated, known, ["month_date"], **terms)
+        .withColumn("quarters_ago", _quarters_ago("month_date", history))
+        .withColumn("months_ago", months_ago)
         .groupBy(*_SNAPSHOT)
         .agg(
             F.sum("sessions").alias("sessions"),
-            total("sessions", days_ago < 30).alias("recent_sessions"),
-            F.min(days_ago).alias("idle_days"),
+            total("sessions", F.col("months_ago") == 0).alias("recent_sessions"),
+            total("late_sessions", F.col("months_ago") == 0).alias("sessions_in_last_days"),
+            F.min("months_ago").alias("idle_months"),
             ratio(total("errors"), total("uses")).alias("error_rate"),
         )
     )
@@ -113,7 +124,8 @@ def _features() -> list[Column]:
     return [
         *map(has, ("open", "locked_in", "up_for_renewal", "renewing", "upgrades", "downgrades", "sessions")),
         *map(logged, ("mrr", "open", "days_since_start", "sessions", "recent_sessions", "tickets", "escalations")),
-        F.log1p(clipped("idle_days", 0, 92, missing=92)),
+        logged("sessions_in_last_days"),
+        F.coalesce("idle_months", F.lit(HORIZON_MONTHS)),
         clipped("error_rate", 0, 1, missing=0),
         clipped("satisfaction", 1, 5, missing=3),
         is_true("paid_before"),

@@ -137,15 +137,21 @@ def account_monthly_mrr_sql(window: ReportingWindow) -> str:
 
 
 def _mrr_steps_sql(window: ReportingWindow) -> str:
+    """The levels of MRR, classified. An account has paid before if any step so far started from positive MRR."""
     return f"""
-        SELECT *, {MOVEMENT_TYPE} AS movement_type
-        FROM (
-            SELECT account_id, {_month_date(window, "month_no")}, month_count,
-                mrr - mrr_change AS prior_mrr, mrr AS current_mrr, CAST(mrr_change AS DECIMAL(38, 2)) AS mrr_delta,
-                bool_or(mrr > mrr_change) OVER so_far AS had_mrr_in_earlier_month
+        WITH levels AS (
+            SELECT *, bool_or(mrr > mrr_change) OVER so_far AS had_mrr_in_earlier_month
             FROM ({_levels_sql(window, "mrr_change <> 0")})
             WINDOW so_far AS (PARTITION BY account_id ORDER BY month_no ROWS UNBOUNDED PRECEDING)
-        )"""
+        ), steps AS (
+            SELECT account_id, {_month_date(window, "month_no")}, month_count,
+                mrr - mrr_change AS prior_mrr,
+                mrr AS current_mrr,
+                CAST(mrr_change AS DECIMAL(38, 2)) AS mrr_delta,
+                had_mrr_in_earlier_month
+            FROM levels
+        )
+        SELECT *, {MOVEMENT_TYPE} AS movement_type FROM steps"""
 
 
 def mrr_changes_sql(window: ReportingWindow) -> str:

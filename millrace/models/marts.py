@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import date_literal, month_of
-from millrace.functions.measures import money, money_total, or_zero
+from millrace.functions.measures import money, or_zero
 from millrace.models.intermediate import ACCOUNT_MONTH, BUCKETS
 from millrace.operators.calendar import fill_months, running_total
 from millrace.operators.latest import top_per_key
-from millrace.operators.skew import lookup, lookup_summed
+from millrace.operators.skew import lookup, lookup_merged
 from millrace.window import ReportingWindow
 
 BUCKET_AMOUNTS = [f"{bucket}_mrr" for bucket in BUCKETS.values()]
@@ -106,15 +106,15 @@ def monthly_waterfall(
     `changes` has at most one row per account and month. Levels are running totals of the changes, so later months
     without a change may be left out, as `mrr_steps` does. The rows on which each of `flags` is true are counted too.
     """
-    moved = [F.col("movement_type") == movement for movement in BUCKETS]
-    paying_change = (F.col("current_mrr") > 0).cast("int") - (F.col("prior_mrr") > 0).cast("int")
-    totals = changes.groupBy(*groups, "month_date").agg(
-        *(money_total("mrr_delta", where).alias(name) for name, where in zip(BUCKET_AMOUNTS, moved)),
-        *(F.count_if(where).alias(name) for name, where in zip(BUCKET_COUNTS, moved)),
-        *(F.count_if(flag).alias(flag) for flag in flags),
-        F.sum("mrr_delta").alias("mrr_change"),
-        F.sum(paying_change).alias("paying_change"),
-    )
+    filters = [f"FILTER (WHERE movement_type = '{movement}')" for movement in BUCKETS]
+    sums = [
+        *(f"nvl(sum(mrr_delta) {of_bucket}, 0) AS {name}" for name, of_bucket in zip(BUCKET_AMOUNTS, filters)),
+        *(f"count(*) {of_bucket} AS {name}" for name, of_bucket in zip(BUCKET_COUNTS, filters)),
+        *(f"count_if({flag}) AS {flag}" for flag in flags),
+        "sum(mrr_delta) AS mrr_change",
+        "sum(int(current_mrr > 0) - int(prior_mrr > 0)) AS paying_change",
+    ]
+    totals = changes.groupBy(*groups, "month_date").agg(*map(F.expr, sums))
     ending_mrr = running_total("mrr_change", "month_date", *groups)
     return fill_months(totals, groups, window.last_month).select(
         *groups,
@@ -153,25 +153,16 @@ def usage_of_accounts(usage: DataFrame, subscriptions: DataFrame, by: Sequence[s
     dated = usage.withColumn("month_date", month_of("usage_date"))
     rows = dated.selectExpr("subscription_id", *by, *(f"{term} AS {name}" for name, term in terms.items()))
     owners = subscriptions.select("subscription_id", "account_id")
-    return lookup_summed(rows, owners, "subscription_id", list(terms)).drop("subscription_id")
-
-
-def usage_by_feature(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """The `USAGE_TOTALS` per account, month and feature. Such rows of several deliveries can be rolled up together."""
-    used = usage_of_accounts(usage, subscriptions, ["month_date", "feature_name"], **USAGE_TOTALS)
-    return used.groupBy(*ACCOUNT_MONTH, "feature_name").agg(*_usage_totals())
+    return lookup_merged(rows, owners, "subscription_id", list(terms)).drop("subscription_id")
 
 
-def roll_up_usage(by_feature: DataFrame) -> DataFrame:
-    """Add rows like those of `usage_by_feature` up to one per account and month."""
-    features = F.count_distinct("feature_name").alias("distinct_features_used")
-    return by_feature.groupBy(*ACCOUNT_MONTH).agg(features, *_usage_totals())
+def usage_totals() -> list[Column]:
+    """The aggregates that add up the `USAGE_TOTALS`."""
+    return [F.sum(name).alias(name) for name in USAGE_TOTALS]
 
 
 def monthly_usage(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """One row per account and month with usage; undated usage forms a month of its own."""
-    return roll_up_usage(usage_of_accounts(usage, subscriptions, ["month_date", "feature_name"], **USAGE_TOTALS))
-
-
-def _usage_totals() -> list[Column]:
-    return [F.sum(name).alias(name) for name in USAGE_TOTALS]
+    used = usage_of_accounts(usage, subscriptions, ["month_date", "feature_name"], **USAGE_TOTALS)
+    features = F.count_distinct("feature_name").alias("distinct_features_used")
+    return used.groupBy(*ACCOUNT_MONTH).agg(features, *usage_totals())

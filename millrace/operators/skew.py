@@ -9,7 +9,7 @@ A sample only decides which keys are salted. It never decides which rows come ou
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,15 +72,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return _deal(rows, is_hot, slices).join(copies, [*keys, "_slice"], how).drop("_slice")
 
 
-def lookup_summed(rows: DataFrame, table: DataFrame, key: str, terms: Sequence[str]) -> DataFrame:
-    """An inner `lookup` for rows whose `terms` will only be added up, so that equal rows may come merged.
+def lookup_merged(
+    rows: DataFrame, table: DataFrame, key: str, terms: Sequence[str], merge: Callable[[str], Column] = F.sum
+) -> DataFrame:
+    """An inner `lookup` for rows whose `terms` will only be aggregated by `merge`, so that rows may come merged.
 
-    A small table is left for Spark to broadcast. Otherwise the rows that agree in all other columns are summed
+    A small table is left for Spark to broadcast. Otherwise the rows that agree in all other columns are merged
     before they are shuffled to the join, which leaves few rows of a hot key and needs no salt.
     """
     if not is_small(table):
-        sums = [F.sum(name).alias(name) for name in terms]
-        rows = rows.groupBy(*rows.drop(*terms).columns).agg(*sums) if sums else rows.distinct()
+        merged = [merge(name).alias(name) for name in terms]
+        rows = rows.groupBy(*rows.drop(*terms).columns).agg(*merged) if merged else rows.distinct()
     return rows.join(table, key)
 
 

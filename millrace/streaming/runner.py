@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.frames import matching, without_rows
@@ -26,15 +26,15 @@ def run_batches(stream: DataFrame, folder: str, apply: ApplyBatch, mode: str = "
     writer.foreachBatch(apply).trigger(availableNow=True).start().awaitTermination()
 
 
-def in_periods_of(rows: DataFrame, batch: DataFrame, period: str) -> DataFrame:
-    """The rows whose `period`, a date column, has a value that occurs in `batch`.
+def in_periods_of(batch: DataFrame, period: str) -> Column:
+    """Whether a row's `period`, a date column, has a value that occurs in `batch`.
 
     The dates are fetched, which the calendar bounds, so that the filter reaches the Parquet scan. Old batches hold
     old periods, and are skipped by their statistics.
     """
     dates = [row[0] for row in batch.select(period).distinct().collect()]
     is_listed = F.col(period).isin([day for day in dates if day is not None])
-    return rows.where(is_listed | F.col(period).isNull() if None in dates else is_listed)
+    return (is_listed | F.col(period).isNull()) if None in dates else is_listed
 
 
 def maintain_groups(
@@ -61,7 +61,7 @@ def maintain_groups(
     def apply(batch: DataFrame, batch_id: int) -> None:
         touched = summaries.write(batch_id, summarize(batch))
         if earlier_batches := summaries.batch_ids(before=batch_id):
-            earlier = in_periods_of(summaries.read(earlier_batches), touched, period)
+            earlier = summaries.read(earlier_batches).where(in_periods_of(touched, period))
             touched = touched.unionByName(matching(earlier, touched.select(*group).distinct(), group))
         table.write(batch_id, roll_up(touched))
 

@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.dates import month_of
 from millrace.functions.measures import total
-from millrace.models.marts import roll_up_usage, usage_by_feature
+from millrace.models.intermediate import ACCOUNT_MONTH
+from millrace.models.marts import USAGE_TOTALS, usage_of_accounts, usage_totals
 from millrace.models.staging import Staged
-from millrace.operators.frames import matching
+from millrace.operators.frames import matching, without_rows
 from millrace.registry import job
 from millrace.sources.extracts import parse_extract
 from millrace.sources.parquet import stream_table
 from millrace.sources.schemas import RAW_SCHEMAS, USAGE_EVENT_KEY
 from millrace.storage.batches import AppendTable, UpsertTable
-from millrace.streaming.runner import in_periods_of, maintain_groups, run_batches, stream_folder
+from millrace.streaming.runner import in_periods_of, run_batches, stream_folder
 
 
 def load_usage_lines(lines: DataFrame, folder: str) -> DataFrame:
@@ -48,7 +50,7 @@ def deduplicate_usage(usage: DataFrame, folder: str) -> DataFrame:
     def apply(batch: DataFrame, batch_id: int) -> None:
         unseen = batch.dropDuplicates(list(USAGE_EVENT_KEY))
         if earlier_batches := events.batch_ids(before=batch_id):
-            seen = in_periods_of(events.read(earlier_batches), batch, "usage_date")
+            seen = events.read(earlier_batches).where(in_periods_of(batch, "usage_date"))
             unseen = matching(unseen, seen, USAGE_EVENT_KEY, "left_anti")
         events.write(batch_id, unseen)
 
@@ -63,16 +65,36 @@ def stream_usage_dedup(spark: SparkSession, data_dir: str, output_dir: str | Non
     return deduplicate_usage(usage, stream_folder(spark, output_dir, "usage_events"))
 
 
+def add_usage(months: DataFrame, stored: DataFrame) -> DataFrame:
+    """The account-months of a batch, each with the `features` and totals that are `stored` for it added in."""
+    earlier = stored.toDF(*(f"old_{name}" for name in stored.columns))
+    both = months.join(earlier, [F.col(key).eqNullSafe(F.col(f"old_{key}")) for key in ACCOUNT_MONTH], "left")
+    sums = [f"coalesce({name} + old_{name}, {name}, old_{name}) AS {name}" for name in USAGE_TOTALS]
+    return both.selectExpr(*ACCOUNT_MONTH, "nvl(array_union(features, old_features), features) AS features", *sums)
+
+
 def maintain_monthly_usage(usage: DataFrame, subscriptions: DataFrame, folder: str) -> DataFrame:
-    """Keep the account-month usage mart in `<folder>/table` from a usage stream and static subscriptions."""
-    return maintain_groups(
-        usage.drop("usage_id"),
-        folder,
-        summarize=lambda batch: usage_by_feature(batch, subscriptions),
-        roll_up=roll_up_usage,
-        group=["account_id", "month_date"],
-        period="month_date",
-    )
+    """Keep the account-month usage mart in `<folder>/table` from a usage stream and static subscriptions.
+
+    The mart is its own state. Counts of distinct features cannot be added up, so a row stores their names, of which
+    it has at most as many as the product has features. A batch reads only the months that it touches.
+    """
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        used = usage_of_accounts(batch, subscriptions, ["month_date", "feature_name"], **USAGE_TOTALS)
+        return used.groupBy(*ACCOUNT_MONTH).agg(F.collect_set("feature_name").alias("features"), *usage_totals())
+
+    table = UpsertTable(usage.sparkSession, f"{folder}/table", ACCOUNT_MONTH, summarize(without_rows(usage)).schema)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        months = summarize(batch)
+        if table.batch_ids(before=batch_id):
+            is_touched = in_periods_of(batch.withColumn("month_date", month_of("usage_date")), "month_date")
+            months = add_usage(months, table.read(batch_id, narrow=lambda rows: rows.where(is_touched)))
+        table.write(batch_id, months)
+
+    run_batches(usage.drop("usage_id"), folder, apply)
+    return table.read().selectExpr(*ACCOUNT_MONTH, "bigint(size(features)) AS distinct_features_used", *USAGE_TOTALS)
 
 
 @job

@@ -17,7 +17,7 @@ from millrace.operators.cooccurrence import count_shared_owners
 from millrace.operators.intervals import aggregate_covering
 from millrace.operators.latest import top_per_key
 from millrace.operators.ranks import percentile, ranked_values
-from millrace.operators.skew import find_hot_keys, lookup, lookup_summed, mark_first
+from millrace.operators.skew import find_hot_keys, lookup, lookup_merged, mark_first
 from millrace.operators.versions import number_versions
 from tests.support import assert_same_result, rows_of, values_of
 
@@ -56,9 +56,9 @@ def test_a_salted_lookup_spreads_the_hot_key(skewed, names):
     assert largest_partition_share(lookup(skewed, names, ["key"], "left")) < 1 / 5
 
 
-def test_a_summed_lookup_sends_a_hot_key_to_the_join_as_one_row(skewed, names):
+def test_a_merged_lookup_sends_a_hot_key_to_the_join_as_one_row(skewed, names):
     expected = skewed.join(names, "key").groupBy("key", "name").agg(F.sum("id").alias("id"))
-    assert_same_result(lookup_summed(skewed, names, "key", ["id"]), expected.select("key", "id", "name"))
+    assert_same_result(lookup_merged(skewed, names, "key", ["id"]), expected.select("key", "id", "name"))
 
 
 def test_exactly_the_lowest_row_of_each_key_is_marked_first(skewed):
