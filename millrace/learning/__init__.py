@@ -1 +1 @@
-"""Models that are learned from the data. All train on every eligible row, and are judged on later ones."""
+"""Models that are learned from the data. Those that predict are trained on earlier rows and scored on later ones."""

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import date_literal, month_of
+from millrace.functions.dates import month_of
 from millrace.functions.measures import money, or_zero
 from millrace.models.intermediate import ACCOUNT_MONTH, BUCKETS
-from millrace.operators.calendar import fill_months, running_total
+from millrace.operators.calendar import fill_months, in_order, running_total
 from millrace.operators.latest import top_per_key
 from millrace.operators.skew import lookup, lookup_merged
 from millrace.window import ReportingWindow
@@ -20,6 +18,15 @@ from millrace.window import ReportingWindow
 BUCKET_AMOUNTS = [f"{bucket}_mrr" for bucket in BUCKETS.values()]
 BUCKET_COUNTS = [f"{bucket}_account_count" for bucket in BUCKETS.values()]
 BRIDGE_AMOUNTS = ["beginning_mrr", *BUCKET_AMOUNTS, "ending_mrr"]
+WATERFALL_COLUMNS = [
+    "month_date",
+    "beginning_mrr",
+    *BUCKET_AMOUNTS,
+    *BUCKET_COUNTS,
+    "ending_active_account_count",
+    "net_new_mrr",
+    "ending_mrr",
+]
 MOVEMENT_COLUMNS = ["prior_mrr", "current_mrr", "mrr_delta", "movement_type"]
 
 # The account attributes by which the waterfall is sliced.
@@ -98,41 +105,51 @@ def account_waterfall(changes: DataFrame, accounts: DataFrame, churn_events: Dat
     return enriched.select(*ACCOUNT_MONTH, *SEGMENT_COLUMNS, *MOVEMENT_COLUMNS, *context)
 
 
-def monthly_waterfall(
-    changes: DataFrame, window: ReportingWindow, groups: Sequence[str] = (), flags: Sequence[str] = ()
-) -> DataFrame:
-    """Bridge each month's MRR from its beginning to its end, as a whole or per group.
+def _bucket_totals() -> list[Column]:
+    """The aggregates for the `BUCKET_AMOUNTS`, the `BUCKET_COUNTS` and `net_new_mrr`."""
+    filters = [f"FILTER (WHERE movement_type = '{movement}')" for movement in BUCKETS]
+    amounts = [f"nvl(sum(mrr_delta) {of_bucket}, 0)" for of_bucket in filters]
+    counts = [f"count(*) {of_bucket}" for of_bucket in filters]
+    named = zip([*amounts, *counts, " + ".join(amounts)], [*BUCKET_AMOUNTS, *BUCKET_COUNTS, "net_new_mrr"])
+    return [F.expr(f"{aggregate} AS {name}") for aggregate, name in named]
+
 
-    `changes` has at most one row per account and month. Levels are running totals of the changes, so later months
-    without a change may be left out, as `mrr_steps` does. The rows on which each of `flags` is true are counted too.
+def roll_up_waterfall(account_months: DataFrame) -> DataFrame:
+    """Bridge each month's MRR from its beginning to its end, given one row for every account and month.
+
+    The ending is summed from the accounts' MRR and the buckets from their changes, so a row that was lost or
+    doubled makes its month fail to reconcile.
     """
-    filters = [f"FILTER (WHERE movement_type = '{movement}')" for movement in BUCKETS]
-    sums = [
-        *(f"nvl(sum(mrr_delta) {of_bucket}, 0) AS {name}" for name, of_bucket in zip(BUCKET_AMOUNTS, filters)),
-        *(f"count(*) {of_bucket} AS {name}" for name, of_bucket in zip(BUCKET_COUNTS, filters)),
-        *(f"count_if({flag}) AS {flag}" for flag in flags),
-        "sum(mrr_delta) AS mrr_change",
-        "sum(int(current_mrr > 0) - int(prior_mrr > 0)) AS paying_change",
-    ]
-    totals = changes.groupBy(*groups, "month_date").agg(*map(F.expr, sums))
-    ending_mrr = running_total("mrr_change", "month_date", *groups)
-    return fill_months(totals, groups, window.last_month).select(
-        *groups,
-        "month_date",
-        money(ending_mrr - F.col("mrr_change")).alias("beginning_mrr"),
-        *BUCKET_AMOUNTS,
-        *BUCKET_COUNTS,
-        running_total("paying_change", "month_date", *groups).alias("ending_active_account_count"),
-        money(reduce(add, map(F.col, BUCKET_AMOUNTS))).alias("net_new_mrr"),
-        money(ending_mrr).alias("ending_mrr"),
-        *flags,
+    months = account_months.groupBy("month_date").agg(
+        *_bucket_totals(),
+        F.count_if(F.col("current_mrr") > 0).alias("ending_active_account_count"),
+        F.sum("current_mrr").alias("ending_mrr"),
     )
+    previous_ending = F.lag("ending_mrr", default=0).over(in_order("month_date"))
+    return months.withColumn("beginning_mrr", previous_ending).select(*WATERFALL_COLUMNS)
 
 
-def roll_up_waterfall(account_months: DataFrame, window: ReportingWindow) -> DataFrame:
-    """The `monthly_waterfall` of a whole `account_waterfall`, most of whose rows change nothing and can be skipped."""
-    matters = (F.col("mrr_delta") != 0) | (F.col("month_date") == date_literal(window.first_month))
-    return monthly_waterfall(account_months.where(matters), window)
+def monthly_waterfall(
+    steps: DataFrame, window: ReportingWindow, groups: Sequence[str] = (), flags: Sequence[str] = ()
+) -> DataFrame:
+    """The same bridge from the far fewer `mrr_steps`, as a whole or per group: levels are running totals of changes.
+
+    The rows on which each of `flags` is true are counted too.
+    """
+    totals = steps.groupBy(*groups, "month_date").agg(
+        *_bucket_totals(),
+        *(F.count_if(flag).alias(flag) for flag in flags),
+        F.sum("mrr_delta").alias("mrr_change"),
+        F.expr("sum(int(current_mrr > 0) - int(prior_mrr > 0)) AS paying_change"),
+    )
+    ending_mrr = running_total("mrr_change", "month_date", *groups)
+    levels = {
+        "beginning_mrr": ending_mrr - F.col("mrr_change"),
+        "ending_active_account_count": running_total("paying_change", "month_date", *groups),
+        "ending_mrr": ending_mrr,
+    }
+    months = fill_months(totals, groups, window.last_month).withColumns(levels)
+    return months.select(*groups, *WATERFALL_COLUMNS, *flags)
 
 
 def ticket_facts(tickets: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.session import shuffle_partitions
 from millrace.storage.folders import materialize
 
 MAX_HOT_KEYS = 200
@@ -118,7 +119,7 @@ def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name:
 
 
 def _slice_count(rows: DataFrame) -> int:
-    return _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
 
 def _deal(rows: DataFrame, is_hot: Column, slices: int) -> DataFrame:

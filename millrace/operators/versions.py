@@ -14,20 +14,20 @@ def number_versions(states: DataFrame, key: str, is_hot: Column | None = None) -
     `states` has at most one row per key and `valid_from`, a timestamp or null for "from the beginning". Its `state`
     is a struct, or null while the key is absent; an absence ends a version and starts none.
 
-    The log of a key that `is_hot` is cut into minutes, which are numbered in parallel from a summary of the others.
+    The log of a key that `is_hot` is cut into hours, which are numbered in parallel from a summary of the others.
     """
     if is_hot is None:
         nothing_outside = {"state_before": F.lit(None), "versions_before": F.lit(0), "change_after": F.lit(None)}
         return _number_within(states.withColumns(nothing_outside), key)
-    minutes = states.withColumn("minute", F.when(is_hot, _minute_no()).otherwise(0))
-    outside = _outside_of_minutes(minutes.where(is_hot), key)
-    return _number_within(minutes.join(outside, [key, "minute"], "left"), key, "minute")
+    hours = states.withColumn("hour", F.when(is_hot, _hour_no()).otherwise(0))
+    outside = _outside_of_hours(hours.where(is_hot), key)
+    return _number_within(hours.join(outside, [key, "hour"], "left"), key, "hour")
 
 
-def _minute_no() -> Column:
-    """Minutes since 1970, and the lowest number of all for "from the beginning"."""
+def _hour_no() -> Column:
+    """Hours since 1970, and the lowest number of all for "from the beginning"."""
     hours = F.unix_date(F.to_date("valid_from")).cast("long") * 24 + F.hour("valid_from")
-    return F.coalesce(hours * 60 + F.minute("valid_from"), F.lit(-(2**63)))
+    return F.coalesce(hours, F.lit(-(2**63)))
 
 
 def _number_within(states: DataFrame, key: str, *slices: str) -> DataFrame:
@@ -45,13 +45,13 @@ def _number_within(states: DataFrame, key: str, *slices: str) -> DataFrame:
     ).where(F.col("state").isNotNull())
 
 
-def _outside_of_minutes(states: DataFrame, key: str) -> DataFrame:
-    """Per key and minute: the state and the number of versions before that minute, and the first change after it."""
-    within_minute = Window.partitionBy(key, "minute").orderBy("valid_from")
-    differs = ~F.col("state").eqNullSafe(F.lag("state").over(within_minute))
-    minutes = (
-        states.withColumn("is_inner_change", (F.row_number().over(within_minute) > 1) & differs)
-        .groupBy(key, "minute")
+def _outside_of_hours(states: DataFrame, key: str) -> DataFrame:
+    """Per key and hour: the state and the number of versions before that hour, and the first change after it."""
+    within_hour = Window.partitionBy(key, "hour").orderBy("valid_from")
+    differs = ~F.col("state").eqNullSafe(F.lag("state").over(within_hour))
+    hours = (
+        states.withColumn("is_inner_change", (F.row_number().over(within_hour) > 1) & differs)
+        .groupBy(key, "hour")
         .agg(
             F.min(F.struct("valid_from", "state")).alias("first"),
             F.max(F.struct("valid_from", "state")).alias("last"),
@@ -59,14 +59,14 @@ def _outside_of_minutes(states: DataFrame, key: str) -> DataFrame:
             F.min(F.when(F.col("is_inner_change"), F.col("valid_from"))).alias("first_inner_change"),
         )
     )
-    forwards = Window.partitionBy(key).orderBy("minute")
-    backwards = Window.partitionBy(key).orderBy(F.desc("minute"))
+    forwards = Window.partitionBy(key).orderBy("hour")
+    backwards = Window.partitionBy(key).orderBy(F.desc("hour"))
     opens_with_change = ~F.col("first.state").eqNullSafe(F.col("state_before"))
     versions = F.col("inner_versions") + (opens_with_change & F.col("first.state").isNotNull()).cast("int")
     first_change = F.when(opens_with_change, F.col("first.valid_from")).otherwise(F.col("first_inner_change"))
-    return minutes.withColumn("state_before", F.lag("last.state").over(forwards)).select(
+    return hours.withColumn("state_before", F.lag("last.state").over(forwards)).select(
         key,
-        "minute",
+        "hour",
         "state_before",
         F.sum(versions).over(forwards.rowsBetween(Window.unboundedPreceding, -1)).alias("versions_before"),
         F.min(first_change).over(backwards.rowsBetween(Window.unboundedPreceding, -1)).alias("change_after"),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,7 +90,7 @@ def model_stages(window: ReportingWindow) -> Stages:
             Mart("fct_feature_usage_monthly", ["stg_feature_usage", "stg_subscriptions"], marts.monthly_usage),
             Mart("fct_support_tickets", ["stg_support_tickets", "dim_accounts"], marts.ticket_facts),
         ],
-        [Mart("fct_mrr_waterfall_monthly", ["fct_mrr_waterfall"], partial(marts.roll_up_waterfall, window=window))],
+        [Mart("fct_mrr_waterfall_monthly", ["fct_mrr_waterfall"], marts.roll_up_waterfall)],
     ]
 
 

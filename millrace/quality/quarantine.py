@@ -31,20 +31,20 @@ _PARENTS_FIRST = (
 
 def with_reasons(table: str, rows: DataFrame, kept: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of a raw table with a `reason` that names all their faults, or is null. `kept` holds its parent."""
-    judged = rows
+    checked = rows
     rules = VALUE_RULES.get(table, ())
     faults = {f"{rule.column_name} breaks {rule.test_name}": F.expr(rule.is_broken) for rule in rules}
     if table == "raw_feature_usage":
         # Ordering the copies by their other columns keeps the same one in every run.
         others = [name for name in rows.columns if name not in USAGE_EVENT_KEY]
-        judged = mark_first(judged, USAGE_EVENT_KEY, others, "is_first")
+        checked = mark_first(checked, USAGE_EVENT_KEY, others, "is_first")
         faults["repeats another row"] = ~F.col("is_first")
     if table in PARENTS:
         parent, column = PARENTS[table]
-        judged = lookup(judged, kept[parent].select(column, F.lit(True).alias("has_parent")), [column], "left")
+        checked = lookup(checked, kept[parent].select(column, F.lit(True).alias("has_parent")), [column], "left")
         faults[f"{column} is null, unknown or quarantined"] = F.col("has_parent").isNull()
     reasons = F.concat_ws("; ", *(F.when(has_it, fault) for fault, has_it in faults.items()))
-    return judged.select(*rows.columns, F.nullif(reasons, F.lit("")).alias("reason"))
+    return checked.select(*rows.columns, F.nullif(reasons, F.lit("")).alias("reason"))
 
 
 def screen_tables(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -57,8 +57,8 @@ def screen_tables(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> DataFra
     kept: dict[str, DataFrame] = {}
 
     def screen(table: str) -> DataFrame:
-        judged = with_reasons(table, raw[table], kept)
-        return warehouse.replace_with_quarantine(LAYER, table, judged, raw[table].columns, judged.columns)
+        checked = with_reasons(table, raw[table], kept)
+        return warehouse.replace_with_quarantine(LAYER, table, checked, raw[table].columns, checked.columns)
 
     for tables in _PARENTS_FIRST:
         stored.update(zip(tables, run_concurrently(warehouse.spark, screen, tables)))

@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 CONCURRENT_ACTIONS = 5
 
 
@@ -34,6 +36,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> SparkSession:
+    """A further session that differs from `spark` in these settings, so that other jobs are not affected by them."""
+    session = spark.newSession()
+    changed_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in {**changed_since_start, **settings}.items():
+        session.conf.set(name, value)
+    return session
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, which stands for the size of the cluster."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+
+
 def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply `action` to every item in threads, so that one small table does not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -43,8 +43,8 @@ def parse_extract(lines: DataFrame, table: str) -> DataFrame:
         was_lost = F.col(column.name).isNull() & (fields[column.name] != "")
         reason = reason.when(was_lost, f"{column.name} is not a valid {column.dataType.simpleString()}")
     evidence = F.when(F.col("reason").isNotNull(), line)
-    judged = typed.withColumn("reason", reason).withColumn("line_text", evidence)
-    return judged.select(*fields, *QUARANTINE_COLUMNS)
+    checked = typed.withColumn("reason", reason).withColumn("line_text", evidence)
+    return checked.select(*fields, *QUARANTINE_COLUMNS)
 
 
 def load_extract(warehouse: Warehouse, lines: DataFrame, table: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.session import shuffle_partitions
 from millrace.sources.schemas import INPUT_SCHEMAS, RAW_SCHEMAS
 
 BATCH_BYTES_SETTING = "spark.millrace.maxBytesPerTrigger"
@@ -27,11 +28,15 @@ def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {table: read_table(spark, data_dir, table) for table in RAW_SCHEMAS}
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The most input that one micro-batch takes."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, None) or shuffle_partitions(spark) * BATCH_BYTES_PER_PARTITION)
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table as a stream of the files that land in it, in micro-batches of bounded size."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(partitions * BATCH_BYTES_PER_PARTITION))
     # By default Spark ignores a file whose timestamp is a week older than the newest, as a copied backfill's may be.
-    reader = spark.readStream.schema(INPUT_SCHEMAS[table]).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    options = {"maxBytesPerTrigger": batch_bytes(spark), "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(INPUT_SCHEMAS[table]).options(**options)
     # The file source refuses a path that names one file, but takes a pattern that matches one.
     return reader.parquet(table_path(data_dir, f"{{{table}}}"))

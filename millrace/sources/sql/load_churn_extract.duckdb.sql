@@ -9,5 +9,5 @@ SELECT
     fields[7]::BOOLEAN AS preceding_downgrade_flag,
     fields[8]::BOOLEAN AS is_reactivation,
     fields[9] AS feedback_text
-FROM $judged_records
+FROM $checked_records
 WHERE file_name = 'churn_events.csv' AND is_readable

@@ -14,5 +14,5 @@ SELECT
     fields[12]::BOOLEAN AS churn_flag,
     fields[13] AS billing_frequency,
     fields[14]::BOOLEAN AS auto_renew_flag
-FROM $judged_records
+FROM $checked_records
 WHERE file_name = 'subscriptions.csv' AND is_readable

@@ -8,5 +8,5 @@ SELECT
     fields[6]::INTEGER AS usage_duration_secs,
     fields[7]::INTEGER AS error_count,
     fields[8]::BOOLEAN AS is_beta_feature
-FROM $judged_records
+FROM $checked_records
 WHERE file_name = 'feature_usage.csv' AND is_readable

@@ -12,12 +12,16 @@ from millrace.models.marts import USAGE_TOTALS, usage_of_accounts, usage_totals
 from millrace.models.staging import Staged
 from millrace.operators.frames import matching, without_rows
 from millrace.registry import job
+from millrace.session import SHUFFLE_PARTITIONS_SETTING, session_with, shuffle_partitions
 from millrace.sources.extracts import parse_extract
-from millrace.sources.parquet import stream_table
+from millrace.sources.parquet import BATCH_BYTES_SETTING, batch_bytes, stream_table
 from millrace.sources.schemas import RAW_SCHEMAS, USAGE_EVENT_KEY
 from millrace.storage.batches import AppendTable, UpsertTable
 from millrace.streaming.runner import in_periods_of, run_batches, stream_folder
 
+# Spark opens and commits one state store per shuffle partition, however little each of them holds.
+MAX_ALERT_STATE_STORES = 32
+
 
 def load_usage_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Append a stream of extract lines to `<folder>/table`, and return all readable rows so far.
@@ -133,7 +137,9 @@ def stream_feature_error_alerts(
     The state is one row per feature and date whatever the volume, so it stays in Spark's state store without a
     watermark, and a late row corrects its windows.
     """
-    windows = error_windows(stream_table(spark, data_dir, "raw_feature_usage"), days, min_uses, max_error_percent)
+    state_stores = min(shuffle_partitions(spark), MAX_ALERT_STATE_STORES)
+    session = session_with(spark, {SHUFFLE_PARTITIONS_SETTING: state_stores, BATCH_BYTES_SETTING: batch_bytes(spark)})
+    windows = error_windows(stream_table(session, data_dir, "raw_feature_usage"), days, min_uses, max_error_percent)
     folder = stream_folder(spark, output_dir, "feature_errors")
     table = UpsertTable(spark, f"{folder}/table", ["feature_name", "window_start"], windows.schema)
     run_batches(windows, folder, lambda changed, batch_id: table.write(batch_id, changed), mode="update")

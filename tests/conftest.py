@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace import build_session
 from millrace.models.staging import source_of, stage
+from millrace.session import session_with
 from millrace.sources.schemas import INPUT_SCHEMAS
 from tests.awkward import write_awkward_folder
-from tests.support import LIKE_A_CLUSTER, Record, arrow_table, session_with, write_folder
+from tests.support import LIKE_A_CLUSTER, Record, arrow_table, write_folder
 
 
 @pytest.fixture(scope="session")

@@ -115,14 +115,6 @@ def assert_matches_sql(spark: SparkSession, job: Job, data_dir: str, **options:
     assert_same_result(job(spark, data_dir, **options), run_sql(checking_sql(job), data_dir))
 
 
-def session_with(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
-    """A further session with settings of its own."""
-    session = spark.newSession()
-    for name, value in settings.items():
-        session.conf.set(name, value)
-    return session
-
-
 class Stop(Exception):
     """Stands for a job being killed."""
 

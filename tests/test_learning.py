@@ -198,7 +198,7 @@ def test_the_forecast_beats_repeating_the_last_month(spark, output_dir):
     assert spark.table("reports.mrr_forecast_errors").first()[:2] == pytest.approx(errors)
 
 
-def test_the_forecast_continues_a_trend_and_does_not_see_the_months_it_is_judged_on(spark, tmp_path):
+def test_the_forecast_continues_a_trend_and_does_not_see_the_months_it_predicts(spark, tmp_path):
     cut_off = date(2024, 9, 30)
     growth = [subscription(n, day, price=100 if day < cut_off else 5000) for n, day in enumerate(DEFAULT_WINDOW.months)]
     data_dir = write_folder(tmp_path, raw_accounts=[{"account_id": 1}], raw_subscriptions=growth)

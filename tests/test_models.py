@@ -10,6 +10,7 @@ import pytest
 
 from millrace.models import intermediate, marts
 from millrace.models.staging import NULL_IN_KEY, stage
+from millrace.quality.suites import SUITES
 from millrace.window import ReportingWindow
 from tests.support import assert_same_result, rows_of, subscription, values_of
 
@@ -129,7 +130,13 @@ def test_the_waterfall_bridges_each_month_from_steps_or_from_the_full_grid(billi
         (10, 0, 0, 0, 0, 70, 80, 2),
         (80, 0, 0, 0, 0, 0, 80, 2),
     ]
-    assert_same_result(marts.monthly_waterfall(intermediate.mrr_changes(*inputs, HALF_YEAR), HALF_YEAR), months)
+    assert_same_result(marts.roll_up_waterfall(intermediate.mrr_changes(*inputs, HALF_YEAR)), months)
+
+
+def test_a_lost_account_month_breaks_the_reconciliation(billing):
+    grid = intermediate.mrr_changes(*billing(subscription(1, "2023-01-01")), HALF_YEAR)
+    months = marts.roll_up_waterfall(grid.where("account_id <> 1 OR month_date <> '2023-06-01'"))
+    assert values_of(SUITES["fct_mrr_waterfall_monthly"].offences(months), "test_name") == ["reconciles"]
 
 
 def test_the_largest_prices_add_up_to_the_cent(billing):

@@ -160,8 +160,8 @@ def test_versions_are_the_runs_of_equal_states(cluster, is_hot):
     records = []
     expected = []
     for key in range(3):
-        seconds = sorted(chance.sample(range(30 * 60), 90))
-        moments = [None, *(datetime(2024, 12, 31, 23, 45) + timedelta(seconds=second) for second in seconds)]
+        minutes = sorted(chance.sample(range(30 * 60), 90))
+        moments = [None, *(datetime(2024, 12, 31, 9) + timedelta(minutes=minute) for minute in minutes)]
         log = [(moment, chance.choice([None, {"price": None}, *[{"price": 1}] * 5])) for moment in moments]
         records += [(key, moment, state) for moment, state in log]
         runs = [next(run) for _, run in groupby(log, key=lambda entry: entry[1])]

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.frames import literal_table
+from millrace.session import session_with
 from millrace.storage.batches import AppendTable, UpsertTable
 from millrace.storage.catalog import NAMESPACE_PREFIX_SETTING, Warehouse
 from millrace.storage.folders import SHARED_FOLDER_SETTING, materialize, shared_folder
 from millrace.storage.tables import PartedTable, Table
-from tests.support import Stop, rows_of, session_with, stopping_at_publication, values_of
+from tests.support import Stop, rows_of, stopping_at_publication, values_of
 
 
 def test_a_failed_task_leaves_the_old_version_current(spark, output_dir):

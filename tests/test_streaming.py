@@ -7,8 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from millrace.session import SHUFFLE_PARTITIONS_SETTING, session_with
+from millrace.sources.parquet import BATCH_BYTES_SETTING
 from millrace.sources.schemas import USAGE_EVENT_KEY
 from millrace.streaming import billing, support, usage
+from tests.awkward import FILES_PER_TABLE
 from tests.support import assert_matches_sql, land_file, rows_of, run_sql, sample_folder, stopping_at_publication
 
 
@@ -75,6 +78,14 @@ def test_every_extract_line_is_loaded_or_quarantined_once_over_several_runs(spar
     assert rows_of(stored, "line_id") == rows_of(lines, "line_id")
 
 
+def test_the_alerts_keep_few_state_stores_and_the_sessions_batch_size(spark, awkward_folder, output_dir):
+    session = session_with(spark, {SHUFFLE_PARTITIONS_SETTING: 5000, BATCH_BYTES_SETTING: 1})
+    usage.stream_feature_error_alerts(session, awkward_folder, output_dir)
+    checkpoint = Path(output_dir, "streams/feature_errors/checkpoint")
+    assert len(list(checkpoint.glob("state/0/[0-9]*"))) == usage.MAX_ALERT_STATE_STORES
+    assert len(list(checkpoint.glob("commits/[0-9]*"))) == FILES_PER_TABLE
+
+
 def test_late_tickets_join_and_extend_bursts(spark, tmp_path, output_dir):
     def bursts_after(*moments: str) -> list[tuple]:
         tickets = [{"account_id": 1, "submitted_at": f"2024-03-{moment}:00:00"} for moment in moments]
