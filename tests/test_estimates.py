@@ -12,6 +12,7 @@ import pytest
 
 from millrace.checking import checking_sql
 from millrace.engagement import sketches
+from millrace.learning.feedback import churn_feedback_themes
 from millrace.models.intermediate import int_account_mrr_changes
 from millrace.monitoring.waterfall import explain_waterfall_anomaly
 from millrace.revenue.value import account_lifetime_value
@@ -132,3 +133,8 @@ def test_a_wave_of_churn_is_traced_to_its_country_and_reason(spark, tmp_path):
         (date(2024, 5, 1), "churn", "churn_reason", "pricing", -600),
         (date(2024, 5, 1), "churn", "country", "DE", -600),
     ]
+
+
+@pytest.mark.parametrize("job", [explain_waterfall_anomaly, churn_feedback_themes])
+def test_empty_tables_leave_nothing_to_explain(spark, empty_folder, job):
+    assert job(spark, empty_folder).isEmpty()
