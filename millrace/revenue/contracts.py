@@ -99,13 +99,16 @@ def seat_and_price_effects(accounts: DataFrame, subscriptions: DataFrame, window
     """
     moves = mrr_steps(accounts, subscriptions, window).where(F.col("movement_type").isin("expansion", "contraction"))
     # Seats rise and fall with subscriptions just as their prices do, so the same steps follow them.
-    counted_in_seats = subscriptions.withColumn("revenue_mrr_amount", F.when(~is_true("is_trial"), F.col("seats")))
+    paid_seats = F.when(~is_true("is_trial"), F.col("seats").cast("long"))
+    counted_in_seats = subscriptions.withColumn("revenue_mrr_amount", paid_seats)
     seat_moves = (
         mrr_steps(accounts, counted_in_seats, window)
         .where("prior_mrr > 0 AND current_mrr > 0")
         .selectExpr(*ACCOUNT_MONTH, "prior_mrr AS prior_seats", "current_mrr - prior_mrr AS seat_change")
     )
-    seat_effect = money_total(F.expr("(prior_mrr * 100 * seat_change DIV prior_seats) * 0.01"))
+    # Without its remainder, the amount divides into whole cents and nothing is rounded.
+    undivided = F.col("prior_mrr") * F.col("seat_change")
+    seat_effect = money_total((undivided - undivided % F.expr("prior_seats * 0.01")) / F.col("prior_seats"))
     return (
         moves.join(seat_moves, ACCOUNT_MONTH, "left")
         .groupBy("month_date", "movement_type")

@@ -54,6 +54,16 @@ def test_more_seats_at_a_lower_price_are_two_effects(spark, billing):
     assert effects == [("expansion", Decimal("33.33"), Decimal("-13.33"))]
 
 
+def test_a_mistyped_number_of_seats_overflows_nothing(spark, billing):
+    price, seats = 10**9, 2 * 10**9
+    data_dir = billing(
+        subscription(1, "2023-01-01", price=price, seats=1),
+        subscription(2, "2023-02-01", seats=seats),
+        subscription(3, "2023-01-01", "2023-01-31", seats=-(2**31), account_id=2),
+    )
+    assert values_of(contracts.seat_and_price_bridge(spark, data_dir), "seat_effect") == [price * seats]
+
+
 def test_an_account_that_still_pays_is_at_risk_but_not_lost(spark, billing):
     ends = {1: "2024-10-31", 2: "2024-11-30", 3: None, 4: None}
     data_dir = billing(*(subscription(account, "2024-10-01", end, account_id=account) for account, end in ends.items()))
