@@ -13,7 +13,7 @@ from millrace.models.intermediate import active_months
 from millrace.operators.calendar import running_total
 from millrace.operators.frames import fan_out, stack
 from millrace.operators.latest import top_per_key
-from millrace.operators.skew import find_hot_keys, lookup
+from millrace.operators.skew import SLICES, lookup_merged, with_slices
 from millrace.operators.versions import number_versions
 from millrace.registry import job
 from millrace.sources.parquet import read_table
@@ -35,7 +35,8 @@ def subscription_versions(
     changes = updates.select("subscription_id", F.col("changed_at").alias("valid_from"), "change_id", state)
     last_of_moment = top_per_key(changes, ["subscription_id", "valid_from"], ["change_id"]).drop("change_id")
     states = stack([snapshot.select("subscription_id", F.struct(*terms).alias("state")), last_of_moment])
-    versions = number_versions(states, "subscription_id", find_hot_keys(updates, ["subscription_id"]))
+    sliced = with_slices(states, updates, ["subscription_id"])
+    versions = number_versions(sliced, "subscription_id", F.col(SLICES) > 1)
     is_current = F.col("valid_to").isNull().alias("is_current")
     return versions.select("subscription_id", "version_no", "state.*", "valid_from", "valid_to", is_current)
 
@@ -59,8 +60,9 @@ def mrr_revisions(accounts: DataFrame, snapshot: DataFrame, updates: DataFrame,
     going = {"changed_on": F.to_date("valid_to"), "revision": -price}
     versions = subscription_versions(snapshot, updates, REVENUE_TERMS)
     edges = versions.select("account_id", "start_date", "end_date", fan_out(coming, going)).dropna(subset="changed_on")
+    by_month = active_months(edges, window).select("account_id", "month_date", "changed_on", "revision")
     return (
-        active_months(lookup(edges, accounts.select("account_id"), ["account_id"], "left_semi"), window)
+        lookup_merged(by_month, accounts.select("account_id"), "account_id", ["revision"])
         .groupBy("month_date", "changed_on")
         .agg(money_total("revision").alias("mrr_revision"))
         .where(F.col("mrr_revision") != 0)

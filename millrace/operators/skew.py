@@ -1,10 +1,10 @@
-"""Joins and rankings that stay balanced when one key is hot.
+"""Joins and rankings that stay balanced when keys are hot.
 
 Most jobs aggregate before they shuffle, which takes care of hot keys. For the jobs that must keep every row, hot
 keys are salted instead. Adaptive execution alone is not enough for those: it splits no window, and no join whose
 other side comes straight out of an aggregate on the join key.
 
-A sample only decides which keys are salted. It never decides which rows come out.
+Each function here builds one plan, the same for tables of every size, and starts no job.
 """
 
 from __future__ import annotations
@@ -15,62 +15,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.session import shuffle_partitions
-from millrace.storage.folders import materialize
 
-MAX_HOT_KEYS = 200
+SLICES = "_slices"
 
-_SLICES_PER_PARTITION = 4
+# A key is hot if it has more than this share of an average shuffle partition, and more than a handful of rows.
+_HOT_SHARE = 1 / 4
+_HANDFUL = 10
 
-# Keys are sampled down to about this size, but never to less than this share, since Spark overestimates joins.
-_SAMPLE_BYTES = 1024**2
-_SMALLEST_SAMPLE_SHARE = 0.001
+# Slices meet in partitions by chance, so a key that is just hot is already cut into this many.
+_FEWEST_SLICES = 8
 
-# A key that a sample holds fewer times may be there by chance.
-_FEWEST_SAMPLED_ROWS = 10
 
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `_hot_key` fingerprint of every hot key, and a number of `SLICES` in proportion to its rows.
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    # PySpark prints this figure in `explain("cost")`, but has no method that returns it.
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= threshold
+    Whatever the data, there are fewer than four hot keys per shuffle partition, so they may be broadcast.
+    """
+    counts = rows.groupBy(_fingerprint(rows, keys).alias("_hot_key")).count()
+    partition_rows = F.sum("count") / shuffle_partitions(rows.sparkSession)
+    heat = F.col("count") / counts.agg(F.greatest(partition_rows * _HOT_SHARE, F.lit(_HANDFUL))).scalar()
+    return counts.where(heat > 1).select("_hot_key", F.ceil(heat * _FEWEST_SLICES).alias(SLICES))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the hot keys of `rows`, or None if there are none.
-
-    A key is hot if it alone would fill a quarter of an average shuffle partition. Only the fingerprints of the
-    `MAX_HOT_KEYS` most frequent are fetched; any other key holds under 1/200 of the rows and is shuffled as usual.
-    """
-    if is_small(rows):
-        return None
-    # The cast gives a key the same fingerprint on the other side of a join, where its type may differ.
-    fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    share = _SAMPLE_BYTES / max(_estimated_bytes(rows.select(*keys)), _SAMPLE_BYTES)
-    sample = rows.select(fingerprint.alias("fingerprint")).sample(max(share, _SMALLEST_SAMPLE_SHARE), seed=0)
-    # The rollup adds the size of the sample, under a null fingerprint.
-    counts = dict(sample.rollup("fingerprint").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    hot_from = max(counts.pop(None, 0) / _slice_count(rows), _FEWEST_SAMPLED_ROWS)
-    hot = [value for value, count in counts.items() if count >= hot_from]
-    return fingerprint.isin(hot) if hot else None
+def with_slices(table: DataFrame, counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to `table` the number of `SLICES` that each key needs in `counted`, which is 1 unless it is hot there."""
+    hot = F.broadcast(find_hot_keys(counted, keys))
+    return table.join(hot, _fingerprint(counted, keys) == F.col("_hot_key"), "left").drop("_hot_key").fillna(1, SLICES)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to a `table` that has one row per key: inner, left, left_semi or left_anti.
+    """Join `rows` to a `table` that has few rows per key: inner, left, left_semi or left_anti.
 
-    A small table is left for Spark to broadcast. Otherwise the rows of each hot key, null included, are dealt
-    into slices, and only the table rows of those keys are copied to every slice.
+    The rows of each hot key, null included, are dealt into slices, and only the table rows of those keys are copied
+    to every slice. The keys of `rows` are read once more to count them, so store `rows` first if they are costly.
     """
-    is_hot = None if is_small(table) else find_hot_keys(rows, keys)
-    if is_hot is None:
-        return rows.join(table, list(keys), how)
-    slices = _slice_count(rows)
-    copies = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0))))
-    return _deal(rows, is_hot, slices).join(copies, [*keys, "_slice"], how).drop("_slice")
+    every_slice = F.explode(F.sequence(F.lit(0), F.col(SLICES) - 1))
+    copies = with_slices(table, rows, keys).withColumn("_slice", every_slice).drop(SLICES)
+    return _deal(rows, keys).drop(SLICES).join(copies, [*keys, "_slice"], how).drop("_slice")
 
 
 def lookup_merged(
@@ -78,27 +59,15 @@ def lookup_merged(
 ) -> DataFrame:
     """An inner `lookup` for rows whose `terms` will only be aggregated by `merge`, so that rows may come merged.
 
-    A small table is left for Spark to broadcast. Otherwise the rows that agree in all other columns are merged
-    before they are shuffled to the join, which leaves few rows of a hot key and needs no salt.
+    The rows that agree in all other columns are merged before the join, which leaves few of a hot key.
     """
-    if not is_small(table):
-        merged = [merge(name).alias(name) for name in terms]
-        rows = rows.groupBy(*rows.drop(*terms).columns).agg(*merged) if merged else rows.distinct()
-    return rows.join(table, key)
+    merged = [merge(name).alias(name) for name in terms]
+    return (rows.groupBy(*rows.drop(*terms).columns).agg(*merged) if merged else rows.distinct()).join(table, key)
 
 
 def unmatched(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` is filled but absent from `table`.
-
-    Beside a large table only the distinct keys are shuffled. The missing ones are usually few, and once they are
-    stored their size is known, so that they can be broadcast to pick their rows.
-    """
-    filled = rows.where(F.col(key).isNotNull())
-    known = table.select(key)
-    if is_small(known):
-        return filled.join(known, key, "left_anti")
-    missing = materialize(filled.select(key).distinct().join(known, key, "left_anti"))
-    return lookup(filled, missing, [key], "left_semi")
+    """The rows whose `key` is filled but absent from `table`. Spark splits this join's hot partitions by itself."""
+    return rows.where(F.col(key).isNotNull()).join(table.select(key), key, "left_anti")
 
 
 def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -110,19 +79,18 @@ def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name:
     def first_within(*partition: str) -> Column:
         return F.row_number().over(Window.partitionBy(*partition).orderBy(*order)) == 1
 
-    is_hot = find_hot_keys(rows, keys)
-    if is_hot is None:
-        return rows.withColumn(name, first_within(*keys))
-    ranked = _deal(rows, is_hot, _slice_count(rows)).withColumn(name, first_within(*keys, "_slice")).drop("_slice")
-    is_finalist = is_hot & F.col(name)
-    return ranked.where(~is_finalist).unionByName(ranked.where(is_finalist).withColumn(name, first_within(*keys)))
+    ranked = _deal(rows, keys).withColumn(name, first_within(*keys, "_slice"))
+    is_finalist = (F.col(SLICES) > 1) & F.col(name)
+    finalists = ranked.where(is_finalist).withColumn(name, first_within(*keys))
+    return ranked.where(~is_finalist).unionByName(finalists).drop(SLICES, "_slice")
 
 
-def _slice_count(rows: DataFrame) -> int:
-    return _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+def _fingerprint(rows: DataFrame, keys: Sequence[str]) -> Column:
+    # The cast gives a key the same fingerprint on the other side of a join, where its type may differ.
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
 
 
-def _deal(rows: DataFrame, is_hot: Column, slices: int) -> DataFrame:
+def _deal(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     # The slice depends on a row's content and partition, not on row order, so a retried task deals the same way.
-    spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(slices))
-    return rows.withColumn("_slice", F.when(is_hot, spread).otherwise(0))
+    spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col(SLICES))
+    return with_slices(rows, rows, keys).withColumn("_slice", F.when(F.col(SLICES) > 1, spread).otherwise(0))

@@ -17,8 +17,9 @@ from millrace.operators.cooccurrence import count_shared_owners
 from millrace.operators.intervals import aggregate_covering
 from millrace.operators.latest import top_per_key
 from millrace.operators.ranks import percentile, ranked_values
-from millrace.operators.skew import find_hot_keys, lookup, lookup_merged, mark_first
+from millrace.operators.skew import SLICES, find_hot_keys, lookup, lookup_merged, mark_first, unmatched, with_slices
 from millrace.operators.versions import number_versions
+from millrace.session import SHUFFLE_PARTITIONS_SETTING, session_with
 from tests.support import assert_same_result, rows_of, values_of
 
 
@@ -43,7 +44,21 @@ def names(cluster):
 
 
 def test_only_frequent_keys_are_hot(skewed):
-    assert set(values_of(skewed.where(find_hot_keys(skewed, ["key"])), "key")) == {0, None}
+    hot = with_slices(skewed, skewed, ["key"]).where(F.col(SLICES) > 1)
+    assert set(rows_of(hot, "key", SLICES)) == {(0, 86), (None, 43)}
+
+
+def test_any_number_of_hot_keys_is_split(spark):
+    rows = session_with(spark, {SHUFFLE_PARTITIONS_SETTING: 2000}).range(90_000).selectExpr("id % 300 AS key")
+    assert values_of(find_hot_keys(rows, ["key"]), SLICES) == [214] * 300
+
+
+def test_building_a_plan_starts_no_job(cluster, names):
+    explosive = cluster.range(10).selectExpr("IF(id < 0, id, raise_error('ran too early')) AS key", "id")
+    lookup(explosive, names, ["key"])
+    lookup_merged(explosive, names, "key", ["id"])
+    unmatched(explosive, names, "key")
+    mark_first(explosive, ["key"], ["id"], "is_first")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -28,9 +28,11 @@ def tables(cluster, awkward_folder) -> Staged:
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_pairs_all_rows_forces_a_broadcast_or_calls_python_per_row(cluster, awkward_folder, name):
+def test_no_report_pairs_all_rows_broadcasts_a_table_or_calls_python_per_row(cluster, awkward_folder, name):
     plan = plan_of(REPORTS[name](cluster, awkward_folder))
-    assert not re.findall(r"CartesianProduct|NestedLoopJoin|BroadcastExchange|EvalPython", plan)
+    assert not re.findall(r"CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    # Only hot keys may be broadcast by force, since the number of partitions bounds them.
+    assert all("_hot_key" in join for join in re.findall(r"BroadcastHashJoin .*", plan))
 
 
 def test_the_steps_read_five_columns_of_the_active_subscriptions_and_join_nothing(cluster, awkward_folder):
