@@ -15,6 +15,19 @@ JobFunction = TypeVar("JobFunction", bound=Job)
 
 _JOBS: dict[str, Job] = {}
 
+_PACKAGES_WITH_JOBS = (
+    "engagement",
+    "learning",
+    "maintenance",
+    "models",
+    "monitoring",
+    "plans",
+    "quality",
+    "revenue",
+    "sources",
+    "streaming",
+)
+
 
 def job(function: JobFunction) -> JobFunction:
     """Mark a function of `(spark, data_dir, ...)` as a job that the command line offers. It stays as it is."""
@@ -23,7 +36,8 @@ def job(function: JobFunction) -> JobFunction:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
-    for module in pkgutil.walk_packages([str(Path(__file__).parent)], prefix="millrace."):
-        importlib.import_module(module.name)
+    """Every job on the subscription tables, by name."""
+    for package in _PACKAGES_WITH_JOBS:
+        for module in pkgutil.iter_modules([str(Path(__file__).parent / package)], prefix=f"millrace.{package}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))

@@ -39,12 +39,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def session_with(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> SparkSession:
     """A further session that differs from `spark` in these settings, so that other jobs are not affected by them."""
     session = spark.newSession()
-    changed_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for name, value in {**changed_since_start, **settings}.items():
+    changed_since_start = spark.conf.getAll.items() - session.conf.getAll.items()
+    # Settings of the whole application also show up in a session, but no session may set them.
+    inherited = {name: value for name, value in changed_since_start if _is_session_setting(spark, name)}
+    for name, value in {**inherited, **settings}.items():
         session.conf.set(name, value)
     return session
 
 
+def _is_session_setting(spark: SparkSession, name: str) -> bool:
+    return spark.conf.isModifiable(name) or name.startswith("spark.millrace.") or not name.startswith("spark.")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, which stands for the size of the cluster."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
