@@ -87,7 +87,7 @@ def format_conversations(
     long_ones = materialize(extents.where(F.col("n") > max_turns))
     # Sections divide the range of turn numbers evenly, which needs no ranking of the conversation in one task.
     low, high = F.col("low").cast("double"), F.col("high").cast("double")
-    section = F.floor((F.coalesce("turn", high) - low) * F.col("n") / (high - low + 1) / max_turns)
+    section = F.floor(F.round(F.try_divide(F.coalesce("turn", high) - low, high - low) * (F.col("n") - 1)) / max_turns)
     dealt = join_stored(keyed, long_ones, ["key"], "left").select(
         "key.conv_id", F.zeroifnull(section).alias("section"), "turn", "role", "text"
     )

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -144,6 +144,7 @@ def train_secret_forest(
         return SecretForest(dictionary, None)
     stages = [
         CountVectorizer(inputCol="terms", outputCol="context", vocabSize=_CONTEXT_VOCABULARY, binary=True),
+        VectorSizeHint(inputCol="spelling", size=len(examples.first().spelling), handleInvalid="optimistic"),
         VectorAssembler(inputCols=["spelling", "context"], outputCol="features"),
         RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=0),
     ]
