@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import date_literal
+from millrace.functions.dates import date_literal, month_of
 from millrace.functions.measures import ratio, total
 from millrace.models.marts import USAGE_TOTALS, usage_of_accounts
 from millrace.models.staging import Staged
@@ -33,43 +33,40 @@ _ADOPTION_TERMS = {
 def feature_adoption(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Per feature and month: its accounts, the new ones among them, its share of all active accounts and its errors.
 
-    Three groupings share one pass over the usage: a feature's totals of a month, an account's first month with a
-    feature, and an account's active months. The last of these leave `feature_name` null.
+    Both sides of the join are plain scans, so Spark splits a hot subscription by itself. An account then meets in one
+    task with at most a row per feature and month, where its first month with each feature is marked, and one of its
+    features of each month stands for the account among the active ones.
     """
-    named = usage.dropna(subset=["usage_date", "feature_name"])
-    sums = [F.sum(name).alias(name) for name in _ADOPTION_TERMS]
-    groupings = [["feature_name", "month"], ["account_id", "feature_name"], ["account_id", "month"]]
-    groups = (
-        usage_of_accounts(named, subscriptions, ["feature_name", "month_date"], **_ADOPTION_TERMS)
+    named = usage.dropna(subset=["usage_date", "feature_name"]).withColumn("month_date", month_of("usage_date"))
+    first_month = F.min("month_date").over(Window.partitionBy("account_id", "feature_name"))
+    first_feature = F.min("feature_name").over(Window.partitionBy("account_id", "month_date"))
+    marks = {"is_new": F.col("month_date") == first_month, "counts_account": F.col("feature_name") == first_feature}
+    features = (
+        named.join(subscriptions.select("subscription_id", "account_id"), "subscription_id")
         .groupBy("account_id", "feature_name", "month_date")
-        .agg(*sums)
-        .withColumn("month", F.col("month_date"))
-        .groupingSets(groupings, "account_id", "feature_name", "month")
+        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in _ADOPTION_TERMS.items()))
+        .repartition("account_id")
+        .withColumns(marks)
+        .groupBy("feature_name", "month_date")
         .agg(
-            (F.grouping("account_id") == 1).alias("is_total"),
-            F.min("month_date").alias("month_date"),
             F.count("*").alias("using_accounts"),
-            *sums,
+            F.count_if("is_new").alias("first_time_accounts"),
+            F.count_if("counts_account").alias("counted_accounts"),
+            *(total(name).alias(name) for name in _ADOPTION_TERMS),
         )
     )
-    is_total = F.col("is_total")
-    is_any_feature = F.col("feature_name").isNull()
-    features = groups.groupBy("feature_name", "month_date").agg(
-        F.count_if(~is_total).alias("accounts"),
-        *(total(name, is_total).alias(name) for name in ("using_accounts", *_ADOPTION_TERMS)),
-    )
     # By now a month has one row per feature.
-    active = F.max(F.when(is_any_feature, F.col("accounts"))).over(Window.partitionBy("month_date"))
+    active = F.sum("counted_accounts").over(Window.partitionBy("month_date"))
     return features.select(
         "feature_name",
         "month_date",
         "using_accounts",
-        F.col("accounts").alias("first_time_accounts"),
+        "first_time_accounts",
         ratio("using_accounts", active).alias("adoption_rate"),
         "usage_events",
         "beta_usage_events",
         ratio("errors", "usage_events").alias("errors_per_use"),
-    ).where(~is_any_feature)
+    )
 
 
 @job

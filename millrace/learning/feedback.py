@@ -85,7 +85,7 @@ def themes_of_wordings(wordings: DataFrame) -> DataFrame:
 
 def feedback_themes(churn_events: DataFrame, min_events: int) -> DataFrame:
     """One row per theme that at least `min_events` events mention. An event counts once for each of its themes."""
-    mentions = (
+    mentions = materialize(
         churn_events.withColumn("clause", F.explode(clauses("feedback_text")))
         .withColumn("wording", F.array_join(words("clause"), " "))
         .where(F.col("wording") != "")

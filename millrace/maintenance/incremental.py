@@ -81,15 +81,21 @@ def incremental_waterfall_refresh(
     output_dir: str | None = None,
     window: ReportingWindow = DEFAULT_WINDOW,
     monthly_runs: int = 3,
+    close_open_month: bool = False,
 ) -> DataFrame:
     """Extend the stored account-month waterfall month by month instead of rebuilding its history.
 
     A new table gets all but the last `monthly_runs` months in one write. Each missing month is then added on its
     own, and the newest month is refreshed. After a stop the job continues with the first month that is missing.
+
+    Earlier months stay as they were last computed, so billing that lands after a month's last run would first show in
+    the next one. Give `close_open_month` to the first run of a new month: it computes the old month one last time.
     """
     staged = Staged(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/incremental/account_waterfall"
     waterfall = IncrementalWaterfall(path, staged.accounts, staged.subscriptions, window.first_month)
+    if close_open_month:
+        waterfall.refresh_last_month()
     waterfall.catch_up(max(window.first_month, shift_month(window.last_month, -monthly_runs)))
     waterfall.catch_up(window.last_month)
     waterfall.refresh_last_month()

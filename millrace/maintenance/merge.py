@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import date_literal, month_of
+from millrace.operators.frames import literal_table
 from millrace.operators.latest import top_per_key
+from millrace.operators.narrowing import among, prefilter
 from millrace.registry import job
 from millrace.sources.parquet import read_table
 from millrace.sources.schemas import SUBSCRIPTION_COLUMNS
-from millrace.storage.batches import UpsertTable
+from millrace.storage.batches import AppendTable, UpsertTable
 from millrace.storage.folders import output_folder
 
 # Of two changes to a subscription, the one that is greater in these columns wins.
@@ -18,6 +22,8 @@ CHANGE_ORDER = ("changed_at", "change_id")
 
 SNAPSHOT_BATCH = 0
 
+_LEDGER = "month date, day date, row_count long, checksum decimal(38,0)"
+
 
 def is_delete() -> Column:
     """Whether a change removes its subscription; any other kind of change carries the whole new row."""
@@ -55,34 +61,53 @@ class SubscriptionTable:
 
     def merge(self, batch_id: int, updates: DataFrame) -> DataFrame:
         """Store and return those `winning_changes` of a batch that are newer than what earlier batches brought."""
-        applied = self._table.read(batch_id, narrow=lambda rows: rows.where(F.col("change_id").isNotNull()))
+
+        def changed_again(rows: DataFrame) -> DataFrame:
+            return prefilter(rows.where(F.col("change_id").isNotNull()), updates, ["subscription_id"])
+
+        applied = self._table.read(batch_id, changed_again)
         stamps = applied.select("subscription_id", F.struct(*CHANGE_ORDER).alias("applied"))
         is_newer = F.col("applied").isNull() | (F.struct(*CHANGE_ORDER) > F.col("applied"))
         newer = winning_changes(updates).join(stamps, "subscription_id", "left").where(is_newer)
         return self._table.write(batch_id, newer.drop("applied"))
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The subscriptions with their `last_change_id`, now or `before` a batch, and all or those `among` some."""
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The subscriptions with their `last_change_id`, now or `before` a batch, and all or `only` some."""
 
         def narrow(rows: DataFrame) -> DataFrame:
-            return rows if among is None else rows.join(among, "subscription_id", "left_semi")
+            return rows if only is None else among(rows, only, ["subscription_id"])
 
         remaining = self._table.read(before, narrow).where(~F.col("is_deleted"))
         return remaining.select(*SUBSCRIPTION_COLUMNS, F.col("change_id").alias("last_change_id"))
 
 
-def merge_by_month(table: SubscriptionTable, updates: DataFrame) -> None:
-    """Merge the changes in one batch per month of `synced_at`.
+def sync_days(updates: DataFrame) -> DataFrame:
+    """For each `day` of `synced_at`, its `month`, and a count and checksum that change whenever its rows do."""
+    checksum = F.sum(F.xxhash64("change_id").cast("decimal(38,0)")).alias("checksum")
+    days = updates.groupBy(month_of("synced_at").alias("month"), F.to_date("synced_at").alias("day"))
+    return days.agg(F.count("*").alias("row_count"), checksum)
+
+
+def merge_new_arrivals(table: SubscriptionTable, updates: DataFrame, ledger_path: str) -> None:
+    """Merge every day of `synced_at` whose rows are not yet in the ledger, in one new batch for each month.
 
-    The last stored batch is merged again, because more of its month may have arrived since; earlier ones are skipped.
+    So it does not matter how old or how far ahead a day is when it gains rows. A batch enters the ledger once it is
+    stored. After a stop between the two it is merged again, which changes nothing.
     """
-    months = updates.select(month_of("synced_at").alias("month")).distinct().collect()
-    for month in sorted(row.month for row in months):
-        batch_id = month.year * 100 + month.month
-        first_day = date_literal(month)
-        if batch_id >= table.last_batch_id():
-            synced = F.col("synced_at")
-            table.merge(batch_id, updates.where((synced >= first_day) & (synced < F.add_months(first_day, 1))))
+    spark, days = updates.sparkSession, sync_days(updates)
+    ledger = AppendTable(spark, ledger_path, days.schema)
+    # The calendar bounds these rows.
+    pending = days.subtract(ledger.read()).orderBy("day").collect()
+    for month, members in groupby(pending, lambda day: day.month):
+        entries = [day.asDict() for day in members]
+        synced = F.col("synced_at")
+        is_due = synced.isNull()
+        if month:
+            in_month = (synced >= date_literal(month)) & (synced < F.add_months(date_literal(month), 1))
+            is_due = in_month & F.to_date(synced).isin(*(date_literal(entry["day"]) for entry in entries))
+        batch_id = table.last_batch_id() + 1
+        table.merge(batch_id, updates.where(is_due))
+        ledger.write(batch_id, literal_table(spark, entries, _LEDGER))
 
 
 @job
@@ -90,5 +115,5 @@ def merge_subscription_updates(spark: SparkSession, data_dir: str, output_dir: s
     """Keep the subscription table current by merging the connector's changes into it, batch by batch."""
     path = f"{output_folder(spark, output_dir)}/incremental/subscriptions"
     table = SubscriptionTable(path, read_table(spark, data_dir, "raw_subscriptions"))
-    merge_by_month(table, read_table(spark, data_dir, "subscription_updates"))
+    merge_new_arrivals(table, read_table(spark, data_dir, "subscription_updates"), f"{path}/merged_days")
     return table.read()

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import month_of
+from millrace.functions.dates import date_literal, month_of
 from millrace.functions.measures import money, or_zero
 from millrace.models.intermediate import ACCOUNT_MONTH, BUCKETS
 from millrace.operators.calendar import fill_months, in_order, running_total
+from millrace.operators.frames import fan_out
 from millrace.operators.latest import top_per_key
 from millrace.operators.skew import lookup, lookup_merged
 from millrace.window import ReportingWindow
@@ -132,15 +133,25 @@ def roll_up_waterfall(account_months: DataFrame) -> DataFrame:
 def monthly_waterfall(
     steps: DataFrame, window: ReportingWindow, groups: Sequence[str] = (), flags: Sequence[str] = ()
 ) -> DataFrame:
-    """The same bridge from the far fewer `mrr_steps`, as a whole or per group: levels are running totals of changes.
+    """The same bridge from the far fewer `mrr_steps`, as a whole or per group. The steps with each flag are counted.
 
-    The rows on which each of `flags` is true are counted too.
+    An account's MRR enters the ending when its step begins and leaves it when that step runs out, whatever follows.
+    The buckets come from the changes instead, so they no longer fit if a step between two others is lost or doubled.
     """
-    totals = steps.groupBy(*groups, "month_date").agg(
+    spans = steps.groupBy(*groups, "month_date", "month_count").agg(
         *_bucket_totals(),
         *(F.count_if(flag).alias(flag) for flag in flags),
-        F.sum("mrr_delta").alias("mrr_change"),
-        F.expr("sum(int(current_mrr > 0) - int(prior_mrr > 0)) AS paying_change"),
+        F.sum("current_mrr").alias("mrr_change"),
+        F.count_if(F.col("current_mrr") > 0).alias("paying_change"),
+    )
+    measures = spans.drop(*groups, "month_date", "month_count").columns
+    begins = {name: F.col(name) for name in ("month_date", *measures)}
+    runs_out = {name: -F.col(name) for name in ("mrr_change", "paying_change")}
+    totals = (
+        spans.select(*groups, fan_out(begins, {"month_date": F.add_months("month_date", "month_count"), **runs_out}))
+        .where(F.col("month_date") <= date_literal(window.last_month))
+        .groupBy(*groups, "month_date")
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )
     ending_mrr = running_total("mrr_change", "month_date", *groups)
     levels = {
@@ -173,13 +184,26 @@ def usage_of_accounts(usage: DataFrame, subscriptions: DataFrame, by: Sequence[s
     return lookup_merged(rows, owners, "subscription_id", list(terms)).drop("subscription_id")
 
 
-def usage_totals() -> list[Column]:
-    """The aggregates that add up the `USAGE_TOTALS`."""
-    return [F.sum(name).alias(name) for name in USAGE_TOTALS]
+def monthly_feature_sets(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Per account and month with usage, the set of its `features` and the `USAGE_TOTALS`.
+
+    Usage is reduced to one row per subscription and month before the join, so that no subscription is hot there.
+    """
+    features = F.collect_set("feature_name").alias("features")
+    sums = [F.expr(f"sum({term}) AS {name}") for name, term in USAGE_TOTALS.items()]
+    months = usage.groupBy("subscription_id", month_of("usage_date").alias("month_date")).agg(features, *sums)
+    owned = months.join(subscriptions.select("subscription_id", "account_id"), "subscription_id")
+    # Sets are united name by name, since a list of the sets would grow with an account's subscriptions.
+    named = owned.select(*ACCOUNT_MONTH, *USAGE_TOTALS, F.posexplode_outer("features").alias("place", "feature_name"))
+    once = [F.sum(F.when(or_zero("place") == 0, F.col(name))).alias(name) for name in USAGE_TOTALS]
+    return named.groupBy(*ACCOUNT_MONTH).agg(features, *once)
+
+
+def count_features(feature_sets: DataFrame) -> DataFrame:
+    """The columns of the usage mart, from those of `monthly_feature_sets`."""
+    return feature_sets.selectExpr(*ACCOUNT_MONTH, "bigint(size(features)) AS distinct_features_used", *USAGE_TOTALS)
 
 
 def monthly_usage(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """One row per account and month with usage; undated usage forms a month of its own."""
-    used = usage_of_accounts(usage, subscriptions, ["month_date", "feature_name"], **USAGE_TOTALS)
-    features = F.count_distinct("feature_name").alias("distinct_features_used")
-    return used.groupBy(*ACCOUNT_MONTH).agg(features, *usage_totals())
+    return count_features(monthly_feature_sets(usage, subscriptions))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -68,24 +68,35 @@ class Table(_VersionedFolder):
         self.schema = self.schema or rows.schema
         with self._new_version() as version:
             rows.write.partitionBy(*partition_by).parquet(version)
-            stored = self._read(version)
+            stored = self._read(version).select(*rows.columns)
             if audit:
                 audit(stored)
         return stored
 
 
+@dataclass
 class PartedTable(_VersionedFolder):
-    """A table of labelled parts, such as months or batches. A write replaces the parts it holds and no others."""
+    """A table of labelled parts, such as months or batches. A write replaces the parts it holds and no others.
+
+    The versions are listed once, and from then on the object keeps track of its own writes.
+    """
+
+    _locations: dict[str, str] | None = field(default=None, init=False)
 
     def locations(self) -> dict[str, str]:
         """The current folder of each complete part, in the order of the labels."""
+        if self._locations is None:
+            self._locations = self._list_parts()
+        return dict(sorted(self._locations.items()))
+
+    def _list_parts(self) -> dict[str, str]:
         published = set(self._published_versions())
         newest = {}
         for folder in find_paths(self.spark, f"{self.path}/{_VERSIONS}/{_PART}=*"):
             version, label = folder.rsplit(f"/{_PART}=", 1)
             if version in published:
                 newest[label] = folder
-        return dict(sorted(newest.items()))
+        return newest
 
     def read(self, labels: Iterable[str] | None = None) -> DataFrame:
         """The rows of all parts, or of those among `labels` that exist."""
@@ -99,6 +110,7 @@ class PartedTable(_VersionedFolder):
         with self._new_version() as version:
             location = f"{version}/{_PART}={label}"
             rows.write.parquet(location)
+        self._locations = self.locations() | {label: location}
         return self.spark.read.schema(rows.schema).parquet(location)
 
     def replace_parts(self, label: Column, rows: DataFrame) -> None:
@@ -106,3 +118,4 @@ class PartedTable(_VersionedFolder):
         self.schema = self.schema or rows.schema
         with self._new_version() as version:
             rows.withColumn(_PART, label).write.partitionBy(_PART).parquet(version)
+        self._locations = None

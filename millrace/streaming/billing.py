@@ -13,9 +13,11 @@ from millrace.maintenance.merge import SNAPSHOT_BATCH, SubscriptionTable
 from millrace.models.intermediate import is_active
 from millrace.models.staging import stage
 from millrace.operators.frames import stack
+from millrace.operators.narrowing import among
 from millrace.registry import job
 from millrace.sources.parquet import read_table, stream_table
 from millrace.storage.batches import UpsertTable
+from millrace.storage.folders import materialize
 from millrace.streaming.runner import maintain_groups, run_batches, stream_folder
 from millrace.window import ReportingWindow
 
@@ -53,9 +55,9 @@ def maintain_account_mrr(updates: DataFrame, snapshot: DataFrame, month: date, f
         batch_id = SNAPSHOT_BATCH + 1 + stream_batch_id
         merged = subscriptions.merge(batch_id, batch)
         new_rows = merged.where(~F.col("is_deleted"))
-        old_rows = subscriptions.read(before=batch_id, among=merged)
-        changes = _add_up(_contributions(new_rows, month), _contributions(old_rows, month, -1))
-        totals = accounts.read(batch_id, narrow=lambda rows: rows.join(changes, "account_id", "left_semi"))
+        old_rows = subscriptions.read(before=batch_id, only=merged)
+        changes = materialize(_add_up(_contributions(new_rows, month), _contributions(old_rows, month, -1)))
+        totals = accounts.read(batch_id, narrow=lambda rows: among(rows, changes, ["account_id"]))
         accounts.write(batch_id, _add_up(totals, changes))
 
     run_batches(updates, folder, apply)

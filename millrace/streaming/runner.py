@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.frames import matching, without_rows
+from millrace.operators.frames import without_rows
+from millrace.operators.narrowing import among
 from millrace.storage.batches import AppendTable, UpsertTable
 from millrace.storage.folders import output_folder
 
@@ -62,7 +63,7 @@ def maintain_groups(
         touched = summaries.write(batch_id, summarize(batch))
         if earlier_batches := summaries.batch_ids(before=batch_id):
             earlier = summaries.read(earlier_batches).where(in_periods_of(touched, period))
-            touched = touched.unionByName(matching(earlier, touched.select(*group).distinct(), group))
+            touched = touched.unionByName(among(earlier, touched.select(*group).distinct(), group))
         table.write(batch_id, roll_up(touched))
 
     run_batches(stream, folder, apply)

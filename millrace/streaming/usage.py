@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import month_of
 from millrace.functions.measures import total
 from millrace.models.intermediate import ACCOUNT_MONTH
-from millrace.models.marts import USAGE_TOTALS, usage_of_accounts, usage_totals
+from millrace.models.marts import USAGE_TOTALS, count_features, monthly_feature_sets
 from millrace.models.staging import Staged
 from millrace.operators.frames import matching, without_rows
+from millrace.operators.narrowing import prefilter
 from millrace.registry import job
 from millrace.session import SHUFFLE_PARTITIONS_SETTING, session_with, shuffle_partitions
 from millrace.sources.extracts import parse_extract
 from millrace.sources.parquet import BATCH_BYTES_SETTING, batch_bytes, stream_table
 from millrace.sources.schemas import RAW_SCHEMAS, USAGE_EVENT_KEY
 from millrace.storage.batches import AppendTable, UpsertTable
+from millrace.storage.folders import materialize
 from millrace.streaming.runner import in_periods_of, run_batches, stream_folder
 
 # Spark opens and commits one state store per shuffle partition, however little each of them holds.
@@ -46,8 +47,8 @@ def stream_usage_extract_load(spark: SparkSession, data_dir: str, output_dir: st
 def deduplicate_usage(usage: DataFrame, folder: str) -> DataFrame:
     """Append each event of a usage stream to `<folder>/table` once, and return all events so far.
 
-    The table is its own memory: a batch is compared with the stored events of the same dates. Unlike a streaming
-    `dropDuplicates`, this keeps no state in the executors and merges copies before the shuffle.
+    The table is its own memory: a batch is compared with the stored events of the same dates, of which only those
+    that it may repeat are shuffled. Unlike a streaming `dropDuplicates`, this keeps no state in the executors.
     """
     events = AppendTable(usage.sparkSession, f"{folder}/table", usage.schema)
 
@@ -55,8 +56,9 @@ def deduplicate_usage(usage: DataFrame, folder: str) -> DataFrame:
         unseen = batch.dropDuplicates(list(USAGE_EVENT_KEY))
         if earlier_batches := events.batch_ids(before=batch_id):
             seen = events.read(earlier_batches).where(in_periods_of(batch, "usage_date"))
-            unseen = matching(unseen, seen, USAGE_EVENT_KEY, "left_anti")
-        events.write(batch_id, unseen)
+            unseen = matching(unseen, prefilter(seen, batch, USAGE_EVENT_KEY), USAGE_EVENT_KEY, "left_anti")
+        # In date order, the statistics of the files tell later batches which pages to skip.
+        events.write(batch_id, unseen.sortWithinPartitions("usage_date"))
 
     run_batches(usage, folder, apply)
     return events.read()
@@ -81,24 +83,26 @@ def maintain_monthly_usage(usage: DataFrame, subscriptions: DataFrame, folder: s
     """Keep the account-month usage mart in `<folder>/table` from a usage stream and static subscriptions.
 
     The mart is its own state. Counts of distinct features cannot be added up, so a row stores their names, of which
-    it has at most as many as the product has features. A batch reads only the months that it touches.
+    it has at most as many as the product has features. Of the mart and the subscriptions, a batch shuffles little
+    more than the rows that it touches.
     """
 
     def summarize(batch: DataFrame) -> DataFrame:
-        used = usage_of_accounts(batch, subscriptions, ["month_date", "feature_name"], **USAGE_TOTALS)
-        return used.groupBy(*ACCOUNT_MONTH).agg(F.collect_set("feature_name").alias("features"), *usage_totals())
+        return monthly_feature_sets(batch, prefilter(subscriptions, batch, ["subscription_id"]))
 
     table = UpsertTable(usage.sparkSession, f"{folder}/table", ACCOUNT_MONTH, summarize(without_rows(usage)).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         months = summarize(batch)
         if table.batch_ids(before=batch_id):
-            is_touched = in_periods_of(batch.withColumn("month_date", month_of("usage_date")), "month_date")
-            months = add_usage(months, table.read(batch_id, narrow=lambda rows: rows.where(is_touched)))
+            added = materialize(months)
+            is_touched = in_periods_of(added, "month_date")
+            stored = table.read(batch_id, narrow=lambda rows: prefilter(rows.where(is_touched), added, ACCOUNT_MONTH))
+            months = add_usage(added, stored)
         table.write(batch_id, months)
 
     run_batches(usage.drop("usage_id"), folder, apply)
-    return table.read().selectExpr(*ACCOUNT_MONTH, "bigint(size(features)) AS distinct_features_used", *USAGE_TOTALS)
+    return count_features(table.read())
 
 
 @job

@@ -14,14 +14,16 @@ from millrace.maintenance.restatement import restate_account_mrr
 from millrace.models.intermediate import ACCOUNT_MONTH, mrr_changes
 from millrace.models.staging import Staged, stage
 from millrace.storage.batches import UpsertTable
-from millrace.window import DEFAULT_WINDOW
+from millrace.window import DEFAULT_WINDOW, ReportingWindow
 from tests.support import (
     assert_matches_sql,
     assert_same_result,
     files_under,
+    land_file,
     rows_of,
     stopping_at_publication,
     subscription,
+    write_folder,
 )
 
 
@@ -63,6 +65,16 @@ def test_the_refresh_continues_with_the_first_incomplete_month(spark, awkward_fo
     assert parts_under(output_dir) == {"2024-10-01": 1, "2024-11-01": 2, "2024-12-01": 2}
 
 
+@pytest.mark.parametrize(("closes", "new_in"), [(False, date(2023, 3, 1)), (True, date(2023, 2, 1))])
+def test_a_closing_run_books_late_billing_in_its_own_month(spark, tmp_path, output_dir, closes, new_in):
+    data_dir = write_folder(tmp_path / "raw", raw_accounts=[{"account_id": 1}])
+    incremental_waterfall_refresh(spark, data_dir, output_dir, ReportingWindow.parse("2023-01:2023-02"))
+    land_file(data_dir, "raw_subscriptions", [subscription(1, "2023-02-28")])
+    through_march = ReportingWindow.parse("2023-01:2023-03")
+    months = incremental_waterfall_refresh(spark, data_dir, output_dir, through_march, close_open_month=closes)
+    assert rows_of(months.where("movement_type = 'new'"), "month_date") == [(new_in,)]
+
+
 def test_a_late_older_change_neither_overwrites_nor_revives(raw, snapshot, output_dir):
     table = SubscriptionTable(output_dir, snapshot)
     newer = raw("subscription_updates", [change(11, 5, 1, 200), change(12, 5, 2, None), change(13, 5, 9, None)])
@@ -80,11 +92,23 @@ def test_a_stopped_merge_leaves_the_last_version_readable(raw, snapshot, output_
 
 
 def test_a_restarted_merge_skips_the_batches_it_has_finished(spark, awkward_folder, output_dir):
-    with stopping_at_publication("subscriptions", occurrence=4):
+    with stopping_at_publication("merged_days", occurrence=2):
         merge_subscription_updates(spark, awkward_folder, output_dir)
-    assert_matches_sql(spark, merge_subscription_updates, awkward_folder, output_dir=output_dir)
-    writes = {int(label): times for label, times in parts_under(output_dir).items()}
-    assert writes == {0: 1, 202501: 1, 202502: 2, 202503: 2}
+    for _ in range(2):
+        assert_matches_sql(spark, merge_subscription_updates, awkward_folder, output_dir=output_dir)
+    # The snapshot, January, February before and after the stop, and March.
+    batches = parts_under(f"{output_dir}/incremental/subscriptions/batches")
+    assert {int(label): times for label, times in batches.items()} == dict.fromkeys(range(5), 1)
+
+
+def test_a_resumed_merge_takes_changes_however_early_or_late_they_were_synced(spark, tmp_path, output_dir):
+    data_dir = write_folder(tmp_path / "raw", raw_subscriptions=[subscription(1, "2023-01-01")])
+    moments = ["2025-02-10 08:00:00", "2025-01-31 23:59:59", "2052-01-01 00:00:00", "2025-02-10 09:00:00", None]
+    for number, synced_at in enumerate(moments, 1):
+        land_file(data_dir, "subscription_updates", [change(number, number, 1, number) | {"synced_at": synced_at}])
+        resumed = merge_subscription_updates(spark, data_dir, output_dir)
+        assert rows_of(resumed, "mrr_amount", "last_change_id") == [(number, number)]
+    assert_same_result(resumed, merge_subscription_updates(spark, data_dir))
 
 
 def test_an_idle_update_starts_no_version_and_a_delete_leaves_a_gap(raw, snapshot):

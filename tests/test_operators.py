@@ -16,6 +16,7 @@ from millrace.operators.chains import trace_chains
 from millrace.operators.cooccurrence import count_shared_owners
 from millrace.operators.intervals import aggregate_covering
 from millrace.operators.latest import top_per_key
+from millrace.operators.narrowing import among, prefilter
 from millrace.operators.ranks import percentile, ranked_values
 from millrace.operators.skew import SLICES, find_hot_keys, lookup, lookup_merged, mark_first, unmatched, with_slices
 from millrace.operators.versions import number_versions
@@ -82,6 +83,13 @@ def test_exactly_the_lowest_row_of_each_key_is_marked_first(skewed):
     assert rows_of(marked.where("is_first"), "key", "id") == rows_of(skewed.groupBy("key").min("id"))
 
 
+def test_stored_rows_are_cut_to_a_batchs_keys_before_any_shuffle(cluster):
+    stored = cluster.range(200_000).selectExpr("nullif(id, 0) AS key")
+    batch = cluster.range(0, 200_000, 10).selectExpr("int(nullif(id, 0)) AS key")
+    assert 20_000 <= prefilter(stored, batch, ["key"]).count() < 20_200
+    assert values_of(among(stored, batch, ["key"]), "key") == [None, *range(10, 200_000, 10)]
+
+
 def test_the_top_row_is_taken_whole_and_nulls_rank_lowest(spark):
     rows = spark.sql("VALUES (1, NULL, 'a'), (1, 2, NULL), (1, 1, 'z'), (2, NULL, 'b')").toDF("key", "rank", "text")
     assert rows_of(top_per_key(rows, ["key"], ["rank"])) == [(1, 2, None), (2, None, "b")]

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from millrace.engagement.features import feature_adoption
 from millrace.models import marts
 from millrace.models.intermediate import mrr_changes, read_mrr_steps
 from millrace.models.staging import Staged
@@ -51,10 +52,20 @@ def test_the_account_month_grid_is_never_shuffled(tables):
 
 def test_usage_is_summed_before_it_is_shuffled_to_its_subscription(tables):
     plan = plan_of(marts.monthly_usage(tables.usage, tables.subscriptions))
-    assert "subscription_id, month_date, feature_name" in shuffle_keys(plan)
+    # The last of these is the subscriptions' own.
+    keys = [key.partition(",")[0] for key in shuffle_keys(plan)]
+    assert keys == ["account_id", "subscription_id", "subscription_id", "subscription_id"]
+    assert plan.rindex("partial_sum") > plan.index("SortMergeJoin")
     assert "md5" not in plan
 
 
+def test_adoption_shuffles_usage_three_times_before_it_is_small_and_multiplies_no_rows(tables):
+    plan = plan_of(feature_adoption(tables.usage, tables.subscriptions))
+    small = ["month_date", "feature_name, month_date"]
+    assert shuffle_keys(plan)[:-1] == [*small, "account_id", "account_id, feature_name, month_date", "subscription_id"]
+    assert "Expand" not in plan
+
+
 @pytest.mark.parametrize("name", ["feature_adoption_monthly", "rolling_active_accounts", "usage_before_churn"])
 def test_the_largest_table_is_scanned_once(cluster, awkward_folder, name):
     assert len(re.findall(r"FileScan parquet \[[^\]]*usage_date", plan_of(REPORTS[name](cluster, awkward_folder)))) == 1

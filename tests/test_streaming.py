@@ -7,9 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from millrace.session import SHUFFLE_PARTITIONS_SETTING, session_with
+from millrace.session import SHUFFLE_PARTITIONS_SETTING, build_session, session_with
 from millrace.sources.parquet import BATCH_BYTES_SETTING
 from millrace.sources.schemas import USAGE_EVENT_KEY
+from millrace.storage.folders import SHARED_FOLDER_SETTING, shared_folder
 from millrace.streaming import billing, support, usage
 from tests.awkward import FILES_PER_TABLE
 from tests.support import assert_matches_sql, land_file, rows_of, run_sql, sample_folder, stopping_at_publication
@@ -86,6 +87,16 @@ def test_the_alerts_keep_few_state_stores_and_the_sessions_batch_size(spark, awk
     assert len(list(checkpoint.glob("commits/[0-9]*"))) == FILES_PER_TABLE
 
 
+def test_the_alerts_run_after_a_shared_folder_was_set_on_the_live_session(spark, awkward_folder, output_dir):
+    original = shared_folder(spark)
+    live = build_session(settings={SHARED_FOLDER_SETTING: output_dir})
+    try:
+        assert_matches_sql(live, usage.stream_feature_error_alerts, awkward_folder)
+        assert Path(output_dir, "millrace").exists()
+    finally:
+        build_session(settings={SHARED_FOLDER_SETTING: original})
+
+
 def test_late_tickets_join_and_extend_bursts(spark, tmp_path, output_dir):
     def bursts_after(*moments: str) -> list[tuple]:
         tickets = [{"account_id": 1, "submitted_at": f"2024-03-{moment}:00:00"} for moment in moments]
