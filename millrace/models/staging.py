@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.operators.frames import as_session_view
 from millrace.registry import job
 from millrace.sources.parquet import read_table
-from millrace.sources.schemas import RAW_SCHEMAS, USAGE_EVENT_KEY
+from millrace.sources.schemas import RAW_SCHEMAS, USAGE_EVENT_KEY, source_typed_columns
 
 # The text that stands for a null inside usage_pk. Keys that are already stored downstream depend on it.
 NULL_IN_KEY = "_dbt_utils_surrogate_key_null_"
@@ -23,9 +23,10 @@ _SPACES = "".join(f"\\u{code:04X}" for code in range(0x3001) if unicodedata.cate
 
 
 def _typed(table: str, **renamed: str) -> dict[str, str]:
-    """The columns of a raw table, cast to their declared types."""
-    fields = RAW_SCHEMAS[table].fields
-    return {renamed.get(f.name, f.name): f"CAST({f.name} AS {f.dataType.simpleString()})" for f in fields}
+    """The columns of a raw table in their declared types, but for ids and measures, which no cast may round."""
+    columns = {f.name: f"CAST({f.name} AS {f.dataType.simpleString()})" for f in RAW_SCHEMAS[table]}
+    columns.update((name, name) for name in source_typed_columns(table))
+    return {renamed.get(name, name): expression for name, expression in columns.items()}
 
 
 def _accounts() -> dict[str, str]:

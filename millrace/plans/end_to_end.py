@@ -22,15 +22,15 @@ def extracts_to_monthly_waterfall(
     csv_dir: str,
     output_dir: str | None = None,
     window: ReportingWindow = DEFAULT_WINDOW,
-    multi_line: bool = True,
+    infer_types: bool = False,
 ) -> DataFrame:
     """Load a folder of the five CSV files, build and test the warehouse, and return the monthly waterfall.
 
     Row counts go to `reports.raw_row_counts` and test results to `reports.test_results`; no test stops the run.
-    If no field holds a line break, turn `multi_line` off so that a large file is read by many tasks.
+    With `infer_types`, ids and measures are typed by their content, so that they may be text or have fractions.
     """
     warehouse = Warehouse(spark, output_dir)
-    warehouse.replace_report("raw_row_counts", load_csv_files(warehouse, csv_dir, multi_line))
+    warehouse.replace_report("raw_row_counts", load_csv_files(warehouse, csv_dir, infer_types))
     build_models(warehouse, model_stages(window))
     results = run_suites(warehouse, list(SUITES.values()), partial(read_model, warehouse))
     warehouse.replace_table("reports", "test_results", results)

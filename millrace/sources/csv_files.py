@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.operators.frames import stack
 from millrace.session import run_concurrently
-from millrace.sources.schemas import RAW_SCHEMAS, extract_name
+from millrace.sources.inference import with_inferred_types
+from millrace.sources.schemas import RAW_SCHEMAS, extract_name, source_typed_columns
 from millrace.storage.catalog import Warehouse
 
 # RFC 4180 with free text kept as it is: quotes are doubled, backslashes and padding are ordinary characters.
@@ -20,29 +25,53 @@ CSV_DIALECT = {
 }
 
 
-def line_break_of(spark: SparkSession, path: str) -> str:
-    """How the header line ends. Left to guess, the parser would also rewrite line breaks inside quoted text."""
-    header = spark.read.text(path, lineSep="\n").first()
-    return "\r\n" if header and header.value.endswith("\r") else "\n"
+def files_by_line_break(spark: SparkSession, path: str) -> dict[str | None, list[str]]:
+    """The files at `path` in which a field spans lines, by how their records end, and all others under None.
+
+    All lines are looked at, in parallel. Only the names of the files are fetched, which Spark has listed anyway.
+    """
+    line = F.col("value")
+    ends_with_return = line.endswith("\r")
+    is_cut_in_quotes = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    spans_lines = F.bool_or(is_cut_in_quotes | (line.contains("\r") & line.rlike("(?s)\r.")))
+    # The lowest bit of the smallest such number tells how the header ends, in which no field spans lines.
+    numbered = F.monotonically_increasing_id() * 2 + ends_with_return.cast("long")
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value", "_metadata.file_path", F.when(F.col("_metadata.file_block_start") == 0, numbered).alias("numbered")
+    )
+    line_break = F.when(spans_lines, F.when(F.min("numbered") % 2 == 1, "\r\n").otherwise("\n"))
+    groups: dict[str | None, list[str]] = {}
+    for uri, ending in lines.groupBy("file_path").agg(line_break).collect():
+        groups.setdefault(ending, []).append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)))
+    return groups
 
 
-def read_csv(spark: SparkSession, csv_dir: str, table: str, multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, csv_dir: str, table: str, infer_types: bool = False) -> DataFrame:
     """A raw table from its CSV file, or from a folder of that name with several files.
 
-    A header that does not match the declared columns, or a value that does not fit its type, fails the read.
-    Spark cannot split a file whose fields may hold line breaks, so large extracts should come as many files;
-    where no field does, `multi_line=False` lets it split them.
+    A header that does not match the declared columns, or a value that does not fit its type, fails the read. With
+    `infer_types`, ids and measures other than money get the narrowest type that fits all their values instead.
+
+    Each file may have its own line endings. It is split among many tasks unless one of its fields spans lines, and
+    then the parser is told the ending, since it would otherwise rewrite the line breaks inside that field.
     """
     path = f"{csv_dir.rstrip('/')}/{extract_name(table)}"
-    reader = spark.read.schema(RAW_SCHEMAS[table]).options(**CSV_DIALECT, lineSep=line_break_of(spark, path))
-    return reader.csv(path, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
+    inferred = source_typed_columns(table) if infer_types else []
+    fields = [StructField(f.name, StringType()) if f.name in inferred else f for f in RAW_SCHEMAS[table]]
+
+    def read(line_break: str | None, files: list[str]) -> DataFrame:
+        reader = spark.read.schema(StructType(fields)).options(**CSV_DIALECT)
+        return reader.csv(files, multiLine=bool(line_break), lineSep=line_break, enforceSchema=False, mode="FAILFAST")
+
+    groups = files_by_line_break(spark, path) or {None: [path]}
+    return with_inferred_types(stack(read(*group) for group in groups.items()), inferred)
 
 
-def load_csv_files(warehouse: Warehouse, csv_dir: str, multi_line: bool = True) -> DataFrame:
+def load_csv_files(warehouse: Warehouse, csv_dir: str, infer_types: bool = False) -> DataFrame:
     """Replace the five raw tables from a folder of CSV files; returns `table_name` and stored `row_count`."""
 
     def load(table: str) -> DataFrame:
-        stored = warehouse.replace_table("raw", table, read_csv(warehouse.spark, csv_dir, table, multi_line))
+        stored = warehouse.replace_table("raw", table, read_csv(warehouse.spark, csv_dir, table, infer_types))
         return stored.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
 
     return stack(run_concurrently(warehouse.spark, load, RAW_SCHEMAS))

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from millrace.functions import csv_text
 from millrace.functions.measures import total
 from millrace.operators.frames import compute_once, stack
 from millrace.registry import job
-from millrace.session import run_concurrently
 from millrace.sources.parquet import read_table
 from millrace.sources.schemas import RAW_SCHEMAS, extract_name
 from millrace.storage.catalog import Warehouse
@@ -21,30 +22,48 @@ HEADER_LINE = 1
 QUARANTINE_COLUMNS = ("line_id", "file_id", "line_no", "reason", "line_text")
 
 
-def parse_extract(lines: DataFrame, table: str) -> DataFrame:
-    """Every record line of a raw table's extract, as the table's columns and the `QUARANTINE_COLUMNS`.
+def shape_fault(fields: Column, width: Column) -> Column:
+    """Why the result of `split_fields` is not a record of `width` fields, or null if it is one."""
+    miscount = F.format_string("%d fields instead of %d", F.size(fields), width)
+    return F.when(fields.isNull(), "invalid quoting").when(F.size(fields) != width, miscount)
+
+
+def parse_extracts(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """Every record line of some raw tables' extracts: its `table_name`, their columns and the `QUARANTINE_COLUMNS`.
 
-    Only an unreadable line has a `reason` and keeps its `line_text`; its typed columns are not to be used.
+    The columns that a line's own table lacks are null. Only an unreadable line has a `reason` and keeps its
+    `line_text`; its typed columns are not to be used.
     """
-    columns = RAW_SCHEMAS[table]
+    schemas = [RAW_SCHEMAS[table] for table in tables]
+    types = {column.name: column.dataType for schema in schemas for column in schema}
+    file_names = [extract_name(table) for table in tables]
+
+    def of_its_table(values: Sequence[int | str]) -> Column:
+        return F.expr(f"get(array({', '.join(map(repr, values))}), table_no)")
+
+    def field(name: str) -> Column:
+        return F.get("fields", of_its_table([each.names.index(name) if name in each.names else -1 for each in schemas]))
+
     line = F.col("line_text")
-    records = lines.where((F.col("file_name") == extract_name(table)) & (F.col("line_no") != HEADER_LINE))
-    records = compute_once(records, "fields", csv_text.split_fields(line))
-    fields = {name: F.get("fields", index) for index, name in enumerate(columns.names)}
-    typed = records.withColumns({name: csv_text.parse_field(fields[name], columns[name].dataType) for name in fields})
-
-    field_count = F.size("fields")
-    reason = (
-        F.when(line == "", "empty line")
-        .when(F.col("fields").isNull(), "invalid quoting")
-        .when(field_count != len(columns), F.format_string(f"%d fields instead of {len(columns)}", field_count))
-    )
-    for column in columns:
-        was_lost = F.col(column.name).isNull() & (fields[column.name] != "")
-        reason = reason.when(was_lost, f"{column.name} is not a valid {column.dataType.simpleString()}")
+    records = lines.where(F.col("file_name").isin(file_names) & (F.col("line_no") != HEADER_LINE))
+    numbered = records.withColumn("table_no", F.array_position(F.lit(file_names), F.col("file_name")).cast("int") - 1)
+    split = compute_once(numbered, "fields", csv_text.split_fields(line))
+    fields = {name: field(name) for name in types}
+    typed = split.withColumns({name: csv_text.parse_field(fields[name], types[name]) for name in types})
+
+    faults = [F.when(line == "", "empty line"), shape_fault(F.col("fields"), of_its_table([*map(len, schemas)]))]
+    for name, data_type in types.items():
+        if data_type != StringType():
+            was_lost = F.col(name).isNull() & (fields[name] != "")
+            faults.append(F.when(was_lost, f"{name} is not a valid {data_type.simpleString()}"))
     evidence = F.when(F.col("reason").isNotNull(), line)
-    checked = typed.withColumn("reason", reason).withColumn("line_text", evidence)
-    return checked.select(*fields, *QUARANTINE_COLUMNS)
+    checked = typed.withColumn("reason", F.coalesce(*faults)).withColumn("line_text", evidence)
+    return checked.select(of_its_table(tables).alias("table_name"), *types, *QUARANTINE_COLUMNS)
+
+
+def parse_extract(lines: DataFrame, table: str) -> DataFrame:
+    """`parse_extracts` for a single table."""
+    return parse_extracts(lines, [table]).drop("table_name")
 
 
 def load_extract(warehouse: Warehouse, lines: DataFrame, table: str) -> DataFrame:
@@ -60,21 +79,23 @@ def _load_with_line_ids(spark: SparkSession, data_dir: str, output_dir: str | No
 
 @job
 def load_raw_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load all five extracts into raw tables and count, per table, the rows loaded, rejected and their nulls."""
+    """Load all five extracts in one pass and count, per raw table, the rows loaded, rejected and their nulls."""
+    parsed = parse_extracts(read_table(spark, data_dir, "extract_lines"), list(RAW_SCHEMAS))
+    columns = {table: schema.names for table, schema in RAW_SCHEMAS.items()}
     warehouse = Warehouse(spark, output_dir)
-    lines = read_table(spark, data_dir, "extract_lines")
+    stored = warehouse.replace_together("raw", "extracts", parsed, F.col("table_name"), columns, QUARANTINE_COLUMNS)
 
-    def load_and_count(table: str) -> DataFrame:
+    def count(table: str) -> DataFrame:
         is_kept = F.col("is_kept")
-        nulls = reduce(add, (F.col(name).isNull().cast("int") for name in RAW_SCHEMAS[table].names))
-        return load_extract(warehouse, lines, table).agg(
+        nulls = reduce(add, (F.col(name).isNull().cast("int") for name in columns[table]))
+        return stored.where(F.col("stored_in") == table).agg(
             F.lit(table).alias("table_name"),
             F.count_if(is_kept).alias("rows_loaded"),
             F.count_if(~is_kept).alias("rows_rejected"),
             total(nulls, is_kept).alias("null_fields"),
         )
 
-    return stack(run_concurrently(spark, load_and_count, RAW_SCHEMAS))
+    return stack(map(count, RAW_SCHEMAS))
 
 
 @job

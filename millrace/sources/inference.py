@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,13 +40,32 @@ def type_of(field: Column) -> Column:
     )
 
 
+def narrowest_type(field_type: Column) -> Column:
+    """The aggregate that names the narrowest of the `COLUMN_TYPES` for these types of fields; `string` for none."""
+    fitting = [F.when(F.bool_and(field_type.isin(fields)), name) for name, fields in COLUMN_TYPES.items()]
+    return F.coalesce(*fitting, F.lit("string"))
+
+
+def stored_type(inferred_type: str) -> str:
+    """The Spark type for an inferred one. Extracts hold wall-clock times, which no time zone may shift."""
+    return "timestamp_ntz" if inferred_type == "timestamp" else inferred_type
+
+
+def with_inferred_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Cast each of these text columns to the narrowest type that fits all its values."""
+    if not columns:
+        return rows
+    typed = rows.select(*(F.when(F.col(name).isNotNull(), type_of(F.col(name))).alias(name) for name in columns))
+    types = typed.agg(*(narrowest_type(F.col(name)) for name in columns)).first()
+    return rows.withColumns({name: F.col(name).cast(stored_type(found)) for name, found in zip(columns, types)})
+
+
 def infer_types(lines: DataFrame) -> DataFrame:
     """The narrowest type that fits every filled field of each column of each extract.
 
     Fields are summarised by the field count of their line first, so the lines themselves are joined to nothing.
     """
     records = lines.where(F.col("line_no") != HEADER_LINE)
-    all_fit = [F.bool_and(F.col("field_type").isin(fitting)).alias(name) for name, fitting in COLUMN_TYPES.items()]
     summaries = (
         compute_once(records, "fields", csv_text.split_fields(F.col("line_text")))
         .select("file_name", F.size("fields").alias("width"), "fields")
@@ -52,7 +73,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
         .where(F.col("field") != "")
         .withColumn("field_type", type_of(F.col("field")))
         .groupBy("file_name", "width", "position")
-        .agg(F.count("*").alias("filled_count"), *all_fit)
+        .agg(F.count("*").alias("filled_count"), narrowest_type(F.col("field_type")).alias("inferred_type"))
     )
 
     headers = lines.where(F.col("line_no") == HEADER_LINE)
@@ -64,7 +85,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
         "file_name",
         (F.col("position") + 1).alias("column_no"),
         "column_name",
-        F.coalesce(*(F.when(F.col(name), name) for name in COLUMN_TYPES), F.lit("string")).alias("inferred_type"),
+        F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
         or_zero("filled_count").alias("filled_count"),
     )
 

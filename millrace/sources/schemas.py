@@ -106,3 +106,8 @@ CHURN_REASONS = ("pricing", "support", "budget", "features", "competitor")
 def extract_name(table: str) -> str:
     """The CSV file that feeds a raw table: `accounts.csv` for `raw_accounts`."""
     return f"{table.removeprefix('raw_')}.csv"
+
+
+def source_typed_columns(table: str) -> list[str]:
+    """The ids and the measures other than money. The models take these in any type that the source has."""
+    return [column.name for column in RAW_SCHEMAS[table] if column.dataType in (_ID, _INT)]

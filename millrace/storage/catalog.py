@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,6 +41,10 @@ class Warehouse:
         """The folder with all versions of a table."""
         return f"{self.root}/{layer}/{name}"
 
+    def has(self, layer: str, name: str) -> bool:
+        """Whether the catalog knows a table or view."""
+        return self.spark.catalog.tableExists(self.name(layer, name))
+
     def read(self, layer: str, name: str) -> DataFrame:
         """A table or view by its catalog name."""
         return self.spark.table(self.name(layer, name))
@@ -48,11 +53,14 @@ class Warehouse:
         """The current version of a table from its folder, for a later session that shares no metastore."""
         return Table(self.spark, self.path(layer, name)).read()
 
-    def replace_table(self, layer: str, name: str, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
-        """Write a new version of a table, point its catalog name at it and return the stored rows."""
+    def replace_table(
+        self, layer: str, name: str, rows: DataFrame, audit: Audit | None = None, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Write a new version of a table, whatever its columns were, point its name at it and return its rows."""
+        self._require_replaceable(layer, name)
         table = Table(self.spark, self.path(layer, name))
-        stored = table.replace(rows, audit=audit)
-        self.attach_table(layer, name, table.location(), stored.schema)
+        stored = table.replace(rows, partition_by, audit)
+        self.attach_table(layer, name, table.location(), stored.schema, partition_by)
         return stored
 
     def replace_with_quarantine(
@@ -62,13 +70,30 @@ class Warehouse:
 
         One pass writes both, and both are published together. Returns all the stored rows.
         """
-        table = Table(self.spark, self.path(layer, name))
-        stored = table.replace(rows.withColumn("is_kept", F.col("reason").isNull()), partition_by=["is_kept"])
-        outputs = ((layer, "true", kept_columns), (f"{layer}_quarantine", "false", quarantine_columns))
-        for output_layer, is_kept, columns in outputs:
-            location = f"{table.location()}/is_kept={is_kept}"
-            create_folder(self.spark, location)
-            self.attach_table(output_layer, name, location, stored.select(*columns).schema)
+        return self.replace_together(layer, name, rows, F.lit(name), {name: kept_columns}, quarantine_columns)
+
+    def replace_together(
+        self,
+        layer: str,
+        folder: str,
+        rows: DataFrame,
+        table_of_row: Column,
+        kept_columns: Mapping[str, Sequence[str]],
+        quarantine_columns: Sequence[str],
+    ) -> DataFrame:
+        """`replace_with_quarantine` for several tables in one pass. `rows` has the columns of them all."""
+        quarantine = f"{layer}_quarantine"
+        for output_layer, name in product((layer, quarantine), kept_columns):
+            self._require_replaceable(output_layer, name)
+        shared = Table(self.spark, self.path(layer, folder))
+        places = {"stored_in": table_of_row, "is_kept": F.col("reason").isNull()}
+        stored = shared.replace(rows.withColumns(places), partition_by=list(places))
+        version = shared.location()
+        for name, own in kept_columns.items():
+            for output_layer, is_kept, columns in (layer, "true", own), (quarantine, "false", quarantine_columns):
+                location = f"{version}/stored_in={name}/is_kept={is_kept}"
+                create_folder(self.spark, location)
+                self.attach_table(output_layer, name, location, stored.select(*columns).schema)
         return stored
 
     def replace_report(self, name: str, figures: DataFrame) -> DataFrame:
@@ -79,17 +104,41 @@ class Warehouse:
                 _log.info("%s: %s", name, row.asDict())
         return stored
 
-    def attach_table(self, layer: str, name: str, location: str, schema: StructType) -> None:
-        """Give existing Parquet files a catalog name without copying them."""
+    def attach_table(
+        self, layer: str, name: str, location: str, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Give existing Parquet files a catalog name without copying them. Partition columns come last under it."""
         self._create_layer(layer)
+        self._require_replaceable(layer, name)
         table = self.name(layer, name)
         at = sql_literal(qualify(self.spark, location))
-        if not self.spark.catalog.tableExists(table):
-            self.spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION {at}")
-        elif self.spark.table(table).schema.simpleString() == schema.simpleString():
+
+        def create(entry: str) -> None:
+            partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+            self.spark.sql(f"CREATE TABLE {entry} ({schema.toDDL()}) USING parquet {partitioning} LOCATION {at}")
+            if partition_by:
+                self.spark.sql(f"ALTER TABLE {entry} RECOVER PARTITIONS")
+
+        if not self.has(layer, name):
+            create(table)
+        elif not partition_by and self._is_plain_table_of(table, schema):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {at}")
         else:
-            raise ValueError(f"{table} exists with other columns; drop it or set {NAMESPACE_PREFIX_SETTING}")
+            # The catalog can neither retype a table nor move its partitions at once, so a finished entry is swapped in.
+            successor = f"{table}_{uuid.uuid4().hex}"
+            create(successor)
+            self.spark.sql(f"DROP TABLE {table}")
+            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {table}")
+
+    def _is_plain_table_of(self, table: str, schema: StructType) -> bool:
+        listed = [(each.name, each.dataType, each.isPartition) for each in self.spark.catalog.listColumns(table)]
+        return listed == [(column.name, column.dataType.simpleString(), False) for column in schema]
+
+    def _require_replaceable(self, layer: str, name: str) -> None:
+        """Dropping a managed table would delete its files, so only the entries of external tables are replaced."""
+        table = self.name(layer, name)
+        if self.has(layer, name) and self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is a view or a managed table; drop it or set {NAMESPACE_PREFIX_SETTING}")
 
     def replace_view(self, layer: str, name: str, query: str) -> None:
         """Store a SQL statement under a catalog name."""

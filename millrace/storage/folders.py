@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,11 +28,11 @@ def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     return str(output_dir).rstrip("/") if output_dir else f"{shared_folder(spark)}/millrace/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into the shared folder. Unlike a cache, the copy outlives the executors that made it."""
     spark = rows.sparkSession
     path = output_folder(spark)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

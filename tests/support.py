@@ -42,6 +42,11 @@ def arrow_table(table: str, records: Iterable[Record]) -> pa.Table:
     return pa.table([text.cast(field.type) for text, field in zip(texts, schema)], schema=schema)
 
 
+def records(columns: str, *rows: tuple) -> list[Record]:
+    """Records from tuples, for the columns named with spaces between them."""
+    return [dict(zip(columns.split(), row)) for row in rows]
+
+
 def subscription(number: int, start: str | None, end: str | None = None, price: Any = 100, **other: Any) -> Record:
     """A record of `raw_subscriptions`, by default of account 1."""
     terms = {"start_date": start, "end_date": end, "mrr_amount": price}

@@ -30,10 +30,10 @@ def test_a_warning_exits_with_0_and_a_failed_test_with_1(data_dir, capsys):
     assert cli.main(["test_sources", data_dir]) == 1
 
 
-def test_a_switch_can_be_turned_off():
+def test_a_switch_can_be_turned_on_and_off():
     parse = cli.build_parser().parse_args
-    assert parse(["extracts_to_monthly_waterfall", "csv"]).multi_line is True
-    assert parse(["extracts_to_monthly_waterfall", "csv", "--no-multi-line"]).multi_line is False
+    assert parse(["extracts_to_monthly_waterfall", "csv", "--infer-types"]).infer_types is True
+    assert parse(["extracts_to_monthly_waterfall", "csv", "--no-infer-types"]).infer_types is False
 
 
 def test_the_help_and_the_readme_list_every_job():

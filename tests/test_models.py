@@ -31,10 +31,12 @@ def test_a_trial_earns_nothing_whatever_its_price(staged):
     assert revenue == [(0, 0), (1, 0), (2, 50), (3, -5), (4, None)]
 
 
-def test_staging_types_a_table_that_was_loaded_as_text(raw):
+def test_staging_types_all_but_the_ids_and_measures_of_a_table_that_was_loaded_as_text(raw):
     typed = raw("raw_subscriptions", [subscription(1, "2023-01-31", price="19.99", is_trial=False, seats=3)])
     as_text = typed.select(*(typed[name].cast("string") for name in typed.columns))
-    assert_same_result(stage("stg_subscriptions", as_text), stage("stg_subscriptions", typed))
+    uncast = {name: typed[name].cast("string") for name in ("subscription_id", "account_id", "seats")}
+    assert_same_result(stage("stg_subscriptions", as_text), stage("stg_subscriptions", typed.withColumns(uncast)))
+    assert rows_of(stage("stg_subscriptions", as_text), "seats", "mrr_amount") == [("3", Decimal("19.99"))]
 
 
 def test_the_usage_key_tells_apart_events_that_share_an_id(staged):
@@ -139,6 +141,13 @@ def test_a_lost_account_month_breaks_the_reconciliation(billing):
     assert values_of(SUITES["fct_mrr_waterfall_monthly"].offences(months), "test_name") == ["reconciles"]
 
 
+def test_a_lost_churn_step_changes_no_ending_and_breaks_the_reconciliation(billing):
+    steps = intermediate.mrr_steps(*billing(subscription(1, "2023-01-01", "2023-02-28")), HALF_YEAR)
+    months = marts.monthly_waterfall(steps.where("movement_type <> 'churn'"), HALF_YEAR)
+    assert [ending for _, ending in rows_of(months, "month_date", "ending_mrr")] == [100, 100, 0, 0, 0, 0]
+    assert values_of(SUITES["fct_mrr_waterfall_monthly"].offences(months), "test_name") == ["reconciles"]
+
+
 def test_the_largest_prices_add_up_to_the_cent(billing):
     price = Decimal("9999999999999999.99")
     inputs = billing(*(subscription(number, "2023-06-01", price=price) for number in range(30)))

@@ -13,11 +13,16 @@ from pyspark.sql import types as T
 
 from millrace.functions.csv_text import parse_field, split_fields
 from millrace.operators.frames import literal_table
+from millrace.session import session_with
 from millrace.sources.csv_files import read_csv
-from millrace.sources.extracts import load_churn_extract, load_raw_extracts
+from millrace.sources.extracts import load_churn_extract, load_raw_extracts, parse_extracts
+from millrace.sources.inference import infer_extract_types
+from millrace.sources.inferred_load import load_inferred_extracts
 from millrace.sources.parquet import read_table
 from millrace.sources.schemas import RAW_SCHEMAS
-from tests.support import assert_same_result, rows_of, values_of, write_csv_files, write_folder
+from tests.support import assert_same_result, plan_of, records, rows_of, values_of, write_csv_files, write_folder
+
+CHURN_HEADER = ",".join(RAW_SCHEMAS["raw_churn_events"].names)
 
 
 def applied(spark, expression, texts) -> dict:
@@ -97,14 +102,76 @@ def test_a_csv_file_gives_back_every_value_but_empty_text(spark, awkward_folder,
     assert_same_result(read_csv(spark, write_csv_files(awkward_folder, tmp_path), table), original.replace("", None))
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-@pytest.mark.parametrize("line_break", ["\n", "\r\n"])
-def test_both_kinds_of_line_break_are_recognized(spark, tmp_path, line_break, multi_line):
-    header = ",".join(RAW_SCHEMAS["raw_churn_events"].names)
-    lines = [header, "1,2,2023-01-31,,0,True,,,bye", '2,2,,,,,,,"so, long"', ""]
-    (tmp_path / "churn_events.csv").write_bytes(line_break.join(lines).encode())
-    events = read_csv(spark, str(tmp_path), "raw_churn_events", multi_line)
-    assert values_of(events, "feedback_text") == ["bye", "so, long"]
+def test_each_file_of_a_folder_may_have_its_own_line_breaks(spark, tmp_path):
+    folder = tmp_path / "churn_events.csv"
+    folder.mkdir()
+    cases = list(product(["\n", "\r\n"], ["so, long", "two\nlines", "two\r\nlines", "lone\rreturn"]))
+    for number, (line_break, text) in enumerate(cases):
+        lines = [CHURN_HEADER, "1,2,2023-01-31,,0,True,,,bye", f'2,2,,,,,,,"{text}"', ""]
+        (folder / f"part [{number}] 100%.csv").write_bytes(line_break.join(lines).encode())
+    events = read_csv(spark, str(tmp_path), "raw_churn_events")
+    assert values_of(events, "feedback_text") == sorted([text for _, text in cases] + ["bye"] * len(cases))
+
+
+@pytest.mark.parametrize(("last_text", "is_split"), [("one line", True), ("two\r\nlines", False)])
+def test_a_large_file_is_split_unless_any_field_spans_lines(spark, tmp_path, last_text, is_split):
+    lines = [CHURN_HEADER, *(f'{number},2,,,,,,,"a ""b"""' for number in range(2000)), f'0,2,,,,,,,"{last_text}"']
+    (tmp_path / "churn_events.csv").write_bytes("\r\n".join(lines).encode())
+    small_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": 8192})
+    events = read_csv(small_splits, str(tmp_path), "raw_churn_events")
+    assert values_of(events, "feedback_text") == ['a "b"'] * 2000 + [last_text]
+    assert (events.select(F.spark_partition_id()).distinct().count() > 4) == is_split
+
+
+def test_the_five_extracts_are_loaded_in_one_scan(spark, awkward_folder):
+    parsed = parse_extracts(read_table(spark, awkward_folder, "extract_lines"), list(RAW_SCHEMAS))
+    assert plan_of(parsed).count("FileScan") == 1
+
+
+@pytest.fixture
+def undeclared(tmp_path) -> str:
+    """Extracts with awkward names: one with every type, one with only a header, and one without a header."""
+    files = {
+        "Price List.csv": [
+            "id,ID,is it,,reason,note",
+            "007,120,TRUE,2024-02-29,2023-01-01,1",
+            '7,120.00,true,"",2023-01-01 10:00:00, 2',
+            "too,short",
+            '1,2,true,,,say "hi"',
+        ],
+        "price_list.csv": ["lonely"],
+        "headless.csv": [None, "1"],
+    }
+    lines = [(name, *line) for name, texts in files.items() for line in enumerate(texts, 1) if line[1]]
+    numbered = records("line_id file_name line_no line_text", *((n, *line) for n, line in enumerate(lines)))
+    return write_folder(tmp_path / "landed", extract_lines=numbered)
+
+
+def test_one_value_widens_a_column_and_a_broken_line_does_not(spark, undeclared):
+    assert [row[2:] for row in rows_of(infer_extract_types(spark, undeclared))] == [
+        ("id", "bigint", 2),
+        ("ID", "double", 2),
+        ("is it", "boolean", 2),
+        ("", "date", 1),
+        ("reason", "timestamp", 2),
+        ("note", "string", 2),
+        ("lonely", "string", 0),
+    ]
+
+
+def test_undeclared_extracts_are_stored_in_their_own_types(spark, undeclared, output_dir):
+    assert [row[2:] for row in rows_of(load_inferred_extracts(spark, undeclared, output_dir))] == [
+        ("id", "bigint", 2, 2, 0, 1, 7, None),
+        ("ID", "double", 2, 2, 0, 1, 120, None),
+        ("is it", "boolean", 2, 2, 0, 1, None, None),
+        ("", "date", 2, 2, 1, 1, None, datetime(2024, 2, 29)),
+        ("reason", "timestamp_ntz", 2, 2, 0, 2, None, datetime(2023, 1, 1, 10)),
+        ("note", "string", 2, 2, 0, 2, None, None),
+        ("lonely", "string", 0, 0, 0, 0, None, None),
+    ]
+    assert spark.table("raw.raw_price_list").columns == ["id", "ID_", "is_it", "_", "reason_", "note"]
+    rejected = rows_of(spark.table("raw_quarantine.raw_price_list"), "line_no", "reason")
+    assert rejected == [(4, "2 fields instead of 6"), (5, "invalid quoting")]
 
 
 @pytest.mark.parametrize(

@@ -15,7 +15,7 @@ from millrace.storage.batches import AppendTable, UpsertTable
 from millrace.storage.catalog import NAMESPACE_PREFIX_SETTING, Warehouse
 from millrace.storage.folders import SHARED_FOLDER_SETTING, materialize, shared_folder
 from millrace.storage.tables import PartedTable, Table
-from tests.support import Stop, rows_of, stopping_at_publication, values_of
+from tests.support import Stop, assert_same_result, files_under, rows_of, stopping_at_publication, values_of
 
 
 def test_a_failed_task_leaves_the_old_version_current(spark, output_dir):
@@ -88,11 +88,31 @@ def test_a_catalog_name_follows_the_newest_version(spark, tmp_path):
     assert Warehouse(spark, output_dir).read_stored("marts", "numbers").count() == 2
 
 
-def test_a_catalog_name_is_not_pointed_at_other_columns(spark, output_dir):
+def test_name_and_folder_agree_after_every_change_of_columns_or_layout(spark, output_dir):
     warehouse = Warehouse(spark, output_dir)
-    warehouse.replace_table("marts", "renamed", spark.range(1))
-    with pytest.raises(ValueError, match="other columns"):
-        warehouse.replace_table("marts", "renamed", spark.range(1).toDF("number"))
+    retyped = ["string(id) AS id", "1 AS added"]
+    for columns, partition_by in (["id"], []), (retyped, []), (retyped, ["added"]), (retyped, []), (["id"], []):
+        rows = spark.range(2).selectExpr(*columns)
+        warehouse.replace_table("marts", "changing", rows, partition_by=partition_by)
+        assert_same_result(spark.table("marts.changing"), rows)
+        assert_same_result(warehouse.read_stored("marts", "changing"), rows)
+    assert len(files_under(output_dir, "_PUBLISHED")) == 5
+
+
+def test_a_stopped_change_of_columns_leaves_the_old_version(spark, output_dir):
+    warehouse = Warehouse(spark, output_dir)
+    warehouse.replace_table("marts", "stopped", spark.range(1))
+    with stopping_at_publication(output_dir):
+        warehouse.replace_table("marts", "stopped", spark.range(5).toDF("number"))
+    assert values_of(spark.table("marts.stopped"), "id") == [0]
+    assert values_of(warehouse.read_stored("marts", "stopped"), "id") == [0]
+
+
+def test_a_managed_table_is_refused_before_anything_is_published(spark, output_dir):
+    spark.range(3).write.saveAsTable("default.managed")
+    with pytest.raises(ValueError, match="managed table"):
+        Warehouse(spark, output_dir).replace_table("default", "managed", spark.range(1).toDF("number"))
+    assert spark.table("default.managed").count() == 3 and not files_under(output_dir)
 
 
 def test_a_trial_run_leaves_the_published_names_alone(spark, output_dir):
