@@ -5,6 +5,11 @@ CASE sign(prior_mrr)
         WHEN 1 THEN if(had_mrr_in_earlier_month, 'reactivation', 'new')
         ELSE 'retained'
     END
-    WHEN 1 THEN if(current_mrr = 0, 'churn', ['contraction', 'retained', 'expansion'][sign(mrr_delta) + 2])
+    WHEN 1 THEN CASE
+        WHEN current_mrr = 0 THEN 'churn'
+        WHEN mrr_delta < 0 THEN 'contraction'
+        WHEN mrr_delta > 0 THEN 'expansion'
+        ELSE 'retained'
+    END
     ELSE 'retained'
 END

@@ -7,8 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.models import marts
+from millrace.models.billed import billed_mrr, has_known_account, tie_to_billing
 from millrace.models.intermediate import mrr_changes, read_mrr_steps
 from millrace.models.staging import Staged
+from millrace.plans.warehouse import replace_mart
 from millrace.quality.results import require_no_errors, store_offences
 from millrace.quality.suites import SUITES
 from millrace.registry import job
@@ -24,7 +26,7 @@ def replace_tested_mart(warehouse: Warehouse, name: str, rows: DataFrame, **pare
     def audit(stored: DataFrame) -> None:
         require_no_errors(name, SUITES[name].offences(stored, parents.get))
 
-    return warehouse.replace_table("marts", name, rows, audit)
+    return replace_mart(warehouse, name, rows, audit)
 
 
 @job
@@ -52,25 +54,32 @@ def fct_mrr_waterfall_monthly(
 ) -> DataFrame:
     """Refresh the finance report: each month's MRR bridged from beginning to end by the five movements.
 
-    Months that do not reconcile or chain are logged and kept in `test_failures`; they do not stop the refresh.
+    The movements come from the accounts' steps and the endings from the billing rows. Months that do not reconcile or
+    chain are logged and kept in `test_failures`; they do not stop the refresh.
     """
     name = "fct_mrr_waterfall_monthly"
-    warehouse = Warehouse(spark, output_dir)
-    months = marts.monthly_waterfall(read_mrr_steps(spark, data_dir, window), window)
-    stored = warehouse.replace_table("marts", name, months)
+    warehouse, staged = Warehouse(spark, output_dir), Staged(spark, data_dir)
+    accounts = staged.accounts.select("account_id")
+    billed = billed_mrr(accounts, staged.subscriptions, window, {"ending_mrr": has_known_account()})
+    months = tie_to_billing(marts.monthly_waterfall(read_mrr_steps(spark, data_dir, window), window), billed)
+    stored = replace_mart(warehouse, name, months.select(*marts.WATERFALL_COLUMNS))
     # At most one offence per month and test.
     for offence in store_offences(warehouse, SUITES[name], stored).collect():
         _log.warning("%s fails %s on %s at %s", name, offence.test_name, offence.column_name, offence.record_key)
     return stored.orderBy("month_date")
 
 
+def staged_ticket_facts(staged: Staged) -> DataFrame:
+    """The rows of the ticket fact, without building the account dimension."""
+    accounts = staged.accounts.join(marts.current_plans(staged.subscriptions, ["plan_tier"]), "account_id", "left")
+    return marts.ticket_facts(staged.tickets, accounts)
+
+
 @job
 def fct_support_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the ticket fact: every support ticket with its account's industry and current plan."""
-    staged = Staged(spark, data_dir)
-    accounts = staged.accounts.join(marts.current_plans(staged.subscriptions, ["plan_tier"]), "account_id", "left")
-    rows = marts.ticket_facts(staged.tickets, accounts)
-    return Warehouse(spark, output_dir).replace_table("marts", "fct_support_tickets", rows)
+    rows = staged_ticket_facts(Staged(spark, data_dir))
+    return replace_mart(Warehouse(spark, output_dir), "fct_support_tickets", rows)
 
 
 @job
@@ -78,4 +87,4 @@ def fct_feature_usage_monthly(spark: SparkSession, data_dir: str, output_dir: st
     """Refresh the usage fact: features, uses, time and errors per account and month."""
     staged = Staged(spark, data_dir)
     rows = marts.monthly_usage(staged.usage, staged.subscriptions)
-    return Warehouse(spark, output_dir).replace_table("marts", "fct_feature_usage_monthly", rows)
+    return replace_mart(Warehouse(spark, output_dir), "fct_feature_usage_monthly", rows)

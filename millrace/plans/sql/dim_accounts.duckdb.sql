@@ -11,7 +11,11 @@ SELECT
     (SELECT avg(satisfaction_score) FROM raw_support_tickets WHERE account_id = a.account_id) AS avg_satisfaction_score
 FROM $stg_accounts AS a
 LEFT JOIN (
-    SELECT account_id, COLUMNS('^(plan_tier|seats|billing_frequency)') AS 'current_\1'
+    SELECT
+        account_id,
+        plan_tier AS current_plan_tier,
+        seats AS current_seats,
+        billing_frequency AS current_billing_frequency
     FROM raw_subscriptions
     QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY start_date DESC NULLS LAST, subscription_id DESC) = 1
 ) AS latest USING (account_id)

@@ -22,6 +22,9 @@ from millrace.window import DEFAULT_WINDOW, ReportingWindow
 
 _LAYERS = {"raw": "raw", "stg": "staging", "int": "intermediate", "dim": "marts", "fct": "marts"}
 
+# The marts that have a row per account and month, and are mostly read for a few months, have a folder for each.
+_PARTITIONED_BY = {"fct_mrr_waterfall": ["month_date"], "fct_feature_usage_monthly": ["month_date"]}
+
 
 def layer_of(name: str) -> str:
     """The layer of a raw table or model, which the prefix of its name tells."""
@@ -33,6 +36,11 @@ def read_model(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.read(layer_of(name), name)
 
 
+def replace_mart(warehouse: Warehouse, name: str, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
+    """Store a new version of a mart in its layout, and return the stored rows."""
+    return warehouse.replace_table(layer_of(name), name, rows, audit, _PARTITIONED_BY.get(name, ()))
+
+
 @dataclass(frozen=True)
 class View:
     """A model that is stored as its SQL `statement`, in which the names it `needs` stand in braces."""
@@ -60,7 +68,7 @@ class Mart:
 
     def build(self, warehouse: Warehouse, audit: Audit | None = None) -> None:
         rows = self.compute(*(read_model(warehouse, name) for name in self.needs))
-        warehouse.replace_table(layer_of(self.name), self.name, rows, audit)
+        replace_mart(warehouse, self.name, rows, audit)
 
 
 Model = View | Mart

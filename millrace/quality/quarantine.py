@@ -47,11 +47,10 @@ def with_reasons(table: str, rows: DataFrame, kept: Mapping[str, DataFrame]) ->
     return checked.select(*rows.columns, F.nullif(reasons, F.lit("")).alias("reason"))
 
 
-def screen_tables(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Replace `screened.<table>` and `screened_quarantine.<table>` for each raw table, and count their rows.
+def split_tables(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace `screened.<table>` and `screened_quarantine.<table>` for each raw table, and return all stored rows.
 
-    Parents are screened first, so the children of a quarantined row follow it. At the end the staging tests run on
-    the kept rows as stored, and raise `DataTestError` if anything slipped through.
+    Parents are screened first, so the children of a quarantined row follow it.
     """
     stored: dict[str, DataFrame] = {}
     kept: dict[str, DataFrame] = {}
@@ -63,6 +62,13 @@ def screen_tables(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> DataFra
     for tables in _PARENTS_FIRST:
         stored.update(zip(tables, run_concurrently(warehouse.spark, screen, tables)))
         kept.update((table, warehouse.read(LAYER, table)) for table in tables)
+    return stored
+
+
+def screen_tables(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Count the rows of `split_tables`. If the staging tests find fault with a kept one, raise `DataTestError`."""
+    stored = split_tables(warehouse, raw)
+    kept = {table: warehouse.read(LAYER, table) for table in stored}
 
     def confirm(suite: Suite) -> None:
         require_no_errors(suite.model, suite.offences(stage(suite.model, kept[source_of(suite.model)]), kept.get))

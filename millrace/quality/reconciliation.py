@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.measures import money, money_total
-from millrace.models.intermediate import active_months, month_spine, mrr_steps
+from millrace.functions.measures import money
+from millrace.models.billed import billed_mrr, has_known_account, tie_to_billing
+from millrace.models.intermediate import month_spine, mrr_steps
 from millrace.models.marts import monthly_waterfall
 from millrace.models.staging import Staged
 from millrace.operators.calendar import running_total, zero_filled
-from millrace.operators.skew import lookup
 from millrace.quality.rules import TOLERANCE
 from millrace.registry import job
 from millrace.window import DEFAULT_WINDOW, ReportingWindow
@@ -19,18 +19,17 @@ from millrace.window import DEFAULT_WINDOW, ReportingWindow
 def reconcile(accounts: DataFrame, subscriptions: DataFrame, window: ReportingWindow) -> DataFrame:
     """Per month, the `gap` that the five buckets leave unexplained, and the two known sources of differences.
 
-    Accounts with negative MRR move outside the buckets and cause the gap. `unassigned_mrr` is billed to accounts
+    The buckets come from the waterfall and the endings from the active subscriptions, so a lost or doubled step shows.
+    Accounts with negative MRR move outside the buckets and cause a gap too. `unassigned_mrr` is billed to accounts
     that do not exist, and is missing from the waterfall altogether.
     """
     is_negative = {"is_negative": F.col("current_mrr") < 0, "was_negative": F.col("prior_mrr") < 0}
     steps = mrr_steps(accounts, subscriptions, window).withColumns(is_negative)
     waterfall = monthly_waterfall(steps, window, flags=list(is_negative))
 
-    billed = subscriptions.select("account_id", "start_date", "end_date", "revenue_mrr_amount")
-    orphans = active_months(lookup(billed, accounts.select("account_id"), ["account_id"], "left_anti"), window)
-    unassigned = orphans.groupBy("month_date").agg(money_total("revenue_mrr_amount").alias("unassigned_mrr"))
-
-    months = zero_filled(month_spine(accounts.sparkSession, window), waterfall.join(unassigned, "month_date", "full"))
+    conditions = {"ending_mrr": has_known_account(), "unassigned_mrr": ~has_known_account()}
+    billed = billed_mrr(accounts.select("account_id"), subscriptions, window, conditions)
+    months = tie_to_billing(zero_filled(month_spine(accounts.sparkSession, window), waterfall), billed)
     gap = F.col("ending_mrr") - F.col("beginning_mrr") - F.col("net_new_mrr")
     return months.select(
         "month_date",

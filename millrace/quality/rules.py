@@ -78,13 +78,16 @@ class MonthlyKeyRule(KeyRule):
     bits as rows it cannot have a month twice. Only if some owner has fewer are the keys themselves compared.
     """
 
-    def violations(self, rows: DataFrame, read_parent: ReadTable | None = None) -> DataFrame:
+    def fold_months(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """A row per owner and run of 64 months, with whether it `is_proved` unique, and any further aggregates."""
         owner, month = self.key
-        months = rows.selectExpr(owner, f"year({month}) * 12 + month({month}) AS month_no")
-        owners = months.groupBy(owner, F.expr("month_no DIV 64")).agg(
-            F.expr("count(*) = bit_count(bit_or(shiftleft(1L, month_no % 64))) AS is_proved")
-        )
-        return super().violations(without_rows(rows) if owners.where("is_proved IS NOT TRUE").isEmpty() else rows)
+        month_no = f"(year({month}) * 12 + month({month}))"
+        is_proved = F.expr(f"count(*) <=> bit_count(bit_or(shiftleft(1L, {month_no} % 64))) AS is_proved")
+        return rows.groupBy(owner, F.expr(f"{month_no} DIV 64")).agg(is_proved, *aggregates)
+
+    def violations(self, rows: DataFrame, read_parent: ReadTable | None = None) -> DataFrame:
+        is_unique = self.fold_months(rows).where("NOT is_proved").isEmpty()
+        return super().violations(without_rows(rows) if is_unique else rows)
 
 
 def not_null(column: str) -> Rule:
@@ -170,6 +173,28 @@ class Suite:
         return [*names, F.expr(f"string({rule.column_name if rule.counts_distinct_values else 'NULL'}) AS value")]
 
 
+class MonthlySuite(Suite):
+    """The rules of a table with a row per owner and month, of which the first must be `one_row_per_month`.
+
+    One scan into one aggregate per owner shows which rules may be broken, and only for those is the table read again.
+    Relationships must be on the owner, and row rules may not use window functions.
+    """
+
+    def offences(self, rows: DataFrame, read_parent: ReadTable | None = None) -> DataFrame:
+        key_rule, *others = self.rules
+        flags = {rule: f"_doubts_{number}" for number, rule in enumerate(self.rules)}
+        broken = [F.expr(f"bool_or({rule.is_broken}) AS {flags[rule]}") for rule in others if isinstance(rule, RowRule)]
+        owners = key_rule.fold_months(rows, *broken).withColumn(flags[key_rule], ~F.col("is_proved"))
+        for rule in others:
+            if isinstance(rule, ParentRule):
+                known = read_parent(rule.parent).select(rule.column_name, F.lit(False).alias(flags[rule]))
+                owners = owners.join(known, rule.column_name, "left").fillna(True, flags[rule])
+        verdicts = owners.agg(*map(F.bool_or, flags.values())).first()
+        if doubted := [rule for rule, is_doubted in zip(flags, verdicts) if is_doubted]:
+            return Suite(self.model, self.key, doubted).offences(rows, read_parent)
+        return without_rows(rows).select(*self._label(key_rule), *_evidence(self.key, rows.columns))
+
+
 def _evidence(key: Sequence[str], columns: Sequence[str], row_count: str = "1L") -> list[Column]:
     return [
         F.expr(f"to_json(struct({', '.join(key)})) AS record_key"),

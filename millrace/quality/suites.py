@@ -5,6 +5,7 @@ from __future__ import annotations
 from millrace.models.intermediate import ACCOUNT_MONTH, MOVEMENTS
 from millrace.quality.rules import (
     WARN,
+    MonthlySuite,
     Rule,
     Suite,
     accepted_range,
@@ -62,7 +63,7 @@ STAGING_SUITES = [
 
 INTERMEDIATE_SUITES = [
     _keyed("int_month_spine", "month_date"),
-    Suite(
+    MonthlySuite(
         "int_account_monthly_mrr",
         ACCOUNT_MONTH,
         [one_row_per_month(*ACCOUNT_MONTH), *map(not_null, ACCOUNT_MONTH), accepted_range("mrr", minimum=0)],
@@ -74,7 +75,7 @@ INTERMEDIATE_SUITES = [
 
 MART_SUITES = [
     _keyed("dim_accounts", "account_id"),
-    Suite(
+    MonthlySuite(
         "fct_mrr_waterfall",
         ACCOUNT_MONTH,
         [

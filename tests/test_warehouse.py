@@ -3,26 +3,34 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
 import pytest
 
 from millrace.checking import checking_sql
+from millrace.models import intermediate
 from millrace.models.marts import BRIDGE_AMOUNTS
 from millrace.plans import layer_tests, single_marts
+from millrace.plans.certified import publish_certified_revenue
+from millrace.plans.column_changes import replace_and_compare
 from millrace.plans.end_to_end import extracts_to_monthly_waterfall
 from millrace.plans.gates import build_with_test_gates
+from millrace.plans.source_types import build_marts_with_source_types
 from millrace.plans.warehouse import build_warehouse, layer_of, model_stages
+from millrace.quality import reconciliation
 from millrace.quality.quarantine import quarantine_invalid_rows, screen_tables
 from millrace.quality.results import DataTestError
 from millrace.registry import all_jobs
 from millrace.sources.parquet import read_raw_tables
-from millrace.sources.schemas import RAW_SCHEMAS
+from millrace.sources.schemas import RAW_SCHEMAS, extract_name
 from millrace.storage.catalog import Warehouse
 from millrace.window import DEFAULT_WINDOW, ReportingWindow
 from tests.support import (
     assert_same_result,
     files_under,
     land_file,
+    plan_of,
+    records,
     rows_of,
     run_sql,
     stopping_at_publication,
@@ -66,7 +74,10 @@ def test_a_rerun_after_a_stop_stores_every_model_as_its_sql_states(spark, awkwar
         name = f"{layer_of(model.name)}.{model.name}"
         assert (spark.catalog.getTable(name).tableType == "VIEW") == (model.stored_as == "view")
         if model.name in jobs:
-            assert_same_result(spark.table(name), run_sql(checking_sql(jobs[model.name]), awkward_folder))
+            stored, expected = spark.table(name), run_sql(checking_sql(jobs[model.name]), awkward_folder)
+            # The catalog lists partition columns last.
+            partitions = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
+            assert_same_result(stored, expected.select(sorted(expected.column_names, key=partitions.count)))
     assert values_of(spark.table("intermediate.int_month_spine"), "month_date") == DEFAULT_WINDOW.months
 
 
@@ -143,3 +154,82 @@ def test_the_run_from_csv_files_ends_with_the_waterfall_and_all_test_results(spa
     assert_same_result(spark.table("reports.test_results"), expected(layer_tests.test_all_layers))
     sizes = {name: rows.num_rows for name, rows in loaded.items()}
     assert dict(rows_of(spark.table("reports.raw_row_counts"))) == sizes
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_lost_or_doubled_step_is_reported_in_its_month(spark, clean_folder, output_dir, monkeypatch, copies):
+    steps = intermediate.read_mrr_steps(spark, clean_folder, DEFAULT_WINDOW)
+    repeats = f"explode(array_repeat(0, IF(movement_type = 'new', {copies}, 1))) AS copy"
+    for module in intermediate, reconciliation:
+        monkeypatch.setattr(module, "mrr_steps", lambda *_: steps.selectExpr("*", repeats).drop("copy"))
+    checked = reconciliation.check_waterfall_reconciliation(spark, clean_folder)
+    assert list(map(str, values_of(checked.where("NOT reconciles"), "month_date"))) == ["2023-02-01"]
+    single_marts.fct_mrr_waterfall_monthly(spark, clean_folder, output_dir)
+    offences = spark.table("test_failures.fct_mrr_waterfall_monthly")
+    assert rows_of(offences, "test_name", "record_key") == [("reconciles", '{"month_date":"2023-02-01"}')]
+
+
+def test_one_month_of_the_waterfall_is_read_from_its_own_folder(spark, clean_folder, output_dir):
+    single_marts.fct_mrr_waterfall(spark, clean_folder, output_dir)
+    june = spark.table("marts.fct_mrr_waterfall").where("month_date = DATE '2023-06-01'")
+    assert "PartitionFilters: [isnotnull(month_date" in plan_of(june)
+    assert {file.split("/")[-2] for file in june.inputFiles()} == {"month_date=2023-06-01"}
+    assert values_of(june, "current_mrr") == [100]
+
+
+def test_text_ids_and_fractions_reach_the_marts_from_csv_and_from_parquet(spark, tmp_path, output_dir):
+    lines = {
+        "raw_accounts": "A-1f,,,,,,Pro,3,,",
+        "raw_subscriptions": "S-1,A-1f,2024-12-01,,Pro,3,19.99,,,,,,,",
+        "raw_feature_usage": "U-1,S-1,2024-12-02,api,1,2.5,,",
+        "raw_support_tickets": "17,A-1f,,,0.9,,,4.5,",
+        "raw_churn_events": "C-1,A-1f,,,,,,,",
+    }
+    for table, line in lines.items():
+        (tmp_path / extract_name(table)).write_text(f"{','.join(RAW_SCHEMAS[table].names)}\n{line}\n")
+    extracts_to_monthly_waterfall(spark, str(tmp_path), output_dir, infer_types=True)
+    columns = "ticket_id", "account_id", "resolution_time_hours", "satisfaction_score"
+    assert rows_of(spark.table("marts.fct_support_tickets"), *columns) == [(17, "A-1f", 0.9, 4.5)]
+
+    for table in lines:
+        spark.table(f"raw.{table}").write.parquet(f"{tmp_path}/{table}.parquet")
+    totals = build_marts_with_source_types(spark, str(tmp_path))
+    assert rows_of(totals) == [("A-1f", "Pro", 1, 4.5, Decimal("19.99"), 0.9, 2.5)]
+
+
+def test_a_refresh_reports_what_became_of_each_column(spark):
+    warehouse = Warehouse(spark)
+    replace_and_compare(warehouse, "scores", spark.sql("SELECT 1 AS same, 1 AS wider, 1 AS gone"))
+    changed = spark.sql("VALUES (1, 1.5D, 'a'), (1, NULL, 'A')").toDF("same", "wider", "new")
+    assert rows_of(replace_and_compare(warehouse, "scores", changed)) == [
+        ("gone", "int", None, "dropped", None, None),
+        ("new", None, "string", "added", 2, 2),
+        ("same", "int", "int", "kept", 2, 1),
+        ("wider", "int", "double", "retyped", 1, 1),
+    ]
+
+
+def test_withheld_revenue_has_its_first_reason_and_a_failed_test_publishes_nothing(spark, tmp_path, output_dir):
+    data_dir = write_folder(
+        tmp_path / "raw",
+        raw_accounts=records("account_id plan_tier", (1, None), (2, "pro")),
+        raw_subscriptions=[
+            subscription(1, "2023-02-01", price=100),
+            subscription(2, "2023-01-01", price=20, billing_frequency="weekly"),
+            subscription(3, "2023-01-01", price=-3, billing_frequency="weekly"),
+            subscription(4, "2023-01-01", price=-4, account_id=2),
+            subscription(5, "2023-01-01", price=5, account_id=9),
+        ],
+    )
+    window = ReportingWindow.parse("2023-01:2023-03")
+    assert [row[1:] for row in rows_of(publish_certified_revenue(spark, data_dir, output_dir, window))] == [
+        (18, 5, -4, -3, 20, 0, 1),
+        (118, 5, -4, -3, 20, 100, 1),
+        (118, 5, -4, -3, 20, 100, 0),
+    ]
+    published = files_under(f"{output_dir}/marts")
+    land_file(data_dir, "raw_subscriptions", [subscription(1, "2023-03-01")])
+    with pytest.raises(DataTestError):
+        publish_certified_revenue(spark, data_dir, output_dir, window)
+    assert files_under(f"{output_dir}/marts") == published
+    assert values_of(spark.table("reports.test_results").where("status = 'fail'"), "test_name") == ["unique"] * 2
