@@ -2,50 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import date_literal, month_of, months_apart
-from millrace.functions.measures import is_true, money, money_total, ratio, total
-from millrace.models.intermediate import ACCOUNT_MONTH, active_months, month_spine, mrr_steps
+from millrace.functions.measures import is_true, money, money_total, or_zero, ratio, total
+from millrace.models.intermediate import ACCOUNT_MONTH, active_months, active_terms, month_spine, mrr_steps
 from millrace.models.staging import Staged
-from millrace.operators.calendar import zero_filled
+from millrace.operators.calendar import running_total, zero_filled
 from millrace.operators.frames import fan_out
 from millrace.operators.intervals import non_empty
 from millrace.registry import job
 from millrace.window import DEFAULT_WINDOW, ReportingWindow
 
 MONTHS_PER_INVOICE = 12
+DAYS_PER_YEAR = 365.25
+
+# An annual subscription has run its term if it ends within this many days of an anniversary.
+GRACE_DAYS = 7
+
+
+def _ends_mid_term() -> Column:
+    """Whether an annual subscription ends away from its anniversaries. Any other may be cancelled when it ends."""
+    days = F.datediff("end_date", "start_date") + 1
+    is_anniversary = (days > GRACE_DAYS) & ((days + GRACE_DAYS) % DAYS_PER_YEAR <= 2 * GRACE_DAYS)
+    return is_true(F.col("billing_frequency") == "annual") & ~is_anniversary
 
 
 def renewal_rates(subscriptions: DataFrame, window: ReportingWindow) -> DataFrame:
-    """Per month, the MRR whose term ended in it, and how much of that the same accounts took up again the next day.
+    """Per month, the MRR whose term ran out in it, and how much of that the same accounts took up again the next day.
 
     Endings and starts are compared as totals per account and day, so subscriptions are never paired with each other.
-    `due_mrr` is the sum of renewed, reduced and lapsed MRR; `upsold_mrr` comes on top.
+    `due_mrr` is the sum of renewed, reduced and lapsed MRR; `upsold_mrr` comes on top. What ends mid-term is reported
+    apart, and starts count as renewals only as far as they exceed it.
     """
-    price = F.col("revenue_mrr_amount")
-    due = F.col("due")
-    taken_up = F.col("taken_up")
-    ending = {"last_day": F.col("end_date"), "endings": 1, "due": price}
-    starting = {"last_day": F.date_sub("start_date", 1), "taken_up": price}
+    price, due, taken_up = F.col("revenue_mrr_amount"), F.col("due"), F.col("taken_up")
+    is_mid_term = _ends_mid_term()
+    ending = {
+        "last_day": F.col("end_date"),
+        "due_endings": (~is_mid_term).cast("int"),
+        "due": F.when(is_mid_term, 0).otherwise(price),
+        "mid_term_endings": is_mid_term.cast("int"),
+        "mid_term": F.when(is_mid_term, price).otherwise(0),
+    }
+    starting = {"last_day": F.date_sub("start_date", 1), "started": price}
     days = (
         non_empty(subscriptions.where(price > 0))
         .select("account_id", fan_out(ending, starting))
         .where(F.col("last_day").between(date_literal(window.first_month), date_literal(window.last_day)))
         .groupBy("account_id", "last_day")
-        .agg(*(F.sum(name).alias(name) for name in ("endings", "due", "taken_up")))
-        .where(F.col("endings") > 0)
+        .agg(*(F.sum(name).alias(name) for name in {**ending, **starting} if name != "last_day"))
+        .where("due_endings + mid_term_endings > 0")
+        .withColumn("taken_up", F.when(due > 0, F.greatest(F.col("started") - F.col("mid_term"), F.lit(0))))
     )
     renewed = F.least(due, taken_up)
     return days.groupBy(month_of("last_day").alias("month_date")).agg(
-        F.sum("endings").alias("due_subscriptions"),
+        F.sum("due_endings").alias("due_subscriptions"),
         money_total(due).alias("due_mrr"),
         money_total(renewed).alias("renewed_mrr"),
         money_total(due - renewed, taken_up > 0).alias("reduced_mrr"),
         money_total(due, taken_up == 0).alias("lapsed_mrr"),
         money_total(taken_up - renewed).alias("upsold_mrr"),
         ratio(F.sum(renewed), F.sum(due)).alias("renewal_rate"),
+        F.sum("mid_term_endings").alias("mid_term_subscriptions"),
+        money_total("mid_term").alias("mid_term_mrr"),
     )
 
 
@@ -53,7 +73,7 @@ def renewal_rates(subscriptions: DataFrame, window: ReportingWindow) -> DataFram
 def renewal_rates_monthly(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Report how much of the revenue that came up for renewal was renewed, reduced or lost.
 
-    Unlike a churn rate, this is not flattered by contracts that could not yet be cancelled.
+    An annual contract is due only within a week of an anniversary. Changed at another time, it moves no rate.
     """
     return renewal_rates(Staged(spark, data_dir).subscriptions, window)
 
@@ -91,33 +111,53 @@ def deferred_revenue_monthly(spark: SparkSession, data_dir: str, window: Reporti
     return deferred_revenue(Staged(spark, data_dir).subscriptions, window)
 
 
+def _seat_moves(subscriptions: DataFrame, window: ReportingWindow) -> DataFrame:
+    """For each account and month in which a paid subscription enters or leaves: `prior_seats` and `seat_change`.
+
+    Seats `are_known` if every paid subscription of that month and of the month before states them.
+    """
+    seats, unknown = or_zero("seats").cast("long"), F.col("seats").isNull().cast("int")
+    enters = {"month_no": F.col("first_month_no"), "seats": seats, "unknown_entering": unknown}
+    leaves = {"month_no": F.col("last_month_no") + 1, "seats": -seats, "unknown_leaving": unknown}
+    changes = (
+        active_terms(subscriptions.where(~is_true("is_trial")), window)
+        .select("account_id", fan_out(enters, leaves))
+        .groupBy("account_id", "month_no")
+        .agg(*(F.sum(name).alias(name) for name in ("seats", "unknown_entering", "unknown_leaving")))
+    )
+    unknown_now = running_total(F.col("unknown_entering") - F.col("unknown_leaving"), "month_no", "account_id")
+    return changes.select(
+        "account_id",
+        F.add_months(date_literal(window.first_month), "month_no").alias("month_date"),
+        (running_total("seats", "month_no", "account_id") - F.col("seats")).alias("prior_seats"),
+        F.col("seats").alias("seat_change"),
+        (unknown_now + F.col("unknown_leaving") == 0).alias("are_known"),
+    )
+
+
 def seat_and_price_effects(accounts: DataFrame, subscriptions: DataFrame, window: ReportingWindow) -> DataFrame:
-    """Per month, expansion and contraction as a `seat_effect` and a `price_effect` that add up to the bucket.
+    """Per month, expansion and contraction as `seat_effect`, `price_effect` and `unattributed_mrr`, which add up.
 
     An account's seat effect is its change in paid seats at its previous price per seat, cut to cents. The rest is
-    price, and so is the whole change of an account without seats before or after it.
+    price, and so is the whole change of an account without seats before or after it. If any of its seats before or
+    after are unknown, the whole change is unattributed.
     """
     moves = mrr_steps(accounts, subscriptions, window).where(F.col("movement_type").isin("expansion", "contraction"))
-    # Seats rise and fall with subscriptions just as their prices do, so the same steps follow them.
-    paid_seats = F.when(~is_true("is_trial"), F.col("seats").cast("long"))
-    counted_in_seats = subscriptions.withColumn("revenue_mrr_amount", paid_seats)
-    seat_moves = (
-        mrr_steps(accounts, counted_in_seats, window)
-        .where("prior_mrr > 0 AND current_mrr > 0")
-        .selectExpr(*ACCOUNT_MONTH, "prior_mrr AS prior_seats", "current_mrr - prior_mrr AS seat_change")
-    )
+    are_known = F.col("are_known")
+    has_seats = are_known & F.expr("prior_seats > 0 AND prior_seats + seat_change > 0")
     # Without its remainder, the amount divides into whole cents and nothing is rounded.
     undivided = F.col("prior_mrr") * F.col("seat_change")
-    seat_effect = money_total((undivided - undivided % F.expr("prior_seats * 0.01")) / F.col("prior_seats"))
+    seat_effect = money_total((undivided - undivided % F.expr("prior_seats * 0.01")) / F.col("prior_seats"), has_seats)
     return (
-        moves.join(seat_moves, ACCOUNT_MONTH, "left")
+        moves.join(_seat_moves(subscriptions, window), ACCOUNT_MONTH)
         .groupBy("month_date", "movement_type")
         .agg(
             F.count("*").alias("account_count"),
-            total("seat_change").alias("seat_change"),
+            total("seat_change", has_seats).alias("seat_change"),
             money_total("mrr_delta").alias("mrr_delta"),
             seat_effect.alias("seat_effect"),
-            money(money_total("mrr_delta") - seat_effect).alias("price_effect"),
+            money(money_total("mrr_delta", are_known) - seat_effect).alias("price_effect"),
+            money_total("mrr_delta", ~are_known).alias("unattributed_mrr"),
         )
     )
 

@@ -33,7 +33,19 @@ def test_revenue_that_comes_due_is_renewed_reduced_or_lapses(spark, billing):
         subscription(13, "2023-02-02", price=100, account_id=3),
     )
     rates = contracts.renewal_rates_monthly(spark, data_dir)
-    assert rows_of(rates) == [(date(2023, 1, 1), 3, 300, 150, 50, 100, 30, 0.5)]
+    assert rows_of(rates) == [(date(2023, 1, 1), 3, 300, 150, 50, 100, 30, 0.5, 0, 0)]
+
+
+def test_an_annual_contract_is_due_only_at_an_anniversary(spark, billing):
+    data_dir = billing(
+        subscription(1, "2023-01-01", "2023-03-11", billing_frequency="annual"),
+        subscription(2, "2023-03-12", "2024-03-11", 150, billing_frequency="annual"),
+        subscription(3, "2024-03-12", price=120, billing_frequency="annual"),
+    )
+    assert rows_of(contracts.renewal_rates_monthly(spark, data_dir)) == [
+        (date(2023, 3, 1), 0, 0, 0, 0, 0, 0, None, 1, 100),
+        (date(2024, 3, 1), 1, 150, 120, 30, 0, 0, 0.8, 0, 0),
+    ]
 
 
 def test_an_annual_invoice_is_earned_by_the_month_and_its_rest_released(spark, billing):
@@ -54,6 +66,20 @@ def test_more_seats_at_a_lower_price_are_two_effects(spark, billing):
     assert effects == [("expansion", Decimal("33.33"), Decimal("-13.33"))]
 
 
+def test_a_change_with_unknown_seats_before_or_after_it_is_unattributed(spark, billing):
+    data_dir = billing(
+        subscription(1, "2023-01-01", None, 100, seats=10),
+        subscription(2, "2023-01-01", "2023-01-31", 100, seats=10),
+        subscription(3, "2023-02-01", "2023-02-28", 110, seats=None),
+        subscription(4, "2023-04-01", None, 50, seats=5),
+    )
+    assert [row[1:] for row in rows_of(contracts.seat_and_price_bridge(spark, data_dir))] == [
+        ("expansion", 1, 0, 10, 0, 0, 10),
+        ("contraction", 1, 0, -110, 0, 0, -110),
+        ("expansion", 1, 5, 50, 50, 0, 0),
+    ]
+
+
 def test_a_mistyped_number_of_seats_overflows_nothing(spark, billing):
     price, seats = 10**9, 2 * 10**9
     data_dir = billing(
