@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType
 
@@ -42,11 +42,11 @@ def _options(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser, whose help texts are the jobs' docstrings."""
-    parser = argparse.ArgumentParser(prog="millrace", description="Subscription revenue analytics on Spark.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser for the given jobs or else for `all_jobs`. Its help texts are their docstrings."""
+    parser = argparse.ArgumentParser(prog="millrace", description="Run a job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -65,9 +65,9 @@ def _has_failed(result: DataFrame) -> bool:
     return "status" in result.columns and not result.where(F.col("status").isin(*FAILING_STATUSES)).isEmpty()
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job and return the exit code, which tells a scheduler whether a test, gate or freshness check failed."""
-    given = build_parser().parse_args(arguments)
+    given = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
     options = {option.name: getattr(given, option.name) for option in _options(given.job)}
