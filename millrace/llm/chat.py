@@ -12,14 +12,14 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from millrace.llm.chat_templates import INSTRUCT, ChatTemplate, Message, parse_instruct
 from millrace.llm.columns import text_or_empty
-from millrace.llm.frames import join_stored
+from millrace.llm.frames import join_stored, read_corpus_table
 from millrace.storage.folders import materialize
 
 _ROWS_PER_BATCH = 256
@@ -125,3 +125,8 @@ def read_back_digests(parts: DataFrame) -> DataFrame:
 
     ordered = parts.drop("turns").repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return ordered.mapInArrow(lambda batches: _batches(digest(_rows(batches)), fields), schema)
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation with the instruction template, with the spans of its turns and of its loss."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))

@@ -19,12 +19,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import framed_bytes, text_slices
 from millrace.llm.columns import find_matches, text_or_empty
-from millrace.llm.frames import bounded_sample
+from millrace.llm.frames import bounded_sample, read_corpus_table
 from millrace.llm.unigrams import count_tokens
 from millrace.llm.units import most_frequent
 from millrace.storage.folders import materialize
@@ -165,3 +165,14 @@ def scan_secrets(docs: DataFrame, forest: SecretForest, min_score: float = 0.5)
     else:
         scored = candidates.withColumn("score", F.lit(1.0))
     return scored.select("doc_id", "path", "start", "end", "score", (F.col("score") >= min_score).alias("is_secret"))
+
+
+def scan_corpus(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """`scan_secrets` with a forest from `findings` and the corpus's own dictionary. `source` stands in for `path`."""
+    located = docs.select("doc_id", "text", F.col("source").alias("path"))
+    return scan_secrets(located, train_secret_forest(findings, corpus_dictionary(docs)))
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every candidate secret in the documents by a forest learned from the table `findings`."""
+    return scan_corpus(*(read_corpus_table(spark, data_dir, table) for table in ("documents", "findings")))
