@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,12 +45,13 @@ class ContextTrie:
     """
 
     order: int
+    lowers_ascii: bool
     edges: DataFrame
     nodes: DataFrame
 
 
-def _cut_grams(order: int, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    data, offsets = framed_bytes(texts, _BOUNDARY * order, _BOUNDARY)
+def _cut_grams(order: int, lowers_ascii: bool, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    data, offsets = framed_bytes(pc.ascii_lower(texts) if lowers_ascii else texts, _BOUNDARY * order, _BOUNDARY)
     grams = np.zeros(len(data), np.int64)
     for back in range(order, -1, -1):
         grams <<= 8
@@ -59,8 +61,8 @@ def _cut_grams(order: int, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.repeat(np.arange(len(texts)), np.diff(offsets) - order), pa.array(grams[is_coded])
 
 
-def _grams(order: int) -> Units:
-    return Units(partial(_cut_grams, order), "long")
+def _grams(order: int, lowers_ascii: bool) -> Units:
+    return Units(partial(_cut_grams, order, lowers_ascii), "long")
 
 
 def _last_bytes(packed: str, count: str) -> Column:
@@ -73,11 +75,14 @@ def _in_every_order(longest: DataFrame, order: int) -> DataFrame:
     return orders.withColumn("gram", _last_bytes("unit", "order + 1"))
 
 
-def train_ppm(docs: DataFrame, order: int = 4) -> ContextTrie:
-    """Count every byte of every `text` in its contexts of up to `order` bytes. Repeated rows count each time."""
+def train_ppm(docs: DataFrame, order: int = 4, lowers_ascii: bool = False) -> ContextTrie:
+    """Count every byte of every `text` in its contexts of up to `order` bytes. Repeated rows count each time.
+
+    A model that `lowers_ascii` reads A to Z as a to z, here and in the texts that it scores.
+    """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
-    grams = _in_every_order(count_units(docs, _grams(order)), order)
+    grams = _in_every_order(count_units(docs, _grams(order, lowers_ascii)), order)
     counted = grams.groupBy("order", "gram").agg(F.sum("count").alias("count"))
     # Each byte weighs its count, and adds one to the weight of the escape.
     weight = F.sum(F.col("count") + 1).over(Window.partitionBy("order", "context"))
@@ -91,7 +96,7 @@ def train_ppm(docs: DataFrame, order: int = 4) -> ContextTrie:
     exclusion_gain = F.try_divide(F.max("before"), F.max("before") - F.sum("excluded"))
     nodes = linked.groupBy("order", "context").agg(F.log10(escape * exclusion_gain).alias("log_escape"))
     log_probability = F.log10(F.col("count") / F.col("weight")).alias("log_probability")
-    return ContextTrie(order, edges.select("order", "gram", "count", log_probability), nodes)
+    return ContextTrie(order, lowers_ascii, edges.select("order", "gram", "count", log_probability), nodes)
 
 
 def _log_probabilities(trie: ContextTrie, wanted: DataFrame) -> DataFrame:
@@ -118,7 +123,7 @@ def score_with_ppm(docs: DataFrame, trie: ContextTrie, frequent_units: int = FRE
     """
     longest = trie.edges.where(F.col("order") == trie.order)
     frequent = most_frequent(longest, frequent_units).select("gram", "log_probability").toDF("unit", "value")
-    sums = sum_over_units(docs, _grams(trie.order), frequent, partial(_log_probabilities, trie))
+    sums = sum_over_units(docs, _grams(trie.order, trie.lowers_ascii), frequent, partial(_log_probabilities, trie))
     bits = -F.col("total") * math.log2(10)
     per_byte = (bits / F.col("n_units")).alias("bits_per_byte")
     return sums.select("doc_id", F.col("total").alias("score"), bits.alias("code_bits"), per_byte)
@@ -130,5 +135,5 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold("doc_id", 10) == 0
     training = docs.where(~held_out)
     baseline = score_with_unigrams(docs, count_tokens(training))
-    scores = baseline.join(score_with_ppm(docs, train_ppm(training)), "doc_id")
+    scores = baseline.join(score_with_ppm(docs, train_ppm(training, lowers_ascii=True)), "doc_id")
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

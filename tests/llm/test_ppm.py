@@ -79,7 +79,7 @@ def test_scores_equal_the_plain_coders_wherever_values_are_looked_up(cluster, or
 
 
 def test_the_sample_documents_are_scored_by_what_was_not_held_out(spark, sample_dir, sample):
-    texts = sample("documents", "text")
+    texts = {doc_id: text.encode().lower().decode() for doc_id, text in sample("documents", "text").items()}
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id in texts}
     training = [text for doc_id, text in texts.items() if not held_out[doc_id]]
     base, coder = baseline(training), PlainCoder(training, 4)
