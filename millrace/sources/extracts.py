@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import add
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType
 
 from millrace.functions import csv_text
 from millrace.functions.measures import total
@@ -22,43 +20,46 @@ HEADER_LINE = 1
 QUARANTINE_COLUMNS = ("line_id", "file_id", "line_no", "reason", "line_text")
 
 
-def shape_fault(fields: Column, width: Column) -> Column:
+def shape_fault(fields: Column, width: int) -> Column:
     """Why the result of `split_fields` is not a record of `width` fields, or null if it is one."""
-    miscount = F.format_string("%d fields instead of %d", F.size(fields), width)
+    miscount = F.format_string(f"%d fields instead of {width}", F.size(fields))
     return F.when(fields.isNull(), "invalid quoting").when(F.size(fields) != width, miscount)
 
 
+def _record(table: str, types: Mapping[str, DataType]) -> Column:
+    """An array of one struct: all `types`, of which the table's own are parsed from `fields`, and the `reason`."""
+    fields = {name: F.get("fields", index) for index, name in enumerate(RAW_SCHEMAS[table].names)}
+
+    def checked(typed: Column) -> Column:
+        faults = [F.when(F.col("line_text") == "", "empty line"), shape_fault(F.col("fields"), len(fields))]
+        for name, field in fields.items():
+            was_lost = typed[name].isNull() & (field != "")
+            faults.append(F.when(was_lost, f"{name} is not a valid {types[name].simpleString()}"))
+        values = [(typed[name] if name in fields else F.lit(None).cast(types[name])).alias(name) for name in types]
+        return F.struct(*values, F.coalesce(*faults).alias("reason"))
+
+    parsed = F.struct(*(csv_text.parse_field(field, types[name]).alias(name) for name, field in fields.items()))
+    return F.transform(F.array(parsed), checked)
+
+
 def parse_extracts(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
     """Every record line of some raw tables' extracts: its `table_name`, their columns and the `QUARANTINE_COLUMNS`.
 
     The columns that a line's own table lacks are null. Only an unreadable line has a `reason` and keeps its
     `line_text`; its typed columns are not to be used.
     """
-    schemas = [RAW_SCHEMAS[table] for table in tables]
-    types = {column.name: column.dataType for schema in schemas for column in schema}
-    file_names = [extract_name(table) for table in tables]
-
-    def of_its_table(values: Sequence[int | str]) -> Column:
-        return F.expr(f"get(array({', '.join(map(repr, values))}), table_no)")
-
-    def field(name: str) -> Column:
-        return F.get("fields", of_its_table([each.names.index(name) if name in each.names else -1 for each in schemas]))
+    types = {column.name: column.dataType for table in tables for column in RAW_SCHEMAS[table]}
+    file_name, line = F.col("file_name"), F.col("line_text")
 
-    line = F.col("line_text")
-    records = lines.where(F.col("file_name").isin(file_names) & (F.col("line_no") != HEADER_LINE))
-    numbered = records.withColumn("table_no", F.array_position(F.lit(file_names), F.col("file_name")).cast("int") - 1)
-    split = compute_once(numbered, "fields", csv_text.split_fields(line))
-    fields = {name: field(name) for name in types}
-    typed = split.withColumns({name: csv_text.parse_field(fields[name], types[name]) for name in types})
+    def by_table(value_of: Callable[[str], Column]) -> Column:
+        return F.coalesce(*(F.when(file_name == extract_name(table), value_of(table)) for table in tables))
 
-    faults = [F.when(line == "", "empty line"), shape_fault(F.col("fields"), of_its_table([*map(len, schemas)]))]
-    for name, data_type in types.items():
-        if data_type != StringType():
-            was_lost = F.col(name).isNull() & (fields[name] != "")
-            faults.append(F.when(was_lost, f"{name} is not a valid {data_type.simpleString()}"))
-    evidence = F.when(F.col("reason").isNotNull(), line)
-    checked = typed.withColumn("reason", F.coalesce(*faults)).withColumn("line_text", evidence)
-    return checked.select(of_its_table(tables).alias("table_name"), *types, *QUARANTINE_COLUMNS)
+    records = lines.where(file_name.isin(*map(extract_name, tables)) & (F.col("line_no") != HEADER_LINE))
+    split = compute_once(records, "fields", csv_text.split_fields(line))
+    # As plain columns, all this would be generated as one method that is too large for the JVM to compile.
+    typed = split.select("*", F.inline(by_table(lambda table: _record(table, types))))
+    checked = typed.withColumn("line_text", F.when(F.col("reason").isNotNull(), line))
+    return checked.select(by_table(F.lit).alias("table_name"), *types, *QUARANTINE_COLUMNS)
 
 
 def parse_extract(lines: DataFrame, table: str) -> DataFrame:
@@ -87,7 +88,7 @@ def load_raw_extracts(spark: SparkSession, data_dir: str, output_dir: str | None
 
     def count(table: str) -> DataFrame:
         is_kept = F.col("is_kept")
-        nulls = reduce(add, (F.col(name).isNull().cast("int") for name in columns[table]))
+        nulls = F.expr(" + ".join(f"int({name} IS NULL)" for name in columns[table]))
         return stored.where(F.col("stored_in") == table).agg(
             F.lit(table).alias("table_name"),
             F.count_if(is_kept).alias("rows_loaded"),

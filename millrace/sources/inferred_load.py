@@ -70,7 +70,7 @@ def discover_extracts(lines: DataFrame) -> list[Extract]:
 
 def _parse(records: DataFrame, extract: Extract) -> DataFrame:
     split = compute_once(records, "fields", csv_text.split_fields(F.col("line_text")))
-    checked = split.withColumn("reason", shape_fault(F.col("fields"), F.lit(len(extract.header))))
+    checked = split.withColumn("reason", shape_fault(F.col("fields"), len(extract.header)))
     is_kept = F.col("reason").isNull()
     typed = [
         F.when(is_kept, F.nullif(F.get("fields", index), F.lit(""))).cast(data_type).alias(name)
