@@ -74,7 +74,7 @@ class ProjectionIndex:
         while is_open.any():
             reach = self._method.reach * radius
             new_lows, new_highs = self._entries(centres - reach), self._entries(centres + reach)
-            added = [self._members[first:stop] for first, stop in zip(new_lows + highs, lows + new_highs)]
+            added = [self._members[first:stop] for first, stop in (*zip(new_lows, lows), *zip(highs, new_highs))]
             collisions += np.bincount(np.concatenate(added), minlength=len(collisions))
             lows, highs = new_lows, new_highs
 

@@ -29,8 +29,8 @@ from millrace.llm.unigrams import count_tokens
 from millrace.llm.units import most_frequent
 from millrace.storage.folders import materialize
 
-# A long run of key characters with a digit in it, or any value of some length that is assigned to something.
-_KEY_LIKE = r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+={0,2}"
+# A long run of key characters with a digit or all in capitals, or any value of some length that is assigned.
+_KEY_LIKE = r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9]|[A-Z]{20})[\w+/-]{16,}+={0,2}"
 _ASSIGNED = r"""(?<=[:=]\x20{0,2}["']?)[^\s"',;=]{8,}+={0,2}"""
 _CLUE = "[0-9:=]"
 

@@ -50,9 +50,9 @@ def forest(spark, findings):
 
 
 def test_candidates_are_key_like_or_assigned(spark):
-    text = f"😀 {KEY}, password='hunter-two' x = short; incomprehensibilities; b64: dGVzdGluZw=="
+    text = f"😀 {KEY}, password='hunter-two' x = short; incomprehensibilities; b64: dGVzdGluZw== {'QZ' * 10}"
     found = rows_of(find_candidates(files(spark, [(1, text)])), "start", "end", "value")
-    assert [value for *_, value in found] == [KEY, "hunter-two", "dGVzdGluZw=="]
+    assert [value for *_, value in found] == [KEY, "hunter-two", "dGVzdGluZw==", "QZ" * 10]
     assert all(text[start:end] == value for start, end, value in found)
 
 
