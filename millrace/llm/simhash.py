@@ -71,24 +71,27 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE) ->
     with just the smallest of those, the variant's anchor, and the pairs never outnumber the variants.
     """
     radius, reach = max_distance // 2, (max_distance + 1) // 2
-    meeting_points = distinct.count() * len(_flips(radius))
-    tasks = max(shuffle_partitions(distinct.sparkSession), meeting_points // _MEETING_POINTS_PER_TASK)
+    flips, half_ball = _flips(reach), len(_flips(radius))
+    tasks = max(shuffle_partitions(distinct.sparkSession), distinct.count() * half_ball // _MEETING_POINTS_PER_TASK)
     spread = distinct.select("fingerprint").repartition(tasks, "fingerprint")
-    flip, fingerprint = F.col("flip"), F.col("fingerprint")
-
-    def variants(bits: int) -> DataFrame:
-        flipped = spread.withColumn("flip", F.explode(F.from_json(F.lit(json.dumps(_flips(bits))), "array<long>")))
-        needed = flipped.where((F.bit_count(flip) <= radius) | (fingerprint.bitwiseAND(flip) == flip))
-        return needed.select(fingerprint.bitwiseXOR(flip).alias("variant"), fingerprint).repartition(tasks, "variant")
-
-    anchors = variants(radius).groupBy("variant").agg(F.min(fingerprint).alias("anchor"))
-    met = variants(reach).join(anchors.hint("shuffle_hash"), "variant")
+    fingerprint, flip_no = F.col("fingerprint"), F.col("flip_no")
+    flip = F.from_json(F.lit(json.dumps(flips)), "array<long>")[flip_no]
+    variant = fingerprint.bitwiseXOR(flip)
+
+    def variants(count: int) -> DataFrame:
+        numbered = spread.withColumn("flip_no", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        needed = numbered.where((flip_no < half_ball) | (fingerprint.bitwiseAND(flip) == flip))
+        # A variant travels as its fingerprint and the number of its flip, which compresses better.
+        return needed.repartition(tasks, variant).select(variant.alias("variant"), fingerprint)
+
+    anchors = variants(half_ball).groupBy("variant").agg(F.min(fingerprint).alias("anchor"))
+    met = variants(len(flips)).join(anchors.hint("shuffle_hash"), "variant")
     distance = F.bit_count(fingerprint.bitwiseXOR(F.col("anchor")))
     return met.select("fingerprint", "anchor").distinct().where(distance.between(1, max_distance))
 
 
 def _flips(radius: int) -> list[int]:
-    """Every mask of at most `radius` bits, as a signed long."""
+    """Every mask of at most `radius` bits as a signed long, those with fewer bits first."""
     bits = [*(1 << bit for bit in range(_BITS - 1)), -(1 << _BITS - 1)]
     return [sum(chosen) for size in range(radius + 1) for chosen in combinations(bits, size)]
 
