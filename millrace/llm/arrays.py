@@ -33,6 +33,8 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """The rows in batches with about `SLICE_BYTES` in their column `text`."""
     for batch in batches:
         yield from (batch[part] for part in slices(pc.binary_length(batch["text"]), SLICE_BYTES))
+        # Workers outlive their tasks, and Arrow would hold on to all that it ever used.
+        pa.default_memory_pool().release_unused()
 
 
 def framed_bytes(texts: pa.Array, before: bytes = b"", after: bytes = b"") -> tuple[np.ndarray, np.ndarray]:

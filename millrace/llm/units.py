@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -55,6 +54,15 @@ def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
     return counted.where(band > too_low)
 
 
+def _look_up(table: pa.Table, units: pa.Array) -> np.ndarray:
+    """Each unit's value, or NaN. Only the few distinct units at hand are hashed; the table is just read through."""
+    encoded = pc.dictionary_encode(units)
+    places = pc.index_in(table["unit"], encoded.dictionary)
+    values = np.full(len(encoded.dictionary), np.nan)
+    values[places.drop_null().to_numpy()] = table["value"].filter(places.is_valid()).to_numpy()
+    return values[encoded.indices.to_numpy()]
+
+
 def sum_over_units(
     docs: DataFrame, units: Units, frequent: DataFrame, values_of: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -66,21 +74,18 @@ def sum_over_units(
     head = frequent.select("unit", "value").toArrow().combine_chunks()
 
     def sum_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(head["unit"].to_numpy())
-        # A unit that the index lacks gets the place -1, and with it this last value.
-        values = np.append(head["value"].to_numpy(), 0.0)
         for batch in small_batches(batches):
             rows, found = units.cut(batch["text"])
-            encoded = pc.dictionary_encode(found)
-            places = index.get_indexer(encoded.dictionary.to_numpy(zero_copy_only=False))[encoded.indices.to_numpy()]
-            rare = np.flatnonzero(places < 0)
+            values = _look_up(head, found)
+            rare = np.flatnonzero(np.isnan(values))
+            values[rare] = 0
             rare = rare[np.argsort(rows[rare], kind="stable")]
             rare_offsets = offsets_of(np.bincount(rows[rare], minlength=len(batch)))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_units": np.bincount(rows, minlength=len(batch)),
-                    "total": np.bincount(rows, values[places], len(batch)),
+                    "total": np.bincount(rows, values, len(batch)),
                     "rare": pa.ListArray.from_arrays(rare_offsets, found.take(rare)),
                 }
             )
