@@ -99,9 +99,9 @@ def train_ppm(docs: DataFrame, order: int = 4, lowers_ascii: bool = False) -> Co
     return ContextTrie(order, lowers_ascii, edges.select("order", "gram", "count", log_probability), nodes)
 
 
-def _log_probabilities(trie: ContextTrie, wanted: DataFrame) -> DataFrame:
-    """Each distinct `unit` of `wanted` with the log10 probability of its last byte as `value`, escapes included."""
-    grams = _in_every_order(wanted, trie.order).select("order", "gram").distinct()
+def _code_with_escapes(trie: ContextTrie, unseen: DataFrame) -> DataFrame:
+    """Each distinct `unit` of `unseen` with the log10 probability of its last byte as `value`, escapes included."""
+    grams = _in_every_order(unseen, trie.order).select("order", "gram").distinct()
     seen = grams.join(trie.edges.drop("count"), ["order", "gram"], "left")
     in_context = seen.withColumn("context", F.shiftright("gram", 8)).join(trie.nodes, ["order", "context"], "left")
     steps = materialize(in_context.withColumn("suffix", _last_bytes("gram", "order")))
@@ -122,8 +122,14 @@ def score_with_ppm(docs: DataFrame, trie: ContextTrie, frequent_units: int = FRE
     gives an empty one. A model trained on no rows spends 8 bits on each byte.
     """
     longest = trie.edges.where(F.col("order") == trie.order)
-    frequent = most_frequent(longest, frequent_units).select("gram", "log_probability").toDF("unit", "value")
-    sums = sum_over_units(docs, _grams(trie.order, trie.lowers_ascii), frequent, partial(_log_probabilities, trie))
+    seen = longest.select(F.col("gram").alias("unit"), F.col("log_probability").alias("value"), "count")
+
+    def values_of(rare: DataFrame) -> DataFrame:
+        # Only a byte that its longest context lacks has to go down the trie.
+        unseen = rare.distinct().join(seen, "unit", "left_anti")
+        return seen.drop("count").union(_code_with_escapes(trie, unseen))
+
+    sums = sum_over_units(docs, _grams(trie.order, trie.lowers_ascii), most_frequent(seen, frequent_units), values_of)
     bits = -F.col("total") * math.log2(10)
     per_byte = (bits / F.col("n_units")).alias("bits_per_byte")
     return sums.select("doc_id", F.col("total").alias("score"), bits.alias("code_bits"), per_byte)
