@@ -32,7 +32,9 @@ from millrace.storage.folders import materialize
 # A long run of key characters with a digit or all in capitals, or any value of some length that is assigned.
 _KEY_LIKE = r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9]|[A-Z]{20})[\w+/-]{16,}+={0,2}"
 _ASSIGNED = r"""(?<=[:=]\x20{0,2}["']?)[^\s"',;=]{8,}+={0,2}"""
-_CLUE = "[0-9:=]"
+
+# Every text with a candidate matches this cheaper pattern, by which most others are passed over.
+_CLUE = "[0-9:=]|[A-Z]{20}"
 
 _CONTEXT_CHARS = 60
 _WORDS_BEFORE, _WORDS_AFTER = 3, 2

@@ -56,6 +56,11 @@ def test_candidates_are_key_like_or_assigned(spark):
     assert all(text[start:end] == value for start, end, value in found)
 
 
+@pytest.mark.parametrize("value", [KEY, "QZ" * 10])
+def test_a_candidate_needs_nothing_else_in_its_text(spark, value):
+    assert rows_of(find_candidates(files(spark, [(1, f"use {value} here")])), "start", "value") == [(4, value)]
+
+
 def test_features_worked_out_by_hand():
     features = SpellingMeter(DICTIONARY).measure(pa.array(["aabb", "YourToken_1", "a1B-", None]))
     assert list(features["length"]) == [4, 11, 4, 0]
