@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import framed_bytes
-from millrace.llm.columns import fold
+from millrace.llm.columns import fold, row_key
 from millrace.llm.frames import read_corpus_table
 from millrace.llm.unigrams import count_tokens, score_with_unigrams
 from millrace.llm.units import FREQUENT_UNITS, Units, count_units, most_frequent, sum_over_units
+from millrace.operators.skew import lookup
 from millrace.storage.folders import materialize
 
 MAX_ORDER = 6
@@ -136,10 +137,16 @@ def score_with_ppm(docs: DataFrame, trie: ContextTrie, frequent_units: int = FRE
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document by PPM and by the word baseline, both learned from nine tenths of the documents."""
+    """Score every document by PPM and by the word baseline, both learned from nine tenths of the documents.
+
+    Every row gives one, also if it is repeated or shares its id. A row without an id is scored but belongs to no
+    tenth, so nothing is learned from it and its `held_out` is null.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = fold("doc_id", 10) == 0
     training = docs.where(~held_out)
-    baseline = score_with_unigrams(docs, count_tokens(training))
-    scores = baseline.join(score_with_ppm(docs, train_ppm(training, lowers_ascii=True)), "doc_id")
-    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+    keyed = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("doc_id"), "text")
+    baseline = materialize(score_with_unigrams(keyed, count_tokens(training)))
+    coded = materialize(score_with_ppm(keyed, train_ppm(training, lowers_ascii=True)).dropDuplicates(["doc_id"]))
+    scores = lookup(baseline, coded, ["doc_id"]).withColumn("doc_id", F.col("doc_id.id"))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)

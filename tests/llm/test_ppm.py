@@ -98,6 +98,17 @@ def test_every_odd_row_is_learned_from_and_scored_by_itself(odd_docs):
         assert (doc_id, *base(text)) in words
 
 
+def test_both_scores_stay_with_their_row_where_ids_are_null_or_repeated(spark, odd_docs, tmp_path):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = [(doc_id, (text or "").encode().lower().decode()) for doc_id, text, *_ in ODD_ROWS]
+    training = [text for doc_id, text in rows if doc_id is not None and zlib.crc32(str(doc_id).encode()) % 10]
+    base, coder = baseline(training), PlainCoder(training, 4)
+    found = [(row[0], *row[2:7]) for row in rows_of(language_model_scores(spark, str(tmp_path)))]
+    assert len(found) == len(rows)
+    for doc_id, text in rows:
+        assert (doc_id, *base(text), pytest.approx(coder.score(text))) in found
+
+
 def test_an_empty_table_gives_uniform_models_and_no_scores(spark, no_docs):
     trie, counts, docs = train_ppm(no_docs), count_tokens(no_docs), documents(spark, [(1, "a bc")])
     assert rows_of(score_with_ppm(docs, trie), "code_bits", "bits_per_byte") == [pytest.approx((40, 8))]
