@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +10,9 @@ import numpy as np
 # The symbol that fills a text up to the length of the others. It belongs to no phrase.
 PADDING = 0
 
+# Two parses that begin at different places of a text nearly always fall into step within this many symbols.
+_RUN_UP = 96
+
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
@@ -19,18 +23,36 @@ class SuffixAutomaton:
     symbols: np.ndarray
     targets: np.ndarray
 
-    def count_phrases(self, steps: np.ndarray) -> np.ndarray:
-        """For each column of symbols, the number of phrases if each is the longest substring that is accepted.
+    def count_phrases(self, steps: np.ndarray, sequels: Sequence[int] = ()) -> np.ndarray:
+        """For each column of symbols, the phrases that begin in it if each is the longest substring that is accepted.
 
-        A symbol that the automaton lacks is a phrase of its own. All columns advance together, one row at a time.
+        A symbol that the automaton lacks is a phrase of its own. The columns numbered in `sequels` go on with the text
+        of the one before. All columns advance together, each sequel from the state that a short run-up leads to.
+        Where that was not the state in which the column before has ended, the sequel is parsed again.
         """
         column_of, table, stuck = self._transition_table()
-        rows = np.full(steps.shape[1], stuck, np.int32)
-        phrases = np.zeros(steps.shape[1], np.int32)
-        for symbols in steps:
-            entries = table.take(rows + column_of.take(symbols))
-            phrases += entries & 1
-            rows = entries >> 1
+
+        def advance(symbols: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            begun = np.zeros(len(rows), np.int32)
+            for step in symbols:
+                entries = table.take(rows + column_of.take(step))
+                begun += entries & 1
+                rows = entries >> 1
+            return begun, rows
+
+        def advance_one(symbols: np.ndarray, row: int) -> tuple[int, int]:
+            begun = 0
+            for step in column_of.take(symbols).tolist():
+                row, begins = divmod(table.item(row + step), 2)
+                begun += begins
+            return begun, row
+
+        later, starts = np.asarray(sequels, np.int64), np.full(steps.shape[1], stuck, np.int32)
+        _, starts[later] = advance(steps[-_RUN_UP:].take(later - 1, axis=1), starts[later])
+        phrases, ends = advance(steps, starts)
+        for sequel in later.tolist():
+            if starts.item(sequel) != ends.item(sequel - 1):
+                phrases[sequel], ends[sequel] = advance_one(steps[:, sequel], ends.item(sequel - 1))
         return phrases
 
     def _transition_table(self) -> tuple[np.ndarray, np.ndarray, int]:

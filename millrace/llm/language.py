@@ -26,7 +26,7 @@ UNDETERMINED = "und"
 # With the default sample an automaton takes about 1.3 MB, and every task gets all of them.
 MAX_LANGUAGES = 250
 
-# A phrase ends after this many bytes of a text at the latest, so that all its segments are parsed side by side.
+# A text is parsed in segments of this many bytes, side by side. A phrase may run through any number of them.
 SEGMENT_BYTES = 256
 
 _PASSAGE_CHARS = 200
@@ -91,9 +91,10 @@ def _guess(automata: Automata, texts: pa.Array) -> pa.StructArray:
     filled[segment_offsets[1:] - 1] = (lengths - 1) % SEGMENT_BYTES + 1
     segments = np.full((len(filled), SEGMENT_BYTES), PADDING, np.uint8)
     segments[np.arange(SEGMENT_BYTES) < filled[:, None]] = symbols
-    steps = np.ascontiguousarray(segments.T)
+    steps, firsts = np.ascontiguousarray(segments.T), segment_offsets[:-1]
+    sequels = np.delete(np.arange(len(segments)), firsts)
 
-    phrases = np.stack([np.add.reduceat(each.count_phrases(steps), segment_offsets[:-1]) for each in automata.values()])
+    phrases = np.stack([np.add.reduceat(each.count_phrases(steps, sequels), firsts) for each in automata.values()])
     bits = phrases * (np.log2([[each.length] for each in automata.values()]) + _PHRASE_EXTRA_BITS)
     best = bits.argmin(axis=0)
     scores = 1 / np.exp2((bits.min(axis=0) - bits) / _BITS_PER_DOUBLING).sum(axis=0)

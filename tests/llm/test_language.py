@@ -41,6 +41,24 @@ def test_phrases_are_the_longest_substrings_of_the_sample(sample, texts):
     assert len(edges) <= 3 * len(sample)
 
 
+@settings(database=None, deadline=None)
+@given(st.text("ab", min_size=1, max_size=60), st.text("abc", min_size=1, max_size=60), st.integers(1, 6))
+def test_a_text_has_the_same_phrases_however_it_is_cut_into_columns(sample, text, height):
+    automaton = SuffixAutomaton(len(sample), *np.array(suffix_automaton_edges(sample.encode()), np.int32).T)
+    steps = np.frombuffer(text.encode().ljust(60, b"\0"), np.uint8).reshape(-1, height).T
+    phrases = automaton.count_phrases(steps, range(1, steps.shape[1]))
+    assert phrases.sum() == plain_phrase_count(sample.encode(), text.encode())
+
+
+def test_phrases_run_through_segments_also_where_parses_never_fall_into_step(spark):
+    sample = f" {prose(1, 300)} {'z' * 7} ".encode()
+    automata = {"ka": SuffixAutomaton(len(sample), *np.array(suffix_automaton_edges(sample), np.int32).T)}
+    texts = [prose(1, 300), "z" * 1500, prose(2, 200), "ka"]
+    found = rows_of(identify_languages(documents(spark, enumerate(texts)).coalesce(1), automata))
+    framed = [f" {text} ".encode() for text in texts]
+    assert [row[-1] for row in found] == [len(text) / plain_phrase_count(sample, text) for text in framed]
+
+
 def test_held_out_sample_documents_get_their_language(spark, sample_dir, sample):
     languages = sample("documents", "lang")
     guesses = rows_of(predicted_languages(spark, sample_dir))
