@@ -26,6 +26,8 @@ from millrace.storage.folders import materialize
 
 _TOKENS_AT_A_TIME = 500_000
 
+_WINDOWS = "merges_runs boolean, n_tokens long, position long, length long, window long, slots array<string>"
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -81,17 +83,14 @@ def _windows(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small_batches(batches):
             found = canonicaliser.windows(batch["tokens"], lengths, min_words, wanted)
-            owners = batch["key"].take(found["row"]), batch["tokens"].value_lengths().take(found["row"])
-            names = ["key", "n_tokens", *found.schema.names[1:]]
-            yield from pa.table([*owners, *found.columns[1:]], names).to_batches()
+            yield from found.set_column(0, "key", batch["key"].take(found["row"])).to_batches()
 
     key_type = tokenised.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, n_tokens int, position long, length long, window long, slots array<string>"
-    return tokenised.mapInArrow(cut, schema)
+    return tokenised.mapInArrow(cut, f"key {key_type}, {_WINDOWS}")
 
 
 def _shared_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """A row for each window of a document and each window of an item with the same template."""
+    """A row for each window of a document and each window of an item with the same template in the same reading."""
     items = _tokenised(benchmark, "item_id").where(F.size("tokens") >= rule.min_item_tokens)
     canonicaliser = _learn_words(items)
     possible = list(range(min(rule.min_item_tokens, rule.window), rule.window + 1))
@@ -100,8 +99,8 @@ def _shared_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Da
     lengths = searched.agg(F.collect_set("length")).first()[0] or [rule.window]
     wanted = _hash_filter(searched.select("window"))
     found = materialize(_windows(_tokenised(docs, "doc_id"), canonicaliser, lengths, rule.min_words, wanted))
-    of_items = searched.toDF("item", "item_tokens", "item_position", "length", "window", "item_slots")
-    return lookup(found.drop("n_tokens", "length"), of_items, ["window"])
+    of_items = searched.toDF("item", "merges_runs", "item_tokens", "item_position", "length", "window", "item_slots")
+    return lookup(found.drop("n_tokens", "length"), of_items, ["window", "merges_runs"])
 
 
 def _consistency(pairs: Column) -> Column:
@@ -122,24 +121,30 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     offset = (F.col("position") - F.col("item_position")).alias("offset")
     occurrences = (
         _shared_windows(docs, benchmark, rule)
-        .groupBy("key", "item", "item_tokens", offset)
+        .groupBy("key", "item", "merges_runs", "item_tokens", offset)
         .agg(_union(pairs).alias("pairs"), _union(covered).alias("covered"))
         .where(_consistency(F.col("pairs")) >= rule.min_consistency)
     )
     changed = F.filter("pairs", lambda pair: pair["old"] != pair["new"])
-    overlaps = occurrences.groupBy("key", "item", "item_tokens").agg(
+    overlaps = occurrences.groupBy("key", "item", "merges_runs", "item_tokens").agg(
         F.size(_union("covered")).alias("covered_tokens"), _union(changed).alias("substitutions")
     )
     measured = overlaps.withColumn("coverage", F.col("covered_tokens") / F.col("item_tokens"))
-    return measured.where((F.col("covered_tokens") >= rule.enough_tokens) | (F.col("coverage") >= rule.enough_share))
+    held = measured.where((F.col("covered_tokens") >= rule.enough_tokens) | (F.col("coverage") >= rule.enough_share))
+    # The reading that covers more of the item is reported; of two alike, the one that takes each token by itself.
+    best = F.max(F.struct("coverage", ~F.col("merges_runs"), "covered_tokens", "substitutions")).alias("best")
+    figures = "best.covered_tokens", "best.coverage", "best.substitutions"
+    return held.groupBy("key", "item").agg(best).select("key", "item", *figures)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """A row for each `doc_id` and `item_id` that it holds: `covered_tokens`, `coverage` and the `substitutions`.
 
-    `benchmark` has `item_id` and `text`. Case and punctuation do not matter. Null and empty texts hold nothing and are
-    held by nothing, and long ones are searched in full. Rows that repeat both id and text count once, rows without an
-    id are reported with a null one, and if either table is empty so is the result.
+    `benchmark` has `item_id` and `text`. Case and punctuation do not matter. A name, number or unit may be exchanged
+    for one of more or fewer words, which `substitutions` then gives by its first word.
+
+    Null and empty texts hold nothing and are held by nothing, and long ones are searched in full. Rows that repeat both
+    id and text count once, rows without an id are reported with a null one, and an empty table gives an empty result.
     """
     ids = F.col("key.id").alias("doc_id"), F.col("item.id").alias("item_id")
     return _leaks(docs, benchmark, rule).select(*ids, "covered_tokens", "coverage", "substitutions")

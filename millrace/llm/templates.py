@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -43,6 +44,13 @@ _KINDS = {
 # Pronouns change with the name that they stand for, so each set reads as one word.
 _PRONOUNS = {"she": "he", "her": "his", "hers": "his", "him": "his", "herself": "himself"}
 
+# English words that often open a sentence. They are no names, even if a small benchmark has them only capitalised.
+_OPENERS = """
+    a after all an and answer are as at before but calculate each every find for he his how i if in is it on question
+    she since so suppose that the then there they this we what when where which while who why you
+""".split()
+_OPENER_HASHES = hash_strings(_OPENERS)
+
 FILTER_BITS = 26
 
 
@@ -94,31 +102,56 @@ class Canonicaliser:
     def windows(self, tokens: pa.ListArray, lengths: list[int], min_words: int, wanted: HashFilter | None) -> pa.Table:
         """The windows of the given lengths that have `min_words` tokens besides placeholders and may be `wanted`.
 
-        Each has the `row` of its list of tokens, its `position` there, its `length`, the hash of its template as
-        `window`, and as `slots` the values that its placeholders stand for.
+        Each has the `row` of its list of tokens, that row's `n_tokens`, its `position` there, its `length`, the hash of
+        its template as `window`, and as `slots` the values that its placeholders stand for.
+
+        Two names in a row may be two people or one, so every text is read both ways. The reading that `merges_runs`
+        takes neighbouring placeholders of one kind, such as "Mary Smith" or "twenty five", as the first of them.
         """
         encoded = pc.dictionary_encode(tokens.flatten())
         vocabulary, codes = Vocabulary.of(encoded.dictionary), encoded.indices.to_numpy()
         may_be_name = (vocabulary.is_capitalised | self.known.holds(vocabulary.hashes)) & (vocabulary.kinds == WORD)
-        kinds = np.where(may_be_name & ~self.common.holds(vocabulary.hashes), NAME, vocabulary.kinds)
-        template, is_word = np.where(kinds == WORD, vocabulary.hashes, kinds)[codes], (kinds == WORD)[codes]
+        is_common = self.common.holds(vocabulary.hashes) | np.isin(vocabulary.hashes, _OPENER_HASHES)
+        kinds = np.where(may_be_name & ~is_common, NAME, vocabulary.kinds)
         prefixes, folded = pa.array(SLOT_PREFIXES).take(kinds), pa.array(vocabulary.folded, pa.string())
         values = pc.binary_join_element_wise(prefixes, folded, "")
-        row_offsets, words_before = offsets_of(tokens.value_lengths().to_numpy()), offsets_of(is_word)
-
-        found, hashes = [], np.ones(len(codes) + 1, np.uint64)
-        for length in range(1, max(lengths) + 1):
-            hashes = (hashes[:-1] + template[length - 1 :]) * HASH_MULTIPLIER
-            if length not in lengths:
-                continue
-            starts = np.flatnonzero(wanted.holds(hashes)) if wanted else np.arange(len(hashes))
-            rows = np.searchsorted(row_offsets, starts, side="right") - 1
-            ends = starts + length
-            is_usable = (ends <= row_offsets[rows + 1]) & (words_before[ends] - words_before[starts] >= min_words)
-            starts, rows = starts[is_usable], rows[is_usable]
-            members = starts[:, None] + np.arange(length)
-            is_slot = ~is_word[members]
-            slots = pa.ListArray.from_arrays(offsets_of(is_slot.sum(axis=1)), values.take(codes[members[is_slot]]))
-            columns = rows, starts - row_offsets[rows], np.full(len(rows), length), hashes[starts].view(np.int64), slots
-            found.append(pa.table(columns, ["row", "position", "length", "window", "slots"]))
-        return pa.concat_tables(found)
+        symbols = np.where(kinds == WORD, vocabulary.hashes, kinds)
+
+        def cut(read: np.ndarray, row_offsets: np.ndarray, merges_runs: bool) -> Iterator[pa.Table]:
+            template, is_word = symbols[read], (kinds == WORD)[read]
+            words_before, hashes = offsets_of(is_word), np.ones(len(read) + 1, np.uint64)
+            for length in range(1, max(lengths) + 1):
+                hashes = (hashes[:-1] + template[length - 1 :]) * HASH_MULTIPLIER
+                if length not in lengths:
+                    continue
+                starts = np.flatnonzero(wanted.holds(hashes)) if wanted else np.arange(len(hashes))
+                rows = np.searchsorted(row_offsets, starts, side="right") - 1
+                ends = starts + length
+                is_usable = (ends <= row_offsets[rows + 1]) & (words_before[ends] - words_before[starts] >= min_words)
+                starts, rows = starts[is_usable], rows[is_usable]
+                members = starts[:, None] + np.arange(length)
+                is_slot = ~is_word[members]
+                slots = pa.ListArray.from_arrays(offsets_of(is_slot.sum(axis=1)), values.take(read[members[is_slot]]))
+                yield pa.table(
+                    {
+                        "row": rows,
+                        "merges_runs": np.full(len(rows), merges_runs),
+                        "n_tokens": np.diff(row_offsets)[rows],
+                        "position": starts - row_offsets[rows],
+                        "length": np.full(len(rows), length),
+                        "window": hashes[starts].view(np.int64),
+                        "slots": slots,
+                    }
+                )
+
+        offsets = offsets_of(tokens.value_lengths().to_numpy())
+        opens_run = _opens_run(kinds[codes], offsets)
+        merged = cut(codes[opens_run], offsets_of(opens_run)[offsets], merges_runs=True)
+        return pa.concat_tables([*cut(codes, offsets, merges_runs=False), *merged])
+
+
+def _opens_run(kinds: np.ndarray, row_offsets: np.ndarray) -> np.ndarray:
+    """Whether each token is a word, the first of its row, or a placeholder of another kind than the token before."""
+    opens = (kinds == WORD) | (kinds != np.roll(kinds, 1))
+    opens[row_offsets[row_offsets < len(kinds)]] = True
+    return opens

@@ -18,12 +18,16 @@ LEAKS = {
     "lower case without punctuation": ITEM.lower().replace(".", "\n").replace("?", ""),
     "other parameters": QUESTION.format("Émile", "Tom", "1,500.5", "pounds", "Tom").replace("her", "his"),
     "a number as a word": QUESTION.format("Ann", "Bob", "twenty", "kg", "Bob"),
+    "names of several words": QUESTION.format("Mary Ann Smith", "Tom Lee", "3", "kg", "Tom Lee"),
+    "a full name and then the first name": QUESTION.format("Eve Ray", "Tom Lee", "3", "kg", "Tom"),
+    "a number of several words": QUESTION.format("Eve Ray", "Tom", "two hundred twenty-five", "kg", "Tom"),
     "a word put in": ITEM.replace("her rice", "her brown rice"),
     "the first sentence": ITEM.split(".")[0],
     "shorter than a window": SHORT_ITEM.upper(),
 }
 CLEAN = {
     "a third person": QUESTION.format("Eve", "Tom", "3", "kg", "Max"),
+    "a third person with a full name": QUESTION.format("Eve Ray", "Tom Lee", "twenty-five", "kg", "Max Lee"),
     "one person for two": QUESTION.format("Eve", "Eve", "3", "kg", "Eve"),
     "numbers for names": QUESTION.format("1", "2", "3", "kg", "2"),
     "another question": ITEM.replace("rice", "tea"),
@@ -65,6 +69,19 @@ def test_a_leak_tells_its_coverage_and_what_was_exchanged(leaks):
     }
 
 
+@pytest.mark.parametrize("variant", ["names of several words", "a number of several words"])
+def test_a_value_of_several_words_fills_one_slot(leaks, variant):
+    assert leaks[variant].coverage == 1
+
+
+def test_values_of_other_lengths_are_found_in_every_window_and_must_be_consistent(spark):
+    question = "If {0} walks {1} miles daily, how far does {0} walk in {2} days?"
+    items = spark.createDataFrame([(1, question.format("Ann Lee", "twenty-one", "4"))], "item_id long, text string")
+    same = question.format("Tom", "3", "one hundred")
+    docs = documents(spark, [(7, same), (8, same.replace("does Tom", "does Max Ray"))])
+    assert rows_of(find_leaks(docs, items), "doc_id", "item_id", "coverage") == [(7, 1, 1.0)]
+
+
 def test_a_window_does_not_run_from_one_document_into_the_next(spark, benchmark):
     words = SHORT_ITEM.split()
     halves = documents(spark, [(1, " ".join(words[:3])), (2, " ".join(words[3:]))]).coalesce(1)
