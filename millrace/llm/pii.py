@@ -1,13 +1,14 @@
 """Finding and redacting personal data, with built-in Spark functions only and without a shuffle.
 
 For each kind of data a regular expression proposes spans, a validator such as a checksum confirms them, and the
-words nearby raise or lower their score. A span that fails is dropped, and no part of it is tried again.
+words nearby raise or lower their score. A span that fails is dropped, and its recognizer tries no part of it again.
+A number that runs on into others, like a card before its expiry date, is left to recognizers with stricter patterns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ class Recognizer:
     """One kind of personal data.
 
     Every match of `pattern` must contain a match of `clue`, a cheap pattern by which most texts are passed over.
-    `supporting` and `opposing` are words that move the `score` of a valid match when they stand near it.
+    `supporting` and `opposing` are words, or patterns of words, that move the `score` of a valid match near them.
+    The last word of `kind` is the tag that replaces a span.
     """
 
     kind: str
@@ -82,7 +84,7 @@ def is_iban(value: Column) -> Column:
         number = F.conv(character, 36, 10).cast("int")
         return (remainder * F.when(number < 10, 10).otherwise(100) + number) % 97
 
-    compact = F.replace(value, F.lit(" "))
+    compact = F.translate(value, " -", "")
     rotated = F.split(F.concat(F.substr(compact, F.lit(5)), F.left(compact, F.lit(4))), "")
     return F.length(compact).between(15, 34) & (F.aggregate(rotated, F.lit(0), append) == 1)
 
@@ -106,6 +108,58 @@ def _is_issued_ssn(value: Column) -> Column:
 
 _PHONE_WORDS = ("phone", "telephone", "tel", "call", "mobile", "cell", "fax", "telefon", "téléphone", "teléfono")
 _NETWORK_WORDS = ("ip", "address", "host", "server", "client", "login")
+_CARD_WORDS = ("cards?", "credit", "debit", "visa", "mastercard", "amex", "cvv", "kreditkarte", "carte", "tarjeta")
+_EXPIRY_DATE = "(?:0[1-9]|1[0-2])/(?:20)?[0-9]{2}"
+
+# Digits, and the letters and accents of the Latin, Greek and Cyrillic scripts, which set words apart by spaces.
+_ALPHANUMERIC = r"A-Za-z0-9\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u052F\u1E00-\u1EFF"
+
+# The countries of the IBAN registry (ISO 13616), by the length of their numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """In a registered country the length tells where a number ends. Elsewhere that is guessed from its groups."""
+
+    def of_length(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        grouped = rf"(?:[\x20-][A-Z0-9]{{4}}){{{groups}}}" + (rf"[\x20-][A-Z0-9]{{{rest}}}" if rest else "")
+        return rf"(?:{'|'.join(countries.split())})[0-9]{{2}}(?:[A-Z0-9]{{{length - 4}}}|{grouped})"
+
+    registered = "|".join(of_length(length, countries) for length, countries in _IBAN_COUNTRIES.items())
+    guessed = r"[A-Z0-9]{11,30}|\x20[A-Z0-9]{4}(?:\x20(?![A-Z]{4})[A-Z0-9]{4}){1,6}(?:\x20[0-9]{1,3})?"
+    return rf"(?=..[0-9])\b(?:(?i:{registered})|[A-Z]{{2}}[0-9]{{2}}(?:{guessed}))\b"
+
+
+def _issued_card(separator: str) -> str:
+    """The pattern of the large card networks' numbers, with `separator` between the groups that they are printed in."""
+    of_sixteen = "(?:2[2-7]|35|4[0-9]|5[1-5]|6[0245])[0-9]{2}", "[0-9]{4}", "[0-9]{4}", "[0-9]{4}"
+    of_fifteen = "3[47][0-9]{2}", "[0-9]{6}", "[0-9]{5}"
+    return rf"(?<![0-9])(?<![0-9]\.)(?:{separator.join(of_sixteen)}|{separator.join(of_fifteen)})(?![0-9])"
+
+
+def _beside_a_number(pattern: str) -> str:
+    return rf"(?<=[0-9][\x20-]){pattern}|{pattern}(?=[\x20-][0-9])"
+
 
 # Possessive repeats and look-behinds change no match. They keep long runs from taking quadratic time or deep recursion.
 EMAIL = Recognizer(
@@ -126,19 +180,12 @@ IP = Recognizer(
     supporting=_NETWORK_WORDS,
     opposing=("version", "release", "build", "section", "firmware"),
 )
-CARD = Recognizer(
-    "card",
-    r"[0-9](?:[\x20-]?[0-9]){12,}+",
-    clue="[0-9]",
-    is_valid=is_card_number,
-    score=0.6,
-    supporting=("card", "credit", "debit", "visa", "mastercard", "amex", "cvv", "kreditkarte", "carte", "tarjeta"),
-)
+CARD = Recognizer("card", r"[0-9](?:[\x20-]?[0-9]){12,}+", "[0-9]", is_card_number, 0.6, _CARD_WORDS)
 PHONE = Recognizer("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", _is_phone_number, 0.6, _PHONE_WORDS)
 IBAN = Recognizer(
     "iban",
-    r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|\x20[A-Z0-9]{4}(?:\x20(?![A-Z]{4})[A-Z0-9]{4}){1,6}(?:\x20[0-9]{1,3})?)\b",
-    clue="[A-Z][0-9]",
+    _iban_pattern(),
+    clue="[0-9](?<=[A-Za-z].)",
     is_valid=is_iban,
     score=0.65,
     supporting=("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),
@@ -152,7 +199,29 @@ IPV6 = Recognizer(
     supporting=_NETWORK_WORDS,
     opposing=("mac", "fingerprint"),
 )
-# These two have no checksum and many look-alikes, so they reach `MIN_SCORE` only with a supporting word.
+INTERNATIONAL_EMAIL = replace(
+    EMAIL,
+    kind="international_email",
+    pattern=rf"(?<![{_ALPHANUMERIC}._%+-])[{_ALPHANUMERIC}._%+-]++@[{_ALPHANUMERIC}-]++(?:\.[{_ALPHANUMERIC}-]++)++",
+    is_valid=lambda value: F.octet_length(value) > F.length(value),
+)
+LISTED_CARD = replace(CARD, kind="listed_card", pattern=_beside_a_number(_issued_card("")), clue="[0-9]{15}")
+
+# The following have many look-alikes, so they reach `MIN_SCORE` only with a supporting word.
+GROUPED_CARD = Recognizer(
+    "grouped_card",
+    "|".join([_beside_a_number(_issued_card(r"[\x20-]")), _issued_card(r"[.\u00A0\u2009\u2013]")]),
+    clue="[0-9]{4}[^0-9][0-9]{4}",
+    is_valid=is_card_number,
+    score=0.3,
+    supporting=(*_CARD_WORDS, _EXPIRY_DATE),
+)
+LISTED_PHONE = replace(
+    PHONE,
+    kind="listed_phone",
+    pattern=r"\+(?=(?:[\x20().-]*+[0-9]){16})[0-9](?:[\x20().-]*+[0-9]){8,14}(?=\x20)",
+    score=0.3,
+)
 SSN = Recognizer(
     "ssn", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", "-[0-9]", _is_issued_ssn, 0.3, ("ssn", "social security")
 )
@@ -167,7 +236,8 @@ NATIONAL_PHONE = Recognizer(
 
 # No context takes a valid span of these below `MIN_SCORE`.
 BASE_RECOGNIZERS = (EMAIL, IP, CARD, PHONE)
-RECOGNIZERS = (*BASE_RECOGNIZERS, IBAN, IPV6, SSN, NATIONAL_PHONE)
+_OTHER_SPELLINGS = (NATIONAL_PHONE, LISTED_PHONE, LISTED_CARD, GROUPED_CARD, INTERNATIONAL_EMAIL)
+RECOGNIZERS = (*BASE_RECOGNIZERS, IBAN, IPV6, SSN, *_OTHER_SPELLINGS)
 
 
 def personal_spans(
@@ -178,7 +248,7 @@ def personal_spans(
 
 
 def replace_spans(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind, as in `<EMAIL>`. Spans that overlap get the first one's tag."""
+    """The text with each span replaced by its tag, such as `<EMAIL>`. Spans that overlap get the first one's tag."""
 
     def rewrite(ordered: Column, reach: Column, wide: Column) -> Column:
         def part(start: Column, end: Column) -> Column:
@@ -188,7 +258,7 @@ def replace_spans(text: Column, spans: Column) -> Column:
 
         def lead_in_and_tag(span: Column, at: Column) -> Column:
             done = F.zeroifnull(F.get(reach, at - 1))
-            tag = F.format_string("<%s>", F.upper(span["kind"]))
+            tag = F.format_string("<%s>", F.upper(F.substring_index(span["kind"], "_", -1)))
             return F.when(span["start"] >= done, F.concat(part(done, span["start"]), tag))
 
         rest = part(F.element_at(reach, -1), F.length(text))

@@ -35,6 +35,17 @@ def plain_spans(text: str) -> list[tuple]:
     return [(kind, *match.span()) for kind, match in matches if PLAIN[kind][1](match[0])]
 
 
+def listed_cards(text: str) -> list[tuple]:
+    """Valid numbers of sixteen digits inside a longer run of digits, which the plain expression takes as one."""
+    runs = [run for run in re.finditer(PLAIN["card"][0], text) if len(run[0]) > 16]
+    numbers = (number for run in runs for number in re.compile("[0-9]+").finditer(text, *run.span()))
+    return [("listed_card", *number.span()) for number in numbers if len(number[0]) == 16 and is_card(number[0])]
+
+
+def joined(spans: list[tuple]) -> str:
+    return ",".join(":".join(map(str, span)) for span in spans)
+
+
 @pytest.fixture
 def spans_of(spark):
     """Gives for each text its spans as tuples of kind, start, end and score."""
@@ -61,9 +72,9 @@ def test_the_sample_report_digests_the_plain_spans_without_python_or_a_shuffle(s
     assert not runs_python(report) and "Exchange" not in plan_of(report)
     for (doc_id, *figures), own in zip(rows_of(report), sorted(texts), strict=True):
         spans = plain_spans(texts[own])
-        listed = ",".join(":".join(map(str, span)) for span in spans)
+        everything = joined([*spans, *listed_cards(texts[own])])
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN]
-        assert [doc_id, *figures] == [own, *counts, sha256(listed.encode()).hexdigest(), listed]
+        assert [doc_id, *figures] == [own, *counts, sha256(joined(spans).encode()).hexdigest(), everything]
 
 
 def test_checksums_and_rules_confirm_the_further_kinds(spans_of):
@@ -80,6 +91,36 @@ def test_checksums_and_rules_confirm_the_further_kinds(spans_of):
     assert [[span[0] for span in spans] for spans in spans_of(*kinds)] == list(kinds.values())
 
 
+def test_values_beside_other_numbers_and_in_other_spellings_are_redacted_whole(spark):
+    redacted = {
+        "4111 1111 1111 1111 12/26": "<CARD> 12/26",
+        "amex 2024 3782 822463 10005 1234": "amex 2024 <CARD> 1234",
+        "4111111111111111 5500005555555559": "<CARD> <CARD>",
+        "card 4111.1111.1111.1111.": "card <CARD>.",
+        "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "<IBAN>",
+        "pay BE68 5390 0754 7034 2024 now": "pay <IBAN> 2024 now",
+        "de89 3704 0044 0532 0130 00, DE89-3704-0044-0532-0130-00": "<IBAN>, <IBAN>",
+        "call +1 202 555 0143 2024-01-06": "call <PHONE> 2024-01-06",
+        "jörg@müller.example, josé@example.com": "<EMAIL>, <EMAIL>",
+        "請寄到a@example.com謝謝": "請寄到<EMAIL>謝謝",
+    }
+    rows = rows_of(redact_personal_data(documents(spark, enumerate(redacted))), "doc_id", "text")
+    assert [text for _, text in rows] == list(redacted.values())
+
+
+def test_the_other_spellings_leave_look_alikes_alone_and_repeat_no_span(spans_of):
+    kinds = {
+        "years 4111 1111 1111 1111 2020 2021": [],
+        "card 4111 1111 1111 1112 10/26": [],
+        "0.4111111111111111 0000.5": [],
+        "BE68 5390 0754 7035 2024": [],
+        "+1 202 555 0143 2024-01-06": [],
+        "card 4111 1111 1111 1111, 4111111111111111": ["card", "card"],
+        "call +1 202 555 0143 or a@example.com": ["email", "phone"],
+    }
+    assert [[span[0] for span in spans] for spans in spans_of(*kinds)] == list(kinds.values())
+
+
 def test_nearby_words_move_the_score(spans_of):
     scores = {
         "192.0.2.1": [0.6],
