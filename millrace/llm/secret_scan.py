@@ -29,12 +29,21 @@ from millrace.llm.unigrams import count_tokens
 from millrace.llm.units import most_frequent
 from millrace.storage.folders import materialize
 
-# A long run of key characters with a digit or all in capitals, or any value of some length that is assigned.
-_KEY_LIKE = r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9]|[A-Z]{20})[\w+/-]{16,}+={0,2}"
-_ASSIGNED = r"""(?<=[:=]\x20{0,2}["']?)[^\s"',;=]{8,}+={0,2}"""
+# Secrets of several pieces are proposed whole, so that the forest cannot keep one piece and pass another.
+_PRIVATE_KEY = r"-----BEGIN [A-Z\x20]{0,20}PRIVATE KEY(?: BLOCK)?-----(?:[^-]++|-(?!----))*+-----END [A-Z\x20]++-----"
+_WEB_TOKEN = r"eyJ[\w-]++(?:\.[\w-]++){2,4}+"
+
+# A long run of key characters that has a digit, is all in capitals or keeps changing its case.
+_KEY_LIKE = r"(?=[\w+/-]{16})(?=[A-Za-z_+/-]*+[0-9]|[A-Z]{20}|(?:[\w+/-]*?[a-z][A-Z]){3})[\w+/-]++={0,2}"
+
+# Any value of some length that is assigned, unless it is a URL. Of those, the password and the parameters count.
+_ASSIGNED = r"""(?=[^\s"'`,;=]{8})(?<=[:=]>?[\x20\t]{0,24}["'`]?)(?!>|(?:[\w+]{1,30}:)?//)[^\s"'`,;=]++={0,2}"""
+_URL_PASSWORD = r"(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s/@]++(?=@)"
+
+_CANDIDATE = rf"{_PRIVATE_KEY}|(?<![\w+/-])(?:{_URL_PASSWORD}|{_WEB_TOKEN}|{_KEY_LIKE}|{_ASSIGNED})"
 
 # Every text with a candidate matches this cheaper pattern, by which most others are passed over.
-_CLUE = "[0-9:=]|[A-Z]{20}"
+_CLUE = "[0-9:=]|[A-Z](?:[A-Z]{19}|(?<=[a-z].)|-----)"
 
 _CONTEXT_CHARS = 60
 _WORDS_BEFORE, _WORDS_AFTER = 3, 2
@@ -55,7 +64,7 @@ class SecretForest:
 
 def find_candidates(docs: DataFrame) -> DataFrame:
     """A row for each candidate: `doc_id`, `path`, `start`, `end`, its `value` and the text `before` and `after` it."""
-    matches = find_matches(F.col("text"), f"{_KEY_LIKE}|{_ASSIGNED}", _CONTEXT_CHARS)
+    matches = find_matches(F.col("text"), _CANDIDATE, _CONTEXT_CHARS)
     return docs.where(F.col("text").rlike(_CLUE)).select("doc_id", "path", F.inline(matches))
 
 

@@ -56,7 +56,30 @@ def test_candidates_are_key_like_or_assigned(spark):
     assert all(text[start:end] == value for start, end, value in found)
 
 
-@pytest.mark.parametrize("value", [KEY, "QZ" * 10])
+def test_a_candidate_is_the_whole_secret_and_nothing_around_it(spark):
+    block = f"-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\n\n{KEY}\nabc=\n-----END RSA PRIVATE KEY-----"
+    expected = {
+        f'key = "{block}"': [block],
+        f"Bearer eyJ{KEY}.eyJhb.{KEY}.": [f"eyJ{KEY}.eyJhb.{KEY}"],
+        "url=postgres://admin:s3:cret@db.example.com/shop": ["s3:cret"],
+        "see https://example.com/about or https://example.com/?key=hunter-two": ["hunter-two"],
+        "password:\t'hunter-two', pass => `hunter-six`, pw      =      hunter-ten": [
+            "hunter-two",
+            "hunter-six",
+            "hunter-ten",
+        ],
+        f"-----BEGIN PRIVATE KEY-----\n{KEY}\nand then cut off": [KEY],
+    }
+    found = rows_of(find_candidates(files(spark, enumerate(expected))), "doc_id", "start", "value")
+    assert [[value for own, _, value in found if own == n] for n in range(len(expected))] == list(expected.values())
+
+
+def test_very_long_runs_that_nearly_match_have_no_candidate(spark):
+    runs = ["-----BEGIN PRIVATE KEY----- a-b " * 30_000, "eyJ" + "a" * 10**6, "aB" * 2 + "c" * 10**6, ": " * 10**5]
+    assert find_candidates(files(spark, enumerate(runs))).isEmpty()
+
+
+@pytest.mark.parametrize("value", [KEY, "QZ" * 10, "qZrLmXvBtYkWsNcHd"])
 def test_a_candidate_needs_nothing_else_in_its_text(spark, value):
     assert rows_of(find_candidates(files(spark, [(1, f"use {value} here")])), "start", "value") == [(4, value)]
 
