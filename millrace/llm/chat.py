@@ -19,13 +19,13 @@ from pyspark.sql.types import StructType
 
 from millrace.llm.chat_templates import INSTRUCT, ChatTemplate, Message, parse_instruct
 from millrace.llm.columns import text_or_empty
-from millrace.llm.frames import join_stored, read_corpus_table
+from millrace.llm.frames import join_stored, numbered, read_corpus_table
 from millrace.storage.folders import materialize
 
 _ROWS_PER_BATCH = 256
 
 _PARTS = """
-    part struct<section: long, piece: int>, formatted string,
+    part long, formatted string,
     turns array<struct<role: string, start: int, end: int, text_start: int, text_end: int>>,
     loss_spans array<struct<start: int, end: int>>, rewritten_by int
 """
@@ -63,7 +63,7 @@ def format_conversations(
     """For each `conv_id` and `part`: the `formatted` text, its `turns`, its `loss_spans` and `rewritten_by`.
 
     `turns` has `conv_id`, `turn`, `role` and `text`. The loss spans cover the escaped texts of `loss_roles` and no
-    marker; `Rendering` explains the rest. Sorting by `part` restores a long conversation, of which no turn is lost.
+    marker; `Rendering` explains the rest. Parts count from 0, and all but a conversation's last have `max_turns` turns.
 
     A null role or text is empty, and no text is shortened. Turns without a number come last, equal numbers are
     ordered by role and text, and a repeated row is a turn each time. The rows without an id form one conversation,
@@ -73,26 +73,21 @@ def format_conversations(
     fields = to_arrow_type(schema)
 
     def render(rows: Iterator[dict]) -> Iterator[tuple]:
-        for (conv_id, section), members in groupby(rows, itemgetter("conv_id", "section")):
-            for piece, run in enumerate(_runs(members, max_turns)):
-                messages = [Message(row["role"], row["text"]) for row in run]
-                formatted, spans, rewritten_by = template.render_and_locate(messages)
-                learned = [span for span in spans if span.role in loss_roles and span.text_start is not None]
-                loss_spans = [(span.text_start, span.text_end) for span in learned]
-                yield conv_id, (section, piece), formatted, spans, loss_spans, rewritten_by
+        for (conv_id, part), members in groupby(rows, itemgetter("conv_id", "part")):
+            messages = [Message(row["role"], row["text"]) for row in members]
+            formatted, spans, rewritten_by = template.render_and_locate(messages)
+            learned = [span for span in spans if span.role in loss_roles and span.text_start is not None]
+            yield conv_id, part, formatted, spans, [(span.text_start, span.text_end) for span in learned], rewritten_by
 
     filled = (text_or_empty(name).alias(name) for name in ("role", "text"))
     keyed = turns.select(F.struct("conv_id").alias("key"), "turn", *filled)
-    extents = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("turn").alias("low"), F.max("turn").alias("high"))
-    long_ones = materialize(extents.where(F.col("n") > max_turns))
-    # Sections divide the range of turn numbers evenly, which needs no ranking of the conversation in one task.
-    low, high = F.col("low").cast("double"), F.col("high").cast("double")
-    section = F.floor(F.round(F.try_divide(F.coalesce("turn", high) - low, high - low) * (F.col("n") - 1)) / max_turns)
-    dealt = join_stored(keyed, long_ones, ["key"], "left").select(
-        "key.conv_id", F.zeroifnull(section).alias("section"), "turn", "role", "text"
-    )
-    order = "conv_id", "section", F.asc_nulls_last("turn"), "role", "text"
-    ordered = dealt.repartition("conv_id", "section").sortWithinPartitions(*order)
+    order = F.asc_nulls_last("turn"), "role", "text"
+    long_ones = materialize(keyed.groupBy("key").count().where(F.col("count") > max_turns).select("key"))
+    whole = join_stored(keyed, long_ones, ["key"], "left_anti").withColumn("place", F.lit(0))
+    cut = numbered(join_stored(keyed, long_ones, ["key"], "left_semi"), "key", order, "place")
+    part = F.call_function("div", F.col("place"), F.lit(max_turns)).alias("part")
+    dealt = whole.unionByName(cut).select("key.conv_id", part, "turn", "role", "text")
+    ordered = dealt.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *order)
     return ordered.mapInArrow(lambda batches: _batches(render(_rows(batches)), fields), schema)
 
 

@@ -1,8 +1,10 @@
-"""Reading, sampling and filtering corpus tables without moving their texts."""
+"""Reading, sampling, numbering and filtering corpus tables, in which any group may be too large for one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.columns import row_key
@@ -46,6 +48,23 @@ def filter_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return docs.join(side, row_key(docs["doc_id"], docs["text"]) == side["key"], how)
 
 
+def numbered(rows: DataFrame, group: str, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add as `name` each row's place, from 0, among the rows of its non-null `group` in `order`.
+
+    Unlike a window, this sorts a large group in many tasks, one range each, and then shifts the numbers of each range
+    by the rows before it. Equal rows are told apart by the partition that they come from, so they are spread too.
+    """
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(group, *order, "_origin")
+    position = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    # Once stored, the positions no longer depend on how often a task ran.
+    stored = materialize(ranges.sortWithinPartitions(group, *order).withColumns(position).drop("_origin"))
+    runs = stored.groupBy(group, "_range").agg(F.min(name).alias("_first"), F.count("*").alias("_rows"))
+    before = F.sum("_rows").over(Window.partitionBy(group).orderBy("_range")) - F.col("_rows")
+    shifts = materialize(runs.select(group, "_range", (before - F.col("_first")).alias("_shift")))
+    shifted = join_stored(stored, shifts, [group, "_range"])
+    return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
+
+
 def bounded_sample(rows: DataFrame, size: int, per: str | None = None) -> DataFrame:
     """At most `size` distinct rows, or that many for each value of `per`: those with the lowest hashes.
 

@@ -88,9 +88,20 @@ def test_a_long_conversation_is_cut_into_parts_and_loses_no_turn(turns, step):
     parts = format_conversations(turns([*rows, (2, 0, "user", "a"), (2, 10**9, "user", "b")]), max_turns=50)
     sizes = rows_of(parts.select("conv_id", F.size("turns").alias("n"), F.spark_partition_id().alias("task")))
     assert [size[:2] for size in sizes] == [*[(1, 50)] * 20, (2, 2)]
-    assert step == 0 or len({task for *_, task in sizes}) > 4
+    assert len({task for *_, task in sizes}) > 4
     assert rows_of(read_back_digests(parts))[0][:5] == digest_of(1, *messages)
 
 
+def test_parts_are_full_and_spread_despite_repeated_rows_and_an_outlying_turn(turns):
+    messages = [("user", "first"), *[("assistant", "again")] * 1000, ("user", "late"), ("assistant", "unnumbered")]
+    numbers = [0, *[1] * 1000, 2**62, None]
+    rows = [(None, number, *message) for number, message in zip(numbers, messages)]
+    parts = format_conversations(turns(rows[::-1]), max_turns=50)
+    sizes = rows_of(parts.select("part", F.size("turns").alias("n"), F.spark_partition_id().alias("task")))
+    assert [size[:2] for size in sizes] == list(enumerate([*[50] * 20, 3]))
+    assert len({task for *_, task in sizes}) > 4
+    assert rows_of(read_back_digests(parts))[0][:5] == digest_of(None, *messages)
+
+
 def test_an_empty_table_gives_no_parts(turns):
     assert read_back_digests(format_conversations(turns([]))).isEmpty()
