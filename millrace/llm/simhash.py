@@ -8,10 +8,9 @@ A variant can be reached from one ball's worth of fingerprints at most, so no ke
 from __future__ import annotations
 
 import json
-from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.columns import lower_ascii, row_key, text_or_empty, words
@@ -24,7 +23,6 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 
 _BITS = 64
-_LANE_BITS = 32
 
 # A task holds its share of the meeting points in a hash table, so the partitions grow with their number.
 _MEETING_POINTS_PER_TASK = 500_000
@@ -44,22 +42,13 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     hashed = split.withColumn("first", F.explode(firsts)).withColumn(
         "hash", F.when(F.size("words") > 0, F.xxhash64(shingle)).otherwise(0)
     )
-    # One sum counts two bits at once, in the low and the high half of a long.
-    lanes = [
-        F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(1 << _LANE_BITS | 1)).alias(f"votes_{bit}")
-        for bit in range(_LANE_BITS)
-    ]
+    sums = [F.expr(f"sum(hash >>> {bit} & 1) AS votes_{bit}") for bit in range(_BITS)]
     counts = F.count("*").alias("shingles"), F.count_if(F.col("first") == 0).alias("rows")
-    votes = hashed.groupBy("id", "text_hash").agg(*counts, *lanes)
-    fingerprint = reduce(lambda low, high: low.bitwiseOR(high), map(_majority_bit, range(_BITS)))
+    votes = hashed.groupBy("id", "text_hash").agg(*counts, *sums)
+    fingerprint = F.expr(" | ".join(f"shiftleft(bigint(votes_{bit} * 2 > shingles), {bit})" for bit in range(_BITS)))
     return votes.select(F.struct("id", "text_hash").alias("key"), fingerprint.alias("fingerprint"), "rows")
 
 
-def _majority_bit(bit: int) -> Column:
-    lane, shift = bit % _LANE_BITS, bit // _LANE_BITS * _LANE_BITS
-    return F.expr(f"shiftleft(bigint((votes_{lane} >>> {shift} & {2**_LANE_BITS - 1}) * 2 > shingles), {bit})")
-
-
 def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Pairs of `fingerprint` and `anchor` that connect exactly what all pairs within `max_distance` bits would.
 
