@@ -17,6 +17,9 @@ from millrace.storage.folders import materialize
 # No word holds a space, so a space can stand for the end of a text.
 _END = " "
 
+# A text without spaces is one word of any length. Only words up to this size travel to the tasks; others are joined.
+_TRAVELLING_BYTES = 48
+
 
 def _cut_tokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     rows, words = split_words(pc.ascii_lower(texts))
@@ -42,7 +45,8 @@ def score_with_unigrams(
     train_tokens, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     mass = train_tokens + smoothing * (distinct + 1)
     known = counts.withColumn("value", F.log10((F.col("count") + smoothing) / mass))
-    sums = sum_over_units(docs, _TOKENS, most_frequent(known, frequent_units), lambda _: known)
+    frequent = most_frequent(known.where(F.octet_length("unit") <= _TRAVELLING_BYTES), frequent_units)
+    sums = sum_over_units(docs, _TOKENS, frequent, lambda _: known)
     unknown_score = (F.col("n_units") - F.col("n_valued")) * math.log10(smoothing / mass)
     return sums.select(
         "doc_id",

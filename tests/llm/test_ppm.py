@@ -9,8 +9,10 @@ from functools import cache
 
 import pytest
 
+from millrace.llm import unigrams
 from millrace.llm.ppm import language_model_scores, score_with_ppm, train_ppm
 from millrace.llm.unigrams import count_tokens, score_with_unigrams
+from millrace.llm.units import sum_over_units
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import rows_of
 
@@ -119,3 +121,16 @@ def test_an_empty_table_gives_uniform_models_and_no_scores(spark, no_docs):
 def test_an_order_that_does_not_fit_a_long_is_refused(no_docs):
     with pytest.raises(ValueError, match="order"):
         train_ppm(no_docs, 7)
+
+
+def test_a_very_long_word_is_known_without_travelling_to_the_tasks(spark, monkeypatch):
+    travelled = []
+
+    def recording(docs, units, frequent, values_of):
+        travelled.extend(row.unit for row in frequent.collect())
+        return sum_over_units(docs, units, frequent, values_of)
+
+    monkeypatch.setattr(unigrams, "sum_over_units", recording)
+    docs = documents(spark, [(1, "語" * 10**5), (2, "語" * 10**5 + " ka")])
+    assert rows_of(score_with_unigrams(docs, count_tokens(docs)), "n_tokens", "n_known") == [(2, 2), (3, 3)]
+    assert sorted(travelled) == [" ", "ka"]
