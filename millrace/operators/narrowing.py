@@ -1,4 +1,4 @@
-"""Cutting a large stored table down to the keys of a small batch before anything is shuffled."""
+"""Cutting a large stored table down to a few of its keys before its rows are shuffled."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from millrace.operators.frames import matching
 # The filter has at most 2 ** 20 rows of 64 bits each, however many keys it is made from.
 _FILTER_WORD_BITS = 20
 
+KEY_HASH = "_key_hash"
+
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose key is in `wanted`, and all rows of a few other keys.
@@ -19,13 +21,38 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     Each wanted key sets one bit of a broadcast filter. A million keys let 1.5% of the others through; a hundred
     million let most through, which costs time but never changes a result.
     """
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    word, bit = F.shiftrightunsigned(key_hash, 64 - _FILTER_WORD_BITS), key_hash.bitwiseAND(63).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1), "left_semi")
+    return rows.join(*_bit_filter(rows, wanted, keys), "left_semi")
+
+
+def mark_prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add a flag `name` that is true for the rows that `prefilter` lets through, and false for the others."""
+    marked = rows.join(*_bit_filter(rows, wanted, keys), "left")
+    return marked.select(*rows.columns, F.col("_word").isNotNull().alias(name))
 
 
 def among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exactly the rows whose key is in `wanted`. Null keys are equal."""
     return matching(prefilter(rows, wanted, keys), wanted, keys)
+
+
+def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a `KEY_HASH` of eight bytes. Equal keys share it, and different ones may."""
+    return rows.withColumn(KEY_HASH, F.xxhash64(*keys))
+
+
+def repeated_hashes(hashed: DataFrame) -> DataFrame:
+    """Each `KEY_HASH` that stands on several rows. A row with any other is alone with its key."""
+    return hashed.groupBy(KEY_HASH).count().where("count > 1").select(KEY_HASH)
+
+
+def absent_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Each `key` of `rows` that joins no row of `table`, null included."""
+    return rows.select(key).distinct().join(table.select(key), key, "left_anti")
+
+
+def _bit_filter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    word, bit = F.shiftrightunsigned(key_hash, 64 - _FILTER_WORD_BITS), key_hash.bitwiseAND(63).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return F.broadcast(words), (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1)

@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.narrowing import absent_keys, prefilter
 from millrace.session import shuffle_partitions
 
 SLICES = "_slices"
@@ -66,8 +67,12 @@ def lookup_merged(
 
 
 def unmatched(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` is filled but absent from `table`. Spark splits this join's hot partitions by itself."""
-    return rows.where(F.col(key).isNotNull()).join(table.select(key), key, "left_anti")
+    """The rows whose `key` is filled but absent from `table`. Spark splits this join's hot partitions by itself.
+
+    The distinct keys are looked up first, so that hardly any row with a known key is shuffled.
+    """
+    filled = rows.where(F.col(key).isNotNull())
+    return prefilter(filled, absent_keys(filled, table, key), [key]).join(table.select(key), key, "left_anti")
 
 
 def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

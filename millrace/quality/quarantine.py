@@ -7,8 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.measures import is_true
 from millrace.models.staging import source_of, stage
 from millrace.operators.frames import stack
+from millrace.operators.narrowing import KEY_HASH, absent_keys, mark_prefiltered, repeated_hashes, with_key_hash
 from millrace.operators.skew import lookup, mark_first
 from millrace.quality.record_rules import PARENTS, VALUE_RULES
 from millrace.quality.results import require_no_errors
@@ -19,6 +21,7 @@ from millrace.session import run_concurrently
 from millrace.sources.parquet import read_raw_tables
 from millrace.sources.schemas import USAGE_EVENT_KEY
 from millrace.storage.catalog import Warehouse
+from millrace.storage.folders import materialize
 
 LAYER = "screened"
 
@@ -29,6 +32,26 @@ _PARENTS_FIRST = (
 )
 
 
+def _doubtful_and_sound(table: str, rows: DataFrame, kept: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The rows of a raw table that may have a fault, and those that have none. Only keys and hashes are shuffled.
+
+    All copies of a usage event are doubtful, the one that will be kept too.
+    """
+    marked = rows
+    doubts = [rule.is_broken for rule in VALUE_RULES.get(table, ())]
+    if table == "raw_feature_usage":
+        hashed = with_key_hash(rows, USAGE_EVENT_KEY)
+        marked = mark_prefiltered(hashed, materialize(repeated_hashes(hashed)), [KEY_HASH], "may_repeat")
+        doubts.append("may_repeat")
+    if table in PARENTS:
+        parent, column = PARENTS[table]
+        absent = materialize(absent_keys(rows, kept[parent], column))
+        marked = mark_prefiltered(marked, absent, [column], "may_lack_parent")
+        doubts.append("may_lack_parent")
+    is_doubtful = is_true(F.expr(" OR ".join(doubts)))
+    return marked.where(is_doubtful).select(*rows.columns), marked.where(~is_doubtful).select(*rows.columns)
+
+
 def with_reasons(table: str, rows: DataFrame, kept: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of a raw table with a `reason` that names all their faults, or is null. `kept` holds its parent."""
     checked = rows
@@ -50,14 +73,16 @@ def with_reasons(table: str, rows: DataFrame, kept: Mapping[str, DataFrame]) ->
 def split_tables(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Replace `screened.<table>` and `screened_quarantine.<table>` for each raw table, and return all stored rows.
 
-    Parents are screened first, so the children of a quarantined row follow it.
+    Parents are screened first, so the children of a quarantined row follow it. Only doubtful rows are ranked and
+    joined; the others go straight from the scan to their files.
     """
     stored: dict[str, DataFrame] = {}
     kept: dict[str, DataFrame] = {}
 
     def screen(table: str) -> DataFrame:
-        checked = with_reasons(table, raw[table], kept)
-        return warehouse.replace_with_quarantine(LAYER, table, checked, raw[table].columns, checked.columns)
+        doubtful, sound = _doubtful_and_sound(table, raw[table], kept)
+        checked = with_reasons(table, materialize(doubtful), kept)
+        return warehouse.replace_with_quarantine(LAYER, table, checked, raw[table].columns, checked.columns, sound)
 
     for tables in _PARENTS_FIRST:
         stored.update(zip(tables, run_concurrently(warehouse.spark, screen, tables)))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import sql_literal
 from millrace.operators.frames import stack, without_rows
+from millrace.operators.narrowing import KEY_HASH, prefilter, repeated_hashes, with_key_hash
 from millrace.operators.skew import unmatched
 
 ERROR, WARN = "error", "warn"
@@ -62,12 +63,19 @@ class ParentRule(Rule):
 
 @dataclass(frozen=True, kw_only=True)
 class KeyRule(Rule):
-    """Broken once by each combination of `key` that stands on several rows; it comes with their `row_count`."""
+    """Broken once by each combination of `key` that stands on several rows; it comes with their `row_count`.
+
+    Of a key of several columns only a hash is shuffled at first. The columns are compared where that hash repeats.
+    """
 
     key: tuple[str, ...]
 
     def violations(self, rows: DataFrame, read_parent: ReadTable | None = None) -> DataFrame:
-        compared = rows.dropna(subset=self.key) if len(self.key) == 1 else rows
+        if len(self.key) == 1:
+            compared = rows.dropna(subset=self.key)
+        else:
+            hashed = with_key_hash(rows, self.key)
+            compared = prefilter(hashed, repeated_hashes(hashed), [KEY_HASH])
         return compared.groupBy(*self.key).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 

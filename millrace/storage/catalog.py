@@ -64,13 +64,21 @@ class Warehouse:
         return stored
 
     def replace_with_quarantine(
-        self, layer: str, name: str, rows: DataFrame, kept_columns: Sequence[str], quarantine_columns: Sequence[str]
+        self,
+        layer: str,
+        name: str,
+        rows: DataFrame,
+        kept_columns: Sequence[str],
+        quarantine_columns: Sequence[str],
+        sound: DataFrame | None = None,
     ) -> DataFrame:
         """Replace a table by the rows without a `reason`, and its namesake in `<layer>_quarantine` by the others.
 
-        One pass writes both, and both are published together. Returns all the stored rows.
+        One pass writes both, and both are published together. Further rows that are known to be `sound` are kept as
+        they come, without being sorted from the others. Returns all the stored rows.
         """
-        return self.replace_together(layer, name, rows, F.lit(name), {name: kept_columns}, quarantine_columns)
+        further = None if sound is None else {name: sound}
+        return self.replace_together(layer, name, rows, F.lit(name), {name: kept_columns}, quarantine_columns, further)
 
     def replace_together(
         self,
@@ -80,6 +88,7 @@ class Warehouse:
         table_of_row: Column,
         kept_columns: Mapping[str, Sequence[str]],
         quarantine_columns: Sequence[str],
+        sound: Mapping[str, DataFrame] | None = None,
     ) -> DataFrame:
         """`replace_with_quarantine` for several tables in one pass. `rows` has the columns of them all."""
         quarantine = f"{layer}_quarantine"
@@ -87,7 +96,11 @@ class Warehouse:
             self._require_replaceable(output_layer, name)
         shared = Table(self.spark, self.path(layer, folder))
         places = {"stored_in": table_of_row, "is_kept": F.col("reason").isNull()}
-        stored = shared.replace(rows.withColumns(places), partition_by=list(places))
+        placed = {
+            f"stored_in={name}/is_kept=true": further.withColumn("reason", F.lit(None).cast("string"))
+            for name, further in (sound or {}).items()
+        }
+        stored = shared.replace(rows.withColumns(places), partition_by=list(places), placed=placed)
         version = shared.location()
         for name, own in kept_columns.items():
             for output_layer, is_kept, columns in (layer, "true", own), (quarantine, "false", quarantine_columns):

@@ -7,7 +7,7 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -63,11 +63,22 @@ class Table(_VersionedFolder):
         """The rows of the current version."""
         return self._read(self.location())
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), audit: Audit | None = None) -> DataFrame:
-        """Write a new version and return its rows. If `audit` raises on them, the old version stays current."""
+    def replace(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        audit: Audit | None = None,
+        placed: Mapping[str, DataFrame] | None = None,
+    ) -> DataFrame:
+        """Write a new version and return its rows. If `audit` raises on them, the old version stays current.
+
+        Spark sorts `rows` into their partitions. Further rows that are `placed` by partition folder need no sort.
+        """
         self.schema = self.schema or rows.schema
         with self._new_version() as version:
             rows.write.partitionBy(*partition_by).parquet(version)
+            for folder, further in (placed or {}).items():
+                further.write.mode("append").parquet(f"{version}/{folder}")
             stored = self._read(version).select(*rows.columns)
             if audit:
                 audit(stored)
