@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from millrace.models.intermediate import ACCOUNT_MONTH, mrr_changes
 from millrace.models.staging import stage
 from millrace.operators.calendar import zero_filled
 from millrace.operators.narrowing import prefilter
-from millrace.plans.warehouse import Mart, build_models, model_stages, read_model, replace_mart
+from millrace.plans.warehouse import Mart, build_models, model_reader, model_stages, read_model, replace_mart
 from millrace.quality import quarantine
 from millrace.quality.results import DataTestError, run_suites
 from millrace.quality.suites import SUITES
@@ -36,12 +35,13 @@ def certify_and_publish(warehouse: Warehouse, raw: Mapping[str, DataFrame], wind
     for table in raw:
         trial.replace_view("raw", table, f"SELECT * FROM {warehouse.name(quarantine.LAYER, table)}")
     build_models(trial, stages)
-    outcomes = run_suites(warehouse, list(SUITES.values()), partial(read_model, trial))
+    read = model_reader(trial, SUITES)
+    outcomes = run_suites(warehouse, list(SUITES.values()), read)
     results = warehouse.replace_table("reports", "test_results", outcomes)
     if failed := results.where("status = 'fail'").orderBy("model").first():
         raise DataTestError(failed.model, failed.failures)
     marts = [model.name for models in stages for model in models if isinstance(model, Mart)]
-    run_concurrently(warehouse.spark, lambda name: replace_mart(warehouse, name, read_model(trial, name)), marts)
+    run_concurrently(warehouse.spark, lambda name: replace_mart(warehouse, name, read(name)), marts)
 
 
 def withheld_revenue(accounts: DataFrame, subscriptions: DataFrame, window: ReportingWindow) -> DataFrame:

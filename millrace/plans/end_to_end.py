@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.models.marts import BRIDGE_AMOUNTS
-from millrace.plans.warehouse import build_models, model_stages, read_model
+from millrace.plans.warehouse import build_models, model_reader, model_stages, read_model
 from millrace.quality.results import run_suites
 from millrace.quality.suites import SUITES
 from millrace.registry import job
@@ -32,7 +30,7 @@ def extracts_to_monthly_waterfall(
     warehouse = Warehouse(spark, output_dir)
     warehouse.replace_report("raw_row_counts", load_csv_files(warehouse, csv_dir, infer_types))
     build_models(warehouse, model_stages(window))
-    results = run_suites(warehouse, list(SUITES.values()), partial(read_model, warehouse))
+    results = run_suites(warehouse, list(SUITES.values()), model_reader(warehouse, SUITES))
     warehouse.replace_table("reports", "test_results", results)
     months = read_model(warehouse, "fct_mrr_waterfall_monthly")
     return months.select("month_date", *BRIDGE_AMOUNTS).orderBy("month_date")

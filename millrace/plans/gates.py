@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.frames import literal_table
-from millrace.plans.warehouse import Model, Stages, attach_sources, model_stages, read_model
+from millrace.plans.warehouse import Model, Stages, attach_sources, model_reader, model_stages, read_model
 from millrace.quality.results import DataTestError, require_no_errors, store_offences, stored_offences, summarize
 from millrace.quality.suites import SOURCE_SUITES, SUITES
 from millrace.registry import job
@@ -37,7 +37,7 @@ def build_behind_gates(warehouse: Warehouse, stages: Stages) -> list[Outcome]:
     Stores `reports.test_results`, with a row per test that ran, and `reports.build_status` for the run as a whole.
     """
     spark = warehouse.spark
-    read = partial(read_model, warehouse)
+    read = model_reader(warehouse, (suite.model for suite in SOURCE_SUITES))
     run_concurrently(spark, lambda suite: store_offences(warehouse, suite, read(suite.model), read), SOURCE_SUITES)
     outcomes: dict[str, Outcome] = {}
     for stage in stages:

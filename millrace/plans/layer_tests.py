@@ -7,12 +7,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans.warehouse import attach_sources, build_models, model_stages, read_model, select_models
+from millrace.plans.warehouse import attach_sources, build_models, model_reader, model_stages, select_models
 from millrace.quality.results import run_suites, stored_offences
 from millrace.quality.rules import Suite
 from millrace.quality.suites import INTERMEDIATE_SUITES, MART_SUITES, SOURCE_SUITES, STAGING_SUITES, SUITES
 from millrace.registry import job
-from millrace.sources.parquet import read_table
+from millrace.sizing import sized_session
+from millrace.sources.parquet import read_raw_tables, read_table
 from millrace.storage.catalog import Warehouse
 from millrace.window import DEFAULT_WINDOW, ReportingWindow
 
@@ -21,13 +22,14 @@ def _build_and_test(warehouse: Warehouse, data_dir: str, window: ReportingWindow
     stages = select_models(model_stages(window), (suite.model for suite in suites))
     attach_sources(warehouse, data_dir, stages)
     build_models(warehouse, stages)
-    return run_suites(warehouse, suites, partial(read_model, warehouse))
+    return run_suites(warehouse, suites, model_reader(warehouse, (suite.model for suite in suites)))
 
 
 @job
 def test_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the 11 key tests on the raw tables; the known collisions of `usage_id` only warn."""
-    results = run_suites(Warehouse(spark, output_dir), SOURCE_SUITES, partial(read_table, spark, data_dir))
+    session = sized_session(spark, read_raw_tables(spark, data_dir).values())
+    results = run_suites(Warehouse(spark, output_dir), SOURCE_SUITES, partial(read_table, session, data_dir))
     return results.withColumnRenamed("model", "table_name")
 
 

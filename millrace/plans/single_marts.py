@@ -14,6 +14,7 @@ from millrace.plans.warehouse import replace_mart
 from millrace.quality.results import require_no_errors, store_offences
 from millrace.quality.suites import SUITES
 from millrace.registry import job
+from millrace.sizing import sized_session
 from millrace.storage.catalog import Warehouse
 from millrace.window import DEFAULT_WINDOW, ReportingWindow
 
@@ -29,6 +30,11 @@ def replace_tested_mart(warehouse: Warehouse, name: str, rows: DataFrame, **pare
     return replace_mart(warehouse, name, rows, audit)
 
 
+def _staged_for(spark: SparkSession, data_dir: str, *models: str) -> Staged:
+    """The staged tables, with tasks sized for these staging models."""
+    return Staged(sized_session(spark, map(Staged(spark, data_dir).model, models)), data_dir)
+
+
 @job
 def dim_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the account dimension: signup attributes, the latest plan, and churn and support totals."""
@@ -42,7 +48,7 @@ def fct_mrr_waterfall(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, window: ReportingWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Refresh the account-by-month waterfall, which analysts drill into by segment and churn reason."""
-    staged = Staged(spark, data_dir)
+    staged = _staged_for(spark, data_dir, "stg_accounts", "stg_subscriptions")
     accounts = staged.accounts
     rows = marts.account_waterfall(mrr_changes(accounts, staged.subscriptions, window), accounts, staged.churn_events)
     return replace_tested_mart(Warehouse(spark, output_dir), "fct_mrr_waterfall", rows, dim_accounts=accounts)
@@ -85,6 +91,6 @@ def fct_support_tickets(spark: SparkSession, data_dir: str, output_dir: str | No
 @job
 def fct_feature_usage_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the usage fact: features, uses, time and errors per account and month."""
-    staged = Staged(spark, data_dir)
+    staged = _staged_for(spark, data_dir, "stg_feature_usage", "stg_subscriptions")
     rows = marts.monthly_usage(staged.usage, staged.subscriptions)
     return replace_mart(Warehouse(spark, output_dir), "fct_feature_usage_monthly", rows)

@@ -14,6 +14,7 @@ from millrace.models.staging import STAGING_MODELS, source_of, staging_sql
 from millrace.operators.frames import stack
 from millrace.registry import job
 from millrace.session import run_concurrently
+from millrace.sizing import sized_session
 from millrace.sources.parquet import table_path
 from millrace.sources.schemas import RAW_SCHEMAS
 from millrace.storage.catalog import Warehouse
@@ -36,6 +37,12 @@ def read_model(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.read(layer_of(name), name)
 
 
+def model_reader(warehouse: Warehouse, names: Iterable[str]) -> Callable[[str], DataFrame]:
+    """A `read_model` with tasks sized for the models `names`. It keeps to the version of a table that it first read."""
+    session = sized_session(warehouse.spark, (read_model(warehouse, name) for name in names))
+    return lambda name: session.table(warehouse.name(layer_of(name), name))
+
+
 def replace_mart(warehouse: Warehouse, name: str, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
     """Store a new version of a mart in its layout, and return the stored rows."""
     return warehouse.replace_table(layer_of(name), name, rows, audit, _PARTITIONED_BY.get(name, ()))
@@ -54,7 +61,7 @@ class View:
         inputs = {name: warehouse.name(layer_of(name), name) for name in self.needs}
         warehouse.replace_view(layer_of(self.name), self.name, self.statement.format(**inputs))
         if audit:
-            audit(read_model(warehouse, self.name))
+            audit(model_reader(warehouse, self.needs)(self.name))
 
 
 @dataclass(frozen=True)
@@ -67,7 +74,7 @@ class Mart:
     stored_as: ClassVar[str] = "table"
 
     def build(self, warehouse: Warehouse, audit: Audit | None = None) -> None:
-        rows = self.compute(*(read_model(warehouse, name) for name in self.needs))
+        rows = self.compute(*map(model_reader(warehouse, self.needs), self.needs))
         replace_mart(warehouse, self.name, rows, audit)
 
 

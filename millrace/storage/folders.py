@@ -5,11 +5,14 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MOST_FILES_MEASURED = 64
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a session on a single machine may fall back to a temporary one."""
@@ -42,6 +45,14 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` are read from. Of many files it is estimated from evenly spaced ones."""
+    files = sorted(rows.inputFiles())
+    measured = [_resolve(rows.sparkSession, unquote(uri)) for uri in files[:: len(files) // _MOST_FILES_MEASURED + 1]]
+    sizes = [file_system.getFileStatus(path).getLen() for file_system, path in measured]
+    return sum(sizes) * len(files) // len(sizes) if sizes else 0
+
+
 def qualify(spark: SparkSession, location: str) -> str:
     """The absolute URI of a path. The catalog would resolve a relative one against its own folder."""
     file_system, path = _resolve(spark, location)

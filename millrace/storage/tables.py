@@ -20,6 +20,9 @@ _MARKER = "_PUBLISHED"
 _VERSIONS = "v[0-9]*"
 _PART = "part"
 
+# A row group is the least that a reading task can take, and the most that a writing task buffers per open file.
+ROW_GROUP_BYTES = 8 * 1024**2
+
 Audit = Callable[[DataFrame], object]
 
 
@@ -75,10 +78,11 @@ class Table(_VersionedFolder):
         Spark sorts `rows` into their partitions. Further rows that are `placed` by partition folder need no sort.
         """
         self.schema = self.schema or rows.schema
+        layout = {"parquet.block.size": ROW_GROUP_BYTES}
         with self._new_version() as version:
-            rows.write.partitionBy(*partition_by).parquet(version)
+            rows.write.options(**layout).partitionBy(*partition_by).parquet(version)
             for folder, further in (placed or {}).items():
-                further.write.mode("append").parquet(f"{version}/{folder}")
+                further.write.options(**layout).mode("append").parquet(f"{version}/{folder}")
             stored = self._read(version).select(*rows.columns)
             if audit:
                 audit(stored)
